@@ -1,0 +1,57 @@
+"""Feed stored rows to a stream in the order in which they once arrived."""
+
+from collections.abc import Iterator, Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vigilake.functions.time import midnight, utc_date, utc_today
+from vigilake.operators.frames import union_all
+from vigilake.sources.files import Folder
+from vigilake.sources.scratch import scratch_folder
+
+
+def latest_date(*tables: DataFrame, column: str = "ingestion_timestamp") -> date:
+    """The last UTC date in a timestamp column of the tables; today if they have no rows."""
+    times = union_all(table.select(column) for table in tables)
+    return times.agg(utc_date(F.max(column))).first()[0] or utc_today()
+
+
+def closing_days(last: date, days: int, column: str = "ingestion_timestamp") -> Column:
+    """Numbers the `days` dates up to `last` from 1, and everything before them 0."""
+    starts = [midnight(last - timedelta(days=back)) for back in range(days)]
+    return sum((F.col(column) >= start).cast("int") for start in starts)
+
+
+class Replay:
+    """Stages rows in numbered steps and releases one step at a time to `stream`.
+
+    A step is as many files as Spark's tasks write, so a micro-batch is as parallel as its input. Iterating
+    releases the steps in order; let the stream catch up before taking the next.
+    """
+
+    def __init__(self, rows: DataFrame, step: Column):
+        spark = rows.sparkSession
+        self._folder = Folder(spark, scratch_folder(spark))
+        rows.withColumn("step", step).write.partitionBy("step").parquet(self._folder / "waiting")
+        names = self._folder.subfolders("waiting")
+        self.steps: Sequence[int] = sorted(int(name.removeprefix("step=")) for name in names)
+        self._folder.ensure("released")
+        self.path = self._folder / "released"
+        self.stream = spark.readStream.schema(rows.schema).parquet(self.path, recursiveFileLookup=True)
+
+    @classmethod
+    def history_then_days(cls, rows: DataFrame, days: int, column: str = "ingestion_timestamp") -> "Replay":
+        """Each of the last `days` UTC dates is a step, after a first step with all earlier rows."""
+        return cls(rows, closing_days(latest_date(rows, column=column), days, column))
+
+    def release(self, step: int) -> None:
+        """Let a step's rows into the stream; a step without rows adds nothing."""
+        if step in self.steps:
+            self._folder.move(f"waiting/step={step}", f"released/{step}")
+
+    def __iter__(self) -> Iterator[int]:
+        for step in self.steps:
+            self.release(step)
+            yield step
