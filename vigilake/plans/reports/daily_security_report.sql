@@ -1,7 +1,7 @@
 WITH dates AS (
     SELECT unnest([last_date - 1, last_date]) AS report_date
     FROM (
-        SELECT max(landed)::DATE AS last_date
+        SELECT coalesce(max(landed), timezone('UTC', now()))::DATE AS last_date
         FROM (SELECT landed FROM auth UNION ALL SELECT landed FROM firewall UNION ALL SELECT landed FROM api)
     )
 ),

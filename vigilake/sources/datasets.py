@@ -1,10 +1,16 @@
-"""A folder of exported tables, each a Parquet file or folder called `<name>.parquet`."""
+"""The input of the ready-made queries: a folder of tables, each a Parquet file or folder `<name>.parquet`.
+
+The root of a lakehouse will do as well; its Bronze and Silver tables then stand in for exports of them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vigilake import schemas
-from vigilake.sources.table import MICRO_BATCH_BYTES
+from vigilake.operators.frames import union_all
+from vigilake.sources.files import Folder
+from vigilake.sources.lake import Lakehouse
+from vigilake.sources.table import MICRO_BATCH_BYTES, Table
 from vigilake.topics import TOPICS, Topic
 
 SCHEMAS = {
@@ -21,7 +27,18 @@ def location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _stand_ins(spark: SparkSession, data_dir: str, name: str) -> list[Table]:
+    if Folder(spark, location(data_dir, name)).exists():
+        return []
+    lake = Lakehouse(spark, data_dir)
+    silver = [lake.silver(topic) for topic in TOPICS if topic.name == name]
+    tables = map(lake.bronze, TOPICS) if name == "bronze_records" else silver
+    return [table for table in tables if table.exists()]
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if tables := _stand_ins(spark, data_dir, name):
+        return union_all(table.read() for table in tables).select(*SCHEMAS[name].names)
     return spark.read.schema(SCHEMAS[name]).parquet(location(data_dir, name))
 
 
@@ -30,20 +47,24 @@ def read_silver(spark: SparkSession, data_dir: str) -> dict[Topic, DataFrame]:
     return {topic: read(spark, data_dir, topic.name) for topic in TOPICS}
 
 
-def write_by_topic(rows: DataFrame, path: str) -> DataFrame:
-    """Export rows to a new folder with one subfolder per topic, and return them as stored."""
-    rows.write.partitionBy("topic").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream, in place and in no particular order."""
+    if tables := _stand_ins(spark, data_dir, name):
+        return union_all(table.read_stream() for table in tables).select(*SCHEMAS[name].names)
     return stream_files(spark, location(data_dir, name), SCHEMAS[name])
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream a Parquet file, or all files that are or will be under a folder."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(path)
     # The file source accepts only folders and patterns, so the last step is written as a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     return reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
+
+
+def write_by_topic(rows: DataFrame, path: str) -> DataFrame:
+    """Export rows to a new folder with one subfolder per topic, and return them as stored."""
+    rows.write.partitionBy("topic").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
