@@ -1,6 +1,7 @@
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from vigilake.plans.catalog import all_queries
 from vigilake.session import get_spark
+from vigilake.sources.jdbc import Database
 from vigilake.sources.lake import Lakehouse
 
 
@@ -31,6 +33,13 @@ def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """An in-memory Derby database inside Spark's own process; it opens no port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of exported tables: realistic ones, small ones full of edge cases, and ones without rows."""

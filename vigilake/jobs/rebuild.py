@@ -1,7 +1,5 @@
 """Batch jobs that build a table anew from the layer below it."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,18 +20,16 @@ def refresh_gold(lake: Lakehouse, topic: Topic, silver: DataFrame | None = None)
     lake.gold(topic).replace(to_gold(lake.silver(topic).read() if silver is None else silver, topic))
 
 
-def reprocess_silver(
-    lake: Lakehouse, topic: Topic, bronze: DataFrame, payload: StructType, quoted: Mapping[str, str] | None = None
-) -> None:
+def reprocess_silver(lake: Lakehouse, topic: Topic, bronze: DataFrame, payload: StructType) -> None:
     """Replace a topic's Silver table by `bronze` parsed with another payload schema.
 
     If a stream feeds the table, let it catch up with Bronze and stop it first. Otherwise it would later land
-    rows that the rebuilt table already has, so the job refuses to run.
+    rows that the rebuilt table already has, so the job refuses to run. Restarted, it uses the new schema.
     """
     silver = lake.silver(topic)
     if silver.folder.exists(LANDING) and silver.read().count() != bronze.count():
         raise RuntimeError(f"the Silver stream of {topic.name} has not caught up with Bronze")
-    silver.replace(to_silver(bronze, payload, quoted))
+    silver.replace(to_silver(bronze, payload))
 
 
 def repair_bronze(bronze: DataFrame, path: str) -> DataFrame:

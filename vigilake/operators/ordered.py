@@ -46,10 +46,11 @@ def with_preceding(
         totals: By new column, an aggregate that can be applied to its own results (sum, min or max) and
             the column it reads. The new column is null where nothing precedes.
     """
-    blocked = rows.withColumn("_block", block)
-    per_block = blocked.groupBy(*keys, "_block").agg(*[fold(name).alias(name) for fold, name in totals.values()])
+    folds = {total: fold for total, (fold, _) in totals.items()}
+    blocked = rows.withColumns({"_block": block} | {total: F.col(name) for total, (_, name) in totals.items()})
+    per_block = blocked.groupBy(*keys, "_block").agg(*[fold(total).alias(total) for total, fold in folds.items()])
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.withColumns({name: fold(name).over(earlier_blocks) for fold, name in totals.values()})
+    carried = per_block.withColumns({total: fold(total).over(earlier_blocks) for total, fold in folds.items()})
 
     # The carried row has no `order`, so it sorts to the front of its block.
     in_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(order))
@@ -57,7 +58,7 @@ def with_preceding(
     before = frame(Window.unboundedPreceding, -1)
     return (
         blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumns({total: fold(name).over(before) for total, (fold, name) in totals.items()})
+        .withColumns({total: fold(total).over(before) for total, fold in folds.items()})
         .where(F.col(order).isNotNull())
         .drop("_block")
     )

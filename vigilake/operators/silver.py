@@ -1,7 +1,5 @@
 """Parsing Bronze rows into typed Silver rows."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
@@ -10,16 +8,24 @@ from vigilake import schemas
 from vigilake.functions.columns import once
 from vigilake.functions.json import PARSE_ERROR, is_integer_literal, mark_strings, marked_name, parse_object
 
+_QUOTED = "accepts_quoted"
+
 
-def read_payloads(bronze: DataFrame, payload: StructType, quoted: Mapping[str, str] | None = None) -> DataFrame:
+def accepting_quoted(payload: StructType, name: str, pattern: str) -> StructType:
+    """A payload schema whose integer field `name` also accepts the strings that match a regular expression.
+
+    The rule is part of the field's metadata, so it stays with the table that is parsed by it.
+    """
+    lenient = StructField(name, payload[name].dataType, metadata={_QUOTED: pattern})
+    return StructType([lenient if field.name == name else field for field in payload])
+
+
+def read_payloads(bronze: DataFrame, payload: StructType) -> DataFrame:
     """Add the payload's fields to Bronze rows, and their `fault`. No row is dropped.
 
     The payload is the JSON object that `raw_json` begins with. Names match exactly and the last of a repeated
     name counts. An integer field is null unless it holds an integer literal in range. `fault` is 'empty',
     'not_an_object' (all fields are null), 'wrong_type' (an integer field is) or null.
-
-    Args:
-        quoted: By integer field, a regular expression for the strings that also count as its number.
     """
     integers = [field for field in payload if isinstance(field.dataType, IntegralType)]
     as_text = schemas.schema(**{marked_name(field.name): schemas.TEXT for field in integers})
@@ -40,8 +46,8 @@ def read_payloads(bronze: DataFrame, payload: StructType, quoted: Mapping[str, s
         if field not in integers:
             return typed[field.name]
         is_number = is_integer_literal(literal(field))
-        if quoted and field.name in quoted:
-            is_number |= literal(field).rlike(rf"^ (?:{quoted[field.name]})\z")
+        if _QUOTED in field.metadata:
+            is_number |= literal(field).rlike(rf"^ (?:{field.metadata[_QUOTED]})\z")
         return F.when(is_number, literal(field).try_cast(field.dataType))
 
     is_mistyped = F.lit(False)
@@ -54,7 +60,8 @@ def read_payloads(bronze: DataFrame, payload: StructType, quoted: Mapping[str, s
         .when(is_mistyped, "wrong_type")
     )
     values = [
-        F.when(is_clean, typed[field.name]).when(is_intact, recovered(field)).alias(field.name) for field in payload
+        F.when(is_clean, typed[field.name]).when(is_intact, recovered(field)).alias(field.name, metadata=field.metadata)
+        for field in payload
     ]
     return parsed.select(*bronze.columns, *values, fault.alias("fault"))
 
@@ -65,6 +72,6 @@ def with_fault(bronze: DataFrame, payload: StructType) -> DataFrame:
     return read_payloads(bronze, integers).drop(*integers.names)
 
 
-def to_silver(bronze: DataFrame, payload: StructType, quoted: Mapping[str, str] | None = None) -> DataFrame:
+def to_silver(bronze: DataFrame, payload: StructType) -> DataFrame:
     """One flat, typed row per Bronze row. An unreadable message keeps its row, with a null payload."""
-    return read_payloads(bronze, payload, quoted).select(*schemas.ARRIVAL.names, *payload.names)
+    return read_payloads(bronze, payload).select(*schemas.ARRIVAL.names, *payload.names)

@@ -33,7 +33,7 @@ def _join_tiles(probes: DataFrame, tiled: DataFrame, key: str) -> DataFrame:
 
 def _fingerprint() -> Column:
     """A digest of a group's items in any order: the sums of two 60-bit parts of their SHA-256 digests."""
-    digest = F.sha2("item", 256)
+    digest = F.sha2(F.col("item").cast("string"), 256)
     sums = [F.sum(F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(38, 0)")) for start in (1, 16)]
     return F.unhex(F.md5(F.concat_ws(":", *[total.cast("string") for total in sums])))
 

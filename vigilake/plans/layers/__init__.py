@@ -10,6 +10,7 @@ from vigilake.jobs.reconcile import layer_counts
 from vigilake.operators.bronze import of_topic, to_messages
 from vigilake.operators.frames import union_all
 from vigilake.operators.gold import in_common_columns
+from vigilake.operators.silver import accepting_quoted
 from vigilake.schemas import INT, TEXT, schema
 from vigilake.sources import datasets
 from vigilake.sources.broker import RecordFiles
@@ -79,7 +80,7 @@ def silver_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     bronze = of_topic(datasets.read(spark, data_dir, "bronze_records"), API)
     wider = StructType([*API.payload, *schema(schema_rev=INT, site=TEXT)])
-    reprocess_silver(lake, API, bronze, wider, quoted={"status": r"\d{3}"})
+    reprocess_silver(lake, API, bronze, accepting_quoted(wider, "status", r"\d{3}"))
     return lake.silver(API).read()
 
 

@@ -104,6 +104,9 @@ class Table:
         """Whether that delivery has been applied."""
         return delivery is not None and self.version().has(delivery)
 
+    def schema(self) -> StructType:
+        return self._schema(self.version())
+
     def days(self) -> set[date]:
         return {day_of(folder) for folder in self.version().folders}
 
@@ -145,7 +148,7 @@ class Table:
     def read_stream(self) -> DataFrame:
         """The rows that streams land here, once each. Compaction and other batch writes do not show."""
         self.folder.ensure(LANDING)
-        reader = self.spark.readStream.schema(_with_batch(self._schema(self.version())))
+        reader = self.spark.readStream.schema(_with_batch(self.schema()))
         return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(self.folder / LANDING).drop(BATCH)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -185,7 +188,8 @@ class Table:
         with cached(rows):
             days = distinct_values(rows, utc_date(self.split_by)) if self.split_by else [None]
             if days:
-                self.replace_days(days, upserted(self.read_days(days), rows, keys), delivery)
+                merged = upserted(self.read_days(days), rows, keys) if self.exists() else rows
+                self.replace_days(days, merged, delivery)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which no reader sees until they are committed."""

@@ -16,6 +16,7 @@ from vigilake.operators.events import bad_events
 from vigilake.operators.gold import minute_counts, watermarked, window_counts
 from vigilake.operators.silver import to_silver
 from vigilake.operators.windows import roll_up
+from vigilake.schemas import ARRIVAL
 from vigilake.sources.broker import Broker
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Delivery, Table
@@ -36,8 +37,9 @@ def start_bronze(lake: Lakehouse, topic: Topic, records: DataFrame, every: str |
 
 
 def start_silver(lake: Lakehouse, topic: Topic, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append a stream of Bronze rows, parsed, to the topic's Silver table."""
-    writer = lake.silver(topic).stream_writer(to_silver(bronze, topic.payload))
+    """Append a stream of Bronze rows to the topic's Silver table, parsed by that table's current schema."""
+    silver = lake.silver(topic)
+    writer = silver.stream_writer(to_silver(bronze, payload=silver.schema()[len(ARRIVAL) :]))
     return start(lake.spark, writer, lake.checkpoint(f"silver_{topic.name}"), every)
 
 
