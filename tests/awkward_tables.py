@@ -21,7 +21,8 @@ HOT_ADDRESS = "203.0.113.77"
 _BUSY_HOURS = (0, 23.6, 26, 47.7, 60, 191.7, 200, 215.7, 227.7)
 _INSIDE = [f"10.0.0.{host}" for host in range(1, 25)]
 _OUTSIDE = [f"245.{host % 3}.{host % 2}.{host}" for host in range(1, 25)]
-_ODD_ADDRESSES = ["", " 245.1.1.1", "245.01.1.1", "245.1.1.256", "245.1.1.1\n", "2001:db8::1", "root", "Ａ", "\U0001f600"]
+_ODD_ADDRESSES = ["", " 245.1.1.1", "245.01.1.1", "245.1.1.256", "245.1.1.1\n"]
+_ODD_ADDRESSES += ["2001:db8::1", "root", "Ａ", "\U0001f600"]
 _NAMES = [f"user{number}" for number in range(14)] + ["root", "Root", "", "a b", "two\nlines", 'q"uote\\', "245.1.1.1"]
 _UNREADABLE_TIMES = ["", "2026", "10:15:00", "2026-02-30T10:00:00Z", "2026-03-02T10:00:00.1234567Z", "now"]
 
@@ -49,7 +50,9 @@ def _payload(rng: random.Random, topic: Topic, moment: datetime) -> dict:
             "username": name,
             "status": status,
             "port": rng.choice([22, 22, 0, 1, 65535, 65536]),
-            "message": rng.choice([f"SSH login {status} for user {name}", "SSH login failed for user x\n", "Peer left"]),
+            "message": rng.choice(
+                [f"SSH login {status} for user {name}", "SSH login failed for user x\n", "Peer left"]
+            ),
         },
         FIREWALL: {
             "traffic_class": rng.choice(["blocked", "allowed", "suspicious", "Blocked"]),
@@ -169,8 +172,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     tables = {topic.name: _silver(rng, topic) for topic in TOPICS}
     tables[FIREWALL.name] += _beacons(rng)
     landed = _records(rng, 2**32 - 100, [0, 1, 2])
-    landed_again = [row | {"ingestion_timestamp": row["ingestion_timestamp"] + timedelta(hours=1)} for row in landed[::9]]
-    tables["bronze_records"] = [*landed, *landed_again, *landed[::31]]
+    again = [row | {"ingestion_timestamp": row["ingestion_timestamp"] + timedelta(hours=1)} for row in landed[::9]]
+    tables["bronze_records"] = [*landed, *again, *landed[::31]]
     tables["wire_records"] = [_on_the_wire(record) for record in _records(rng, 2**32 + 100, [1, 2, 3])]
     tables["lake_files"], tables["file_actions"] = _files_and_actions(rng)
     tables["threat_ranges"] = _threat_ranges(rng)

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vigilake.plans.catalog import with_shared_views
+from vigilake.plans.statements import with_shared_views
 from vigilake.sources import datasets
 
 

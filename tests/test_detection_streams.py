@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tests.builders import Inbox, at, event, failure, forget_last_commit
 from tests.comparison import assert_same_rows, duck, select
-from vigilake.plans.catalog import all_queries, expected_sql
+from vigilake.plans.catalog import all_queries
+from vigilake.plans.statements import expected_sql
 from vigilake.streaming.alerts import brute_force_alerts, start_brute_force_alerts
 from vigilake.streaming.correlation import logins_after_blocks, start_login_correlation
 from vigilake.streaming.dedup import start_dedup, unique_messages
@@ -35,7 +36,7 @@ def shuffled_batches(data_dir: str, topic: Topic) -> list[list[dict]]:
     return [all_rows[number::BATCHES] for number in range(BATCHES)]
 
 
-def run_with_crashes(start: Callable[[], StreamingQuery], checkpoint: str, feeds: dict[Inbox, list[list[dict]]]) -> None:
+def run_with_crashes(start: Callable[[], StreamingQuery], checkpoint: str, feeds: dict[Inbox, list[list]]) -> None:
     """Restart the stream for each batch, and have it repeat the batch before."""
     for batches in zip(*feeds.values()):
         for inbox, batch in zip(feeds, batches):

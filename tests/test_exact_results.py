@@ -3,7 +3,8 @@
 import pytest
 
 from tests.comparison import assert_same_rows, duck
-from vigilake.plans.catalog import all_queries, expected_sql
+from vigilake.plans.catalog import all_queries
+from vigilake.plans.statements import expected_sql
 
 STATEMENTS = {name: sql for name, query in all_queries().items() if (sql := expected_sql(query))}
 

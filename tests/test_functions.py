@@ -45,7 +45,8 @@ def test_event_time_is_null_for_anything_else(spark):
 
 def test_hours_and_dates_are_those_of_utc_also_before_1970(spark):
     moments = [datetime(2026, 3, 2, 23, 59, 59, 999999), datetime(1969, 12, 31, 23, 59, 59, 999999)]
-    cut = frame(spark, [{"at": moment} for moment in moments], schema(at=TIME)).select(floor_time("at", HOUR), utc_date("at"))
+    times = frame(spark, [{"at": moment} for moment in moments], schema(at=TIME))
+    cut = times.select(floor_time("at", HOUR), utc_date("at"))
     assert rows(cut) == [(datetime(2026, 3, 2, 23), date(2026, 3, 2)), (datetime(1969, 12, 31, 23), date(1969, 12, 31))]
 
 

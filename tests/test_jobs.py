@@ -18,7 +18,7 @@ from vigilake.operators.silver import accepting_quoted
 from vigilake.sources.broker import RecordFiles
 from vigilake.sources.lake import Lakehouse
 from vigilake.streaming.alerts import brute_force_alerts
-from vigilake.streaming.medallion import run_lakehouse
+from vigilake.streaming.medallion import run_lakehouse, upserted_gold
 from vigilake.topics import API, AUTH, FIREWALL, TOPICS
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
@@ -54,7 +54,8 @@ def test_a_topic_without_gold_fails_while_the_others_are_reported(lake):
     store_gold(lake, [], API)
     with pytest.raises(ExceptionGroup, match="no Gold table for firewall_events"):
         run_daily(lake)
-    assert [rows(lake.report(topic).read()) for topic in TOPICS] == [[(utc_today(), 5, "a")], [], [(utc_today(), 0, "None")]]
+    reports = [rows(lake.report(topic).read()) for topic in TOPICS]
+    assert reports == [[(utc_today(), 5, "a")], [], [(utc_today(), 0, "None")]]
 
 
 def test_nothing_is_exported_if_the_cleanup_fails(lake, monkeypatch):
@@ -81,7 +82,8 @@ def test_hourly_job_touches_only_the_topics_that_pass(spark, lake):
         lake.bronze(topic).append(frame(spark, landed, schemas.BRONZE).repartition(3))
         lake.silver(topic).append(frame(spark, [failure(at())] * sound, topic.silver_schema).repartition(3))
     for _ in range(2):
-        assert [tuple(outcome)[1:] for outcome in run_hourly(lake)] == [(20, 1, "passed"), (19, 1, "failed"), (0, 0, "failed")]
+        outcomes = [tuple(outcome)[1:] for outcome in run_hourly(lake)]
+        assert outcomes == [(20, 1, "passed"), (19, 1, "failed"), (0, 0, "failed")]
     assert [len(lake.silver(topic).read().inputFiles()) for topic in TOPICS] == [1, 3, 0]
     assert [lake.gold(topic).exists() for topic in TOPICS] == [True, False, False]
     assert rows(extract_metrics(lake, AUTH).select("bad_events")) == [(19,)]
@@ -141,6 +143,10 @@ def test_a_day_of_operations_from_the_command_line(spark, lake, tmp_path, capsys
     run("backfill", AUTH.name)
     assert_same_rows(lake.report(AUTH).read(), [(MONDAY, 50, "a"), (TUESDAY, 50, "a")])
     assert [line["silver_rows"] for line in run("reconcile", "--topic", AUTH.name)] == [10]
+    assert run("tidy", "gold/brute_force_metrics")[0]["stale_files"] > 0
+    run("stream", "--layer", "upserts", "--topic", AUTH.name)
+    assert_same_rows(upserted_gold(lake, AUTH).read(), lake.gold(AUTH).read())
+    assert "no Gold table" in run("extract", API.name, status=1)[0]["error"]
     run("query", "brute_force_incidents", "--output", str(tmp_path / "incidents"))
     assert rows(spark.read.parquet(str(tmp_path / "incidents"))) == [("a", at(26), at(35), 10, 10, 0)]
 

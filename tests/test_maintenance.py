@@ -10,6 +10,7 @@ from vigilake import schemas
 from vigilake.jobs import compaction
 from vigilake.jobs.compaction import compact_table, compact_topic
 from vigilake.jobs.retention import RETENTION, Cleanup, vacuum_table, vacuum_topic
+from vigilake.operators.gold import to_gold
 from vigilake.sources import files
 from vigilake.sources.broker import RecordFiles
 from vigilake.sources.lake import Lakehouse
@@ -156,3 +157,32 @@ def test_expired_files_of_earlier_runs_are_listed_but_not_deleted(spark, lake, m
     assert (cleanup.deleted_files, cleanup.stale_files, cleanup.listed_files) == (0, 2, 2)
     assert {Path(path.removeprefix("file:")) for (path,) in rows(spark.read.text(cleanup.deletion_list))} == old_files
     assert old_files <= all_files(lake.root)
+
+
+def test_a_dry_run_lists_what_it_would_delete(spark, lake):
+    table = lake.silver(AUTH)
+    table.append(logins(spark, [0]))
+    table.replace(logins(spark, [1]))
+    rehearsal = vacuum_table(table, later(hours=169), dry_run=True)
+    assert (rehearsal.deleted_files, spark.read.text(rehearsal.deletion_list).count()) == (0, 1)
+    assert vacuum_table(table, later(hours=169)) == Cleanup(deleted_files=1)
+
+
+def test_a_new_stream_also_gets_the_rows_whose_first_files_are_gone(spark, tmp_path):
+    lake = Lakehouse.scratch(spark)
+    feed = Feed(lake, tmp_path)
+    lake.silver(AUTH).append(logins(spark, [0, 1]))
+    for layers in (("bronze", "silver"), ("bronze", "silver", "gold"), ("bronze", "silver", "gold")):
+        feed(layers)
+        compact_topic(lake, AUTH)
+        assert vacuum_topic(lake, AUTH, later(hours=169))["silver"].deleted_files > 0
+    assert lake.silver(AUTH).read().count() == 8
+    assert_same_rows(lake.gold(AUTH).read(), to_gold(lake.silver(AUTH).read(), AUTH))
+
+
+def test_a_table_that_is_not_split_by_date_is_compacted_too(spark, lake):
+    for days in ([0], [1], [2]):
+        lake.table("notes").append(logins(spark, days))
+    table = Table.open(spark, f"{lake.root}/notes")
+    assert compact_table(table) == 3 and file_count(table) == 1
+    assert_same_rows(table.read(), logins(spark, [0, 1, 2]))

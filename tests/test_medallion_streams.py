@@ -88,7 +88,8 @@ def test_a_replaced_serving_table_equals_gold_after_a_retry(lake, logins):
 @pytest.mark.parametrize(
     ("start", "table", "expected", "state_groups"),
     [
-        (medallion.start_gold, Lakehouse.gold, {"a": 3, "b": 2, "c": 1}, 4),
+        # The windows of each of the three addresses lie on two pages, and none is forgotten.
+        (medallion.start_gold, Lakehouse.gold, {"a": 3, "b": 2, "c": 1}, 6),
         (medallion.start_gold_changes, medallion.gold_changes, {"a": 3, "b": 2, "c": 1}, 16),
         (medallion.start_gold_upserts, medallion.upserted_gold, {"a": 2, "b": 2, "c": 1}, 5),
         (medallion.start_closed_windows, medallion.closed_windows, {"a": 2, "b": 2}, 5),
@@ -110,7 +111,7 @@ def test_a_retried_upsert_changes_nothing_and_keeps_its_state(lake, logins):
     for _ in range(3):
         logins.add([failure(at(), "a")])
         supervise([medallion.start_gold_upserts(lake, AUTH, logins.stream)])
-        forget_last_commit(lake.checkpoint("gold_brute_force_upserted"))
+        forget_last_commit(lake.checkpoint("gold_brute_force_upserts"))
     assert rows(medallion.upserted_gold(lake, AUTH).read().select("failed_attempts")) == [(3,)] * 5
 
 

@@ -17,9 +17,9 @@ CLASS_OF_LEVEL = {"low": "allowed", "high": "suspicious", "critical": "blocked",
 
 
 def connections(spark, count: int, seed: int):
-    rng = random.Random(seed)
+    rng, sizes = random.Random(seed), [None, -1, 0, 9]
     made = [
-        event(at(), threat_level=level, traffic_class=CLASS_OF_LEVEL[level], bytes_transferred=rng.choice([None, -1, 0, 9]))
+        event(at(), threat_level=level, traffic_class=CLASS_OF_LEVEL[level], bytes_transferred=rng.choice(sizes))
         for level in rng.choices(list(CLASS_OF_LEVEL), k=count)
     ]
     return frame(spark, made, FIREWALL.silver_schema)
@@ -32,11 +32,14 @@ def test_classifier_learns_a_rule_and_never_reads_the_label_it_predicts(spark):
         assert row["predicted_class"] == CLASS_OF_LEVEL[row["threat_level"]] and 0.8 < row["confidence"] <= 1
 
 
-@pytest.mark.parametrize(("label", "prediction"), [("blocked", "blocked"), ("suspicious", "suspicious"), ("Blocked", None)])
+@pytest.mark.parametrize(
+    ("label", "prediction"), [("blocked", "blocked"), ("suspicious", "suspicious"), ("Blocked", None)]
+)
 def test_classifier_with_one_class_or_none(spark, label, prediction):
     traffic = connections(spark, 20, seed=1).withColumn("traffic_class", F.lit(label))
     scored = TrafficClassifier.fit(traffic).predict(traffic)
-    assert rows(scored.select("predicted_class", F.isnull("confidence")).distinct()) == [(prediction, prediction is None)]
+    outcomes = scored.select("predicted_class", F.isnull("confidence")).distinct()
+    assert rows(outcomes) == [(prediction, prediction is None)]
 
 
 @pytest.mark.parametrize("kinds", [1, 3, 5, 6])
@@ -60,7 +63,8 @@ def office_traffic(days: int) -> list[dict]:
 
 def test_forecast_learns_both_rhythms_and_never_looks_at_the_days_it_predicts(spark):
     def forecasts(logins: list[dict]) -> dict:
-        return dict(rows(backtest({AUTH: frame(spark, logins, AUTH.silver_schema)}).select("hour_start", "forecast_rows")))
+        hours = backtest({AUTH: frame(spark, logins, AUTH.silver_schema)})
+        return dict(rows(hours.select("hour_start", "forecast_rows")))
 
     predicted, friday = forecasts(office_traffic(28)), at(days=25, hours=12)
     assert predicted[friday] == pytest.approx(40, abs=4) and predicted[friday - timedelta(hours=9)] == 0

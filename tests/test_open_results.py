@@ -167,7 +167,9 @@ def test_anomaly_scores_are_mahalanobis_distances(result, data_dir):
             count(DISTINCT endpoint) AS endpoints, count(DISTINCT user_agent) AS agents
         FROM api WHERE client_ip IS NOT NULL GROUP BY client_ip""",
     )
-    points = np.array([[np.log1p(c["n"]), c["errors"] / c["n"], *np.log1p([c["endpoints"], c["agents"]])] for c in clients])
+    points = np.array(
+        [[np.log1p(c["n"]), c["errors"] / c["n"], *np.log1p([c["endpoints"], c["agents"]])] for c in clients]
+    )
     precision = np.linalg.inv(np.cov(points.T, bias=True) + 0.001 * np.eye(4))
     scores = [float(offset @ precision @ offset) for offset in points - points.mean(axis=0)]
     assert_same_rows(result, [(*client.values(), score) for client, score in zip(clients, scores)])

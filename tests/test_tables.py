@@ -14,7 +14,8 @@ from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.files import Folder
 from vigilake.sources.jdbc import Database, JdbcTable
 from vigilake.sources.scratch import scratch_folder
-from vigilake.sources.table import Delivery, Table
+from vigilake.sources.table import Table
+from vigilake.sources.versions import Delivery, Version, Versions
 
 COUNTS = schema(moment=TIME, name=TEXT, total=LONG)
 FIRST, SECOND = [(at(), "a", 1), (at(days=1), None, 2)], [(at(days=1), "b", 3), (at(days=2), "c", 4)]
@@ -54,8 +55,8 @@ def test_upsert_keeps_other_keys_and_can_be_repeated(any_table, counts):
 
 
 def test_a_delivery_is_applied_once_per_source(any_table, counts):
-    for delivery in [Delivery("one", 0), Delivery("one", 1), Delivery("one", 1), Delivery("one", 0), Delivery("two", 0)]:
-        any_table.append(counts(FIRST), delivery)
+    for source, number in [("one", 0), ("one", 1), ("one", 1), ("one", 0), ("two", 0)]:
+        any_table.append(counts(FIRST), Delivery(source, number))
     assert_same_rows(any_table.read(), FIRST * 3)
 
 
@@ -104,12 +105,23 @@ def test_upsert_rewrites_only_the_dates_it_touches(table, counts):
 
 
 def test_the_current_version_is_found_and_cannot_be_committed_twice(table):
+    now_and_then = Versions(table.folder)
     for number in range(20):
-        base = table.version()
-        assert base.number == number
-        table.commit(base, [], COUNTS)
+        assert Versions(table.folder).current().number == table.version().number == number
+        assert number % 7 or now_and_then.current().number == number
+        table.commit([], COUNTS, lambda base: [])
     with pytest.raises(FileExistsError):
-        table.commit(base, [], COUNTS)
+        table.versions.add(table.version())
+
+
+def test_a_commit_that_loses_a_race_is_applied_to_the_winner(spark, table, counts):
+    def let_a_rival_in_first(base: Version) -> list[str]:
+        if base.number == 0:
+            Table(spark, table.folder.path, split_by="moment").append(counts(SECOND))
+        return []
+
+    table.commit(table.stage(counts(FIRST)), COUNTS, let_a_rival_in_first)
+    assert_same_rows(table.read(), FIRST + SECOND)
 
 
 def test_a_missing_table_without_a_schema_cannot_be_read(table):

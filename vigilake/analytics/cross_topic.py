@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.functions.columns import or_zero
+from vigilake.functions.columns import known, one_if, or_zero
 from vigilake.functions.time import DAY, HOUR, floor_time, micros_between, utc_date
 from vigilake.operators.events import SilverTables, all_bad_events, timed
 from vigilake.operators.frames import union_all
@@ -40,21 +40,21 @@ def unified_events(silver: SilverTables) -> DataFrame:
 
 
 def _offences(silver: SilverTables) -> DataFrame:
-    events = all_bad_events(silver).where(F.col("ip").isNotNull())
-    return events.withColumn("event_date", utc_date("event_time"))
+    return all_bad_events(silver).where(known("ip")).withColumn("event_date", utc_date("event_time"))
 
 
 def correlated_windows(silver: SilverTables) -> DataFrame:
     """The sliding windows in which an address has bad events in at least two topics."""
-    counts = {topic.count_column: F.count_if(F.col("topic") == topic.name) for topic in silver}
-    topics = sum((F.col(name) > 0).cast("int") for name in counts)
+    counts = {topic.count_column: one_if(F.col("topic") == topic.name) for topic in silver}
+    topics = sum(one_if(F.col(name) > 0) for name in counts)
     return sliding_sums(_offences(silver), ["ip"], counts).withColumn("topics", topics).where(F.col("topics") >= 2)
 
 
 def top_offenders(silver: SilverTables, places: int = 10) -> DataFrame:
     """Per topic and date, the addresses with most bad events, their share, and their count the day before."""
     day, count = ["topic", "event_date"], F.col("bad_events")
-    counts = _offences(silver).groupBy(*day, "ip").agg(F.count("*").alias("bad_events"))
+    # With the join's null checks made up front, both uses of `counts` share one scan and shuffle.
+    counts = _offences(silver).where(known(*day)).groupBy(*day, "ip").agg(F.count("*").alias("bad_events"))
     totals = counts.groupBy(*day).agg(F.sum(count).alias("total"))
     day_before = Window.partitionBy("topic", "ip").orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)
     # Spark applies the limit on `position` in every task first, so a date's ranking receives few rows.

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.analytics.quality import DOMAINS
-from vigilake.functions.columns import once, or_zero, sum_if
+from vigilake.functions.columns import known, once, one_if, or_zero, sum_if
 from vigilake.functions.network import ipv4_number, ipv4_text, is_inside, network_base
 from vigilake.functions.time import HOUR, MINUTE, SECOND, floor_time, micros_between, utc_date
 from vigilake.operators.events import bad_events, timed
 from vigilake.operators.graph import earliest_arrivals, page_rank
 from vigilake.operators.ordered import block_borders, neighbours
+from vigilake.operators.skew import Lookup
 from vigilake.operators.windows import WINDOW, varied_windows, window_end
 from vigilake.sources.scratch import materialize
 from vigilake.topics import FIREWALL
@@ -22,37 +23,43 @@ def _is_allowed() -> Column:
     return F.col("action") == "allowed"
 
 
-def _total_bytes() -> Column:
+def _bytes() -> Column:
     """Null and negative sizes count as nothing."""
-    return F.sum(F.greatest("bytes_transferred", F.lit(0)))
+    return F.greatest("bytes_transferred", F.lit(0))
 
 
 def port_scans(firewall: DataFrame, min_targets: int = 10) -> DataFrame:
     """The sliding windows in which an address touches `min_targets` or more different ports or hosts."""
     scans = varied_windows(
-        timed(firewall.where(F.col("source_ip").isNotNull())),
+        timed(firewall.where(known("source_ip"))),
         "source_ip",
         varieties={"ports": "destination_port", "hosts": "destination_ip"},
         at_least=min_targets,
-        measures={"connections": F.count("*"), "allowed_connections": F.count_if(_is_allowed())},
+        amounts={"allowed_connections": one_if(_is_allowed())},
     )
     kind = F.when(F.col("hosts") < min_targets, "ports").when(F.col("ports") < min_targets, "hosts").otherwise("both")
-    return scans.select(*scans.columns[:-2], kind.alias("scan_kind"), "connections", "allowed_connections")
+    return scans.select(
+        "window_start",
+        "window_end",
+        "source_ip",
+        "ports",
+        "hosts",
+        kind.alias("scan_kind"),
+        F.col("rows").alias("connections"),
+        "allowed_connections",
+    )
 
 
 def floods(firewall: DataFrame, min_sources: int = 20) -> DataFrame:
     """The sliding windows in which a host is hit by `min_sources` or more different addresses."""
-    return varied_windows(
-        timed(firewall.where(F.col("destination_ip").isNotNull())),
+    flooded = varied_windows(
+        timed(firewall.where(known("destination_ip"))),
         "destination_ip",
         varieties={"sources": "source_ip"},
         at_least=min_sources,
-        measures={
-            "connections": F.count("*"),
-            "blocked_connections": F.count_if(FIREWALL.is_bad),
-            "total_bytes": _total_bytes(),
-        },
+        amounts={"blocked_connections": one_if(FIREWALL.is_bad), "total_bytes": _bytes()},
     )
+    return flooded.withColumnRenamed("rows", "connections")
 
 
 def beacons(firewall: DataFrame, min_contacts: int = 10, min_regular_percent: int = 80) -> DataFrame:
@@ -61,14 +68,19 @@ def beacons(firewall: DataFrame, min_contacts: int = 10, min_regular_percent: in
     The exact median comes from a histogram of each pair's gaps. Gaps add up to at most the observed time, so
     the number of different ones grows only with its square root, however many contacts there are.
     """
-    contacts = timed(firewall.dropna(subset=PAIR)).select(*PAIR, "event_time").distinct()
+    connections = firewall.where(known(*PAIR)).select(*PAIR, "timestamp")
+    # Most pairs meet too rarely to qualify, which shows before any time is parsed or sorted.
+    frequent = materialize(connections.groupBy(*PAIR).count().where(F.col("count") >= min_contacts).select(*PAIR))
+    candidates = Lookup(frequent, PAIR).join(connections, "left_semi")
+    contacts = timed(candidates).select(*PAIR, "event_time").distinct()
     gaps = neighbours(contacts, PAIR, "event_time", floor_time("event_time", HOUR))
     histogram = gaps.groupBy(*PAIR, micros_between("earlier", "later").alias("gap")).agg(
         F.count("*").alias("gaps"), F.min("earlier").alias("first_seen"), F.max("later").alias("last_seen")
     )
     pair, gap, period = Window.partitionBy(*PAIR), F.col("gap"), F.col("period")
     reaches_middle = 2 * F.sum("gaps").over(pair.orderBy(gap)) >= F.sum("gaps").over(pair)
-    with_period = histogram.withColumn("period", F.when(reaches_middle, gap)).withColumn("period", F.min(period).over(pair))
+    upper_half = histogram.withColumn("upper_gap", F.when(reaches_middle, gap))
+    with_period = upper_half.withColumn("period", F.min("upper_gap").over(pair))
     pairs = with_period.groupBy(*PAIR).agg(
         (F.sum("gaps") + 1).alias("contacts"),
         (F.min(period) / SECOND).alias("period_seconds"),
@@ -111,7 +123,7 @@ def hourly_dashboard(firewall: DataFrame) -> DataFrame:
     return connections.groupBy(floor_time("event_time", HOUR).alias("hour_start"), "dimension", "label").agg(
         F.count("*").alias("connections"),
         F.count_if(FIREWALL.is_bad).alias("blocked_connections"),
-        _total_bytes().alias("total_bytes"),
+        F.sum(_bytes()).alias("total_bytes"),
         F.count_distinct("source_ip").alias("sources"),
     )
 
@@ -120,7 +132,7 @@ def blocked_by_protocol(firewall: DataFrame) -> DataFrame:
     """Blocked connections and bytes per address and protocol, in five-minute windows that do not overlap."""
     blocks = bad_events(firewall, FIREWALL).withColumn("window_start", floor_time("event_time", WINDOW))
     return blocks.groupBy("window_start", window_end(), "source_ip", "protocol").agg(
-        F.count("*").alias("blocked_connections"), _total_bytes().alias("blocked_bytes")
+        F.count("*").alias("blocked_connections"), F.sum(_bytes()).alias("blocked_bytes")
     )
 
 
@@ -162,7 +174,7 @@ def blocked_subnets(firewall: DataFrame, prefix_lengths: tuple[int, ...] = (8, 1
 
 def heavy_hitters(firewall: DataFrame, one_in: int = 200) -> DataFrame:
     """The addresses behind at least one in `one_in` of all blocked connections. The counts are exact."""
-    blocks = firewall.where(FIREWALL.is_bad & F.col("source_ip").isNotNull())
+    blocks = firewall.where(FIREWALL.is_bad & known("source_ip"))
     counts = blocks.groupBy("source_ip").agg(F.count("*").alias("estimated_blocks"))
     compared = counts.withColumn("total_blocks", counts.agg(F.sum("estimated_blocks")).scalar())
     return compared.where(F.col("estimated_blocks") * one_in >= F.col("total_blocks"))
@@ -170,17 +182,18 @@ def heavy_hitters(firewall: DataFrame, one_in: int = 200) -> DataFrame:
 
 def silences(firewall: DataFrame, minutes: int = 30) -> DataFrame:
     """The periods of over `minutes` in which a firewall logged nothing; `ongoing` if it has not resumed."""
-    events = timed(firewall.where(F.col("firewall_id").isNotNull()))
+    events = timed(firewall.where(known("firewall_id")))
+    limit = minutes * MINUTE
     # No such silence fits inside a block of that length, so only the borders between blocks matter.
-    borders = block_borders(events, ["firewall_id"], "event_time", floor_time("event_time", minutes * MINUTE))
-    borders = materialize(borders.where(F.col("later").isNull() | (micros_between("earlier", "later") > minutes * MINUTE)))
+    borders = block_borders(events, ["firewall_id"], "event_time", floor_time("event_time", limit))
+    borders = materialize(borders.where(F.col("later").isNull() | (micros_between("earlier", "later") > limit)))
     periods = borders.select(
         "firewall_id",
         F.col("earlier").alias("silent_from"),
         F.coalesce("later", borders.agg(F.max("earlier")).scalar()).alias("silent_until"),
         F.col("later").isNull().alias("ongoing"),
     )
-    return periods.where(micros_between("silent_from", "silent_until") > minutes * MINUTE)
+    return periods.where(micros_between("silent_from", "silent_until") > limit)
 
 
 def lateral_movement(firewall: DataFrame) -> DataFrame:

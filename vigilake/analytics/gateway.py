@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.columns import percentiles
+from vigilake.functions.columns import known, percentiles
 from vigilake.functions.time import HOUR, floor_time, utc_date
 from vigilake.operators.events import timed
 from vigilake.operators.gold import to_gold
@@ -29,7 +29,7 @@ def endpoint_health(api: DataFrame) -> DataFrame:
 
 def abnormal_clients(api: DataFrame, min_z_score: float = 3.0) -> DataFrame:
     """The Gold windows whose error count is over `min_z_score` standard deviations above their endpoint's mean."""
-    windows = to_gold(api.dropna(subset=list(API.keys)), API)
+    windows = to_gold(api.where(known(*API.keys)), API)
     errors = F.col(API.count_column)
     compared = with_group_totals(
         windows,
@@ -46,7 +46,7 @@ def abnormal_clients(api: DataFrame, min_z_score: float = 3.0) -> DataFrame:
 
 def latency_percentiles(api: DataFrame) -> DataFrame:
     """Response-time percentiles per endpoint and date, and per endpoint overall (with a null date)."""
-    measured = timed(api.where(F.col("endpoint").isNotNull() & (F.col("response_time_ms") >= 0)))
+    measured = timed(api.where(known("endpoint") & (F.col("response_time_ms") >= 0)))
     dated = measured.withColumn("event_date", utc_date("event_time"))
     return dated.groupingSets([["endpoint", "event_date"], ["endpoint"]], "endpoint", "event_date").agg(
         F.count("*").alias("requests"), *percentiles("response_time_ms", p50_ms=0.5, p95_ms=0.95, p99_ms=0.99)

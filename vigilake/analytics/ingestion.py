@@ -7,7 +7,7 @@ from vigilake.functions.columns import or_zero, percentiles
 from vigilake.functions.time import MINUTE, SECOND, floor_time, floor_to, micros_between
 from vigilake.operators.bronze import RECORD_ID
 from vigilake.operators.ordered import neighbours
-from vigilake.operators.skew import join_lookup
+from vigilake.operators.skew import Lookup
 from vigilake.sources.scratch import materialize
 
 PARTITION = ["topic", "partition"]
@@ -57,7 +57,7 @@ def throughput(records: DataFrame, smoothing_minutes: int = 5) -> DataFrame:
 def consumer_lag(records: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per broker partition, how far Bronze is behind the broker and which records are still waiting."""
     landed = materialize(bronze.groupBy(*PARTITION).agg(F.max("offset").alias("landed_offset")))
-    on_broker = join_lookup(records.select(*RECORD_ID, "timestamp"), landed, PARTITION, ["offset"], how="left")
+    on_broker = Lookup(landed, PARTITION).join(records.select(*RECORD_ID, "timestamp"), "left")
     offset, landed_offset = F.col("offset"), F.col("landed_offset")
     waiting_since = F.when(landed_offset.isNull() | (offset > landed_offset), F.col("timestamp"))
     distance = F.max(offset) - F.max(landed_offset)

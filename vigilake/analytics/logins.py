@@ -5,13 +5,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.functions.time import HOUR, MINUTE, floor_time, floor_to, shift
-from vigilake.operators.events import timed
+from vigilake.functions.columns import known
+from vigilake.functions.time import HOUR, MINUTE, floor_time, floor_to
+from vigilake.operators.events import bad_events, timed
+from vigilake.operators.gold import to_gold
 from vigilake.operators.graph import connected_components
 from vigilake.operators.ordered import Lookback, number_runs, with_preceding
 from vigilake.operators.similarity import similar_sets
-from vigilake.operators.skew import with_group_totals
-from vigilake.operators.windows import event_minute, roll_up
+from vigilake.operators.skew import Lookup, with_group_totals
+from vigilake.operators.windows import event_minute, minutes_between
+from vigilake.sources.scratch import materialize
 from vigilake.topics import AUTH
 
 _STANDARD_MESSAGE = r"(?s)^SSH login (failed|success) for user (.*)\z"
@@ -23,46 +26,44 @@ def _is_success() -> Column:
 
 def _hourly_attempts(auth: DataFrame) -> DataFrame:
     """Per hour, address and account: the `failures`, and whether a login `succeeded`."""
-    attempts = timed(auth.dropna(subset=["source_ip", "username"]).where(AUTH.is_bad | _is_success()))
+    attempts = timed(auth.where(known("source_ip", "username") & (AUTH.is_bad | _is_success())))
     return attempts.groupBy(floor_time("event_time", HOUR).alias("hour_start"), "source_ip", "username").agg(
         F.count_if(AUTH.is_bad).alias("failures"), F.bool_or(_is_success()).alias("succeeded")
     )
 
 
 def _guesses(auth: DataFrame) -> DataFrame:
-    return auth.where(AUTH.is_bad).select("source_ip", "username").dropna()
+    return auth.where(AUTH.is_bad & known("source_ip", "username")).select("source_ip", "username")
 
 
 def brute_force_incidents(auth: DataFrame, min_failures: int = 10) -> DataFrame:
     """One incident per chain of an address's overlapping or touching windows with `min_failures` or more."""
-    failures = timed(auth.where(AUTH.is_bad & F.col("source_ip").isNotNull()))
-    guesses = failures.groupBy("source_ip", event_minute(), "username").agg(F.count("*").alias("failures"))
-    minutes = guesses.groupBy("source_ip", "minute").agg(F.sum("failures").alias("failures"))
-    hot_windows = roll_up(minutes, ["source_ip"]).where(F.col("failures") >= min_failures)
-    incidents = (
-        number_runs(hot_windows, ["source_ip"], "window_start", "window_end")
-        .groupBy("source_ip", "run")
-        .agg(
+    attempts = auth.where(known("source_ip"))
+    hot_windows = to_gold(attempts, AUTH).where(F.col(AUTH.count_column) >= min_failures)
+    runs = number_runs(hot_windows, ["source_ip"], "window_start", "window_end").groupBy("source_ip", "run")
+    incidents = materialize(
+        runs.agg(
             F.min("window_start").alias("incident_start"),
             F.max("window_end").alias("incident_end"),
-            F.max("failures").alias("peak_attempts"),
-        )
+            F.max(AUTH.count_column).alias("peak_attempts"),
+        ).drop("run")
     )
     # Meeting by minute turns the range condition into an equality, and splits up a long attack.
-    its_minutes = F.sequence("incident_start", shift("incident_end", -MINUTE), F.expr("INTERVAL 1 MINUTE"))
+    minutes = Lookup(incidents.select("*", minutes_between("incident_start", "incident_end")), ["source_ip", "minute"])
     return (
-        guesses.join(incidents.withColumn("minute", F.explode(its_minutes)), ["source_ip", "minute"])
-        .groupBy("source_ip", "incident_start", "incident_end", "peak_attempts")
-        .agg(F.sum("failures").alias("failed_attempts"), F.count_distinct("username").alias("usernames"))
+        minutes.join(bad_events(attempts, AUTH).select("source_ip", event_minute(), "username"))
+        .groupBy(*incidents.columns)
+        .agg(F.count("*").alias("failed_attempts"), F.count_distinct("username").alias("usernames"))
     )
 
 
 def successes_after_failures(auth: DataFrame, min_failures: int = 5, minutes: int = 10) -> DataFrame:
     """Likely break-ins: logins with `min_failures` or more from the same address in the minutes before."""
     lately = Lookback(minutes * MINUTE)
-    attempts = timed(auth.where(F.col("source_ip").isNotNull() & (AUTH.is_bad | _is_success())))
+    attempts = timed(auth.where(known("source_ip") & (AUTH.is_bad | _is_success())))
     moments = attempts.groupBy("source_ip", "username", "status", F.unix_micros("event_time").alias("at")).count()
-    timeline = lately.timeline(moments.where(AUTH.is_bad), moments.where(_is_success()).drop("count"))
+    logins = moments.where(_is_success()).drop("count")
+    timeline = lately.probed_timeline(moments.where(AUTH.is_bad), logins, ["source_ip"])
 
     def failures_by(*keys: str) -> Column:
         return lately.total("count", keys, with_start=True, with_end=False)
@@ -73,7 +74,7 @@ def successes_after_failures(auth: DataFrame, min_failures: int = 5, minutes: in
         F.timestamp_micros("at").alias("login_time"),
         failures_by("source_ip").alias("failures"),
         lately.earliest(["source_ip"]).alias("first_failure"),
-        F.when(F.col("username").isNull(), 0).otherwise(failures_by("source_ip", "username")).alias("same_user_failures"),
+        F.when(known("username"), failures_by("source_ip", "username")).otherwise(0).alias("same_user_failures"),
         "is_probe",
     )
     return examined.where(F.col("is_probe") & (F.col("failures") >= min_failures)).select(
@@ -112,7 +113,7 @@ def distributed_attacks(auth: DataFrame, min_sources: int = 5) -> DataFrame:
 
 def new_source_logins(auth: DataFrame) -> DataFrame:
     """An account's first login from each address, if it had logged in before, with where it came from last."""
-    logins = timed(auth.where(_is_success()).dropna(subset=["username", "source_ip"]))
+    logins = timed(auth.where(_is_success() & known("username", "source_ip")))
     visits = logins.select("username", "source_ip", F.unix_micros("event_time").alias("at")).distinct()
     debuts = visits.groupBy("username", "source_ip").agg(F.min("at").alias("at"), F.lit(1).alias("debut"))
     # The least of these is the latest visit and, among simultaneous ones, that from the smallest address.
@@ -124,7 +125,7 @@ def new_source_logins(auth: DataFrame) -> DataFrame:
         order="at",
         totals={"known_sources": (F.sum, "debut"), "previous": (F.min, "visit")},
     )
-    return timeline.where(F.col("debut").isNotNull() & F.col("previous").isNotNull()).select(
+    return timeline.where(known("debut", "previous")).select(
         "username",
         "source_ip",
         F.timestamp_micros("at").alias("first_login"),

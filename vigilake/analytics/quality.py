@@ -11,9 +11,10 @@ from vigilake.operators.events import SilverTables, bad_events
 from vigilake.operators.frames import small_frame, union_all
 from vigilake.operators.ordered import with_preceding
 from vigilake.operators.silver import with_fault
-from vigilake.operators.skew import salt
+from vigilake.operators.skew import Lookup
 from vigilake.operators.windows import WINDOW_MINUTES
 from vigilake.schemas import TEXT, schema
+from vigilake.sources.scratch import materialize
 from vigilake.topics import API, AUTH, FIREWALL, Topic
 
 MAX_MALFORMED_PERCENT = 5
@@ -137,22 +138,21 @@ def late_events(silver: SilverTables) -> DataFrame:
             F.lit(topic.lateness_minutes * MINUTE).alias("patience"),
             F.unix_micros("ingestion_timestamp").alias("landed"),
             F.unix_micros("event_time").alias("happened"),
-            salt("event_time").alias("salt"),
         )
         for topic, rows in silver.items()
     )
-    # A catch-up batch lands any number of events at one instant, so they meet their cutoff by salt.
-    batches = events.groupBy("topic", "landed").agg(F.max("happened").alias("newest"), F.collect_set("salt").alias("salts"))
+    batch = ["topic", "landed"]
+    batches = materialize(events.groupBy(*batch).agg(F.max("happened").alias("newest")))
     progress = with_preceding(
         batches, ["topic"], floor_to(F.col("landed"), 10 * MINUTE), "landed", {"newest_before": (F.max, "newest")}
     )
-    marks = progress.select("topic", "landed", "newest_before", F.explode("salts").alias("salt"))
+    marks = Lookup(materialize(progress.drop("newest")), batch)
 
     happened, cutoff = F.col("happened"), F.col("newest_before") - F.col("patience")
     is_late = happened < cutoff
     closed_windows = F.least(quotient(cutoff - floor_to(happened, MINUTE), MINUTE), F.lit(WINDOW_MINUTES))
     return (
-        events.join(marks, ["topic", "landed", "salt"])
+        marks.join(events)
         .groupBy("topic", utc_date(F.timestamp_micros("landed")).alias("ingestion_date"))
         .agg(
             F.count("*").alias("bad_events"),

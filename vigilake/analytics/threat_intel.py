@@ -3,60 +3,58 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.columns import once
+from vigilake.functions.columns import known, once
 from vigilake.functions.network import cidr_base, cidr_prefix_length, ipv4_number, network_size
-from vigilake.functions.time import parse_event_time
-from vigilake.operators.skew import join_lookup
+from vigilake.operators.events import timed
+from vigilake.operators.skew import Lookup
+from vigilake.sources.scratch import materialize
 
 # Listings are filed under every /16 network that they touch, which makes containment an equi-join.
 _SHELF_BITS = 16
 
 
-def _shelves(ranges: DataFrame) -> DataFrame:
-    """Per /16 network, the valid listings that touch it, in their order of precedence."""
-    cidr, length, first = F.col("cidr"), F.col("length"), F.col("first")
-    valid = ranges.withColumns({"length": cidr_prefix_length(cidr), "first": cidr_base(cidr)}).dropna(subset=["length"])
+def _shelved_listings(ranges: DataFrame) -> DataFrame:
+    """The valid listings, once per `shelf`, with their `first` and `last` address. The least `precedence` wins."""
+    cidr, length, first, confidence = map(F.col, ("cidr", "length", "first", "confidence"))
+    valid = ranges.withColumns({"length": cidr_prefix_length(cidr), "first": cidr_base(cidr)}).where(known("length"))
     last = first + network_size(length) - 1
-    listing = F.struct(
-        -length,
-        F.col("confidence").isNull(),
-        -F.col("confidence").cast("long"),
-        "range_id",
+    return valid.select(
+        F.explode(F.sequence(F.shiftright(first, _SHELF_BITS), F.shiftright(last, _SHELF_BITS))).alias("shelf"),
         first,
         last.alias("last"),
         "listed_at",
         "expires_at",
-        cidr,
-        "category",
+        F.struct(-length, confidence.isNull(), -confidence.cast("long"), "range_id").alias("precedence"),
+        F.struct("range_id", cidr, "category").alias("listing"),
     )
-    shelf = F.explode(F.sequence(F.shiftright(first, _SHELF_BITS), F.shiftright(last, _SHELF_BITS)))
-    filed = valid.select(shelf.alias("shelf"), listing.alias("listing"))
-    return filed.groupBy("shelf").agg(F.sort_array(F.collect_list("listing")).alias("listings"))
+
+
+def _is_covered() -> Column:
+    """Whether a listing held a connection's address at its event time."""
+    moment = F.col("event_time")
+    is_current = (F.col("listed_at") <= moment) & (F.col("expires_at").isNull() | (moment < F.col("expires_at")))
+    return F.col("address").between(F.col("first"), F.col("last")) & is_current
 
 
 def range_matches(firewall: DataFrame, ranges: DataFrame) -> DataFrame:
     """Connections per address and the listing that covered it at the time.
 
-    Of several listings, the longest prefix wins, then the highest confidence, then the smallest id. Each row
-    picks its listing where it is read, so only the matches are shuffled.
+    Of several listings, the longest prefix wins, then the highest confidence, then the smallest id. A match
+    stands unless a better listing covers the row too, so rows are never shuffled just to rank their matches.
     """
-    address, moment = F.col("address"), F.col("event_time")
-
-    def covers(listing: Column) -> Column:
-        is_current = (listing["listed_at"] <= moment) & F.coalesce(moment < listing["expires_at"], F.lit(True))
-        return address.between(listing["first"], listing["last"]) & is_current
-
-    connections = firewall.withColumn("address", once(ipv4_number(F.col("source_ip"))))
-    shelved = connections.select("source_ip", "timestamp", "action", address, F.shiftright(address, _SHELF_BITS).alias("shelf"))
-    matched = (
-        join_lookup(shelved, _shelves(ranges), ["shelf"], spread_by=["source_ip", "timestamp"])
-        .withColumn("event_time", once(parse_event_time(F.col("timestamp"))))
-        .withColumn("best", F.explode(F.slice(F.filter("listings", covers), 1, 1)))
+    listings = Lookup(materialize(_shelved_listings(ranges)), ["shelf"])
+    numbered = timed(firewall).withColumn("address", once(ipv4_number(F.col("source_ip"))))
+    connections = numbered.select(
+        "source_ip", "action", "event_time", "address", F.shiftright("address", _SHELF_BITS).alias("shelf")
+    )
+    matches = listings.join(connections, condition=_is_covered()).select(
+        *connections.columns, F.col("precedence").alias("to_beat"), "listing.*"
     )
-    return matched.groupBy("source_ip", "best.range_id", "best.cidr", "best.category").agg(
+    best = listings.join(matches, "left_anti", _is_covered() & (F.col("precedence") < F.col("to_beat")))
+    return best.groupBy("source_ip", "range_id", "cidr", "category").agg(
         F.count("*").alias("connections"),
         F.count_if(F.col("action") == "allowed").alias("allowed_connections"),
-        F.max(moment).alias("last_seen"),
+        F.max("event_time").alias("last_seen"),
     )
 
 
@@ -66,7 +64,7 @@ def indicator_mentions(bronze: DataFrame, ranges: DataFrame) -> DataFrame:
     indicators = ranges.where(cidr.endswith("/32")).select(F.left(cidr, F.length(cidr) - 3).alias("indicator"))
     tokens = F.array_distinct(F.regexp_extract_all("raw_json", F.lit("[0-9.]+"), 0))
     candidates = bronze.select(F.explode(tokens).alias("indicator"), "topic", "kafka_timestamp")
-    mentions = join_lookup(candidates, indicators.distinct(), ["indicator"], spread_by=["kafka_timestamp"])
+    mentions = Lookup(indicators.distinct(), ["indicator"]).join(candidates, "left_semi")
     return mentions.groupBy("indicator", "topic").agg(
         F.count("*").alias("row_count"),
         F.min("kafka_timestamp").alias("first_seen"),

@@ -7,26 +7,28 @@ can run them.
 import argparse
 import json
 import os
+import traceback
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from vigilake.jobs.compaction import compact_topic
+from vigilake.jobs.compaction import compact_table, compact_topic
 from vigilake.jobs.daily import backfill_reports, extract_metrics, run_daily
 from vigilake.jobs.hourly import run_hourly
 from vigilake.jobs.rebuild import refresh_gold
 from vigilake.jobs.reconcile import layer_counts
-from vigilake.jobs.retention import Cleanup, vacuum_topic
+from vigilake.jobs.retention import Cleanup, vacuum_table, vacuum_topic
 from vigilake.operators.bronze import to_messages
 from vigilake.plans.catalog import all_queries
 from vigilake.session import get_spark
 from vigilake.sources.broker import Kafka, RecordFiles
 from vigilake.sources.jdbc import Database
 from vigilake.sources.lake import Lakehouse
+from vigilake.sources.table import Table
 from vigilake.streaming.detections import run_detections
-from vigilake.streaming.medallion import LAYERS, run_lakehouse
+from vigilake.streaming.medallion import GOLD_VARIANTS, LAYERS, run_lakehouse
 from vigilake.topics import TOPICS, Topic, topic_named
 
 Command = Callable[[Lakehouse, argparse.Namespace], int | None]
@@ -48,7 +50,7 @@ def _emit_cleanups(topic: Topic, cleanups: Mapping[str, Cleanup]) -> None:
 
 def stream(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Run the Bronze, Silver and Gold streams."""
-    broker = args.kafka or args.records
+    broker = _kafka(args) if args.kafka else args.records
     run_lakehouse(lake, broker, args.layer or LAYERS, args.topic or TOPICS, args.every, args.serving, args.health)
 
 
@@ -83,6 +85,12 @@ def vacuum(lake: Lakehouse, args: argparse.Namespace) -> None:
     _emit_cleanups(args.topic, vacuum_topic(lake, args.topic))
 
 
+def tidy(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Compact any other table under the root, such as a Gold or serving table, and list its expired files."""
+    table = Table.open(lake.spark, f"{lake.root}/{args.table}")
+    _emit(table=args.table, merged_files=compact_table(table), **asdict(vacuum_table(table)))
+
+
 def extract(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Print the summary of a topic's Gold table."""
     _emit_rows(extract_metrics(lake, args.topic))
@@ -100,7 +108,7 @@ def backfill(lake: Lakehouse, args: argparse.Namespace) -> None:
 
 def resend(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Publish a topic's Silver rows to a Kafka cluster again."""
-    args.kafka.send(to_messages(lake.silver(args.topic).read(), args.topic))
+    _kafka(args).send(to_messages(lake.silver(args.topic).read(), args.topic))
 
 
 def reconcile(lake: Lakehouse, args: argparse.Namespace) -> None:
@@ -129,13 +137,22 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_stream_options(options: argparse.ArgumentParser) -> None:
+    broker = options.add_mutually_exclusive_group()
+    broker.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
+    broker.add_argument("--records", type=RecordFiles, metavar="PATH", help="Parquet files of broker records")
+    options.add_argument("--layer", choices=LAYERS + GOLD_VARIANTS, action="append", help="default: the first three")
+    options.add_argument("--serving", choices=("append", "replace"), default="append")
+    options.add_argument("--health", action="store_true", help="store a row about each micro-batch")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vigilake", description="A lakehouse for security telemetry.")
     commands = parser.add_subparsers(required=True, metavar="command")
     options: dict[Command, argparse.ArgumentParser] = {}
     per_topic = (compact, vacuum, extract, refresh, backfill, resend)
-    for command in (stream, detect, hourly, daily, *per_topic, reconcile, query):
-        options[command] = commands.add_parser(command.__name__, help=command.__doc__)
+    for command in (stream, detect, hourly, daily, *per_topic, tidy, reconcile, query):
+        options[command] = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options[command].set_defaults(command=command, jdbc_url=None)
         options[command].add_argument("root", help="the folder that holds the tables")
     for command in per_topic:
@@ -147,19 +164,21 @@ def _parser() -> argparse.ArgumentParser:
     for command in (stream, daily, backfill):
         options[command].add_argument("--jdbc-url", help="serving database; default: tables under the root")
         options[command].add_argument("--jdbc-option", type=_setting, action="append", metavar="NAME=VALUE")
-    broker = options[stream].add_mutually_exclusive_group()
-    broker.add_argument("--kafka", type=Kafka, metavar="SERVERS")
-    broker.add_argument("--records", type=RecordFiles, metavar="PATH", help="Parquet files of broker records")
-    options[stream].add_argument("--layer", choices=LAYERS, action="append", help="default: all")
-    options[stream].add_argument("--serving", choices=("append", "replace"), default="append")
-    options[stream].add_argument("--health", action="store_true", help="store a row about each micro-batch")
+    for command in (stream, resend):
+        options[command].add_argument("--kafka-option", type=_setting, action="append", metavar="NAME=VALUE")
+    _add_stream_options(options[stream])
     options[daily].add_argument("--date", type=date.fromisoformat, help="report date; default: today (UTC)")
-    options[resend].add_argument("kafka", type=Kafka, metavar="servers")
+    options[resend].add_argument("kafka", metavar="servers")
+    options[tidy].add_argument("table", help="its path below the root")
     options[query].add_argument("name", choices=all_queries(), metavar="name")
     options[query].add_argument("--output", help="a new Parquet folder; default: show the first rows")
     return parser
 
 
+def _kafka(args: argparse.Namespace) -> Kafka:
+    return Kafka(args.kafka, dict(args.kafka_option or ()))
+
+
 def _database(args: argparse.Namespace) -> Database | None:
     """Credentials come from the environment, which keeps them out of process listings."""
     if args.jdbc_url is None:
@@ -172,4 +191,9 @@ def _database(args: argparse.Namespace) -> Database | None:
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     lake = Lakehouse(get_spark(f"vigilake {args.command.__name__}"), args.root, _database(args))
-    return args.command(lake, args) or 0
+    try:
+        return args.command(lake, args) or 0
+    except Exception as error:
+        traceback.print_exception(error)
+        _emit(command=args.command.__name__, error=str(error))
+        return 1

@@ -1,5 +1,8 @@
 """Small general-purpose expressions."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,10 +16,20 @@ def once(expensive: Column) -> Column:
     return F.explode(F.array(expensive))
 
 
+def known(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this condition reaches the Parquet scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
 def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def one_if(condition: Column) -> Column:
+    """1 where a condition is true; 0 where it is false or null."""
+    return F.when(condition, 1).otherwise(0)
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """The sum of `value` over the rows that meet a condition, 0 if there are none."""
     return or_zero(F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value)))

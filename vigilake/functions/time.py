@@ -27,7 +27,9 @@ def parse_event_time(text: Column) -> Column:
         return F.when(found != "", found).otherwise(default)
 
     completed = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(text.rlike(_FULL_FORM), text).when(text.rlike(_ANY_FORM), completed).try_cast("timestamp")
+    # The cast resolves "Z" much faster than the equal "+00:00".
+    common = F.when(text.rlike(_FULL_FORM), F.replace(text, F.lit("+00:00"), F.lit("Z")))
+    return common.when(text.rlike(_ANY_FORM), completed).try_cast("timestamp")
 
 
 def floor_to(number: Column, step: int) -> Column:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.analytics.storage import TARGET_FILE_BYTES
-from vigilake.functions.time import utc_date
-from vigilake.jobs.inventory import data_files
+from vigilake.jobs.inventory import data_files, stored_folders
 from vigilake.operators.frames import union_all
 from vigilake.operators.skew import salt
 from vigilake.sources.lake import Lakehouse
-from vigilake.sources.table import BATCH, LANDING, Table, Version, day_of
+from vigilake.sources.table import BATCH, LANDING, Table, day_of
+from vigilake.sources.versions import Version
 from vigilake.topics import Topic
 
 # A file of at least this share of the target is left alone, so settled data is not rewritten every hour.
@@ -39,7 +39,7 @@ def _landed_backlog(table: Table, version: Version) -> dict[date, _Backlog]:
     if not table.folder.exists(LANDING):
         return {}
     landed = table.read_landed(version)
-    pieces = landed.groupBy("_metadata.file_path", "_metadata.file_size", BATCH, utc_date(table.split_by).alias("day"))
+    pieces = landed.groupBy("_metadata.file_path", "_metadata.file_size", BATCH, table.day.alias("day"))
     shares = pieces.count().withColumn("share", F.expr("count / sum(count) OVER (PARTITION BY file_path)"))
     days = shares.groupBy("day").agg(F.count("*"), F.sum(F.col("share") * F.col("file_size")), F.max(BATCH))
     return {day: _Backlog([], *figures) for day, *figures in days.collect()}
@@ -47,15 +47,13 @@ def _landed_backlog(table: Table, version: Version) -> dict[date, _Backlog]:
 
 def _backlog(table: Table, version: Version, target_bytes: int) -> dict[date, _Backlog]:
     """The dates with newly streamed rows, or with small files that fit into fewer."""
-    backlog = _landed_backlog(table, version)
-    folders = data_files(table).groupBy("folder").agg(F.count("*"), F.sum("size_bytes"), F.min("size_bytes"))
-    current = set(version.folders)
-    for folder, files, size_bytes, smallest in folders.where(F.col("folder").startswith("data/")).collect():
-        if folder in current and smallest < target_bytes * _SETTLED_SHARE:
-            work = backlog.setdefault(day_of(folder), _Backlog())
-            work.folders.append(folder)
-            work.files += files
-            work.size_bytes += size_bytes
+    backlog, current = _landed_backlog(table, version), set(version.folders)
+    for folder in stored_folders(data_files(table)):
+        if folder.name in current and folder.smallest_file < target_bytes * _SETTLED_SHARE:
+            work = backlog.setdefault(day_of(folder.name), _Backlog())
+            work.folders.append(folder.name)
+            work.files += folder.files
+            work.size_bytes += folder.size_bytes
     return {
         day: work
         for day, work in backlog.items()
@@ -86,17 +84,17 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
 
     # One task per new file: each date gets a range of task numbers in proportion to its size.
     widths = [work.files_needed(target_bytes) for work in backlog.values()]
-    place = F.array_position(F.lit(list(backlog)), utc_date(table.split_by)).cast("int")
+    place = F.array_position(F.lit(list(backlog)), table.day).cast("int")
     first_task = F.element_at(F.lit([0, *accumulate(widths)]), place)
     task = first_task + salt("_origin", buckets=F.element_at(F.lit(widths), place))
     rows = union_all(sources).repartitionById(sum(widths), task.cast("int")).drop("_origin")
-    staged = table.stage(rows)
 
-    latest = table.version()
-    if latest.landed_through != version.landed_through or not merged <= set(latest.folders):
-        raise RuntimeError(f"{table.folder.path} was rewritten by another job during compaction")
-    kept = [folder for folder in latest.folders if folder not in merged]
-    table.commit(latest, [*kept, *staged], rows.schema, landed_through=landed_through)
+    def merged_folders(latest: Version) -> set[str]:
+        if latest.landed_through != version.landed_through or not merged <= set(latest.folders):
+            raise RuntimeError(f"{table.folder.path} was rewritten by another job during compaction")
+        return merged
+
+    table.commit(table.stage(rows), rows.schema, merged_folders, landed_through=landed_through)
     return sum(work.files for work in backlog.values())
 
 

@@ -17,7 +17,8 @@ from vigilake.operators.windows import sliding_sums
 from vigilake.schemas import DATE, LONG, TEXT, TIME, schema
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import materialize
-from vigilake.sources.table import Delivery, Table
+from vigilake.sources.table import Table
+from vigilake.sources.versions import Delivery
 from vigilake.topics import API, AUTH, FIREWALL, Topic
 
 PROFILE_COUNTS = {AUTH: "failed_logins", FIREWALL: "blocked_connections", API: "api_errors"}
@@ -51,8 +52,9 @@ def merge_into_gold(lake: Lakehouse, topic: Topic, silver: DataFrame) -> list[da
     ones too where events came late.
     """
     table = merged_gold(lake, topic)
-    events = bad_events(silver.where(_is_unapplied(table)), topic).withColumn("landed", utc_date("ingestion_timestamp"))
-    counts = sliding_sums(events, [*topic.keys, "landed"], {topic.count_column: F.count("*")})
+    unapplied = silver.where(_is_unapplied(table)).withColumn("landed", utc_date("ingestion_timestamp"))
+    events = bad_events(unapplied, topic)
+    counts = sliding_sums(events, [*topic.keys, "landed"], {topic.count_column: F.lit(1)})
     increments = materialize(counts, split_by="landed")
     reach = sorted(increments.groupBy("landed").agg(F.collect_set(utc_date("window_start"))).collect())
     for day, window_days in reach:
@@ -77,7 +79,6 @@ def merge_threat_profiles(lake: Lakehouse, silver: SilverTables) -> list[date]:
     `change` tells what this merge did to each profile. Without a new date the table stays as it is.
     """
     table = threat_profiles(lake)
-    base = table.version()
     new = {topic: rows.where(_is_unapplied(table)) for topic, rows in silver.items()}
     arrivals = union_all(rows.select("ingestion_timestamp") for rows in new.values())
     days = sorted(distinct_values(arrivals, utc_date("ingestion_timestamp")))
@@ -94,7 +95,7 @@ def merge_threat_profiles(lake: Lakehouse, silver: SilverTables) -> list[date]:
     is_stored = F.col("change").isNotNull()
     change = F.when(F.bool_and(is_stored), "unchanged").when(F.bool_or(is_stored), "updated").otherwise("inserted")
     profiles = (
-        table.read_folders(base.folders, base)
+        table.read()
         .unionByName(additions.drop("event_date"))
         .groupBy("ip")
         .agg(
@@ -106,5 +107,5 @@ def merge_threat_profiles(lake: Lakehouse, silver: SilverTables) -> list[date]:
             change.alias("change"),
         )
     )
-    table.commit(base, table.stage(profiles), profiles.schema, map(_delivery, days))
+    table.commit(table.stage(profiles), profiles.schema, lambda base: base.folders, [*map(_delivery, days)])
     return days

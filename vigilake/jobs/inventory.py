@@ -1,14 +1,27 @@
 """What a table has on storage, listed by Spark."""
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.sources.table import BATCH, LANDING, Table, Version
+from vigilake.sources.table import BATCH, LANDING, Table
 
 # The folder of a data file, relative to its table. Files anywhere else are none of the table's business.
 _FOLDER = rf"/(data/[0-9a-f]{{32}}(?:/day=[^/]+)?|{LANDING}/{BATCH}=\d+)/[^/]+\z"
 
 
+class StoredFolder(NamedTuple):
+    """The files of one write and date, or of one streamed `batch`. `modified_at` is in epoch seconds."""
+
+    name: str
+    batch: int | None
+    files: int
+    size_bytes: int
+    smallest_file: int
+    modified_at: float
+
+
 def data_files(table: Table) -> DataFrame:
     """Every data file, in use or not: `path`, `folder`, `size_bytes` and `modified_at`. No file is opened."""
     table.folder.ensure("")
@@ -24,8 +37,10 @@ def data_files(table: Table) -> DataFrame:
     return files.where(F.col("folder") != "")
 
 
-def used_by(*versions: Version) -> Column:
-    """Whether a reader of one of these versions needs a row of `data_files`."""
+def stored_folders(files: DataFrame) -> list[StoredFolder]:
+    """`data_files` summed up per folder, which is the unit that compaction and retention decide on."""
     batch = F.regexp_extract("folder", rf"{BATCH}=(\d+)", 1).try_cast("long")
-    is_unmerged = F.coalesce(batch > min(version.landed_through for version in versions), F.lit(False))
-    return is_unmerged | F.col("folder").isin(sorted({name for version in versions for name in version.folders}))
+    folders = files.groupBy("folder", batch).agg(
+        F.count("*"), F.sum("size_bytes"), F.min("size_bytes"), F.max("modified_at").cast("double")
+    )
+    return [StoredFolder(*row) for row in folders.collect()]

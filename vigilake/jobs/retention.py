@@ -7,15 +7,14 @@ named in a deletion list instead, for the store's own batch delete to act on und
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from vigilake.analytics.storage import RETENTION
 from vigilake.concurrency import side_by_side
-from vigilake.jobs.inventory import data_files, used_by
+from vigilake.jobs.inventory import StoredFolder, data_files, stored_folders
 from vigilake.operators.frames import small_frame
 from vigilake.schemas import TEXT, schema
 from vigilake.sources.lake import Lakehouse
-from vigilake.sources.table import Table, Version
+from vigilake.sources.table import Table
+from vigilake.sources.versions import Version
 from vigilake.topics import Topic
 
 
@@ -40,45 +39,52 @@ def _versions_since(table: Table, cutoff: datetime) -> list[Version]:
     """The versions that were current at some time from `cutoff` on, newest first."""
     versions = [table.version()]
     while versions[-1].number > 0 and versions[-1].committed_at >= cutoff.timestamp():
-        versions.append(table.version(versions[-1].number - 1))
+        versions.append(table.versions[versions[-1].number - 1])
     return versions
 
 
-def vacuum_table(table: Table, now: datetime | None = None, retention: timedelta = RETENTION) -> Cleanup:
+def _unused(folders: list[StoredFolder], versions: list[Version]) -> list[StoredFolder]:
+    """The folders that no reader of one of these versions needs."""
+    named = {name for version in versions for name in version.folders}
+    merged_through = min(version.landed_through for version in versions)
+    return [
+        folder
+        for folder in folders
+        if (folder.name not in named if folder.batch is None else folder.batch <= merged_through)
+    ]
+
+
+def vacuum_table(
+    table: Table, now: datetime | None = None, retention: timedelta = RETENTION, dry_run: bool = False
+) -> Cleanup:
     """Clean up the files that were written, and last used, strictly longer ago than `retention`.
 
-    That covers replaced files as well as those of writes that failed before their commit.
+    That covers replaced files as well as those of writes that failed before their commit. A `dry_run` puts
+    all expired files on the deletion list and deletes none.
     """
     if not table.exists():
         return Cleanup()
     cutoff = (now or datetime.now(UTC)) - retention
     files = data_files(table)
     versions = _versions_since(table, cutoff)
-    is_expired = ~F.bool_or(used_by(*versions)) & (F.max("modified_at") < cutoff)
-    unused = (
-        files.where(~used_by(versions[0]))
-        .groupBy("folder")
-        .agg(F.count("*").alias("files"), is_expired.alias("is_expired"))
-        .collect()
-    )
-    expired = {row.folder: row.files for row in unused if row.is_expired}
-    own = {folder for folder in expired if table.folder.is_own(folder)}
-    foreign = sorted(expired.keys() - own)
+    stale = _unused(stored_folders(files), versions[:1])
+    expired = {old.name: old.files for old in _unused(stale, versions) if old.modified_at < cutoff.timestamp()}
+    to_delete = {name for name in expired if table.folder.is_own(name) and not dry_run}
+    to_list = sorted(expired.keys() - to_delete)
 
     deletion_list = None
-    if foreign:
+    if to_list:
         deletion_list = table.folder / table.folder.fresh_name("_expired/")
-        folders = small_frame(table.spark, zip(foreign), schema(folder=TEXT))
+        folders = small_frame(table.spark, zip(to_list), schema(folder=TEXT))
         files.join(folders, "folder", "left_semi").select("path").write.text(deletion_list)
-    side_by_side(table.spark, table.folder.delete_own, own)
+    side_by_side(table.spark, table.folder.delete_own, to_delete)
 
-    deleted = sum(expired[folder] for folder in own)
-    listed = sum(expired[folder] for folder in foreign)
-    return Cleanup(deleted, sum(row.files for row in unused) - deleted, listed, deletion_list)
+    deleted, listed = (sum(expired[name] for name in names) for names in (to_delete, to_list))
+    return Cleanup(deleted, sum(folder.files for folder in stale) - deleted, listed, deletion_list)
 
 
 def vacuum_topic(
-    lake: Lakehouse, topic: Topic, now: datetime | None = None, retention: timedelta = RETENTION
+    lake: Lakehouse, topic: Topic, now: datetime | None = None, retention: timedelta = RETENTION, dry_run: bool = False
 ) -> dict[str, Cleanup]:
     """Clean up a topic's Bronze and then its Silver table, stopping at the first error."""
-    return {layer: vacuum_table(table, now, retention) for layer, table in lake.maintained(topic).items()}
+    return {layer: vacuum_table(table, now, retention, dry_run) for layer, table in lake.maintained(topic).items()}

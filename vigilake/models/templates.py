@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.time import DAY, micros_between
-from vigilake.operators.skew import join_lookup, with_group_totals
+from vigilake.operators.skew import Lookup, with_group_totals
 from vigilake.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -37,7 +37,8 @@ def _wording(message: Column) -> Column:
 
 def _with_family(wordings: DataFrame) -> DataFrame:
     words = F.col("words")
-    opened = wordings.withColumn("words", F.split("wording", " ")).withColumn("second", F.coalesce(F.get(words, 1), F.lit("")))
+    split = wordings.withColumn("words", F.split("wording", " "))
+    opened = split.withColumn("second", F.coalesce(F.get(words, 1), F.lit("")))
     counted = with_group_totals(opened, ["second"], ["wording"], F.count_distinct(words[0]).alias("openers"))
     opens_freely = (F.col("openers") >= _MIN_OPENERS) & ~F.col("second").isin("", *_FORMS)
     return counted.withColumn("family", F.when(opens_freely, F.col("second")).otherwise(words[0]))
@@ -45,7 +46,8 @@ def _with_family(wordings: DataFrame) -> DataFrame:
 
 def _fixed_words(wordings: DataFrame) -> DataFrame:
     """Per family, its fixed words. The share they need bounds them to ten times a mean wording's length."""
-    uses = wordings.select("family", F.explode(F.array_distinct("words")).alias("word")).groupBy("family", "word").count()
+    words = wordings.select("family", F.explode(F.array_distinct("words")).alias("word"))
+    uses = words.groupBy("family", "word").count()
     # The word that names a family is in all of its wordings, so the greatest count is their number.
     sized = with_group_totals(uses, ["family"], ["word"], F.max("count").alias("wordings"))
     needed = F.greatest(F.col("wordings") * _MIN_WORD_SHARE, F.least("wordings", F.lit(2)))
@@ -71,11 +73,11 @@ def message_templates(silver: DataFrame, column: str = "message", rare_share: fl
     ]
     wordings = materialize(texts.groupBy(_wording(F.col("example")).alias("wording")).agg(*totals))
     families = materialize(_with_family(wordings))
-    known = join_lookup(families, materialize(_fixed_words(families)), ["family"], spread_by=["wording"])
+    judged = Lookup(materialize(_fixed_words(families)), ["family"]).join(families)
 
     masked = F.transform("words", lambda word: F.when(F.array_contains("fixed", word), word).otherwise(WILDCARD))
     template = F.regexp_replace(F.array_join(masked, " "), r"(?<=<\*>) <\*>", "")
-    templates = known.groupBy(template.alias("template")).agg(*totals, F.count("*").alias("wordings"))
+    templates = judged.groupBy(template.alias("template")).agg(*totals, F.count("*").alias("wordings"))
     share = F.col("messages") / wordings.agg(F.sum("messages")).scalar()
     age = micros_between("first_seen", wordings.agg(F.max("last_seen")).scalar())
     return templates.select(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.analytics.quality import DOMAINS
+from vigilake.operators.skew import Lookup
 from vigilake.sources.scratch import materialize
 from vigilake.topics import FIREWALL
 
@@ -65,13 +66,14 @@ class TrafficClassifier:
         return cls(learner.fit(_with_features(kinds)))
 
     def predict(self, firewall: DataFrame) -> DataFrame:
-        """Add `predicted_class` and its probability, `confidence`."""
+        """Add `predicted_class` and its probability, `confidence`. Each kind of connection is scored once."""
         if self.model is None:
-            unknown = F.lit(None)
-            return firewall.withColumns({"predicted_class": unknown.cast("string"), "confidence": unknown.cast("double")})
-        scored = self.model.transform(_with_features(_with_traits(firewall)))
-        return scored.select(
-            *firewall.columns,
+            unknown = {"predicted_class": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+            return firewall.withColumns(unknown)
+        connections = _with_traits(firewall)
+        verdicts = self.model.transform(_with_features(connections.select("traits").distinct())).select(
+            "traits",
             F.get(F.lit(CLASSES), F.col("prediction").cast("int")).alias("predicted_class"),
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         )
+        return Lookup(materialize(verdicts), ["traits"]).join(connections).drop("traits")

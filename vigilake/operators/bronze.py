@@ -1,6 +1,6 @@
 """Between broker records and Bronze rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.topics import Topic
@@ -12,14 +12,14 @@ def of_topic(records: DataFrame, topic: Topic) -> DataFrame:
     return records.where(F.col("topic") == topic.name)
 
 
-def to_bronze(records: DataFrame) -> DataFrame:
-    """Broker records as text, stamped with the time of landing. Invalid UTF-8 reads as U+FFFD."""
+def to_bronze(records: DataFrame, now: Column | None = None) -> DataFrame:
+    """Broker records as text, stamped with `now` or the time of landing. Invalid UTF-8 reads as U+FFFD."""
     return records.select(
         F.make_valid_utf8(F.col("key").cast("string")).alias("key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("raw_json"),
         *RECORD_ID,
         F.col("timestamp").alias("kafka_timestamp"),
-        F.current_timestamp().alias("ingestion_timestamp"),
+        (F.current_timestamp() if now is None else now).alias("ingestion_timestamp"),
     )
 
 

@@ -1,12 +1,13 @@
 """Silver rows as events: with an event time, and in common columns across topics."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.columns import once
-from vigilake.functions.time import parse_event_time
+from vigilake.functions.time import parse_event_time, utc_date, utc_today
 from vigilake.operators.frames import union_all
 from vigilake.topics import Topic
 
@@ -32,3 +33,9 @@ def all_bad_events(silver: SilverTables) -> DataFrame:
         )
         for topic, rows in silver.items()
     )
+
+
+def latest_date(*tables: DataFrame, column: str = "ingestion_timestamp") -> date:
+    """The last UTC date in a timestamp column of the tables; today if they have no rows."""
+    times = union_all(table.select(column) for table in tables)
+    return times.agg(utc_date(F.max(column))).first()[0] or utc_today()

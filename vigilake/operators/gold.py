@@ -6,21 +6,16 @@ from pyspark.sql import functions as F
 from vigilake.functions.columns import or_zero, quotient, sum_if
 from vigilake.functions.time import floor_time, utc_date
 from vigilake.operators.events import bad_events
-from vigilake.operators.windows import WINDOW, WINDOW_MINUTES, minute_sums, roll_up
+from vigilake.operators.windows import WINDOW, WINDOW_MINUTES, sliding_sums
 from vigilake.topics import Topic
 
 # What reports show as the top address of an empty Gold table.
 NO_ADDRESS = "None"
 
 
-def minute_counts(events: DataFrame, topic: Topic) -> DataFrame:
-    """Events per minute and Gold key. Null keys are groups of their own. Works on streams too."""
-    return minute_sums(events, topic.keys, {topic.count_column: F.count("*")})
-
-
 def to_gold(silver: DataFrame, topic: Topic) -> DataFrame:
-    """The topic's Gold table. There is no threshold, and each bad event counts in five windows."""
-    return roll_up(minute_counts(bad_events(silver, topic), topic), topic.keys)
+    """The topic's Gold table, from a batch or a stream. There is no threshold; an event counts in five windows."""
+    return sliding_sums(bad_events(silver, topic), topic.keys, {topic.count_column: F.lit(1)})
 
 
 def watermarked(silver: DataFrame, topic: Topic) -> DataFrame:
@@ -29,7 +24,7 @@ def watermarked(silver: DataFrame, topic: Topic) -> DataFrame:
 
 
 def window_counts(events: DataFrame, topic: Topic) -> DataFrame:
-    """The Gold counts in a single aggregation, for streams that must track each window as it changes."""
+    """The Gold counts with one group per window, for streams that emit or forget windows one by one."""
     span = F.window("event_time", f"{WINDOW_MINUTES} minutes", "1 minute")
     counts = events.groupBy(span, *topic.keys).count()
     return counts.select("window.*", *topic.keys, "count").toDF(*topic.gold_schema.names)

@@ -1,10 +1,12 @@
 """Graph algorithms as loops of joins. Intermediate results go to shared storage, which keeps plans short."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.columns import or_zero, quotient
-from vigilake.operators.skew import every_salt, salt, with_group_totals
+from vigilake.operators.skew import Lookup, every_salt, salt, with_group_totals
 from vigilake.sources.scratch import materialize
 
 _LINKS_PER_SHARD = 20_000
@@ -57,12 +59,13 @@ def earliest_arrivals(entries: DataFrame, moves: DataFrame) -> DataFrame:
     Pass k finds the earliest arrivals within k hops, moving on only from nodes that the last pass improved.
     """
     moves = materialize(moves.toDF("node", "target", "time"))
-    starts = entries.toDF("node", "time").groupBy("node")
-    reached = materialize(starts.agg(F.min("time").alias("arrival"), F.lit(1).alias("hops"), F.lit(True).alias("improved")))
-    hops = 1
-    while not reached.where("improved").isEmpty():
-        hops += 1
-        onward = moves.join(reached.where("improved"), "node").where(F.col("time") > F.col("arrival"))
+    starts = entries.toDF("node", "time").groupBy("node").agg(F.min("time").alias("arrival"))
+    reached = materialize(starts.withColumns({"hops": F.lit(1), "improved": F.lit(True)}))
+    for hops in count(2):
+        frontier = Lookup(reached.where("improved").select("node", "arrival"), ["node"])
+        if frontier.is_empty:
+            break
+        onward = frontier.join(moves, condition=F.col("time") > F.col("arrival"))
         offers = onward.select(F.col("target").alias("node"), F.col("time").alias("offer"), F.lit(hops).alias("hops"))
         best_offer, so_far = F.min("offer"), F.min("arrival")
         nodes = reached.unionByName(offers, allowMissingColumns=True).groupBy("node")
@@ -81,6 +84,30 @@ def _vertex(number: Column, links: Column) -> Column:
     return F.struct(number.cast("long").alias("id"), (quotient(links, _LINKS_PER_SHARD) + 1).alias("shards"))
 
 
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Every `node` with its degrees and its `vertex`. The numbers are fixed by being stored."""
+    ends = edges.select(_each_of(("sender", F.lit(True)), ("receiver", F.lit(False)), names=("node", "sends")))
+    degrees = ends.groupBy("node").agg(
+        F.count_if(~F.col("sends")).alias("in_degree"), F.count_if("sends").alias("out_degree")
+    )
+    return materialize(degrees.withColumn("vertex", _vertex(F.monotonically_increasing_id(), F.col("out_degree"))))
+
+
+def _weighted_links(edges: DataFrame, nodes: DataFrame, hub: Column, damping: float) -> DataFrame:
+    """The share of its flow, `weight`, that each vertex (`id`, `shard`) passes on to each `target`.
+
+    The subtotals of the cube are the hub's links: what a sender passes on in all, what a receiver gets of the
+    base that all its senders have, and how much of that base is passed on in all.
+    """
+    weight = F.try_divide(F.lit(damping), "out_degree")
+    senders = Lookup(nodes.select("node", "vertex", weight).toDF("sender", "source", "weight"), ["sender"])
+    receivers = Lookup(nodes.select("node", "vertex").toDF("receiver", "target"), ["receiver"])
+    weights = receivers.join(senders.join(edges)).cube("source", "target").agg(F.sum("weight").alias("weight"))
+    source, target = F.coalesce("source", hub), F.coalesce("target", hub)
+    shard = salt(target["id"], buckets=source["shards"])
+    return materialize(weights.select(source["id"], shard, target, "weight").toDF("id", "shard", "target", "weight"))
+
+
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """For two columns (from, to), every `node` with its degrees and its PageRank `score`.
 
@@ -89,28 +116,17 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     add up all flow and hand the base on, so an iteration is a single join and needs no separate total.
     """
     edges = materialize(edges.toDF("sender", "receiver").distinct())
-    ends = edges.select(_each_of(("sender", F.lit(True)), ("receiver", F.lit(False)), names=("node", "sends")))
-    degrees = ends.groupBy("node").agg(F.count_if(~F.col("sends")).alias("in_degree"), F.count_if("sends").alias("out_degree"))
-    nodes = materialize(degrees.withColumn("vertex", _vertex(F.monotonically_increasing_id(), F.col("out_degree"))))
+    nodes = _numbered_nodes(edges)
     size = max(nodes.count(), 1)
     hub = _vertex(F.lit(-1), F.lit(size))
+    links = _weighted_links(edges, nodes, hub, damping)
 
-    senders = nodes.select(
-        F.col("node").alias("sender"), F.col("vertex").alias("source"), F.try_divide(F.lit(damping), "out_degree").alias("weight")
-    )
-    receivers = nodes.select(F.col("node").alias("receiver"), F.col("vertex").alias("target"))
-    weights = edges.join(senders, "sender").join(receivers, "receiver").cube("source", "target").sum("weight")
-    source, target = F.coalesce("source", hub), F.coalesce("target", hub)
-    links = materialize(
-        weights.select(source["id"].alias("id"), salt(target["id"], buckets=source["shards"]).alias("shard"), target.alias("target"), weights[-1].alias("weight"))
-    )
-
+    shards, inflow = every_salt(F.col("vertex.shards")).alias("shard"), F.sum(F.col("flow") * F.col("weight"))
+    flow = F.when(F.col("target") == hub, (1 - inflow) / size).otherwise(inflow)
     flows = edges.sparkSession.range(1).select(hub.alias("vertex"), F.lit(1 / size).alias("flow"))
     for done in range(1, iterations + 1):
-        spread = flows.select("vertex.id", every_salt(F.col("vertex.shards")).alias("shard"), "flow")
-        inflow = F.sum(F.col("flow") * F.col("weight"))
-        flow = F.when(F.col("target") == hub, (1 - inflow) / size).otherwise(inflow)
-        flows = links.join(spread, ["id", "shard"]).groupBy("target").agg(flow.alias("flow")).toDF("vertex", "flow")
+        spread = flows.select("vertex.id", shards, "flow").hint("shuffle_hash")
+        flows = links.join(spread, ["id", "shard"]).groupBy("target").agg(flow).toDF("vertex", "flow")
         if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
             flows = materialize(flows)
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vigilake.functions.columns import or_zero
+from vigilake.functions.columns import known, or_zero
 from vigilake.functions.time import floor_to, micros_between
 
 Aggregate = Callable[[str], Column]
@@ -26,9 +26,11 @@ def block_borders(points: DataFrame, keys: Sequence[str], point: str, block: Col
 
 def neighbours(points: DataFrame, keys: Sequence[str], point: str, block: Column) -> DataFrame:
     """Every two consecutive points of a key, as `earlier` and `later`. `block` must rise with `point`."""
-    in_block = Window.partitionBy(*keys, block).orderBy(point)
-    inside = points.select(*keys, F.col(point).alias("earlier"), F.lead(point).over(in_block).alias("later"))
-    return inside.unionByName(block_borders(points, keys, point, block)).where(F.col("later").isNotNull())
+    # One shuffle serves both the insides of the blocks and their borders.
+    blocks = points.select(*keys, point, block.alias("_block")).repartition(*keys, "_block")
+    in_block = Window.partitionBy(*keys, "_block").orderBy(point)
+    inside = blocks.select(*keys, F.col(point).alias("earlier"), F.lead(point).over(in_block).alias("later"))
+    return inside.unionByName(block_borders(blocks, keys, point, F.col("_block"))).where(known("later"))
 
 
 def with_preceding(
@@ -94,13 +96,16 @@ class Lookback:
         """One row for each block whose probes may see this row."""
         return F.explode(F.array(self.block, self.block + self.span))
 
-    def timeline(self, evidence: DataFrame, probes: DataFrame | None = None) -> DataFrame:
-        """Evidence and probes (`is_probe`) by block. Without `probes`, each evidence row is also one."""
-        spread = evidence.withColumn("block", self.blocks_in_sight)
-        if probes is None:
-            return spread.withColumn("is_probe", F.col("block") == self.block)
+    def timeline(self, evidence: DataFrame) -> DataFrame:
+        """Evidence by block, where each row is also a probe (`is_probe`) in its own block."""
+        return evidence.withColumn("block", self.blocks_in_sight).withColumn("is_probe", F.col("block") == self.block)
+
+    def probed_timeline(self, evidence: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Probes (`is_probe`) by block, with the evidence of only those blocks."""
         placed = probes.withColumns({"block": self.block, "is_probe": F.lit(True)})
-        return spread.withColumn("is_probe", F.lit(False)).unionByName(placed, allowMissingColumns=True)
+        spread = evidence.withColumn("block", self.blocks_in_sight).withColumn("is_probe", F.lit(False))
+        in_sight = spread.join(placed.select(*keys, "block").distinct(), [*keys, "block"], "left_semi")
+        return in_sight.unionByName(placed, allowMissingColumns=True)
 
     def total(self, value: str, keys: Sequence[str], with_start: bool, with_end: bool) -> Column:
         """The sum from `at - span` to `at`, with or without either bound.

@@ -35,9 +35,8 @@ def read_payloads(bronze: DataFrame, payload: StructType) -> DataFrame:
     # few rows it objects to are read again with their integer fields as text.
     is_clean = typed.isNotNull() & typed[PARSE_ERROR].isNull()
     is_intact = literals.isNotNull() & literals[PARSE_ERROR].isNull()
-    parsed = bronze.withColumn("_typed", once(parse_object(raw, payload))).withColumn(
-        "_literals", once(F.when(~is_clean, parse_object(mark_strings(raw), as_text)))
-    )
+    second_reading = F.when(~is_clean, parse_object(mark_strings(raw), as_text))
+    parsed = bronze.withColumn("_typed", parse_object(raw, payload)).withColumn("_literals", once(second_reading))
 
     def literal(field: StructField) -> Column:
         return literals[marked_name(field.name)]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.columns import quotient
-from vigilake.operators.skew import SALTS, every_salt, salt, with_group_totals
+from vigilake.operators.skew import SALTS, every_salt, salt, shuffle_width, with_group_totals
 from vigilake.sources.scratch import materialize
 
 _PARTNERS_PER_TILE = 128
@@ -27,8 +27,7 @@ def _tiles(group_size: str) -> Column:
 
 def _join_tiles(probes: DataFrame, tiled: DataFrame, key: str) -> DataFrame:
     """Join on a key and `tile`. The width is fixed because Spark would size tasks by the small input."""
-    width = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return probes.repartition(width, key, "tile").join(tiled, [key, "tile"]).drop("tile")
+    return probes.repartition(shuffle_width(probes), key, "tile").join(tiled, [key, "tile"]).drop("tile")
 
 
 def _fingerprint() -> Column:
@@ -46,7 +45,8 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     classed = sets.withColumn("rarity", F.col("frequency") * SALTS + salt("item"))
     from_commonest = Window.partitionBy("set_id").orderBy(F.desc("rarity"))
-    classes = classed.groupBy("set_id", "size", "rarity").count().withColumn("left", F.sum("count").over(from_commonest))
+    histogram = classed.groupBy("set_id", "size", "rarity").count()
+    classes = histogram.withColumn("left", F.sum("count").over(from_commonest))
     leading = classes.where(_at_least(F.col("left"), threshold, F.col("size")))
     return classed.join(leading.select("set_id", "rarity", "left"), ["set_id", "rarity"])
 
@@ -77,7 +77,8 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     pairs = common.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
     shared = F.col("shared")
     either = F.col("small_size") + F.col("large_size") - shared
-    return pairs.where(_at_least(shared, threshold, either)).select("small", "large", shared, (shared / either).alias("similarity"))
+    similar = pairs.where(_at_least(shared, threshold, either))
+    return similar.select("small", "large", shared, (shared / either).alias("similarity"))
 
 
 def _with_owners(pairs: DataFrame, owners: DataFrame, side: str) -> DataFrame:
@@ -93,9 +94,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     Returns `owner_a` < `owner_b`, the number of `shared` items and the `similarity`. Only owners with
     `min_size` or more different items take part.
     """
-    listed = with_group_totals(
-        members.toDF("owner", "item").distinct(), ["owner"], ["item"], F.count("*").alias("size"), _fingerprint().alias("set_id")
-    )
+    items = members.toDF("owner", "item").distinct()
+    listed = with_group_totals(items, ["owner"], ["item"], F.count("*").alias("size"), _fingerprint().alias("set_id"))
     listed = materialize(listed.where(F.col("size") >= min_size))
     different = listed.drop("owner").distinct()
     counted = with_group_totals(different, ["item"], ["set_id"], F.count("*").alias("frequency"))
@@ -104,7 +104,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     owners = materialize(owners.withColumn("tile", salt("owner", buckets=_tiles("owners"))))
 
     equal = owners.where(F.col("owners") > 1).select("set_id", "set_id", "size", F.lit(1.0))
-    set_pairs = _verified(_candidates(sets, threshold), sets, threshold).union(equal.toDF("small", "large", "shared", "similarity").distinct())
+    unequal = _verified(_candidates(sets, threshold), sets, threshold)
+    set_pairs = unequal.union(equal.toDF(*unequal.columns).distinct())
     pairs = _with_owners(_with_owners(set_pairs, owners, "small"), owners, "large")
     one, other = F.col("small_owner"), F.col("large_owner")
     return pairs.where((F.col("small") != F.col("large")) | (one < other)).select(

@@ -5,9 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.functions.columns import known
+
 SALTS = 256
 BROADCAST_BYTES = 64 * 2**20
 
+# A key outside the hottest thousand holds less than a thousandth of the rows.
+_SALTED_KEYS = 1000
+_SAMPLE_SHARE = 0.01
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def salt(*columns: Column | str, buckets: Column | int = SALTS) -> Column:
     """A bucket number taken from a row's own values, so that a retried task picks the same one."""
@@ -25,27 +36,43 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[
     Rows are joined to the totals by key and a salt of `spread_by`. A group's totals are copied only to the
     salts that it uses, so small groups cost nothing extra. Rows with a null key are dropped.
     """
-    salted = rows.withColumn("_salt", salt(*spread_by))
+    salted = rows.where(known(*keys)).withColumn("_salt", salt(*spread_by))
     groups = salted.groupBy(*keys).agg(*totals, F.collect_set("_salt").alias("_salt"))
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """Join many rows to a lookup table that is expected, but not trusted, to be small.
+class Lookup:
+    """A table that many rows are joined to by `keys`, and that is hoped, but not trusted, to be small.
 
-    The lookup is measured first. If it fits, it is broadcast and `rows` are not shuffled at all. Otherwise
-    they are shuffled by key and a salt of `spread_by`. Materialize a lookup that is costly to compute.
+    It is measured once, so materialize one that is costly to compute. If it fits, it is broadcast and the
+    rows are not shuffled at all. Otherwise they are shuffled by key, and those of the hottest keys salted.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", salt(*spread_by))
-    salts_in_use = salted.select(*keys, "_salt").distinct()
-    return salted.join(lookup.join(salts_in_use, list(keys)), [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, entries: DataFrame, keys: Sequence[str]):
+        self._entries, self._keys = entries, list(keys)
+        size = entries.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        self._fits, self.is_empty = size <= BROADCAST_BYTES, size == 0
+
+    def join(self, rows: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
+        """An inner, left, semi or anti join of `rows` to the entries with their keys that meet `condition`."""
+        if self._fits:
+            entries, keys = F.broadcast(self._entries), self._keys
+        else:
+            (rows, entries), keys = self._salted(rows), [*self._keys, "_salt"]
+        theirs = {key: f"_entry_{key}" for key in keys}
+        matches = [F.col(key) == F.col(theirs[key]) for key in keys] + ([] if condition is None else [condition])
+        return rows.join(entries.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())
+
+    def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides with a `_salt`. A sample decides only which keys are salted, never what is joined.
+
+        The salt is the number of the task that reads a row, which spreads identical rows as well.
+        """
+        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in self._keys])
+        frequencies = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(key_hash).count()
+        hottest = [row[0] for row in frequencies.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+        buckets = F.when(key_hash.isin(hottest), shuffle_width(rows)).otherwise(1)
+        return (
+            rows.withColumn("_salt", (F.spark_partition_id() % buckets).cast("long")),
+            self._entries.withColumn("_salt", every_salt(buckets)),
+        )

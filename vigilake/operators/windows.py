@@ -1,7 +1,8 @@
 """Sliding event-time windows: five minutes long, half-open, one starting every whole minute.
 
-Events are first reduced to one row per key and minute, and only those rows are copied into their five
-windows. A key therefore has at most 1,440 rows a day after the first shuffle, however busy it is.
+Spark's `window` copies every event five times before it aggregates. Here neighbouring windows of a key share
+a row, a page, until after the shuffle. Pages are combined where they are read and shuffled by key and time,
+so even a key with most of the events is spread evenly.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,66 +10,107 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.time import MINUTE, floor_time, shift
+from vigilake.functions.columns import known, quotient
+from vigilake.functions.time import MINUTE, floor_to, shift
+from vigilake.operators.skew import Lookup
+from vigilake.sources.scratch import materialize
 
 WINDOW_MINUTES = 5
 WINDOW = WINDOW_MINUTES * MINUTE
 
-
-def event_minute() -> Column:
-    return floor_time("event_time", MINUTE).alias("minute")
+# The windows on a page, where each has a column of its own and where each has one bit of an integer.
+_SUMS_PER_PAGE = 8
+_BITS_PER_PAGE = 64
 
 
-def windows_around(minute: str) -> Column:
-    """One row for the start of each window that holds a minute."""
-    return F.explode(F.array(*[shift(minute, -back * MINUTE) for back in range(WINDOW_MINUTES)]))
+def event_minute() -> Column:
+    """The start of an event's `minute`, in microseconds since the epoch."""
+    return floor_to(F.unix_micros("event_time"), MINUTE).alias("minute")
 
 
-def minutes_within(window_start: str) -> Column:
-    """One row for each minute of a window."""
-    return F.explode(F.array(*[shift(window_start, ahead * MINUTE) for ahead in range(WINDOW_MINUTES)]))
+def minutes_between(start: str, end: str) -> Column:
+    """One row for each `event_minute` from a start up to, but without, an end."""
+    return F.explode(F.sequence(F.unix_micros(start), F.unix_micros(end) - MINUTE, F.lit(MINUTE))).alias("minute")
 
 
 def window_end() -> Column:
     return shift("window_start", WINDOW).alias("window_end")
 
 
-def minute_sums(events: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-    """Additive aggregates per key and `minute`. Works on streams too."""
-    return events.groupBy(event_minute(), *keys).agg(*[total.alias(name) for name, total in measures.items()])
+def _paged(events: DataFrame, windows_per_page: int) -> DataFrame:
+    """Each event on the one or two pages with its windows: the `page`'s start and the event's `place` in minutes."""
+    page_length, moment = windows_per_page * MINUTE, F.unix_micros("event_time")
+    own_page = floor_to(moment, page_length)
+    return (
+        events.withColumn("page", F.explode(F.array(own_page - page_length, own_page)))
+        .withColumn("place", quotient(moment - F.col("page"), MINUTE).cast("int"))
+        .where(F.col("place") < windows_per_page + WINDOW_MINUTES - 1)
+    )
+
+
+def _window_start(slot: Column | int) -> Column:
+    return F.timestamp_micros(F.col("page") + F.lit(slot).cast("long") * MINUTE).alias("window_start")
+
+
+def sliding_sums(events: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """Sums per window and key, for the windows in which the key has events. Works on streams too.
 
+    `amounts` gives, by result column, what each event adds; it must not be null. Null keys are groups.
+    """
+
+    def window(slot: int) -> Column:
+        is_inside = F.col("place").between(slot, slot + WINDOW_MINUTES - 1)
+        sums = [F.sum(F.when(is_inside, F.col(name))).alias(name) for name in amounts]
+        return F.struct(_window_start(slot), *sums)
+
+    measured = events.select("event_time", *keys, *[amount.alias(name) for name, amount in amounts.items()])
+    pages = _paged(measured, _SUMS_PER_PAGE).groupBy("page", *keys)
+    return (
+        pages.agg(F.array(*map(window, range(_SUMS_PER_PAGE))).alias("windows"))
+        .select(*keys, F.inline("windows"))
+        .where(known(*amounts))
+        .select("window_start", window_end(), *keys, *amounts)
+    )
 
-def roll_up(minutes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the output of `minute_sums` up to windows."""
-    measures = [name for name in minutes.columns if name not in ("minute", *keys)]
-    # Shuffling before the rows are copied moves a fifth of the data, and serves the grouping as well.
-    copies = minutes.repartition(*keys).withColumn("window_start", windows_around("minute"))
-    sums = copies.groupBy("window_start", *keys).agg(*[F.sum(name).alias(name) for name in measures])
-    return sums.select("window_start", window_end(), *keys, *measures)
 
+def sliding_distinct_counts(events: DataFrame, key: str, varieties: Mapping[str, str]) -> DataFrame:
+    """Per `window_start` and key, the exact number of different non-null values in each of several columns.
 
-def sliding_sums(events: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-    """Additive aggregates per window and key, for the windows in which the key has events."""
-    return roll_up(minute_sums(events, keys, measures), keys)
+    `varieties` gives, by result column, the column to count. The windows in which a value occurs are gathered
+    as bits, so it is shuffled about once an hour instead of five times a minute.
+    """
+    cells = [
+        F.struct(F.lit(number).alias("variety"), F.col(column).cast("string").alias("value"))
+        for number, column in enumerate(varieties.values())
+    ]
+    first_slot, five_bits = F.col("place") - (WINDOW_MINUTES - 1), F.lit(2**WINDOW_MINUTES - 1).cast("long")
+    slots = F.when(first_slot >= 0, F.call_function("shiftleft", five_bits, first_slot)).otherwise(
+        F.call_function("shiftright", five_bits, -first_slot)
+    )
+    return (
+        _paged(events, _BITS_PER_PAGE)
+        .select(key, "page", "place", F.inline(F.array(*cells)))
+        .where(known("value"))
+        .groupBy(key, "page", "variety", "value")
+        .agg(F.bit_or(slots).alias("slots"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_BITS_PER_PAGE - 1))))
+        .where(F.getbit("slots", "slot") == 1)
+        .groupBy(_window_start(F.col("slot")), key)
+        .agg(*[F.count_if(F.col("variety") == number).alias(name) for number, name in enumerate(varieties)])
+    )
 
 
 def varied_windows(
-    events: DataFrame, key: str, varieties: Mapping[str, str], at_least: int, measures: Mapping[str, Column]
+    events: DataFrame, key: str, varieties: Mapping[str, str], at_least: int, amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """The windows in which a key has `at_least` different non-null values in one of several columns.
-
-    Args:
-        varieties: By result column, the column whose different values it counts exactly.
-        measures: Additive aggregates to report as well.
+    """The windows in which a key has `at_least` different values in one of `varieties`, with its `rows` and sums.
 
     A window with fewer rows than that cannot qualify, so values are only compared in the busy ones.
     """
-    busy = sliding_sums(events, [key], {"_rows": F.count("*"), **measures}).where(F.col("_rows") >= at_least)
-    sightings = events.select(key, event_minute(), *varieties.values()).distinct()
-    counted = (
-        sightings.join(busy.withColumn("minute", minutes_within("window_start")), [key, "minute"])
-        .groupBy("window_start", key, *measures)
-        .agg(*[F.count_distinct(column).alias(name) for name, column in varieties.items()])
-    )
+    totals = sliding_sums(events, [key], {"rows": F.lit(1), **amounts})
+    busy = materialize(totals.where(F.col("rows") >= at_least))
+    busy_minutes = Lookup(busy.select(key, minutes_between("window_start", "window_end")).distinct(), [key, "minute"])
+    sightings = busy_minutes.join(events.select("*", event_minute()), "left_semi")
+    counted = busy.join(sliding_distinct_counts(sightings, key, varieties), ["window_start", key])
     varied = counted.where(F.greatest(F.lit(0), *varieties) >= at_least)
-    return varied.select("window_start", window_end(), key, *varieties, *measures)
+    return varied.select("window_start", "window_end", key, *varieties, "rows", *amounts)

@@ -2,5 +2,5 @@
 
 They are grouped by area. Those that write tables or run streams do so in a scratch lakehouse and return what
 a reader finds there afterwards. Where plain SQL can state a query's result, a file of the query's name lies
-beside it; see `vigilake.plans.catalog`.
+beside it; see `vigilake.plans.statements`.
 """

@@ -1,45 +1,25 @@
-"""Finding the ready-made queries, and the SQL that states their results."""
+"""Finding the ready-made queries by name."""
 
 import inspect
 from collections.abc import Callable
-from pathlib import Path
-from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.plans import (
-    cross_topic,
-    firewall,
-    gateway,
-    gold,
-    ingestion,
-    layers,
-    learning,
-    logins,
-    maintenance,
-    quality,
-    reports,
-)
+from vigilake.plans.cross_topic import queries as cross_topic
+from vigilake.plans.firewall import queries as firewall
+from vigilake.plans.gateway import queries as gateway
+from vigilake.plans.gold import queries as gold
+from vigilake.plans.ingestion import queries as ingestion
+from vigilake.plans.layers import queries as layers
+from vigilake.plans.learning import queries as learning
+from vigilake.plans.logins import queries as logins
+from vigilake.plans.maintenance import queries as maintenance
+from vigilake.plans.quality import queries as quality
+from vigilake.plans.reports import queries as reports
 
 Query = Callable[[SparkSession, str], DataFrame]
 AREAS = (layers, gold, reports, maintenance, quality, ingestion, logins, firewall, gateway, cross_topic, learning)
 
-_ABBREVIATIONS = {
-    "arrival": "timezone('UTC', kafka_timestamp) AS sent, timezone('UTC', ingestion_timestamp) AS landed",
-    "event_time": r"""
-        CASE WHEN regexp_full_match(
-            "timestamp", ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d{1,6})?)?)?(Z|[+-]\d\d:\d\d)? *'
-        ) THEN
-            try_cast(regexp_extract("timestamp", '\d{4}-\d\d-\d\d([T ][\d:.]+)?') AS TIMESTAMP)
-            - coalesce(try_cast(regexp_extract("timestamp", '\+(\d\d:\d\d)', 1) AS INTERVAL), INTERVAL 0 HOUR)
-            + coalesce(try_cast(regexp_extract("timestamp", '-(\d\d:\d\d)', 1) AS INTERVAL), INTERVAL 0 HOUR)
-        END AS event_time""",
-    "window_start": "date_trunc('minute', event_time) - to_minutes(unnest(range(5))) AS window_start",
-    # A stretch of JSON without braces outside its strings.
-    "flat": r"""[^{}"]|"(?:[^"\\]|\\.)*["]""",
-    "ipv4": r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]\d|\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]\d|\d)",
-}
-
 
 def all_queries() -> dict[str, Query]:
     """The public functions of all areas, by name."""
@@ -49,15 +29,3 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
     }
-
-
-def with_shared_views(select: str) -> str:
-    """Complete a DuckDB statement that uses the views of `shared_views.sql` and the `$` abbreviations."""
-    views = Path(__file__).with_name("shared_views.sql").read_text(encoding="utf-8")
-    return Template(f"{views}\nSELECT * FROM (\n{select}\n)").substitute(_ABBREVIATIONS)
-
-
-def expected_sql(query: Query) -> str | None:
-    """The query's result stated in DuckDB SQL, in the most direct way; None where SQL cannot fix it."""
-    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return with_shared_views(path.read_text(encoding="utf-8")) if path.exists() else None

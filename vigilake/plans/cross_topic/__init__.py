@@ -1,72 +0,0 @@
-"""Following addresses and bad events across the topics."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from vigilake.analytics import cross_topic, threat_intel
-from vigilake.functions.time import midnight
-from vigilake.jobs.increments import merge_threat_profiles, threat_profiles
-from vigilake.sources.datasets import read, read_silver
-from vigilake.sources.lake import Lakehouse
-from vigilake.sources.replay import Replay, closing_days, latest_date
-from vigilake.streaming.correlation import logins_after_blocks, start_login_correlation
-from vigilake.streaming.runner import supervise
-from vigilake.topics import AUTH, FIREWALL
-
-
-def unified_security_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three topics stored as one event table with common columns."""
-    events = Lakehouse.scratch(spark).table("silver/security_events", split_by="event_time")
-    events.replace(cross_topic.unified_events(read_silver(spark, data_dir)))
-    return events.read()
-
-
-def ip_threat_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per offending address: built from history, then offered the last ingestion date twice."""
-    lake, silver = Lakehouse.scratch(spark), read_silver(spark, data_dir)
-    is_history = F.col("ingestion_timestamp") < midnight(latest_date(*silver.values()))
-    for offered in (is_history, ~is_history, ~is_history):
-        merge_threat_profiles(lake, {topic: rows.where(offered) for topic, rows in silver.items()})
-    profiles = threat_profiles(lake).read()
-    return profiles.withColumn("active_dates", F.size("active_dates").cast("long")).withColumnRenamed("active_dates", "active_days")
-
-
-def cross_topic_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that misbehave in more than one topic within the same window."""
-    return cross_topic.correlated_windows(read_silver(spark, data_dir))
-
-
-def top_offenders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten addresses with most bad events per topic and day."""
-    return cross_topic.top_offenders(read_silver(spark, data_dir))
-
-
-def bad_event_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's hourly bad events, flagged where they jump above the level of the day before."""
-    return cross_topic.spikes(read_silver(spark, data_dir))
-
-
-def distinct_attackers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different addresses misbehave per day and trailing week, in each topic and overall."""
-    return cross_topic.distinct_attackers(read_silver(spark, data_dir))
-
-
-def raw_indicator_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mentions of known bad addresses anywhere in the raw messages, malformed ones too."""
-    return threat_intel.indicator_mentions(read(spark, data_dir, "bronze_records"), read(spark, data_dir, "threat_ranges"))
-
-
-def blocked_then_login_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful logins from addresses that the firewall blocked just before, across a restart."""
-    lake, common = Lakehouse.scratch(spark), ["ingestion_timestamp", "timestamp", "source_ip"]
-    tables = [
-        read(spark, data_dir, AUTH.name).select(*common, "status", "username"),
-        read(spark, data_dir, FIREWALL.name).select(*common, "action"),
-    ]
-    schedule = closing_days(latest_date(*tables), 1)
-    auth, firewall = (Replay(rows, schedule) for rows in tables)
-    for step in sorted({*auth.steps, *firewall.steps}):
-        auth.release(step)
-        firewall.release(step)
-        supervise([start_login_correlation(lake, auth.stream, firewall.stream)])
-    return logins_after_blocks(lake).read()

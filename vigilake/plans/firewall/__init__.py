@@ -1,80 +0,0 @@
-"""Detections and dashboards on firewall connections."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from vigilake.analytics import firewall, threat_intel
-from vigilake.sources.datasets import read
-from vigilake.sources.lake import Lakehouse
-from vigilake.sources.replay import Replay
-from vigilake.streaming.runner import supervise
-from vigilake.streaming.sessions import attack_sessions, start_attack_sessions
-from vigilake.topics import FIREWALL
-
-
-def port_scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that touch many ports or many hosts within five minutes."""
-    return firewall.port_scans(read(spark, data_dir, FIREWALL.name))
-
-
-def flood_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hosts hit by many different sources within five minutes."""
-    return firewall.floods(read(spark, data_dir, FIREWALL.name))
-
-
-def beaconing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hosts that contact one destination at a steady beat, as malware calling home does."""
-    return firewall.beacons(read(spark, data_dir, FIREWALL.name))
-
-
-def outbound_volume_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inside hosts that send more out on one day than in the week before, a sign of data theft."""
-    return firewall.outbound_surges(read(spark, data_dir, FIREWALL.name))
-
-
-def firewall_dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly traffic in total and by action, threat level, protocol and device."""
-    return firewall.hourly_dashboard(read(spark, data_dir, FIREWALL.name))
-
-
-def firewall_rule_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules that let through traffic classed as blocked or suspicious."""
-    return firewall.rule_leaks(read(spark, data_dir, FIREWALL.name))
-
-
-def blocked_subnet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blocked traffic per /8, /16 and /24 network, and the allowed traffic that a ban would hit."""
-    return firewall.blocked_subnets(read(spark, data_dir, FIREWALL.name))
-
-
-def heavy_hitter_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few addresses behind half a percent or more of all blocked traffic each."""
-    return firewall.heavy_hitters(read(spark, data_dir, FIREWALL.name))
-
-
-def silent_firewalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a firewall logged nothing, which are blind spots for every detection."""
-    return firewall.silences(read(spark, data_dir, FIREWALL.name))
-
-
-def threat_range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic by the most specific known bad network listed at the time, and what got through."""
-    return threat_intel.range_matches(read(spark, data_dir, FIREWALL.name), read(spark, data_dir, "threat_ranges"))
-
-
-def lateral_movement_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inside hosts an intruder could have reached, and how early, after a critical connection got in."""
-    return firewall.lateral_movement(read(spark, data_dir, FIREWALL.name))
-
-
-def host_exposure_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hosts ranked by how much allowed traffic leads to them, directly or over other hosts."""
-    return firewall.host_exposure(read(spark, data_dir, FIREWALL.name))
-
-
-def attack_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's blocked connections as sessions that end after ten quiet minutes, across a restart."""
-    lake, rows = Lakehouse.scratch(spark), read(spark, data_dir, FIREWALL.name)
-    replay = Replay.history_then_days(rows.select("ingestion_timestamp", "timestamp", "action", *FIREWALL.keys), 1)
-    for _ in replay:
-        supervise([start_attack_sessions(lake, replay.stream)])
-    return attack_sessions(lake).read()

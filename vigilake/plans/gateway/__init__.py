@@ -1,35 +0,0 @@
-"""Dashboards and detections on API gateway requests."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from vigilake.analytics import gateway
-from vigilake.sources.datasets import read
-from vigilake.sources.lake import Lakehouse
-from vigilake.sources.replay import Replay
-from vigilake.streaming.dedup import start_dedup, unique_messages
-from vigilake.streaming.runner import supervise
-from vigilake.topics import API
-
-
-def api_endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests, client and server errors, and response time per endpoint and hour."""
-    return gateway.endpoint_health(read(spark, data_dir, API.name))
-
-
-def api_abnormal_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clients whose error count in a window is abnormal for that endpoint."""
-    return gateway.abnormal_clients(read(spark, data_dir, API.name))
-
-
-def api_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Response-time percentiles per endpoint, for each day and over the whole period."""
-    return gateway.latency_percentiles(read(spark, data_dir, API.name))
-
-
-def api_request_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each API message once, without its resent and replayed copies, across a restart."""
-    lake = Lakehouse.scratch(spark)
-    replay = Replay.history_then_days(read(spark, data_dir, API.name), 1)
-    for _ in replay:
-        supervise([start_dedup(lake, API, replay.stream)])
-    return unique_messages(lake, API).read()

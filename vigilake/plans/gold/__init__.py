@@ -1,131 +0,0 @@
-"""The ways of keeping Gold and its serving tables: streamed whole, streamed in part, rebuilt or merged."""
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from vigilake.analytics.firewall import blocked_by_protocol
-from vigilake.concurrency import side_by_side
-from vigilake.functions.time import midnight, utc_date
-from vigilake.jobs.increments import merge_into_gold, merged_gold
-from vigilake.jobs.rebuild import refresh_gold
-from vigilake.operators.frames import union_all
-from vigilake.operators.gold import in_common_columns, to_gold
-from vigilake.sources import datasets
-from vigilake.sources.lake import Lakehouse
-from vigilake.sources.replay import Replay
-from vigilake.sources.table import Delivery
-from vigilake.streaming import medallion
-from vigilake.streaming.progress import health_table, record_progress
-from vigilake.streaming.runner import supervise
-from vigilake.topics import API, AUTH, FIREWALL, TOPICS, Topic
-
-
-def _counted_columns(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
-    """All rows of a Silver table, but only the columns that a replay into Gold needs."""
-    return datasets.read(spark, data_dir, topic.name).select("ingestion_timestamp", "timestamp", topic.outcome, *topic.keys)
-
-
-def _streamed_gold(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
-    lake = Lakehouse.scratch(spark)
-    supervise([medallion.start_gold(lake, topic, datasets.stream(spark, data_dir, topic.name))])
-    return lake.gold(topic).read()
-
-
-def brute_force_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed logins per address and sliding window, straight from Silver and without storing anything."""
-    return to_gold(datasets.read(spark, data_dir, AUTH.name), AUTH)
-
-
-def gold_brute_force_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream failed logins per address and sliding window into Gold and its serving table."""
-    return _streamed_gold(spark, data_dir, AUTH)
-
-
-def gold_firewall_blocked_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream blocked connections per address, threat level and sliding window into Gold and its serving table."""
-    return _streamed_gold(spark, data_dir, FIREWALL)
-
-
-def gold_api_errors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream error responses per client, endpoint and sliding window into Gold and its serving table."""
-    return _streamed_gold(spark, data_dir, API)
-
-
-def gold_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the three Gold tables from all of Silver and return them together."""
-    lake, silver = Lakehouse.scratch(spark), datasets.read_silver(spark, data_dir)
-    side_by_side(spark, lambda topic: refresh_gold(lake, topic, silver[topic]), TOPICS)
-    return union_all(in_common_columns(lake.gold(topic).read(), topic) for topic in TOPICS)
-
-
-def gold_replace_new_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the firewall's Gold table, then redefine it in place by protocol and tumbling window."""
-    lake, firewall = Lakehouse.scratch(spark), datasets.read(spark, data_dir, FIREWALL.name)
-    refresh_gold(lake, FIREWALL, firewall)
-    lake.gold(FIREWALL).replace(blocked_by_protocol(firewall))
-    return lake.gold(FIREWALL).read()
-
-
-def serving_append_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that piles up in a serving table when three micro-batches each append all counts."""
-    lake = Lakehouse.scratch(spark)
-    replay = Replay.history_then_days(_counted_columns(spark, data_dir, AUTH), 2)
-    for _ in replay:
-        supervise([medallion.start_gold(lake, AUTH, replay.stream, serving="append")])
-    return lake.serving(AUTH).read().groupBy(*AUTH.gold_schema.names).agg(F.count("*").alias("copies"))
-
-
-def serving_replace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A serving table that holds the current counts once, after three micro-batches and a repeat of the last."""
-    lake = Lakehouse.scratch(spark)
-    replay = Replay.history_then_days(_counted_columns(spark, data_dir, FIREWALL), 2)
-    for _ in replay:
-        supervise([medallion.start_gold(lake, FIREWALL, replay.stream, serving="replace")])
-    published = lake.gold(FIREWALL)
-    for last in map(Delivery._make, published.version().deliveries.items()):
-        medallion.publish(lake, FIREWALL, published.read(), last, serving="replace")
-    return lake.serving(FIREWALL).read()
-
-
-def gold_update_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """API error counts with bounded state: only changed windows are upserted, across a restart."""
-    lake = Lakehouse.scratch(spark)
-    replay = Replay.history_then_days(_counted_columns(spark, data_dir, API), 1)
-    for _ in replay:
-        supervise([medallion.start_gold_upserts(lake, API, replay.stream)])
-    return medallion.upserted_gold(lake, API).read()
-
-
-def gold_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed-login windows, each emitted once when it is final, across a restart."""
-    lake = Lakehouse.scratch(spark)
-    replay = Replay.history_then_days(_counted_columns(spark, data_dir, AUTH), 1)
-    for _ in replay:
-        supervise([medallion.start_closed_windows(lake, AUTH, replay.stream)])
-    return medallion.closed_windows(lake, AUTH).read()
-
-
-def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed-login counts merged into Gold one ingestion date at a time; the last date is offered twice."""
-    lake, auth = Lakehouse.scratch(spark), datasets.read(spark, data_dir, AUTH.name)
-    applied = merge_into_gold(lake, AUTH, auth)
-    if applied:
-        merge_into_gold(lake, AUTH, auth.where(F.col("ingestion_timestamp") >= midnight(applied[-1])))
-    return merged_gold(lake, AUTH).read()
-
-
-def stream_progress_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Input, event-time progress and state growth of the failed-login stream, fed one ingestion date at a time."""
-    lake = Lakehouse.scratch(spark)
-    replay = Replay(_counted_columns(spark, data_dir, AUTH), F.unix_date(utc_date("ingestion_timestamp")))
-    for _ in replay:
-        supervise([medallion.start_gold_changes(lake, AUTH, replay.stream)], lambda query: record_progress(lake, query))
-    so_far = Window.partitionBy("stream_id").orderBy("batch_id")
-    return health_table(lake).read().select(
-        utc_date("last_ingested").alias("ingestion_date"),
-        "input_rows",
-        "updated_groups",
-        "state_groups",
-        F.max("max_event_time").over(so_far).alias("max_event_time"),
-        "duration_ms",
-    )

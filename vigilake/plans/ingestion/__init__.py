@@ -1,36 +0,0 @@
-"""Health of the way from the broker to Bronze."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from vigilake.analytics import ingestion
-from vigilake.sources.datasets import read
-
-
-def partition_offset_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost and doubly landed offsets, and the load, of each broker partition."""
-    return ingestion.offset_health(read(spark, data_dir, "bronze_records"))
-
-
-def offset_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact offset ranges missing from Bronze, so that they can be fetched again."""
-    return ingestion.offset_gaps(read(spark, data_dir, "bronze_records"))
-
-
-def broker_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and bytes per topic and minute, with a five-minute rate."""
-    return ingestion.throughput(read(spark, data_dir, "wire_records"))
-
-
-def consumer_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far Bronze is behind the broker in each partition."""
-    return ingestion.consumer_lag(read(spark, data_dir, "wire_records"), read(spark, data_dir, "bronze_records"))
-
-
-def consumer_backlog_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumer's backlog minute by minute, which shows its stops and how fast it caught up."""
-    return ingestion.backlog_timeline(read(spark, data_dir, "bronze_records"))
-
-
-def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long records wait between being sent and landing, per broker partition."""
-    return ingestion.landing_delays(read(spark, data_dir, "bronze_records"))

@@ -1,96 +0,0 @@
-"""Moving messages between the broker, Bronze and Silver, and through all layers at once."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from vigilake.concurrency import side_by_side
-from vigilake.jobs.rebuild import quarantine, repair_bronze, reprocess_silver
-from vigilake.jobs.reconcile import layer_counts
-from vigilake.operators.bronze import of_topic, to_messages
-from vigilake.operators.frames import union_all
-from vigilake.operators.gold import in_common_columns
-from vigilake.operators.silver import accepting_quoted
-from vigilake.schemas import INT, TEXT, schema
-from vigilake.sources import datasets
-from vigilake.sources.broker import RecordFiles
-from vigilake.sources.lake import Lakehouse
-from vigilake.sources.replay import Replay
-from vigilake.sources.scratch import scratch_folder
-from vigilake.streaming.medallion import run_lakehouse, start_silver
-from vigilake.streaming.runner import supervise
-from vigilake.topics import API, AUTH, FIREWALL, TOPICS, Topic
-
-
-def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the broker records of the three topics, unparsed, and return the Bronze tables together."""
-    lake = Lakehouse.scratch(spark)
-    run_lakehouse(lake, RecordFiles(datasets.location(data_dir, "wire_records")), layers=["bronze"])
-    return union_all(lake.bronze(topic).read() for topic in TOPICS)
-
-
-def _streamed_silver(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
-    lake = Lakehouse.scratch(spark)
-    supervise([start_silver(lake, topic, of_topic(datasets.stream(spark, data_dir, "bronze_records"), topic))])
-    return lake.silver(topic).read()
-
-
-def silver_auth_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream raw login messages into a typed Silver table, keeping every row."""
-    return _streamed_silver(spark, data_dir, AUTH)
-
-
-def silver_firewall_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream raw firewall messages into a typed Silver table, keeping every row."""
-    return _streamed_silver(spark, data_dir, FIREWALL)
-
-
-def silver_api_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream raw API gateway messages into a typed Silver table, keeping every row."""
-    return _streamed_silver(spark, data_dir, API)
-
-
-def lakehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream broker records through Bronze, Silver, Gold and serving, and return the Gold tables together."""
-    lake = Lakehouse.scratch(spark)
-    run_lakehouse(lake, RecordFiles(datasets.location(data_dir, "wire_records")))
-    return union_all(in_common_columns(lake.gold(topic).read(), topic) for topic in TOPICS)
-
-
-def lakehouse_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the layers after three runs: on the records before the last date, on the rest, and on none."""
-    lake = Lakehouse.scratch(spark)
-    replay = Replay.history_then_days(datasets.read(spark, data_dir, "wire_records"), 1, column="timestamp")
-    reconciled = []
-    for step in range(3):
-        replay.release(step)
-        run_lakehouse(lake, RecordFiles(replay.path))
-        reconciled.append(layer_counts(lake).select(F.lit(step + 1).alias("run"), "*"))
-    return union_all(reconciled)
-
-
-def wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn Silver rows back into broker messages, stored per topic, so that history can be replayed."""
-    messages = union_all(to_messages(rows, topic) for topic, rows in datasets.read_silver(spark, data_dir).items())
-    return datasets.write_by_topic(messages, f"{scratch_folder(spark)}/outbox")
-
-
-def silver_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the gateway's Silver table with two new fields, accepting status codes sent as text."""
-    lake = Lakehouse.scratch(spark)
-    bronze = of_topic(datasets.read(spark, data_dir, "bronze_records"), API)
-    wider = StructType([*API.payload, *schema(schema_rev=INT, site=TEXT)])
-    reprocess_silver(lake, API, bronze, accepting_quoted(wider, "status", r"\d{3}"))
-    return lake.silver(API).read()
-
-
-def bronze_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair Bronze after records were landed again: keep each record's first landing."""
-    return repair_bronze(datasets.read(spark, data_dir, "bronze_records"), f"{scratch_folder(spark)}/repaired")
-
-
-def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the messages that would lose fields or miss every window, each with its reason."""
-    lake, bronze = Lakehouse.scratch(spark), datasets.read(spark, data_dir, "bronze_records")
-    tables = side_by_side(spark, lambda topic: quarantine(lake, topic, of_topic(bronze, topic)), TOPICS)
-    return union_all(faulty.read() for _, faulty in tables)

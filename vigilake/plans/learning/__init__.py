@@ -1,45 +0,0 @@
-"""Models learned from the Silver tables."""
-
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from vigilake.functions.time import midnight
-from vigilake.models.anomaly import client_anomaly_scores
-from vigilake.models.behaviour import behaviour_clusters
-from vigilake.models.forecast import backtest
-from vigilake.models.templates import message_templates
-from vigilake.models.traffic import TrafficClassifier
-from vigilake.sources.datasets import read, read_silver
-from vigilake.sources.replay import latest_date
-from vigilake.topics import API, AUTH, FIREWALL
-
-
-def firewall_traffic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connections of the last three ingestion dates, classed by a model learned from all earlier ones."""
-    firewall = read(spark, data_dir, FIREWALL.name)
-    is_recent = F.col("ingestion_timestamp") >= midnight(latest_date(firewall) - timedelta(days=2))
-    scored = TrafficClassifier.fit(firewall.where(~is_recent)).predict(firewall.where(is_recent))
-    shown = ["kafka_timestamp", "source_ip", "source_port", "destination_ip", "action", "traffic_class"]
-    return scored.select(*shown, "predicted_class", "confidence")
-
-
-def source_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All addresses sorted into five kinds of behaviour across the three topics."""
-    return behaviour_clusters(read_silver(spark, data_dir))
-
-
-def api_client_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each API client scored by how far it departs from the ordinary client."""
-    return client_anomaly_scores(read(spark, data_dir, API.name))
-
-
-def event_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's hourly volume on the last three dates, forecast from the dates before and as it came."""
-    return backtest(read_silver(spark, data_dir))
-
-
-def auth_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring templates of login messages, with the rare and the new ones flagged."""
-    return message_templates(read(spark, data_dir, AUTH.name))

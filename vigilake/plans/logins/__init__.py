@@ -1,60 +0,0 @@
-"""Detections on SSH logins."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from vigilake.analytics import logins
-from vigilake.sources.datasets import read
-from vigilake.sources.lake import Lakehouse
-from vigilake.sources.replay import Replay
-from vigilake.streaming.alerts import brute_force_alerts, start_brute_force_alerts
-from vigilake.streaming.runner import supervise
-from vigilake.topics import AUTH
-
-
-def brute_force_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One incident per brute-force attack, instead of its many overlapping windows."""
-    return logins.brute_force_incidents(read(spark, data_dir, AUTH.name))
-
-
-def login_success_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely break-ins: successful logins right after a run of failures from the same address."""
-    return logins.successes_after_failures(read(spark, data_dir, AUTH.name))
-
-
-def password_spray_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that try many different accounts within an hour."""
-    return logins.password_sprays(read(spark, data_dir, AUTH.name))
-
-
-def distributed_account_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts attacked from many addresses at once, which counts per address miss."""
-    return logins.distributed_attacks(read(spark, data_dir, AUTH.name))
-
-
-def new_source_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each login from an address that the account never used before."""
-    return logins.new_source_logins(read(spark, data_dir, AUTH.name))
-
-
-def auth_message_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records whose message contradicts their fields, a sign of a faulty sender or a forged line."""
-    return logins.message_mismatches(read(spark, data_dir, AUTH.name))
-
-
-def attack_campaign_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attacking addresses grouped into campaigns by the accounts they attack in common."""
-    return logins.attack_campaigns(read(spark, data_dir, AUTH.name))
-
-
-def similar_wordlist_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of addresses that guess nearly the same names, and so probably run the same tool."""
-    return logins.similar_wordlists(read(spark, data_dir, AUTH.name))
-
-
-def brute_force_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised as failures arrive, with half an hour's quiet after each, across a restart."""
-    lake, auth = Lakehouse.scratch(spark), read(spark, data_dir, AUTH.name)
-    replay = Replay.history_then_days(auth.select("ingestion_timestamp", "source_ip", "status"), 1)
-    for _ in replay:
-        supervise([start_brute_force_alerts(lake, replay.stream)])
-    return brute_force_alerts(lake).read()

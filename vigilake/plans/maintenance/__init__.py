@@ -1,56 +0,0 @@
-"""The hourly job, and audits of a lake's files."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from vigilake.analytics import storage
-from vigilake.concurrency import side_by_side
-from vigilake.functions.columns import or_zero
-from vigilake.jobs.hourly import Validation, run_hourly
-from vigilake.operators.bronze import of_topic
-from vigilake.operators.frames import union_all
-from vigilake.operators.silver import to_silver
-from vigilake.sources import datasets
-from vigilake.sources.lake import Lakehouse
-from vigilake.topics import TOPICS, Topic
-
-
-def hourly_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load Bronze and Silver, run the hourly job, and report each topic's validation and refreshed Gold."""
-    lake, bronze = Lakehouse.scratch(spark), datasets.read(spark, data_dir, "bronze_records")
-
-    def load(topic: Topic) -> None:
-        lake.bronze(topic).append(of_topic(bronze, topic))
-        lake.silver(topic).append(to_silver(lake.bronze(topic).read(), topic.payload))
-
-    def outcome(topic: Topic, validation: Validation) -> DataFrame:
-        figures = {"gold_rows": F.count("*"), "gold_total": or_zero(F.sum(topic.count_column))}
-        return lake.gold(topic).read().agg(
-            F.lit(topic.name).alias("topic"),
-            F.lit(validation.bronze_rows).cast("long").alias("bronze_rows"),
-            F.lit(validation.malformed_rows).cast("long").alias("malformed_rows"),
-            F.lit(validation.status).alias("status"),
-            *[F.when(F.lit(validation.passed), figure).alias(name) for name, figure in figures.items()],
-        )
-
-    side_by_side(spark, load, TOPICS)
-    return union_all(map(outcome, TOPICS, run_hourly(lake)))
-
-
-def _listing_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return datasets.read(spark, data_dir, "lake_files"), datasets.read(spark, data_dir, "file_actions")
-
-
-def lake_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table, whether its live files exist and have content, and how much storage is reclaimable."""
-    return storage.file_check(*_listing_and_log(spark, data_dir))
-
-
-def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's small live files in groups that are to be rewritten as one file each."""
-    return storage.compaction_groups(*_listing_and_log(spark, data_dir))
-
-
-def vacuum_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that a retention cleanup would delete."""
-    return storage.expired_files(*_listing_and_log(spark, data_dir))

@@ -1,37 +0,0 @@
-"""Data quality of Bronze and Silver."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from vigilake.analytics import quality
-from vigilake.functions.time import HOUR, floor_time
-from vigilake.operators.bronze import of_topic
-from vigilake.operators.frames import union_all
-from vigilake.sources.datasets import read, read_silver
-from vigilake.topics import TOPICS
-
-
-def bronze_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of malformed messages per topic and hour of landing, and whether it passes."""
-    bronze, hour = read(spark, data_dir, "bronze_records"), floor_time("ingestion_timestamp", HOUR).alias("hour_start")
-    return union_all(quality.topic_quality(of_topic(bronze, topic), topic, hour) for topic in TOPICS)
-
-
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that senders really use, and whether the Silver schemas know them."""
-    bronze = read(spark, data_dir, "bronze_records")
-    return union_all(quality.schema_drift(of_topic(bronze, topic), topic) for topic in TOPICS)
-
-
-def silver_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness, distinct values and extremes of every Silver payload column."""
-    return union_all(quality.field_profile(rows, topic) for topic, rows in read_silver(spark, data_dir).items())
-
-
-def silver_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver values outside their field's domain."""
-    return union_all(quality.domain_violations(rows, topic) for topic, rows in read_silver(spark, data_dir).items())
-
-
-def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bad events arrive behind the lateness limit, and how many window counts enforcing it loses."""
-    return quality.late_events(read_silver(spark, data_dir))

@@ -1,52 +0,0 @@
-"""Daily summaries of the Gold tables."""
-
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from vigilake.concurrency import side_by_side
-from vigilake.functions.time import midnight
-from vigilake.jobs.daily import backfill_reports, extract_metrics, run_daily
-from vigilake.jobs.rebuild import refresh_gold
-from vigilake.operators.events import SilverTables
-from vigilake.operators.frames import union_all
-from vigilake.operators.gold import to_gold
-from vigilake.sources import datasets
-from vigilake.sources.lake import Lakehouse
-from vigilake.sources.replay import latest_date
-from vigilake.topics import TOPICS
-
-
-def _store_gold(lake: Lakehouse, silver: SilverTables, landed: Column) -> None:
-    side_by_side(lake.spark, lambda topic: refresh_gold(lake, topic, silver[topic].where(landed)), TOPICS)
-
-
-def daily_metrics_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's stored Gold table as one record: its total and the address of its busiest window."""
-    lake = Lakehouse.scratch(spark)
-    _store_gold(lake, datasets.read_silver(spark, data_dir), F.lit(True))
-    return union_all(extract_metrics(lake, topic) for topic in TOPICS)
-
-
-def daily_security_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report tables after the daily job ran for the last date but one, and at noon and night of the last."""
-    lake, silver = Lakehouse.scratch(spark), datasets.read_silver(spark, data_dir)
-    last, landed_at = latest_date(*silver.values()), F.col("ingestion_timestamp")
-    for report_date, landed in (
-        (last - timedelta(days=1), landed_at < midnight(last)),
-        (last, landed_at < midnight(last) + timedelta(hours=12)),
-        (last, F.lit(True)),
-    ):
-        _store_gold(lake, silver, landed)
-        run_daily(lake, report_date=report_date)
-    return union_all(
-        lake.report(topic).read().select(F.lit(topic.name), "*").toDF("topic", "report_date", "total", "top_ip")
-        for topic in TOPICS
-    )
-
-
-def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the report tables with each date's own total and busiest address."""
-    lake, silver = Lakehouse.scratch(spark), datasets.read_silver(spark, data_dir)
-    return union_all(side_by_side(spark, lambda topic: backfill_reports(lake, topic, to_gold(silver[topic], topic)), TOPICS))

@@ -5,9 +5,9 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigilake import schemas
+from vigilake.operators.bronze import of_topic
 from vigilake.sources.datasets import stream_files
 from vigilake.topics import Topic
 
@@ -52,4 +52,14 @@ class RecordFiles:
     path: str
 
     def subscribe(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        return stream_files(spark, self.path, schemas.WIRE).where(F.col("topic") == topic.name)
+        return of_topic(stream_files(spark, self.path, schemas.WIRE), topic)
+
+
+@dataclass(frozen=True)
+class RecordStream:
+    """Any stream of broker records, such as a replay."""
+
+    records: DataFrame
+
+    def subscribe(self, spark: SparkSession, topic: Topic) -> DataFrame:
+        return of_topic(self.records, topic)

@@ -10,7 +10,7 @@ from vigilake import schemas
 from vigilake.operators.frames import union_all
 from vigilake.sources.files import Folder
 from vigilake.sources.lake import Lakehouse
-from vigilake.sources.table import MICRO_BATCH_BYTES, Table
+from vigilake.sources.table import MICRO_BATCH_BYTES, Table, file_stream
 from vigilake.topics import TOPICS, Topic
 
 SCHEMAS = {
@@ -47,21 +47,22 @@ def read_silver(spark: SparkSession, data_dir: str) -> dict[Topic, DataFrame]:
     return {topic: read(spark, data_dir, topic.name) for topic in TOPICS}
 
 
-def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream, in place and in no particular order."""
+def stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
+    """A table as a stream, in place and in no particular order. Without `batch_bytes` it is one micro-batch."""
     if tables := _stand_ins(spark, data_dir, name):
-        return union_all(table.read_stream() for table in tables).select(*SCHEMAS[name].names)
-    return stream_files(spark, location(data_dir, name), SCHEMAS[name])
+        return union_all(table.read_stream(batch_bytes=batch_bytes) for table in tables).select(*SCHEMAS[name].names)
+    return stream_files(spark, location(data_dir, name), SCHEMAS[name], batch_bytes)
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = MICRO_BATCH_BYTES
+) -> DataFrame:
     """Stream a Parquet file, or all files that are or will be under a folder."""
     if not Folder(spark, path).exists():
         raise FileNotFoundError(path)
     # The file source accepts only folders and patterns, so the last step is written as a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-    return reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
+    return file_stream(spark, schema, batch_bytes).parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
 
 
 def write_by_topic(rows: DataFrame, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -29,6 +29,10 @@ class Folder:
         entries = self._system.listStatus(self._locate(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def partitions(self, name: str, column: str) -> list[str]:
+        """The values of the column by which Spark partitioned the folder `name`."""
+        return [folder.partition("=")[2] for folder in self.subfolders(name) if folder.startswith(f"{column}=")]
+
     def ensure(self, name: str) -> None:
         self._system.mkdirs(self._locate(name))
 
@@ -54,12 +58,16 @@ class Folder:
         elif not self._system.delete(self._locate(name), True) and self.exists(name):
             raise OSError(f"could not delete {self / name}")
 
+    @property
+    def moves_atomically(self) -> bool:
+        """Whether renaming a folder is one step. Object stores copy it file by file."""
+        return self._system.getUri().getScheme() in ("file", "hdfs")
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder, never onto an existing one."""
-        if self.exists(new_name):
-            raise FileExistsError(self / new_name)
-        if not self._system.rename(self._locate(name), self._locate(new_name)):
-            raise OSError(f"could not move {self / name} to {self / new_name}")
+        if self.exists(new_name) or not self._system.rename(self._locate(name), self._locate(new_name)):
+            failure = FileExistsError if self.exists(new_name) else OSError
+            raise failure(f"could not move {self / name} to {self / new_name}")
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._locate(name))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vigilake.operators.frames import small_frame
 from vigilake.schemas import LONG, TEXT, schema
-from vigilake.sources.table import Delivery
+from vigilake.sources.versions import Delivery
 
 _LEDGER = schema(source=TEXT, number=LONG)
 _LOAD_ATTEMPTS = 3

@@ -6,21 +6,16 @@ fresh folder instead, and takes effect when a small numbered file names the fold
     data/<id>[/day=<date>]   written by batch jobs and never changed
     landing/batch=<number>   appended by Spark's exactly-once file sink; downstream streams follow it
     _versions/<number>.json  the current folders, their schema, and the deliveries already applied
-
-One stream may land rows while one other writer changes the table.
 """
 
-import json
 import time
-from bisect import bisect_left
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from vigilake.functions.time import utc_date
@@ -28,6 +23,7 @@ from vigilake.operators.frames import distinct_values, upserted
 from vigilake.schemas import LONG
 from vigilake.sources.files import Folder
 from vigilake.sources.scratch import cached
+from vigilake.sources.versions import Delivery, Version, Versions
 
 LANDING = "landing"
 BATCH = "batch"
@@ -35,33 +31,21 @@ BATCH = "batch"
 # A stream that starts on a long backlog of files works through it in micro-batches of this size.
 MICRO_BATCH_BYTES = 256 * 2**30
 
+# Stands for the date of rows that have none, as in a table that is not split.
+NO_DAY = date(9999, 12, 31)
 
-class Delivery(NamedTuple):
-    """Names a batch of input, so that a table can tell when it is offered again. Numbers rise per source."""
-
-    source: str
-    number: int = 0
-
+_COMMIT_ATTEMPTS = 10
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: `folders`, plus whatever was landed after batch `landed_through`."""
 
-    number: int = 0
-    committed_at: float = 0.0
-    schema: dict | None = None
-    folders: Sequence[str] = ()
-    landed_through: int = -1
-    deliveries: dict[str, int] = field(default_factory=dict)
+def file_stream(spark: SparkSession, schema: StructType, batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 
-    def has(self, delivery: Delivery) -> bool:
-        return self.deliveries.get(delivery.source, -1) >= delivery.number
 
-
-def day_of(folder: str) -> date | None:
-    """The date that a data folder holds, if its table is split by day."""
+def day_of(folder: str) -> date:
+    """The date that a data folder holds."""
     label = folder.partition("/day=")[2]
-    return date.fromisoformat(label) if label[:1].isdigit() else None
+    return date.fromisoformat(label) if label else NO_DAY
 
 
 class Table:
@@ -73,32 +57,31 @@ class Table:
             rewrite only the dates they touch.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, split_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, split_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.versions = Versions(self.folder)
         self.split_by = split_by
         self._declared = schema
 
-    def version(self, number: int | None = None) -> Version:
-        """The version of that number, by default the current one. Number 0 precedes all batch writes."""
-        number = self._current_number() if number is None else number
-        return Version(**json.loads(self.folder.read_text(_version_file(number)))) if number else Version()
-
-    def _current_number(self) -> int:
-        """Found by search, as the numbers have no gaps and a stream leaves too many to list."""
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """A table that batch writes have made, as they defined it."""
+        version = Versions(Folder(spark, path)).current()
+        if version.schema is None:
+            raise FileNotFoundError(f"no table at {path}")
+        return cls(spark, path, split_by=version.split_by)
 
-        def is_unused(number: int) -> bool:
-            return not self.folder.exists(_version_file(number))
+    @property
+    def day(self) -> Column:
+        """The date that a row is stored under."""
+        return F.coalesce(utc_date(self.split_by), F.lit(NO_DAY)) if self.split_by else F.lit(NO_DAY)
 
-        ceiling = 1
-        while not is_unused(ceiling):
-            ceiling *= 2
-        return bisect_left(range(1, ceiling), True, lo=ceiling // 2, key=is_unused)
+    def version(self) -> Version:
+        return self.versions.current()
 
     def exists(self) -> bool:
-        return self.folder.exists(_version_file(1)) or self.folder.exists(LANDING)
+        return self.version().number > 0 or self.folder.exists(LANDING)
 
     def has(self, delivery: Delivery | None) -> bool:
         """Whether that delivery has been applied."""
@@ -113,15 +96,15 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of this call; later writes do not show in the result."""
         version = self.version()
-        rows = self.read_folders(version.folders, version)
         if not self.folder.exists(LANDING):
-            return rows
-        return rows.unionByName(self.read_landed(version).drop(BATCH))
+            return self.read_folders(version.folders, version)
+        landed = self.read_landed(version).drop(BATCH)
+        return self.read_folders(version.folders, version).unionByName(landed) if version.folders else landed
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows that batch writes stored under those dates."""
-        version, wanted = self.version(), set(days)
-        return self.read_folders([folder for folder in version.folders if day_of(folder) in wanted], version)
+        version = self.version()
+        return self.read_folders(_folders_of(version, set(days)), version)
 
     def read_folders(self, folders: Iterable[str], version: Version) -> DataFrame:
         return self._scan(folders, self._schema(version))
@@ -132,24 +115,20 @@ class Table:
         landed = self._scan(folders, _with_batch(self._schema(version)))
         return landed.where(F.col(BATCH) > version.landed_through)
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [self.folder / name for name in folders]
-        if not paths:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _schema(self, version: Version) -> StructType:
-        if version.schema is not None:
-            return StructType.fromJson(version.schema)
-        if self._declared is None:
-            raise FileNotFoundError(f"no table at {self.folder.path}")
-        return self._declared
+    def read_stream(self, checkpoint: str | None = None, batch_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
+        """Every row once: what the table holds when the stream first starts, then whatever streams land here.
 
-    def read_stream(self) -> DataFrame:
-        """The rows that streams land here, once each. Compaction and other batch writes do not show."""
+        Compaction and other later batch writes do not show. A stream that is to be restarted names its
+        `checkpoint`, where its starting point is kept.
+        """
+        start, schema = self._starting_point(checkpoint) if checkpoint else self.version(), self.schema()
         self.folder.ensure(LANDING)
-        reader = self.spark.readStream.schema(_with_batch(self.schema()))
-        return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(self.folder / LANDING).drop(BATCH)
+        reader = file_stream(self.spark, _with_batch(schema), batch_bytes)
+        landed = reader.parquet(self.folder / LANDING).where(F.col(BATCH) > start.landed_through).drop(BATCH)
+        if not start.folders:
+            return landed
+        any_folder = self.folder / ("{" + ",".join(start.folders) + "}")
+        return self.spark.readStream.schema(schema).parquet(any_folder, recursiveFileLookup=True).unionByName(landed)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each micro-batch exactly once, in a folder numbered by its start time."""
@@ -158,8 +137,7 @@ class Table:
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         if not self.has(delivery):
-            staged, base = self.stage(rows), self.version()
-            self.commit(base, [*base.folders, *staged], rows.schema, [delivery])
+            self.commit(self.stage(rows), rows.schema, lambda base: [], [delivery])
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None, unless_empty: bool = False) -> None:
         """Replace all rows so far, and the schema. With `unless_empty`, an empty result changes nothing."""
@@ -167,28 +145,21 @@ class Table:
             return
         landed_through, staged = self._newest_batch(), self.stage(rows)
         if not (unless_empty and self._scan(staged, rows.schema).isEmpty()):
-            self.commit(self.version(), staged, rows.schema, [delivery], landed_through)
-
-    def _newest_batch(self) -> int:
-        if not self.folder.exists(LANDING):
-            return -1
-        return self.read_landed(self.version()).agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
+            self.commit(staged, rows.schema, lambda base: base.folders, [delivery], landed_through)
 
     def replace_days(self, days: Iterable[date], rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Drop what is stored under those dates and add `rows`, in one step."""
         if not self.has(delivery):
-            base, dropped = self.version(), set(days)
-            kept = [folder for folder in base.folders if day_of(folder) not in dropped]
-            self.commit(base, [*kept, *self.stage(rows)], rows.schema, [delivery])
+            dropped = set(days)
+            self.commit(self.stage(rows), rows.schema, lambda base: _folders_of(base, dropped), [delivery])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], delivery: Delivery | None = None) -> None:
         """Insert `rows` in place of stored rows with equal keys. `split_by`, if set, must be one of the keys."""
         if self.has(delivery):
             return
         with cached(rows):
-            days = distinct_values(rows, utc_date(self.split_by)) if self.split_by else [None]
-            if days:
-                merged = upserted(self.read_days(days), rows, keys) if self.exists() else rows
+            if days := distinct_values(rows, self.day):
+                merged = upserted(self.read_days(days), rows, keys) if self.days() & set(days) else rows
                 self.replace_days(days, merged, delivery)
 
     def stage(self, rows: DataFrame) -> list[str]:
@@ -197,31 +168,65 @@ class Table:
         if self.split_by is None:
             rows.write.parquet(self.folder / name)
             return [name]
-        rows.withColumn("day", utc_date(self.split_by)).write.partitionBy("day").parquet(self.folder / name)
-        return [f"{name}/{day}" for day in self.folder.subfolders(name)]
+        rows.withColumn("day", self.day).write.partitionBy("day").parquet(self.folder / name)
+        return [f"{name}/day={day}" for day in self.folder.partitions(name, "day")]
 
     def commit(
         self,
-        base: Version,
-        folders: Sequence[str],
+        staged: Sequence[str],
         schema: StructType,
-        deliveries: Iterable[Delivery | None] = (),
+        in_place_of: Callable[[Version], Iterable[str]],
+        deliveries: Sequence[Delivery | None] = (),
         landed_through: int = -1,
     ) -> None:
-        """Make `folders` current. Raises `FileExistsError` if another writer has committed since `base`."""
-        version = Version(
-            number=base.number + 1,
-            committed_at=time.time(),
-            schema=schema.jsonValue(),
-            folders=folders,
-            landed_through=max(base.landed_through, landed_through),
-            deliveries=base.deliveries | dict(filter(None, deliveries)),
-        )
-        self.folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:012d}.json"
+        """Make the staged folders current, instead of those that `in_place_of` picks from the current version.
+
+        If another writer commits first, the change is applied again to that writer's version.
+        """
+        for _ in range(_COMMIT_ATTEMPTS):
+            base = self.version()
+            dropped = set(in_place_of(base))
+            version = Version(
+                number=base.number + 1,
+                committed_at=time.time(),
+                schema=schema.jsonValue(),
+                split_by=self.split_by,
+                folders=[*(folder for folder in base.folders if folder not in dropped), *staged],
+                landed_through=max(base.landed_through, landed_through),
+                deliveries=base.deliveries | dict(filter(None, deliveries)),
+            )
+            with suppress(FileExistsError):
+                self.versions.add(version)
+                return
+        raise RuntimeError(f"other writers keep changing {self.folder.path}")
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [self.folder / name for name in folders]
+        if not paths:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _schema(self, version: Version) -> StructType:
+        if version.schema is not None:
+            return StructType.fromJson(version.schema)
+        if self._declared is None:
+            raise FileNotFoundError(f"no table at {self.folder.path}")
+        return self._declared
+
+    def _starting_point(self, checkpoint: str) -> Version:
+        notes, name = Folder(self.spark, checkpoint), f"start_of_{self.folder.path.rpartition('/')[2]}"
+        if not notes.exists(name):
+            notes.create_text(name, str(self.version().number))
+        return self.versions[int(notes.read_text(name))]
+
+    def _newest_batch(self) -> int:
+        if not self.folder.exists(LANDING):
+            return -1
+        return self.read_landed(self.version()).agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
+
+
+def _folders_of(version: Version, days: set[date]) -> list[str]:
+    return [folder for folder in version.folders if day_of(folder) in days]
 
 
 def _with_batch(schema: StructType) -> StructType:

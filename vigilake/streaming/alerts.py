@@ -18,10 +18,12 @@ from vigilake.operators.ordered import Lookback
 from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import cached
-from vigilake.sources.table import Delivery, Table
+from vigilake.sources.table import Table
+from vigilake.sources.versions import Delivery
 from vigilake.streaming.runner import deliver_to, start
 from vigilake.topics import AUTH
 
+STREAM_NAME = "brute_force_alerts"
 RECENTLY = Lookback(5 * MINUTE)
 ALERTS = schema(source_ip=TEXT, alert_time=TIME, recent_failures=LONG, alert_number=LONG)
 _MOMENTS = schema(source_ip=TEXT, at=LONG, failures=LONG)
@@ -97,4 +99,4 @@ def start_brute_force_alerts(
     arrivals = auth.where(AUTH.is_bad & F.col("source_ip").isNotNull()).select(
         "source_ip", F.unix_micros("ingestion_timestamp").alias("at"), F.lit(1).alias("failures")
     )
-    return start(lake.spark, deliver_to(arrivals, receive), lake.checkpoint("brute_force_alerts"), every)
+    return start(lake.spark, deliver_to(arrivals, receive), lake.checkpoint(STREAM_NAME), every)

@@ -18,10 +18,12 @@ from vigilake.operators.ordered import Lookback
 from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import cached
-from vigilake.sources.table import Delivery, Table
+from vigilake.sources.table import Table
+from vigilake.sources.versions import Delivery
 from vigilake.streaming.runner import deliver_to, start
 from vigilake.topics import FIREWALL
 
+STREAM_NAME = "logins_after_blocks"
 BEFORE_LOGIN = Lookback(10 * MINUTE)
 MATCHES = schema(source_ip=TEXT, username=TEXT, login_time=TIME, blocked_before=LONG, last_blocked=TIME)
 
@@ -43,9 +45,10 @@ def _sightings(auth: DataFrame, firewall: DataFrame) -> DataFrame:
 def _match(evidence: DataFrame, stretches: DataFrame) -> DataFrame:
     """The logins in those stretches (`source_ip`, `block`) that follow a block."""
     placed = evidence.withColumn("at", F.unix_micros("event_time"))
-    logins = placed.where("is_login").select("source_ip", "username", "at").distinct()
+    logins = placed.where("is_login").select("source_ip", "username", "at", BEFORE_LOGIN.block.alias("block"))
+    affected = logins.distinct().join(stretches, ["source_ip", "block"], "left_semi")
     blocks = placed.where(~F.col("is_login")).select("source_ip", "at", "copies")
-    timeline = BEFORE_LOGIN.timeline(blocks, logins).join(stretches, ["source_ip", "block"], "left_semi")
+    timeline = BEFORE_LOGIN.probed_timeline(blocks, affected, ["source_ip"])
     examined = timeline.withColumns(
         {
             "login_time": F.timestamp_micros("at"),
@@ -74,4 +77,4 @@ def start_login_correlation(
                 matches.upsert(_match(in_sight, stretches), ["source_ip", "username", "login_time"], delivery)
 
     writer = deliver_to(_sightings(auth, firewall), receive)
-    return start(lake.spark, writer, lake.checkpoint("logins_after_blocks"), every)
+    return start(lake.spark, writer, lake.checkpoint(STREAM_NAME), every)

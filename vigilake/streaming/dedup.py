@@ -6,11 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.operators.events import timed
 from vigilake.sources.lake import Lakehouse
-from vigilake.sources.table import Delivery, Table
-from vigilake.streaming.runner import deliver_to, discard, start
+from vigilake.sources.table import Table
+from vigilake.streaming.runner import deliver_to, start, unless_applied
 from vigilake.topics import Topic
 
 
+def stream_name(topic: Topic) -> str:
+    return f"dedup_{topic.name}"
+
+
 def unique_messages(lake: Lakehouse, topic: Topic) -> Table:
     return lake.table(f"silver/{topic.name}_unique", topic.payload)
 
@@ -24,12 +28,5 @@ def start_dedup(lake: Lakehouse, topic: Topic, silver: DataFrame, every: str | N
     table = unique_messages(lake, topic)
     sightings = timed(silver).withColumn("batch", F.current_timestamp())
     messages = sightings.groupBy(*topic.payload.names).agg((F.min("batch") == F.max("batch")).alias("is_new"))
-
-    def receive(new: DataFrame, delivery: Delivery) -> None:
-        if table.has(delivery):
-            discard(new)
-        else:
-            table.append(new, delivery)
-
-    writer = deliver_to(messages.where("is_new").drop("is_new"), receive).outputMode("update")
-    return start(lake.spark, writer, lake.checkpoint(f"dedup_{topic.name}"), every)
+    writer = deliver_to(messages.where("is_new").drop("is_new"), unless_applied(table, table.append))
+    return start(lake.spark, writer.outputMode("update"), lake.checkpoint(stream_name(topic)), every)

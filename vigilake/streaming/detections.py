@@ -2,25 +2,26 @@
 
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.sources.lake import Lakehouse
-from vigilake.streaming.alerts import start_brute_force_alerts
-from vigilake.streaming.correlation import start_login_correlation
-from vigilake.streaming.dedup import start_dedup
+from vigilake.streaming import alerts, correlation, dedup, sessions
 from vigilake.streaming.runner import supervise
-from vigilake.streaming.sessions import start_attack_sessions
-from vigilake.topics import API, AUTH, FIREWALL
+from vigilake.topics import API, AUTH, FIREWALL, Topic
 
 
 def run_detections(lake: Lakehouse, every: str | None = None) -> None:
     """Run alerts, attack sessions, login correlation and request deduplication; if one fails, all stop."""
-    auth, firewall, api = (lake.silver(topic).read_stream() for topic in (AUTH, FIREWALL, API))
+
+    def silver(topic: Topic, stream_name: str) -> DataFrame:
+        return lake.silver(topic).read_stream(lake.checkpoint(stream_name))
 
     def starting() -> Iterator[StreamingQuery]:
-        yield start_brute_force_alerts(lake, auth, every)
-        yield start_attack_sessions(lake, firewall, every)
-        yield start_login_correlation(lake, auth, firewall, every)
-        yield start_dedup(lake, API, api, every)
+        yield alerts.start_brute_force_alerts(lake, silver(AUTH, alerts.STREAM_NAME), every)
+        yield sessions.start_attack_sessions(lake, silver(FIREWALL, sessions.STREAM_NAME), every)
+        logins, blocks = (silver(topic, correlation.STREAM_NAME) for topic in (AUTH, FIREWALL))
+        yield correlation.start_login_correlation(lake, logins, blocks, every)
+        yield dedup.start_dedup(lake, API, silver(API, dedup.stream_name(API)), every)
 
     supervise(starting())

@@ -6,6 +6,7 @@ they can run in one application or in three.
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -13,34 +14,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.operators.bronze import to_bronze
 from vigilake.operators.events import bad_events
-from vigilake.operators.gold import minute_counts, watermarked, window_counts
+from vigilake.operators.gold import to_gold, watermarked, window_counts
 from vigilake.operators.silver import to_silver
-from vigilake.operators.windows import roll_up
 from vigilake.schemas import ARRIVAL
 from vigilake.sources.broker import Broker
 from vigilake.sources.lake import Lakehouse
-from vigilake.sources.table import Delivery, Table
+from vigilake.sources.table import Table
+from vigilake.sources.versions import Delivery
 from vigilake.streaming.progress import observe_events, observe_input, record_progress
-from vigilake.streaming.runner import deliver_to, discard, start, supervise
+from vigilake.streaming.runner import deliver_to, discard, start, supervise, unless_applied
 from vigilake.topics import TOPICS, Topic
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Other ways of keeping the Gold counts, each in a table of its own. Their output does not grow with history.
+GOLD_VARIANTS = ("upserts", "closed", "changes")
+
 # 'append' adds the whole result after each micro-batch and so keeps its history; 'replace' holds it once.
 ServingMode = Literal["append", "replace"]
 
 
+def checkpoint(lake: Lakehouse, layer: str, topic: Topic) -> str:
+    """Where the stream of a layer or Gold variant keeps its progress."""
+    if layer in GOLD_VARIANTS:
+        return lake.checkpoint(f"gold_{topic.metric}_{layer}")
+    return lake.checkpoint(f"gold_{topic.metric}" if layer == "gold" else f"{layer}_{topic.name}")
+
+
 def start_bronze(lake: Lakehouse, topic: Topic, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a stream of broker records, unparsed, to the topic's Bronze table."""
     writer = lake.bronze(topic).stream_writer(to_bronze(records))
-    return start(lake.spark, writer, lake.checkpoint(f"bronze_{topic.name}"), every)
+    return start(lake.spark, writer, checkpoint(lake, "bronze", topic), every)
 
 
 def start_silver(lake: Lakehouse, topic: Topic, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a stream of Bronze rows to the topic's Silver table, parsed by that table's current schema."""
     silver = lake.silver(topic)
     writer = silver.stream_writer(to_silver(bronze, payload=silver.schema()[len(ARRIVAL) :]))
-    return start(lake.spark, writer, lake.checkpoint(f"silver_{topic.name}"), every)
+    return start(lake.spark, writer, checkpoint(lake, "silver", topic), every)
 
 
 def publish(lake: Lakehouse, topic: Topic, counts: DataFrame, delivery: Delivery, serving: ServingMode) -> None:
@@ -65,15 +76,11 @@ def start_gold(
 ) -> StreamingQuery:
     """Count a stream of Silver rows and publish all counts so far after each micro-batch.
 
-    No event is too late, so the state covers all history. It is kept per minute rather than per window,
-    which is up to five times less. `start_gold_upserts` is the form whose cost does not grow with history.
+    No event is too late, so state and output cover all history. `start_gold_upserts` is the form whose cost
+    does not grow with it.
     """
-
-    def receive(minutes: DataFrame, delivery: Delivery) -> None:
-        publish(lake, topic, roll_up(minutes, topic.keys), delivery, serving)
-
-    writer = deliver_to(minute_counts(bad_events(silver, topic), topic), receive).outputMode("complete")
-    return start(lake.spark, writer, lake.checkpoint(f"gold_{topic.metric}"), every)
+    writer = deliver_to(to_gold(silver, topic), partial(publish, lake, topic, serving=serving))
+    return start(lake.spark, writer.outputMode("complete"), checkpoint(lake, "gold", topic), every)
 
 
 def upserted_gold(lake: Lakehouse, topic: Topic) -> Table:
@@ -85,16 +92,10 @@ def start_gold_upserts(lake: Lakehouse, topic: Topic, silver: DataFrame, every:
 
     State is dropped once a window is past the topic's lateness limit; events later than that are not counted.
     """
-    gold = upserted_gold(lake, topic)
-
-    def receive(changed: DataFrame, delivery: Delivery) -> None:
-        if gold.has(delivery):
-            discard(changed)
-        else:
-            gold.upsert(changed, ["window_start", *topic.keys], delivery)
-
+    gold, keys = upserted_gold(lake, topic), ["window_start", *topic.keys]
+    receive = unless_applied(gold, lambda changed, delivery: gold.upsert(changed, keys, delivery))
     writer = deliver_to(window_counts(watermarked(silver, topic), topic), receive).outputMode("update")
-    return start(lake.spark, writer, lake.checkpoint(f"gold_{topic.metric}_upserted"), every)
+    return start(lake.spark, writer, checkpoint(lake, "upserts", topic), every)
 
 
 def closed_windows(lake: Lakehouse, topic: Topic) -> Table:
@@ -104,7 +105,7 @@ def closed_windows(lake: Lakehouse, topic: Topic) -> Table:
 def start_closed_windows(lake: Lakehouse, topic: Topic, silver: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each window to `closed_windows` once, when it is past the topic's lateness limit, and forget it."""
     writer = closed_windows(lake, topic).stream_writer(window_counts(watermarked(silver, topic), topic))
-    return start(lake.spark, writer, lake.checkpoint(f"gold_{topic.metric}_closed"), every)
+    return start(lake.spark, writer, checkpoint(lake, "closed", topic), every)
 
 
 def gold_changes(lake: Lakehouse, topic: Topic) -> Table:
@@ -115,15 +116,8 @@ def start_gold_changes(lake: Lakehouse, topic: Topic, silver: DataFrame, every:
     """Append every change of a window's count to `gold_changes`, however late; the highest is the current one."""
     changes = gold_changes(lake, topic)
     counts = window_counts(observe_events(bad_events(observe_input(silver), topic)), topic)
-
-    def receive(changed: DataFrame, delivery: Delivery) -> None:
-        if changes.has(delivery):
-            discard(changed)
-        else:
-            changes.append(changed, delivery)
-
-    writer = deliver_to(counts, receive).outputMode("update")
-    return start(lake.spark, writer, lake.checkpoint(f"gold_{topic.metric}_changes"), every)
+    writer = deliver_to(counts, unless_applied(changes, changes.append)).outputMode("update")
+    return start(lake.spark, writer, checkpoint(lake, "changes", topic), every)
 
 
 def run_lakehouse(
@@ -135,24 +129,32 @@ def run_lakehouse(
     serving: ServingMode = "append",
     with_health: bool = False,
 ) -> None:
-    """Run the streams of some layers for some topics; if one fails, all stop.
+    """Run the streams of some `LAYERS` or `GOLD_VARIANTS` for some topics; if one fails, all stop.
 
     With `every` they run side by side until stopped. Without it, each layer catches up in turn.
     `with_health` stores a row about each micro-batch in the lake's health table.
     """
+    starters = {
+        "bronze": start_bronze,
+        "silver": start_silver,
+        "gold": partial(start_gold, serving=serving),
+        "upserts": start_gold_upserts,
+        "closed": start_closed_windows,
+        "changes": start_gold_changes,
+    }
+    if not set(layers) <= starters.keys():
+        raise ValueError(f"unknown layer in {list(layers)}; choose from {', '.join(starters)}")
     if "bronze" in layers and broker is None:
         raise ValueError("the Bronze layer needs a broker to read from")
-    if not set(layers) <= set(LAYERS):
-        raise ValueError(f"unknown layer in {list(layers)}; choose from {', '.join(LAYERS)}")
 
-    def start_stream(layer: str, topic: Topic) -> StreamingQuery:
+    def source(layer: str, topic: Topic) -> DataFrame:
         if layer == "bronze":
-            return start_bronze(lake, topic, broker.subscribe(lake.spark, topic), every)
-        if layer == "silver":
-            return start_silver(lake, topic, lake.bronze(topic).read_stream(), every)
-        return start_gold(lake, topic, lake.silver(topic).read_stream(), every, serving)
+            return broker.subscribe(lake.spark, topic)
+        below = lake.bronze(topic) if layer == "silver" else lake.silver(topic)
+        return below.read_stream(checkpoint(lake, layer, topic))
 
-    chosen = [layer for layer in LAYERS if layer in layers]
+    chosen = [layer for layer in starters if layer in layers]
     watch = partial(record_progress, lake) if with_health else None
     for together in [chosen] if every else [[layer] for layer in chosen]:
-        supervise((start_stream(layer, topic) for layer in together for topic in topics), watch)
+        streams = product(together, topics)
+        supervise((starters[layer](lake, topic, source(layer, topic), every) for layer, topic in streams), watch)

@@ -10,7 +10,8 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from vigilake.operators.frames import small_frame
 from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.lake import Lakehouse
-from vigilake.sources.table import Delivery, Table
+from vigilake.sources.table import Table
+from vigilake.sources.versions import Delivery
 
 HEALTH = schema(
     stream_id=TEXT,

@@ -12,7 +12,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vigilake.sources.table import Delivery
+from vigilake.sources.table import Table
+from vigilake.sources.versions import Delivery
+
+Receiver = Callable[[DataFrame, Delivery], None]
 
 _POLL_SECONDS = 0.2
 _WATCH_SECONDS = 30
@@ -20,16 +23,18 @@ _settings_lock = threading.Lock()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, is_continuous: bool) -> Iterator[None]:
     """Keep state on disk and spread over the cluster, unless the session has chosen otherwise.
 
-    A stream copies the session's settings when it starts, so they are withdrawn right afterwards.
+    A continuous stream saves only its changes after each micro-batch. One that stops saves snapshots, which
+    its next run loads without replaying anything. A stream copies the session's settings when it starts, so
+    they are withdrawn right afterwards.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": is_continuous,
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     with _settings_lock:
@@ -46,11 +51,11 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream, or resume it if its checkpoint exists."""
     timed = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    with _state_defaults(spark):
+    with _state_defaults(spark, is_continuous=every is not None):
         return timed.option("checkpointLocation", checkpoint).start()
 
 
-def deliver_to(rows: DataFrame, receive: Callable[[DataFrame, Delivery], None]) -> DataStreamWriter:
+def deliver_to(rows: DataFrame, receive: Receiver) -> DataStreamWriter:
     """A writer that hands over each micro-batch with a name by which tables recognise a repeat.
 
     The name holds the id stored in the checkpoint, so the batches of a new checkpoint are not mistaken for
@@ -69,6 +74,18 @@ def discard(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
+def unless_applied(table: Table, receive: Receiver) -> Receiver:
+    """For stateful streams: pass on only the micro-batches that the table does not have yet."""
+
+    def receive_new(batch: DataFrame, delivery: Delivery) -> None:
+        if table.has(delivery):
+            discard(batch)
+        else:
+            receive(batch, delivery)
+
+    return receive_new
+
+
 def supervise(starting: Iterable[StreamingQuery], watch: Callable[[StreamingQuery], None] | None = None) -> None:
     """Wait until all streams have ended. If one fails, or fails to start, stop the rest and raise its error.
 

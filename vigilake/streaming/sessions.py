@@ -14,10 +14,12 @@ from vigilake.operators.ordered import number_runs
 from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import cached
-from vigilake.sources.table import Delivery, Table
+from vigilake.sources.table import Table
+from vigilake.sources.versions import Delivery
 from vigilake.streaming.runner import deliver_to, start
 from vigilake.topics import FIREWALL
 
+STREAM_NAME = "attack_sessions"
 MAX_GAP = 10 * MINUTE
 SESSIONS = schema(
     source_ip=TEXT, first_event=TIME, last_event=TIME, blocked_connections=LONG, critical_connections=LONG
@@ -65,4 +67,4 @@ def start_attack_sessions(lake: Lakehouse, firewall: DataFrame, every: str | Non
                 table.replace_days(within_reach, merged, delivery)
 
     needed = firewall.where(FIREWALL.is_bad).select("timestamp", "action", "source_ip", "threat_level")
-    return start(lake.spark, deliver_to(needed, receive), lake.checkpoint("attack_sessions"), every)
+    return start(lake.spark, deliver_to(needed, receive), lake.checkpoint(STREAM_NAME), every)
