@@ -7,13 +7,15 @@ from itertools import groupby
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.builders import Inbox, at, event, failure, forget_last_commit
+from tests.builders import Inbox, at, event, failure, forget_last_commit, frame
 from tests.comparison import assert_same_rows, duck, select
+from vigilake.jobs.increments import merge_into_gold, merged_gold
 from vigilake.plans.catalog import all_queries
 from vigilake.plans.statements import expected_sql
 from vigilake.streaming.alerts import brute_force_alerts, start_brute_force_alerts
 from vigilake.streaming.correlation import logins_after_blocks, start_login_correlation
 from vigilake.streaming.dedup import start_dedup, unique_messages
+from vigilake.streaming.detections import run_detections
 from vigilake.streaming.runner import supervise
 from vigilake.streaming.sessions import attack_sessions, start_attack_sessions
 from vigilake.topics import API, AUTH, FIREWALL, Topic
@@ -102,3 +104,16 @@ def test_recent_failures_and_quiet_times_survive_restarts(spark, tmp_path, lake)
     feeds = {inbox: [[failure(moment, "a") for moment in batch] for batch in batches]}
     run_with_crashes(lambda: start_brute_force_alerts(lake, inbox.stream), lake.checkpoint("brute_force_alerts"), feeds)
     assert_same_rows(brute_force_alerts(lake).read(), [("a", at(4), 10, 1), ("a", at(34), 11, 2)])
+
+
+def test_broken_clocks_stop_no_job(spark, lake):
+    """Windows around the first and last instants of ISO-8601 fall on dates that Python cannot hold."""
+    extremes = [event(at(), source_ip="a") | {"timestamp": text} for text in ("0001-01-01", "9999-12-31T23:59:59Z")]
+    logins = [row | {"status": status} for row in extremes for status in ("failed", "success")]
+    lake.silver(AUTH).append(frame(spark, logins, AUTH.silver_schema))
+    blocks = frame(spark, [row | {"action": "blocked"} for row in extremes], FIREWALL.silver_schema)
+    lake.silver(FIREWALL).append(blocks)
+    run_detections(lake)
+    merge_into_gold(lake, AUTH, lake.silver(AUTH).read())
+    tables = attack_sessions(lake), logins_after_blocks(lake), merged_gold(lake, AUTH)
+    assert [table.read().count() for table in tables] == [2, 2, 10]

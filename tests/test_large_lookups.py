@@ -1,0 +1,29 @@
+"""The queries that broadcast a lookup must give the same rows once it has outgrown broadcasting."""
+
+import pytest
+
+from tests.comparison import assert_same_rows
+from vigilake.operators import skew
+from vigilake.plans.catalog import all_queries
+
+QUERIES_WITH_LOOKUPS = [
+    "auth_message_templates",
+    "beaconing_pairs",
+    "brute_force_incidents",
+    "consumer_lag_by_partition",
+    "firewall_traffic_classifier",
+    "flood_targets",
+    "host_exposure_rank",
+    "late_event_audit",
+    "lateral_movement_reach",
+    "raw_indicator_search",
+    "threat_range_matches",
+]
+
+
+@pytest.mark.parametrize("query", QUERIES_WITH_LOOKUPS)
+def test_result_does_not_depend_on_broadcasting(spark, data_dirs, query, monkeypatch):
+    run = all_queries()[query]
+    broadcast = run(spark, data_dirs["awkward"]).toArrow()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    assert_same_rows(run(spark, data_dirs["awkward"]), broadcast)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tests.builders import Inbox, at, failure, frame, record
 from tests.comparison import assert_same_rows, rows
 from vigilake import schemas
-from vigilake.jobs import compaction
 from vigilake.jobs.compaction import compact_table, compact_topic
 from vigilake.jobs.retention import RETENTION, Cleanup, vacuum_table, vacuum_topic
 from vigilake.operators.gold import to_gold
@@ -84,10 +83,10 @@ def test_rows_that_arrive_during_compaction_are_kept(spark, lake, tmp_path, monk
     feed()
     stage = table.stage
 
-    def stage_while_others_write(merged):
+    def stage_while_others_write(merged, day):
         feed()
         lake.silver(AUTH).append(logins(spark, [0]))
-        staged = stage(merged)
+        staged = stage(merged, day)
         assert table.read().count() == 5
         return staged
 
@@ -101,7 +100,7 @@ def test_compaction_gives_way_to_a_job_that_replaced_its_files(spark, lake, monk
     table.append(logins(spark, [0, 0]).repartition(2))
     table.append(logins(spark, [0]))
     stage = table.stage
-    monkeypatch.setattr(table, "stage", lambda merged: lake.silver(AUTH).replace(logins(spark, [5])) or stage(merged))
+    monkeypatch.setattr(table, "stage", lambda *work: lake.silver(AUTH).replace(logins(spark, [5])) or stage(*work))
     with pytest.raises(RuntimeError, match="another job"):
         compact_table(table)
     assert table.read().count() == 1
@@ -109,8 +108,8 @@ def test_compaction_gives_way_to_a_job_that_replaced_its_files(spark, lake, monk
 
 def test_a_failure_on_bronze_stops_before_silver(spark, lake, tmp_path, monkeypatch):
     Feed(lake, tmp_path)()
-    monkeypatch.setattr(compaction, "_with_origin", lambda _: 1 / 0)
-    with pytest.raises(ZeroDivisionError):
+    monkeypatch.setattr(Table, "stage", lambda *_: 1 / 0)
+    with pytest.raises(ExceptionGroup, match="division by zero"):
         compact_topic(lake, AUTH)
     assert [(table.version().number, table.read().count()) for table in lake.maintained(AUTH).values()] == [(0, 2)] * 2
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from vigilake.functions.columns import or_zero, quotient, sum_if, verdict
-from vigilake.functions.json import json_type, mark_strings, parse_members
+from vigilake.functions.json import json_type, mark_strings, member_names, parse_members
 from vigilake.functions.time import MINUTE, SECOND, floor_to, utc_date
 from vigilake.operators.events import SilverTables, bad_events
 from vigilake.operators.frames import small_frame, union_all
@@ -56,17 +56,18 @@ def topic_quality(
 
 def schema_drift(bronze: DataFrame, topic: Topic) -> DataFrame:
     """Every top-level field and JSON type in a topic's messages: how often, since when, and whether declared."""
-    raw, names = F.col("raw_json"), F.col("names")
-    parsed = bronze.withColumn("names", F.map_keys(parse_members(raw))).withColumn(
-        "types", F.transform(F.map_values(parse_members(mark_strings(raw))), json_type)
+    raw, marked, names = F.col("raw_json"), F.col("marked"), F.col("names")
+    parsed = bronze.withColumn("marked", parse_members(mark_strings(raw))).withColumns(
+        {"names": member_names(raw, marked), "types": F.transform(F.map_values(marked), json_type)}
     )
-    # Messages come in few shapes, so these are counted before they are taken apart.
+    # Messages come in few shapes, so these are counted before they are taken apart. An outer explode does
+    # that, as Catalyst would guard an inner one with filters that parse every message again.
     shapes = parsed.groupBy("names", "types").agg(
         F.count("*").alias("row_count"),
         F.min("kafka_timestamp").alias("first_seen"),
         F.max("kafka_timestamp").alias("last_seen"),
     )
-    members = shapes.select("*", F.posexplode(names).alias("place", "field"))
+    members = shapes.select("*", F.posexplode_outer(names).alias("place", "field"))
     is_last_of_its_name = F.col("place") == F.size(names) - F.array_position(F.reverse(names), F.col("field"))
     return (
         members.where(is_last_of_its_name)

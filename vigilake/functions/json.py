@@ -39,6 +39,12 @@ def marked_name(name: str) -> str:
     return f" {name}"
 
 
+def member_names(text: Column, marked_members: Column) -> Column:
+    """The true names of members that were read after `mark_strings`. Only text with escapes is read again."""
+    unmarked = F.transform(F.map_keys(marked_members), lambda name: F.substr(name, F.lit(2)))
+    return F.when(text.contains("\\"), F.map_keys(parse_members(text))).otherwise(unmarked)
+
+
 def is_integer_literal(marked_value: Column) -> Column:
     return marked_value.rlike(_INTEGER_LITERAL)
 

@@ -2,99 +2,92 @@
 
 from dataclasses import dataclass, field
 from datetime import date
-from itertools import accumulate
+from itertools import chain
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.analytics.storage import TARGET_FILE_BYTES
+from vigilake.concurrency import side_by_side
 from vigilake.jobs.inventory import data_files, stored_folders
 from vigilake.operators.frames import union_all
-from vigilake.operators.skew import salt
 from vigilake.sources.lake import Lakehouse
-from vigilake.sources.table import BATCH, LANDING, Table, day_of
+from vigilake.sources.table import BATCH, Table, day_of
 from vigilake.sources.versions import Version
 from vigilake.topics import Topic
 
-# A file of at least this share of the target is left alone, so settled data is not rewritten every hour.
+# A folder whose files average this share of the target is left alone, so it is not rewritten every hour.
 _SETTLED_SHARE = 0.25
 
 
 @dataclass
 class _Backlog:
-    """What one date has to merge."""
+    """What one date has to merge: some `folders`, and its rows in a range of streamed `batches`."""
 
-    folders: list[str] = field(default_factory=list)
     files: int = 0
     size_bytes: float = 0
-    landed_through: int = -1
+    batches: tuple[int, int] | None = None
+    folders: list[str] = field(default_factory=list)
 
     def files_needed(self, target_bytes: int) -> int:
         return max(1, ceil(self.size_bytes / target_bytes))
 
 
-def _landed_backlog(table: Table, version: Version) -> dict[date, _Backlog]:
+def _landed_backlog(landed: DataFrame, day: Column) -> dict[date, _Backlog]:
     """Streamed files are not split by date, so their bytes are shared out by row counts."""
-    if not table.folder.exists(LANDING):
-        return {}
-    landed = table.read_landed(version)
-    pieces = landed.groupBy("_metadata.file_path", "_metadata.file_size", BATCH, table.day.alias("day"))
-    shares = pieces.count().withColumn("share", F.expr("count / sum(count) OVER (PARTITION BY file_path)"))
-    days = shares.groupBy("day").agg(F.count("*"), F.sum(F.col("share") * F.col("file_size")), F.max(BATCH))
-    return {day: _Backlog([], *figures) for day, *figures in days.collect()}
+    pieces = landed.groupBy("_metadata.file_path", "_metadata.file_size", BATCH, day.alias("day")).count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("file_path"))
+    days = (
+        pieces.withColumn("size_bytes", share * F.col("file_size"))
+        .groupBy("day")
+        .agg(F.count("*"), F.sum("size_bytes"), F.min(BATCH), F.max(BATCH))
+    )
+    return {day: _Backlog(files, size_bytes, (first, last)) for day, files, size_bytes, first, last in days.collect()}
 
 
 def _backlog(table: Table, version: Version, target_bytes: int) -> dict[date, _Backlog]:
     """The dates with newly streamed rows, or with small files that fit into fewer."""
-    backlog, current = _landed_backlog(table, version), set(version.folders)
+    backlog = _landed_backlog(table.read_landed(version), table.day) if table.is_streamed() else {}
+    current = set(version.folders)
     for folder in stored_folders(data_files(table)):
-        if folder.name in current and folder.smallest_file < target_bytes * _SETTLED_SHARE:
+        if folder.name in current and folder.size_bytes < folder.files * target_bytes * _SETTLED_SHARE:
             work = backlog.setdefault(day_of(folder.name), _Backlog())
             work.folders.append(folder.name)
             work.files += folder.files
             work.size_bytes += folder.size_bytes
-    return {
-        day: work
-        for day, work in backlog.items()
-        if work.landed_through >= 0 or work.files > work.files_needed(target_bytes)
-    }
-
-
-def _with_origin(rows: DataFrame) -> DataFrame:
-    """A row's place in its file spreads even identical rows evenly, and is the same when a task is retried."""
-    return rows.withColumn("_origin", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    return {day: work for day, work in backlog.items() if work.batches or work.files > work.files_needed(target_bytes)}
 
 
 def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite a table's small files per date into files of about `target_bytes`; return how many were merged.
 
-    Readers switch to the new files in one step. Rows landed meanwhile stay, and streams that follow the table
-    see nothing of this. The old files remain until the retention job finds them expired.
+    Nothing is shuffled: one task per new file reads its share of the old ones. Readers switch to the new files
+    in one step. Rows landed meanwhile stay, and streams that follow the table see nothing of this. The old
+    files remain until the retention job finds them expired.
     """
     version = table.version()
     backlog = _backlog(table, version, target_bytes) if table.exists() else {}
     if not backlog:
         return 0
+    landed = table.read_landed(version)
     merged = {folder for work in backlog.values() for folder in work.folders}
-    landed_through = max(work.landed_through for work in backlog.values())
-    sources = [_with_origin(table.read_folders(sorted(merged), version))] if merged else []
-    if landed_through >= 0:
-        sources.append(_with_origin(table.read_landed(version).where(F.col(BATCH) <= landed_through)).drop(BATCH))
-
-    # One task per new file: each date gets a range of task numbers in proportion to its size.
-    widths = [work.files_needed(target_bytes) for work in backlog.values()]
-    place = F.array_position(F.lit(list(backlog)), table.day).cast("int")
-    first_task = F.element_at(F.lit([0, *accumulate(widths)]), place)
-    task = first_task + salt("_origin", buckets=F.element_at(F.lit(widths), place))
-    rows = union_all(sources).repartitionById(sum(widths), task.cast("int")).drop("_origin")
+
+    def rewrite(day: date) -> list[str]:
+        work = backlog[day]
+        sources = [table.read_folders(work.folders, version)] if work.folders else []
+        if work.batches:
+            sources.append(landed.where(F.col(BATCH).between(*work.batches) & (table.day == day)).drop(BATCH))
+        return table.stage(union_all(sources).coalesce(work.files_needed(target_bytes)), day)
 
     def merged_folders(latest: Version) -> set[str]:
         if latest.landed_through != version.landed_through or not merged <= set(latest.folders):
             raise RuntimeError(f"{table.folder.path} was rewritten by another job during compaction")
         return merged
 
-    table.commit(table.stage(rows), rows.schema, merged_folders, landed_through=landed_through)
+    staged = list(chain.from_iterable(side_by_side(table.spark, rewrite, backlog)))
+    landed_through = max((work.batches[1] for work in backlog.values() if work.batches), default=-1)
+    table.commit(staged, table.schema(), merged_folders, landed_through=landed_through)
     return sum(work.files for work in backlog.values())
 
 

@@ -56,7 +56,7 @@ def merge_into_gold(lake: Lakehouse, topic: Topic, silver: DataFrame) -> list[da
     events = bad_events(unapplied, topic)
     counts = sliding_sums(events, [*topic.keys, "landed"], {topic.count_column: F.lit(1)})
     increments = materialize(counts, split_by="landed")
-    reach = sorted(increments.groupBy("landed").agg(F.collect_set(utc_date("window_start"))).collect())
+    reach = sorted(increments.groupBy("landed").agg(F.collect_set(table.day)).collect())
     for day, window_days in reach:
         increment = increments.where(F.col("landed") == day).withColumnRenamed("landed", "first_merged")
         both = table.read_days(window_days).unionByName(increment.withColumn("last_merged", F.lit(day)))

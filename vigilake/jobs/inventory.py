@@ -18,7 +18,6 @@ class StoredFolder(NamedTuple):
     batch: int | None
     files: int
     size_bytes: int
-    smallest_file: int
     modified_at: float
 
 
@@ -40,7 +39,5 @@ def data_files(table: Table) -> DataFrame:
 def stored_folders(files: DataFrame) -> list[StoredFolder]:
     """`data_files` summed up per folder, which is the unit that compaction and retention decide on."""
     batch = F.regexp_extract("folder", rf"{BATCH}=(\d+)", 1).try_cast("long")
-    folders = files.groupBy("folder", batch).agg(
-        F.count("*"), F.sum("size_bytes"), F.min("size_bytes"), F.max("modified_at").cast("double")
-    )
+    folders = files.groupBy("folder", batch).agg(F.count("*"), F.sum("size_bytes"), F.max("modified_at").cast("double"))
     return [StoredFolder(*row) for row in folders.collect()]

@@ -11,7 +11,7 @@ from vigilake.operators.silver import read_payloads, to_silver
 from vigilake.sources.datasets import write_by_topic
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import cached
-from vigilake.sources.table import LANDING, Table
+from vigilake.sources.table import Table
 from vigilake.topics import Topic
 
 
@@ -27,7 +27,7 @@ def reprocess_silver(lake: Lakehouse, topic: Topic, bronze: DataFrame, payload:
     rows that the rebuilt table already has, so the job refuses to run. Restarted, it uses the new schema.
     """
     silver = lake.silver(topic)
-    if silver.folder.exists(LANDING) and silver.read().count() != bronze.count():
+    if silver.is_streamed() and silver.read().count() != bronze.count():
         raise RuntimeError(f"the Silver stream of {topic.name} has not caught up with Bronze")
     silver.replace(to_silver(bronze, payload))
 

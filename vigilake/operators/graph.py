@@ -79,9 +79,10 @@ def earliest_arrivals(entries: DataFrame, moves: DataFrame) -> DataFrame:
     return reached.drop("improved")
 
 
-def _vertex(number: Column, links: Column) -> Column:
-    """A node's number, and over how many tasks its outgoing links are spread."""
-    return F.struct(number.cast("long").alias("id"), (quotient(links, _LINKS_PER_SHARD) + 1).alias("shards"))
+def _vertex(number: Column, links: Column, relays: Column) -> Column:
+    """A node's number, over how many tasks its outgoing links are spread, and whether flow passes through it."""
+    shards = quotient(links, _LINKS_PER_SHARD) + 1
+    return F.struct(number.cast("long").alias("id"), shards.alias("shards"), relays.alias("relays"))
 
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def _numbered_nodes(edges: DataFrame) -> DataFrame:
     degrees = ends.groupBy("node").agg(
         F.count_if(~F.col("sends")).alias("in_degree"), F.count_if("sends").alias("out_degree")
     )
-    return materialize(degrees.withColumn("vertex", _vertex(F.monotonically_increasing_id(), F.col("out_degree"))))
+    vertex = _vertex(F.monotonically_increasing_id(), F.col("out_degree"), F.least("in_degree", "out_degree") > 0)
+    return materialize(degrees.withColumn("vertex", vertex))
 
 
 def _weighted_links(edges: DataFrame, nodes: DataFrame, hub: Column, damping: float) -> DataFrame:
@@ -105,7 +107,8 @@ def _weighted_links(edges: DataFrame, nodes: DataFrame, hub: Column, damping: fl
     weights = receivers.join(senders.join(edges)).cube("source", "target").agg(F.sum("weight").alias("weight"))
     source, target = F.coalesce("source", hub), F.coalesce("target", hub)
     shard = salt(target["id"], buckets=source["shards"])
-    return materialize(weights.select(source["id"], shard, target, "weight").toDF("id", "shard", "target", "weight"))
+    in_use = weights.where(source["relays"])
+    return materialize(in_use.select(source["id"], shard, target, "weight").toDF("id", "shard", "target", "weight"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -118,15 +121,17 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     edges = materialize(edges.toDF("sender", "receiver").distinct())
     nodes = _numbered_nodes(edges)
     size = max(nodes.count(), 1)
-    hub = _vertex(F.lit(-1), F.lit(size))
+    hub = _vertex(F.lit(-1), F.lit(size), F.lit(True))
     links = _weighted_links(edges, nodes, hub, damping)
 
     shards, inflow = every_salt(F.col("vertex.shards")).alias("shard"), F.sum(F.col("flow") * F.col("weight"))
     flow = F.when(F.col("target") == hub, (1 - inflow) / size).otherwise(inflow)
     flows = edges.sparkSession.range(1).select(hub.alias("vertex"), F.lit(1 / size).alias("flow"))
     for done in range(1, iterations + 1):
+        # Flow into a dead end goes no further, so it is only worked out in the last iteration.
+        onward = links if done == iterations else links.where("target.relays")
         spread = flows.select("vertex.id", shards, "flow").hint("shuffle_hash")
-        flows = links.join(spread, ["id", "shard"]).groupBy("target").agg(flow).toDF("vertex", "flow")
+        flows = onward.join(spread, ["id", "shard"]).groupBy("target").agg(flow).toDF("vertex", "flow")
         if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
             flows = materialize(flows)
 

@@ -68,7 +68,7 @@ class Lookup:
 
         The salt is the number of the task that reads a row, which spreads identical rows as well.
         """
-        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in self._keys])
+        key_hash = F.xxhash64(*[F.col(key).try_cast(kind) for key, kind in rows.dtypes if key in self._keys])
         frequencies = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(key_hash).count()
         hottest = [row[0] for row in frequencies.orderBy(F.desc("count")).take(_SALTED_KEYS)]
         buckets = F.when(key_hash.isin(hottest), shuffle_width(rows)).otherwise(1)

@@ -31,8 +31,8 @@ BATCH = "batch"
 # A stream that starts on a long backlog of files works through it in micro-batches of this size.
 MICRO_BATCH_BYTES = 256 * 2**30
 
-# Stands for the date of rows that have none, as in a table that is not split.
-NO_DAY = date(9999, 12, 31)
+# Rows of earlier or later dates, which only broken clocks produce, are stored with these two.
+_FIRST_DAY, _LAST_DAY = date(1970, 1, 1), date(2199, 12, 31)
 
 _COMMIT_ATTEMPTS = 10
 
@@ -42,10 +42,15 @@ def file_stream(spark: SparkSession, schema: StructType, batch_bytes: int | None
     return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
+def stored_day(instant: Column | str) -> Column:
+    """The date that a table which is split by this instant stores a row under. It never falls as time rises."""
+    return F.least(F.greatest(utc_date(instant), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
+
+
 def day_of(folder: str) -> date:
-    """The date that a data folder holds."""
+    """The date that a data folder holds. A table that is not split has a single one."""
     label = folder.partition("/day=")[2]
-    return date.fromisoformat(label) if label else NO_DAY
+    return date.fromisoformat(label) if label else _FIRST_DAY
 
 
 class Table:
@@ -75,13 +80,17 @@ class Table:
     @property
     def day(self) -> Column:
         """The date that a row is stored under."""
-        return F.coalesce(utc_date(self.split_by), F.lit(NO_DAY)) if self.split_by else F.lit(NO_DAY)
+        return stored_day(self.split_by) if self.split_by else F.lit(_FIRST_DAY)
 
     def version(self) -> Version:
         return self.versions.current()
 
     def exists(self) -> bool:
-        return self.version().number > 0 or self.folder.exists(LANDING)
+        return self.version().number > 0 or self.is_streamed()
+
+    def is_streamed(self) -> bool:
+        """Whether a stream writes to the table or follows it."""
+        return self.folder.exists(LANDING)
 
     def has(self, delivery: Delivery | None) -> bool:
         """Whether that delivery has been applied."""
@@ -96,7 +105,7 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of this call; later writes do not show in the result."""
         version = self.version()
-        if not self.folder.exists(LANDING):
+        if not self.is_streamed():
             return self.read_folders(version.folders, version)
         landed = self.read_landed(version).drop(BATCH)
         return self.read_folders(version.folders, version).unionByName(landed) if version.folders else landed
@@ -111,7 +120,7 @@ class Table:
 
     def read_landed(self, version: Version) -> DataFrame:
         """The streamed rows that the folders of `version` do not hold yet, with their `BATCH`."""
-        folders = [LANDING] if self.folder.exists(LANDING) else []
+        folders = [LANDING] if self.is_streamed() else []
         landed = self._scan(folders, _with_batch(self._schema(version)))
         return landed.where(F.col(BATCH) > version.landed_through)
 
@@ -162,14 +171,18 @@ class Table:
                 merged = upserted(self.read_days(days), rows, keys) if self.days() & set(days) else rows
                 self.replace_days(days, merged, delivery)
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows to new folders, which no reader sees until they are committed."""
+    def stage(self, rows: DataFrame, day: date | None = None) -> list[str]:
+        """Write rows to new folders, which no reader sees until they are committed.
+
+        Naming the one `day` that all rows belong to spares sorting them by date.
+        """
         name = self.folder.fresh_name("data/")
-        if self.split_by is None:
-            rows.write.parquet(self.folder / name)
-            return [name]
-        rows.withColumn("day", self.day).write.partitionBy("day").parquet(self.folder / name)
-        return [f"{name}/day={day}" for day in self.folder.partitions(name, "day")]
+        if self.split_by and day is None:
+            rows.withColumn("day", self.day).write.partitionBy("day").parquet(self.folder / name)
+            return [f"{name}/day={label}" for label in self.folder.partitions(name, "day")]
+        folder = f"{name}/day={day}" if self.split_by else name
+        rows.write.parquet(self.folder / folder)
+        return [folder]
 
     def commit(
         self,
@@ -220,7 +233,7 @@ class Table:
         return self.versions[int(notes.read_text(name))]
 
     def _newest_batch(self) -> int:
-        if not self.folder.exists(LANDING):
+        if not self.is_streamed():
             return -1
         return self.read_landed(self.version()).agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
 

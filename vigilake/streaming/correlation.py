@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigilake.functions.time import MINUTE, utc_date
+from vigilake.functions.time import MINUTE
 from vigilake.operators.events import timed
 from vigilake.operators.frames import distinct_values
 from vigilake.operators.ordered import Lookback
 from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import cached
-from vigilake.sources.table import Table
+from vigilake.sources.table import Table, stored_day
 from vigilake.sources.versions import Delivery
 from vigilake.streaming.runner import deliver_to, start
 from vigilake.topics import FIREWALL
@@ -42,14 +42,16 @@ def _sightings(auth: DataFrame, firewall: DataFrame) -> DataFrame:
     return timed(both.where(F.col("source_ip").isNotNull())).drop("timestamp")
 
 
-def _match(evidence: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The logins in those stretches (`source_ip`, `block`) that follow a block."""
-    placed = evidence.withColumn("at", F.unix_micros("event_time"))
-    logins = placed.where("is_login").select("source_ip", "username", "at", BEFORE_LOGIN.block.alias("block"))
-    affected = logins.distinct().join(stretches, ["source_ip", "block"], "left_semi")
-    blocks = placed.where(~F.col("is_login")).select("source_ip", "at", "copies")
-    timeline = BEFORE_LOGIN.probed_timeline(blocks, affected, ["source_ip"])
-    examined = timeline.withColumns(
+def _affected_logins(evidence: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The different logins that lie in those stretches (`source_ip`, `block`)."""
+    logins = evidence.where("is_login").select("source_ip", "username", "at", BEFORE_LOGIN.block.alias("block"))
+    return logins.distinct().join(stretches.distinct(), ["source_ip", "block"], "left_semi")
+
+
+def _after_blocks(logins: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Those of the logins that follow a block, as `MATCHES`."""
+    blocks = evidence.where(~F.col("is_login")).select("source_ip", "at", "copies")
+    examined = BEFORE_LOGIN.probed_timeline(blocks, logins, ["source_ip"]).withColumns(
         {
             "login_time": F.timestamp_micros("at"),
             "blocked_before": BEFORE_LOGIN.total("copies", ["source_ip"], with_start=True, with_end=True),
@@ -67,14 +69,16 @@ def start_login_correlation(
     evidence = lake.table("detections/logins_after_blocks_evidence", split_by="event_time")
 
     def receive(batch: DataFrame, delivery: Delivery) -> None:
+        at = F.unix_micros("event_time")
         with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))) as new:
-            placed = new.withColumn("at", F.unix_micros("event_time"))
-            stretches = placed.select("source_ip", BEFORE_LOGIN.blocks_in_sight.alias("block")).distinct()
-            days = distinct_values(stretches, utc_date(F.timestamp_micros("block")))
-            if days:
-                evidence.append(new, delivery)
-                in_sight = evidence.read_days([*days, *(day - timedelta(days=1) for day in days)])
-                matches.upsert(_match(in_sight, stretches), ["source_ip", "username", "login_time"], delivery)
+            stretches = new.withColumn("at", at).select("source_ip", BEFORE_LOGIN.blocks_in_sight.alias("block"))
+            days = distinct_values(stretches, stored_day(F.timestamp_micros("block")))
+            if not days:
+                return
+            evidence.append(new, delivery)
+            in_sight = evidence.read_days([*days, *(day - timedelta(days=1) for day in days)]).withColumn("at", at)
+            with cached(_affected_logins(in_sight, stretches)) as logins:
+                matches.upsert(_after_blocks(logins, in_sight), ["source_ip", "username", "login_time"], delivery)
 
     writer = deliver_to(_sightings(auth, firewall), receive)
     return start(lake.spark, writer, lake.checkpoint(STREAM_NAME), every)

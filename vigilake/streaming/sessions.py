@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigilake.functions.time import MINUTE, floor_time, shift, utc_date
+from vigilake.functions.time import MINUTE, floor_time, shift
 from vigilake.operators.events import bad_events
 from vigilake.operators.ordered import number_runs
 from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import cached
-from vigilake.sources.table import Table
+from vigilake.sources.table import Table, stored_day
 from vigilake.sources.versions import Delivery
 from vigilake.streaming.runner import deliver_to, start
 from vigilake.topics import FIREWALL
@@ -60,7 +60,7 @@ def start_attack_sessions(lake: Lakehouse, firewall: DataFrame, every: str | Non
 
     def receive(batch: DataFrame, delivery: Delivery) -> None:
         with cached(session_pieces(batch)) as pieces:
-            earliest = pieces.agg(utc_date(shift(F.min("first_event"), -MAX_GAP))).first()[0]
+            earliest = pieces.agg(stored_day(shift(F.min("first_event"), -MAX_GAP))).first()[0]
             if earliest is not None:
                 within_reach = [day for day in table.days() if day >= earliest]
                 merged = join_pieces(table.read_days(within_reach).unionByName(pieces))
