@@ -73,7 +73,7 @@ def _payload(rng: random.Random, topic: Topic, moment: datetime) -> dict:
             "username": name,
             "response_time_ms": rng.choice([0, -1, rng.randrange(5000), rng.randrange(5000), 2**31 - 1]),
             "user_agent": rng.choice(["probe/1", "probe/2", "\U0001f600" * 3]),
-            "request_id": rng.choice(["", "0", str(rng.random())]),
+            "request_id": rng.choice(["", "0", f"{rng.random():.3f}"]),
         },
     }[topic]
     fields |= {"timestamp": _spelled(rng, moment), "event_type": topic.name, topic.address: _address(rng)}

@@ -1,5 +1,5 @@
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql.types import StructType
@@ -12,8 +12,8 @@ from vigilake.functions.time import utc_today
 from vigilake.jobs import daily
 from vigilake.jobs.daily import backfill_reports, extract_metrics, run_daily
 from vigilake.jobs.hourly import run_hourly
-from vigilake.jobs.increments import merge_into_gold, merged_gold
-from vigilake.jobs.rebuild import quarantine, refresh_gold, reprocess_silver
+from vigilake.jobs.increments import merge_into_gold, merged_gold, threat_profiles
+from vigilake.jobs.rebuild import refresh_gold, reprocess_silver, set_faults_aside
 from vigilake.operators.silver import accepting_quoted
 from vigilake.sources.broker import RecordFiles
 from vigilake.sources.lake import Lakehouse
@@ -89,6 +89,13 @@ def test_hourly_job_touches_only_the_topics_that_pass(spark, lake):
     assert rows(extract_metrics(lake, AUTH).select("bad_events")) == [(19,)]
 
 
+def test_a_clean_history_does_not_hide_recent_damage(spark, lake):
+    sound, damaged = record(AUTH, 0, failure(at())), record(AUTH, 1, failure(at(days=1))) | {"raw_json": None}
+    lake.bronze(AUTH).append(frame(spark, [sound] * 40 + [damaged], schemas.BRONZE))
+    outcomes = [run_hourly(lake, [AUTH], since=day)[0][1:] for day in (TUESDAY, MONDAY)]
+    assert outcomes == [(1, 1, "failed"), (41, 1, "passed")]
+
+
 def test_merging_corrects_old_windows_and_skips_applied_dates(spark, lake):
     on_time, late = failure(at(30), "a"), failure(at(30), "a", landed=at(days=1))
     offers = [[on_time], [on_time, late], [late]]
@@ -102,7 +109,7 @@ def test_every_row_is_either_accepted_or_quarantined(spark, lake):
     faults = {" ": "empty", "[{}]": "not_an_object", '{"port": "22"}': "wrong_type", "{}": "no_event_time"}
     sound = record(AUTH, 0, failure(at(), "a"))
     bronze = frame(spark, [sound, sound, *(sound | {"raw_json": text} for text in faults)], schemas.BRONZE)
-    accepted, faulty = quarantine(lake, AUTH, bronze)
+    accepted, faulty = set_faults_aside(lake, AUTH, bronze)
     assert_same_rows(accepted.read(), frame(spark, [failure(at(), "a")] * 2, AUTH.silver_schema))
     assert_same_rows(faulty.read().select("raw_json", "reason"), faults.items())
 
@@ -147,6 +154,10 @@ def test_a_day_of_operations_from_the_command_line(spark, lake, tmp_path, capsys
     run("stream", "--layer", "upserts", "--topic", AUTH.name)
     assert_same_rows(upserted_gold(lake, AUTH).read(), lake.gold(AUTH).read())
     assert "no Gold table" in run("extract", API.name, status=1)[0]["error"]
+    tomorrow = str(utc_today() + timedelta(days=1))
+    assert [len(line["merged_dates"]) for line in run("merge", "--before", tomorrow)] == [1, 0, 0, 1]
+    assert rows(threat_profiles(lake).read().select("ip", "failed_logins")) == [("a", 10)]
+    assert run("quarantine", AUTH.name) == []
     run("query", "brute_force_incidents", "--output", str(tmp_path / "incidents"))
     assert rows(spark.read.parquet(str(tmp_path / "incidents"))) == [("a", at(26), at(35), 10, 10, 0)]
 

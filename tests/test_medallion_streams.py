@@ -9,13 +9,14 @@ from tests.comparison import assert_same_rows, rows
 from vigilake import schemas
 from vigilake.concurrency import side_by_side
 from vigilake.jobs.reconcile import layer_counts
+from vigilake.operators.bronze import to_bronze
 from vigilake.operators.gold import to_gold
 from vigilake.sources.broker import Kafka, RecordFiles
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
 from vigilake.streaming import medallion
 from vigilake.streaming.progress import health_table
-from vigilake.streaming.runner import supervise
+from vigilake.streaming.runner import start_landing, supervise
 from vigilake.topics import AUTH, FIREWALL
 
 
@@ -155,3 +156,10 @@ def test_kafka_starts_at_the_earliest_record_unless_told_otherwise():
     options = Kafka("broker.example:9092").source_options(AUTH)
     assert (options["subscribe"], options["startingOffsets"]) == ("auth_logs", "earliest")
     assert Kafka("", {"startingOffsets": "latest"}).source_options(AUTH)["startingOffsets"] == "latest"
+
+
+def test_a_stream_without_its_checkpoint_is_refused_rather_than_skipping_records(lake, broker):
+    broker.add([record(AUTH, 0, failure(at()))])
+    supervise([medallion.start_bronze(lake, AUTH, broker.stream)])
+    with pytest.raises(RuntimeError, match="streamed into before"):
+        start_landing(lake.bronze(AUTH), to_bronze(broker.stream), lake.checkpoint("elsewhere"), every=None)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.columns import known, percentiles
+from vigilake.functions.columns import known, one_if, percentiles
 from vigilake.functions.time import HOUR, floor_time, utc_date
 from vigilake.operators.events import timed
 from vigilake.operators.gold import to_gold
+from vigilake.operators.ordered import number_runs
 from vigilake.operators.skew import with_group_totals
+from vigilake.operators.windows import sliding_sums
 from vigilake.topics import API
 
 
@@ -51,3 +53,40 @@ def latency_percentiles(api: DataFrame) -> DataFrame:
     return dated.groupingSets([["endpoint", "event_date"], ["endpoint"]], "endpoint", "event_date").agg(
         F.count("*").alias("requests"), *percentiles("response_time_ms", p50_ms=0.5, p95_ms=0.95, p99_ms=0.99)
     )
+
+
+def outages(api: DataFrame, min_errors: int = 5, min_percent: int = 25) -> DataFrame:
+    """One outage per chain of an endpoint's overlapping or touching windows that are full of server errors.
+
+    Such a window has at least `min_errors` of them, and they are at least `min_percent` of its requests.
+    """
+    amounts = {"requests": F.lit(1), "errors": one_if(F.col("status") >= 500)}
+    windows = sliding_sums(timed(api.where(known("endpoint"))), ["endpoint"], amounts)
+    requests, errors = F.col("requests"), F.col("errors")
+    failing = windows.where((errors >= min_errors) & (errors * 100 >= requests * min_percent))
+    runs = number_runs(failing, ["endpoint"], "window_start", "window_end").groupBy("endpoint", "run")
+    return runs.agg(
+        F.min("window_start").alias("outage_start"),
+        F.max("window_end").alias("outage_end"),
+        F.max(errors).alias("peak_errors"),
+        F.max(errors / requests).alias("peak_error_rate"),
+    ).drop("run")
+
+
+def reused_request_ids(api: DataFrame) -> DataFrame:
+    """The request ids that different requests carry, a sign of replayed traffic or a faulty id generator.
+
+    Requests differ by their time, client, method or endpoint, so resent copies do not count. Neither do empty
+    and all-zero ids, which senders use for having none.
+    """
+    has_id = F.col("request_id").rlike("[^0-]")
+    requests = api.where(has_id).groupBy("request_id", "client_ip", "timestamp", "method", "endpoint")
+    first_sent = F.min("kafka_timestamp").alias("kafka_timestamp")
+    ids = requests.agg(first_sent).groupBy("request_id")
+    counted = ids.agg(
+        F.count("*").alias("requests"),
+        F.coalesce(F.min("client_ip") != F.max("client_ip"), F.lit(False)).alias("across_clients"),
+        F.min("kafka_timestamp").alias("first_use"),
+        F.max("kafka_timestamp").alias("last_reuse"),
+    )
+    return counted.where(F.col("requests") > 1)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.columns import known
-from vigilake.functions.time import HOUR, MINUTE, floor_time, floor_to
+from vigilake.functions.time import DAY, HOUR, MINUTE, floor_time, floor_to, micros_between
 from vigilake.operators.events import bad_events, timed
 from vigilake.operators.gold import to_gold
 from vigilake.operators.graph import connected_components
-from vigilake.operators.ordered import Lookback, number_runs, with_preceding
+from vigilake.operators.ordered import Lookback, block_borders, number_runs, with_preceding
 from vigilake.operators.similarity import similar_sets
 from vigilake.operators.skew import Lookup, with_group_totals
 from vigilake.operators.windows import event_minute, minutes_between
@@ -121,7 +121,7 @@ def new_source_logins(auth: DataFrame) -> DataFrame:
     timeline = with_preceding(
         debuts.unionByName(visits.select("username", "at", recency.alias("visit")), allowMissingColumns=True),
         ["username"],
-        block=floor_to(F.col("at"), HOUR),
+        block=floor_to(F.col("at"), MINUTE),
         order="at",
         totals={"known_sources": (F.sum, "debut"), "previous": (F.min, "visit")},
     )
@@ -135,6 +135,24 @@ def new_source_logins(auth: DataFrame) -> DataFrame:
     )
 
 
+def dormant_account_logins(auth: DataFrame, days: int = 3) -> DataFrame:
+    """An account's first login after more than `days` without one, and the last login before that pause.
+
+    Of simultaneous logins, the first is that from the smallest address and the last that from the greatest.
+    """
+    logins = timed(auth.where(_is_success() & known("username", "source_ip")))
+    points = logins.withColumn("login", F.struct("event_time", "source_ip"))
+    # No such pause fits inside a block of that length, so only the borders between blocks matter.
+    borders = block_borders(points, ["username"], "login", floor_time("event_time", days * DAY))
+    return borders.where(micros_between("earlier.event_time", "later.event_time") > days * DAY).select(
+        "username",
+        F.col("later.event_time").alias("login_time"),
+        "later.source_ip",
+        F.col("earlier.event_time").alias("previous_login"),
+        F.col("earlier.source_ip").alias("previous_ip"),
+    )
+
+
 def message_mismatches(auth: DataFrame) -> DataFrame:
     """The rows whose standard-form message names another status or user than their own fields do."""
     claims = auth.where(F.col("message").rlike(_STANDARD_MESSAGE)).select(

@@ -1,20 +1,14 @@
-"""Data quality of Bronze and Silver: what is malformed, drifting, out of its domain or late."""
+"""Data quality of Bronze and Silver: what is malformed, drifting or out of its domain."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from vigilake.functions.columns import or_zero, quotient, sum_if, verdict
+from vigilake.functions.columns import or_zero, sum_if, verdict
 from vigilake.functions.json import json_type, mark_strings, member_names, parse_members
-from vigilake.functions.time import MINUTE, SECOND, floor_to, utc_date
-from vigilake.operators.events import SilverTables, bad_events
-from vigilake.operators.frames import small_frame, union_all
-from vigilake.operators.ordered import with_preceding
+from vigilake.operators.frames import small_frame
 from vigilake.operators.silver import with_fault
-from vigilake.operators.skew import Lookup
-from vigilake.operators.windows import WINDOW_MINUTES
 from vigilake.schemas import TEXT, schema
-from vigilake.sources.scratch import materialize
 from vigilake.topics import API, AUTH, FIREWALL, Topic
 
 MAX_MALFORMED_PERCENT = 5
@@ -126,39 +120,3 @@ def domain_violations(silver: DataFrame, topic: Topic) -> DataFrame:
         .groupBy(F.lit(topic.name).alias("topic"), "field", "bad_value")
         .agg(F.count("*").alias("row_count"), F.max("ingestion_timestamp").alias("last_seen"))
     )
-
-
-def late_events(silver: SilverTables) -> DataFrame:
-    """Per topic and ingestion date, the bad events behind the lateness limit and the counts it would lose.
-
-    An event's cutoff is the limit before the greatest event time that had landed strictly earlier.
-    """
-    events = union_all(
-        bad_events(rows, topic).select(
-            F.lit(topic.name).alias("topic"),
-            F.lit(topic.lateness_minutes * MINUTE).alias("patience"),
-            F.unix_micros("ingestion_timestamp").alias("landed"),
-            F.unix_micros("event_time").alias("happened"),
-        )
-        for topic, rows in silver.items()
-    )
-    batch = ["topic", "landed"]
-    batches = materialize(events.groupBy(*batch).agg(F.max("happened").alias("newest")))
-    progress = with_preceding(
-        batches, ["topic"], floor_to(F.col("landed"), 10 * MINUTE), "landed", {"newest_before": (F.max, "newest")}
-    )
-    marks = Lookup(materialize(progress.drop("newest")), batch)
-
-    happened, cutoff = F.col("happened"), F.col("newest_before") - F.col("patience")
-    is_late = happened < cutoff
-    closed_windows = F.least(quotient(cutoff - floor_to(happened, MINUTE), MINUTE), F.lit(WINDOW_MINUTES))
-    return (
-        marks.join(events)
-        .groupBy("topic", utc_date(F.timestamp_micros("landed")).alias("ingestion_date"))
-        .agg(
-            F.count("*").alias("bad_events"),
-            F.count_if(is_late).alias("late_events"),
-            sum_if(is_late, closed_windows).alias("lost_counts"),
-            (F.max(F.when(is_late, cutoff - happened)) / SECOND).alias("max_late_seconds"),
-        )
-    )

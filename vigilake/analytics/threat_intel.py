@@ -8,17 +8,18 @@ from vigilake.functions.network import cidr_base, cidr_prefix_length, ipv4_numbe
 from vigilake.operators.events import timed
 from vigilake.operators.skew import Lookup
 from vigilake.sources.scratch import materialize
+from vigilake.topics import FIREWALL
 
 # Listings are filed under every /16 network that they touch, which makes containment an equi-join.
 _SHELF_BITS = 16
 
 
-def _shelved_listings(ranges: DataFrame) -> DataFrame:
+def _shelved_listings(ranges: DataFrame) -> Lookup:
     """The valid listings, once per `shelf`, with their `first` and `last` address. The least `precedence` wins."""
     cidr, length, first, confidence = map(F.col, ("cidr", "length", "first", "confidence"))
     valid = ranges.withColumns({"length": cidr_prefix_length(cidr), "first": cidr_base(cidr)}).where(known("length"))
     last = first + network_size(length) - 1
-    return valid.select(
+    listings = valid.select(
         F.explode(F.sequence(F.shiftright(first, _SHELF_BITS), F.shiftright(last, _SHELF_BITS))).alias("shelf"),
         first,
         last.alias("last"),
@@ -27,6 +28,14 @@ def _shelved_listings(ranges: DataFrame) -> DataFrame:
         F.struct(-length, confidence.isNull(), -confidence.cast("long"), "range_id").alias("precedence"),
         F.struct("range_id", cidr, "category").alias("listing"),
     )
+    return Lookup(materialize(listings), ["shelf"])
+
+
+def _shelved_connections(firewall: DataFrame) -> DataFrame:
+    """The connections from IPv4 sources, with their `event_time`, numeric `address` and `shelf`."""
+    numbered = timed(firewall).withColumn("address", once(ipv4_number(F.col("source_ip")))).where(known("address"))
+    shelf = F.shiftright("address", _SHELF_BITS).alias("shelf")
+    return numbered.select("source_ip", "action", "event_time", "address", shelf)
 
 
 def _is_covered() -> Column:
@@ -42,11 +51,7 @@ def range_matches(firewall: DataFrame, ranges: DataFrame) -> DataFrame:
     Of several listings, the longest prefix wins, then the highest confidence, then the smallest id. A match
     stands unless a better listing covers the row too, so rows are never shuffled just to rank their matches.
     """
-    listings = Lookup(materialize(_shelved_listings(ranges)), ["shelf"])
-    numbered = timed(firewall).withColumn("address", once(ipv4_number(F.col("source_ip"))))
-    connections = numbered.select(
-        "source_ip", "action", "event_time", "address", F.shiftright("address", _SHELF_BITS).alias("shelf")
-    )
+    listings, connections = _shelved_listings(ranges), _shelved_connections(firewall)
     matches = listings.join(connections, condition=_is_covered()).select(
         *connections.columns, F.col("precedence").alias("to_beat"), "listing.*"
     )
@@ -58,6 +63,18 @@ def range_matches(firewall: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_offenders(firewall: DataFrame, ranges: DataFrame, min_blocks: int = 10) -> DataFrame:
+    """The IPv4 addresses that were blocked `min_blocks` times or more while no listing covered them."""
+    blocks = _shelved_connections(firewall.where(FIREWALL.is_bad))
+    sources = _shelved_listings(ranges).join(blocks, "left_anti", _is_covered()).groupBy("source_ip")
+    counted = sources.agg(
+        F.count("*").alias("unlisted_blocks"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+    )
+    return counted.where(F.col("unlisted_blocks") >= min_blocks)
+
+
 def indicator_mentions(bronze: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per single listed address and topic, the raw messages that hold it anywhere, malformed ones too."""
     cidr = F.col("cidr")

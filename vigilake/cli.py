@@ -14,10 +14,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from vigilake.functions.time import utc_today
 from vigilake.jobs.compaction import compact_table, compact_topic
 from vigilake.jobs.daily import backfill_reports, extract_metrics, run_daily
 from vigilake.jobs.hourly import run_hourly
-from vigilake.jobs.rebuild import refresh_gold
+from vigilake.jobs.increments import run_merges
+from vigilake.jobs.rebuild import refresh_gold, set_faults_aside
 from vigilake.jobs.reconcile import layer_counts
 from vigilake.jobs.retention import Cleanup, vacuum_table, vacuum_topic
 from vigilake.operators.bronze import to_messages
@@ -61,7 +63,7 @@ def detect(lake: Lakehouse, args: argparse.Namespace) -> None:
 
 def hourly(lake: Lakehouse, args: argparse.Namespace) -> int:
     """Validate Bronze, compact and refresh Gold; fails if a topic does not pass."""
-    validations = run_hourly(lake, args.topic or TOPICS)
+    validations = run_hourly(lake, args.topic or TOPICS, since=args.since)
     for validation in validations:
         _emit(**validation._asdict())
     return 0 if all(validation.passed for validation in validations) else 1
@@ -74,6 +76,12 @@ def daily(lake: Lakehouse, args: argparse.Namespace) -> None:
         _emit_cleanups(topic, cleanups)
 
 
+def merge(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Merge Silver's finished dates into the incremental Gold tables and the threat profiles."""
+    for table, days in run_merges(lake, args.before or utc_today(), args.since).items():
+        _emit(table=table, merged_dates=days)
+
+
 def compact(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Merge the small files of a topic's Bronze and Silver tables."""
     for layer, files in compact_topic(lake, args.topic).items():
@@ -101,6 +109,12 @@ def refresh(lake: Lakehouse, args: argparse.Namespace) -> None:
     refresh_gold(lake, args.topic)
 
 
+def quarantine(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Split a topic's Bronze rows into a table of accepted ones and one of faulty ones."""
+    _, faulty = set_faults_aside(lake, args.topic, lake.bronze(args.topic).read())
+    _emit_rows(faulty.read().groupBy("topic", "reason").count())
+
+
 def backfill(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Upsert each date's own figures into a topic's report table."""
     _emit_rows(backfill_reports(lake, args.topic))
@@ -150,8 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vigilake", description="A lakehouse for security telemetry.")
     commands = parser.add_subparsers(required=True, metavar="command")
     options: dict[Command, argparse.ArgumentParser] = {}
-    per_topic = (compact, vacuum, extract, refresh, backfill, resend)
-    for command in (stream, detect, hourly, daily, *per_topic, tidy, reconcile, query):
+    per_topic = (compact, vacuum, extract, refresh, quarantine, backfill, resend)
+    for command in (stream, detect, hourly, daily, merge, *per_topic, tidy, reconcile, query):
         options[command] = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options[command].set_defaults(command=command, jdbc_url=None)
         options[command].add_argument("root", help="the folder that holds the tables")
@@ -166,7 +180,10 @@ def _parser() -> argparse.ArgumentParser:
         options[command].add_argument("--jdbc-option", type=_setting, action="append", metavar="NAME=VALUE")
     for command in (stream, resend):
         options[command].add_argument("--kafka-option", type=_setting, action="append", metavar="NAME=VALUE")
+    for command in (hourly, merge):
+        options[command].add_argument("--since", type=date.fromisoformat, help="first date to examine; default: all")
     _add_stream_options(options[stream])
+    options[merge].add_argument("--before", type=date.fromisoformat, help="first unfinished date; default: today (UTC)")
     options[daily].add_argument("--date", type=date.fromisoformat, help="report date; default: today (UTC)")
     options[resend].add_argument("kafka", metavar="servers")
     options[tidy].add_argument("table", help="its path below the root")

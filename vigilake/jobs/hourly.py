@@ -1,6 +1,7 @@
 """The hourly job: validate Bronze and, only if it passes, compact the topic's tables and refresh Gold."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from vigilake.analytics.quality import MAX_MALFORMED_PERCENT, topic_quality
@@ -22,9 +23,11 @@ class Validation(NamedTuple):
         return self.status == "passed"
 
 
-def maintain_topic(lake: Lakehouse, topic: Topic, max_percent: float = MAX_MALFORMED_PERCENT) -> Validation:
+def maintain_topic(
+    lake: Lakehouse, topic: Topic, max_percent: float = MAX_MALFORMED_PERCENT, since: date | None = None
+) -> Validation:
     """A topic without rows, or with too many malformed ones, is reported and left untouched."""
-    quality = topic_quality(lake.bronze(topic).read(), topic, max_percent=max_percent).first()
+    quality = topic_quality(lake.bronze(topic).read(since), topic, max_percent=max_percent).first()
     validation = Validation(topic.name, quality.row_count, quality.malformed_rows, quality.status)
     if validation.passed:
         compact_topic(lake, topic)
@@ -33,7 +36,13 @@ def maintain_topic(lake: Lakehouse, topic: Topic, max_percent: float = MAX_MALFO
 
 
 def run_hourly(
-    lake: Lakehouse, topics: Sequence[Topic] = TOPICS, max_percent: float = MAX_MALFORMED_PERCENT
+    lake: Lakehouse,
+    topics: Sequence[Topic] = TOPICS,
+    max_percent: float = MAX_MALFORMED_PERCENT,
+    since: date | None = None,
 ) -> list[Validation]:
-    """Maintain the topics independently of each other. Running it again is safe."""
-    return side_by_side(lake.spark, lambda topic: maintain_topic(lake, topic, max_percent), topics)
+    """Maintain the topics independently of each other. Running it again is safe.
+
+    With `since`, only what landed from that date on is validated, so a long clean history cannot hide new damage.
+    """
+    return side_by_side(lake.spark, lambda topic: maintain_topic(lake, topic, max_percent, since), topics)

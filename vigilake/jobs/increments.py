@@ -5,12 +5,15 @@ that land on it afterwards are taken for a repeat.
 """
 
 from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from vigilake.functions.time import utc_date
+from vigilake.concurrency import side_by_side
+from vigilake.functions.time import midnight, utc_date
 from vigilake.operators.events import SilverTables, all_bad_events, bad_events
 from vigilake.operators.frames import distinct_values, union_all
 from vigilake.operators.windows import sliding_sums
@@ -19,7 +22,7 @@ from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import materialize
 from vigilake.sources.table import Table
 from vigilake.sources.versions import Delivery
-from vigilake.topics import API, AUTH, FIREWALL, Topic
+from vigilake.topics import API, AUTH, FIREWALL, TOPICS, Topic
 
 PROFILE_COUNTS = {AUTH: "failed_logins", FIREWALL: "blocked_connections", API: "api_errors"}
 PROFILES = schema(
@@ -109,3 +112,15 @@ def merge_threat_profiles(lake: Lakehouse, silver: SilverTables) -> list[date]:
     )
     table.commit(table.stage(profiles), profiles.schema, lambda base: base.folders, [*map(_delivery, days)])
     return days
+
+
+def run_merges(lake: Lakehouse, before: date, since: date | None = None) -> dict[str, list[date]]:
+    """Merge Silver's new ingestion dates before `before` into all tables; return those dates by table.
+
+    `since` spares looking at older dates, which earlier runs have merged.
+    """
+    is_complete = F.col("ingestion_timestamp") < midnight(before)
+    silver = {topic: lake.silver(topic).read(since).where(is_complete) for topic in TOPICS}
+    merges = {merged_gold(lake, topic).name: partial(merge_into_gold, lake, topic, silver[topic]) for topic in TOPICS}
+    merges[threat_profiles(lake).name] = partial(merge_threat_profiles, lake, silver)
+    return dict(zip(merges, side_by_side(lake.spark, call, merges.values())))

@@ -37,7 +37,7 @@ def repair_bronze(bronze: DataFrame, path: str) -> DataFrame:
     return write_by_topic(first_landings(bronze), path)
 
 
-def quarantine(lake: Lakehouse, topic: Topic, bronze: DataFrame) -> tuple[Table, Table]:
+def set_faults_aside(lake: Lakehouse, topic: Topic, bronze: DataFrame) -> tuple[Table, Table]:
     """Split Bronze rows into a table of accepted, parsed rows and one of faulty rows with their `reason`.
 
     Faulty are those that would silently lose fields in Silver or miss every window in Gold.

@@ -10,7 +10,7 @@ from vigilake.operators.skew import Lookup, every_salt, salt, with_group_totals
 from vigilake.sources.scratch import materialize
 
 _LINKS_PER_SHARD = 20_000
-_ITERATIONS_PER_PLAN = 10
+_ITERATIONS_PER_PLAN = 5
 
 
 def _each_of(*rows: tuple[Column | str, ...], names: tuple[str, ...]) -> Column:
@@ -130,7 +130,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     for done in range(1, iterations + 1):
         # Flow into a dead end goes no further, so it is only worked out in the last iteration.
         onward = links if done == iterations else links.where("target.relays")
-        spread = flows.select("vertex.id", shards, "flow").hint("shuffle_hash")
+        spread = flows.select("vertex.id", shards, "flow")
         flows = onward.join(spread, ["id", "shard"]).groupBy("target").agg(flow).toDF("vertex", "flow")
         if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
             flows = materialize(flows)

@@ -62,6 +62,11 @@ def threat_range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return threat_intel.range_matches(read(spark, data_dir, FIREWALL.name), read(spark, data_dir, "threat_ranges"))
 
 
+def threat_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The much-blocked addresses that the threat feed did not list at the time, as candidates for it."""
+    return threat_intel.unlisted_offenders(read(spark, data_dir, FIREWALL.name), read(spark, data_dir, "threat_ranges"))
+
+
 def lateral_movement_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inside hosts an intruder could have reached, and how early, after a critical connection got in."""
     return firewall.lateral_movement(read(spark, data_dir, FIREWALL.name))

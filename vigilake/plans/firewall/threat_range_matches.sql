@@ -1,18 +1,4 @@
-WITH addresses AS (
-    SELECT
-        address,
-        array_to_string([lpad(bin(try_cast(octet AS INTEGER)), 8, '0') FOR octet IN string_split(address, '.')], '')
-            AS bits
-    FROM (SELECT source_ip AS address FROM firewall_events UNION SELECT split_part(cidr, '/', 1) FROM threat_ranges)
-    WHERE regexp_full_match(address, '$ipv4')
-),
-ranges AS (
-    SELECT threat_ranges.*, left(bits, try_cast(split_part(cidr, '/', 2) AS INTEGER)) AS prefix
-    FROM threat_ranges JOIN addresses ON address = split_part(cidr, '/', 1)
-    WHERE regexp_full_match(cidr, '$ipv4/(\d|[12]\d|3[0-2])')
-),
-covering AS (SELECT address, ranges.* FROM addresses JOIN ranges ON starts_with(bits, prefix)),
-matches AS (
+WITH matches AS (
     SELECT *
     FROM (SELECT row_number() OVER () AS connection_id, * FROM firewall) JOIN covering ON address = source_ip
     WHERE timezone('UTC', listed_at) <= event_time AND (expires_at IS NULL OR event_time < timezone('UTC', expires_at))

@@ -27,6 +27,16 @@ def api_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return gateway.latency_percentiles(read(spark, data_dir, API.name))
 
 
+def api_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which an endpoint answered a quarter or more of its requests with server errors."""
+    return gateway.outages(read(spark, data_dir, API.name))
+
+
+def api_reused_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request ids that different requests carry, a sign of replayed traffic or a faulty sender."""
+    return gateway.reused_request_ids(read(spark, data_dir, API.name))
+
+
 def api_request_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each API message once, without its resent and replayed copies, across a restart."""
     lake, replay = Lakehouse.scratch(spark), Replay(spark, data_dir, API.name, last_days=1)

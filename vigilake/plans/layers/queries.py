@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigilake.concurrency import side_by_side
-from vigilake.jobs.rebuild import quarantine, repair_bronze, reprocess_silver
+from vigilake.jobs.rebuild import repair_bronze, reprocess_silver, set_faults_aside
 from vigilake.jobs.reconcile import layer_counts
 from vigilake.operators.bronze import of_topic, to_messages
 from vigilake.operators.frames import union_all
@@ -94,5 +94,5 @@ def bronze_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that would lose fields or miss every window, each with its reason."""
     lake, bronze = Lakehouse.scratch(spark), datasets.read(spark, data_dir, "bronze_records")
-    tables = side_by_side(spark, lambda topic: quarantine(lake, topic, of_topic(bronze, topic)), TOPICS)
+    tables = side_by_side(spark, lambda topic: set_faults_aside(lake, topic, of_topic(bronze, topic)), TOPICS)
     return union_all(faulty.read() for _, faulty in tables)

@@ -37,6 +37,11 @@ def new_source_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.new_source_logins(read(spark, data_dir, AUTH.name))
 
 
+def dormant_account_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins to accounts that had not been used for over three days, as stolen ones often have not."""
+    return logins.dormant_account_logins(read(spark, data_dir, AUTH.name))
+
+
 def auth_message_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose message contradicts their fields, a sign of a faulty sender or a forged line."""
     return logins.message_mismatches(read(spark, data_dir, AUTH.name))

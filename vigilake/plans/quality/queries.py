@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.analytics import quality
+from vigilake.analytics import lateness, quality
 from vigilake.functions.time import HOUR, floor_time
 from vigilake.operators.bronze import of_topic
 from vigilake.operators.frames import union_all
 from vigilake.sources.datasets import read, read_silver
-from vigilake.topics import TOPICS
+from vigilake.topics import FIREWALL, TOPICS
 
 
 def bronze_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,4 +34,14 @@ def silver_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bad events arrive behind the lateness limit, and how many window counts enforcing it loses."""
-    return quality.late_events(read_silver(spark, data_dir))
+    return lateness.late_events(read_silver(spark, data_dir))
+
+
+def lateness_limit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of bad events that limits from a minute to a day would give up on, for choosing a watermark."""
+    return lateness.limit_costs(read_silver(spark, data_dir))
+
+
+def fast_firewall_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firewalls and days with events dated after they were sent, which push watermarks ahead."""
+    return lateness.fast_clocks(read(spark, data_dir, FIREWALL.name), sender="firewall_id")

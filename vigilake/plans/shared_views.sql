@@ -118,4 +118,20 @@ files AS (
     FROM (SELECT layer, topic, path FROM lake_files UNION SELECT layer, topic, path FROM file_actions)
     LEFT JOIN lake_files USING (layer, topic, path)
     LEFT JOIN live_files USING (layer, topic, path)
-)
+),
+
+-- IPv4 addresses as strings of bits, and the listings whose network holds each.
+address_bits AS (
+    SELECT
+        address,
+        array_to_string([lpad(bin(try_cast(octet AS INTEGER)), 8, '0') FOR octet IN string_split(address, '.')], '')
+            AS bits
+    FROM (SELECT source_ip AS address FROM firewall_events UNION SELECT split_part(cidr, '/', 1) FROM threat_ranges)
+    WHERE regexp_full_match(address, '$ipv4')
+),
+networks AS (
+    SELECT threat_ranges.*, left(bits, try_cast(split_part(cidr, '/', 2) AS INTEGER)) AS prefix
+    FROM threat_ranges JOIN address_bits ON address = split_part(cidr, '/', 1)
+    WHERE regexp_full_match(cidr, '$ipv4/(\d|[12]\d|3[0-2])')
+),
+covering AS (SELECT address, networks.* FROM address_bits JOIN networks ON starts_with(bits, prefix))

@@ -25,6 +25,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._locate(name))
 
+    def is_empty(self, name: str) -> bool:
+        """Whether a folder is missing or holds nothing."""
+        return not self.exists(name) or len(self._system.listStatus(self._locate(name))) == 0
+
     def subfolders(self, name: str) -> list[str]:
         entries = self._system.listStatus(self._locate(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())

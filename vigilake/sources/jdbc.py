@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vigilake.operators.frames import small_frame
 from vigilake.schemas import LONG, TEXT, schema
+from vigilake.sources.scratch import cached
 from vigilake.sources.versions import Delivery
 
 _LEDGER = schema(source=TEXT, number=LONG)
@@ -97,12 +98,13 @@ class JdbcTable:
 
     def _load(self, connection, rows: DataFrame, staging: str) -> None:
         """A task that is lost just after its commit runs again and doubles its rows; then load afresh."""
-        expected = rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            self._write(rows, staging, "append")
-            if _count(connection, staging) == expected:
-                return
-            _execute(connection, f"DELETE FROM {staging}")
+        with cached(rows):
+            expected = rows.count()
+            for _ in range(_LOAD_ATTEMPTS):
+                self._write(rows, staging, "append")
+                if _count(connection, staging) == expected:
+                    return
+                _execute(connection, f"DELETE FROM {staging}")
         raise RuntimeError(f"could not load exactly {expected} rows for {self.name}")
 
     def _is_noted(self, connection, delivery: Delivery) -> bool:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from vigilake.functions.time import utc_date
-from vigilake.operators.frames import distinct_values, upserted
+from vigilake.functions.time import midnight, utc_date
+from vigilake.operators.frames import distinct_values, union_all, upserted
 from vigilake.schemas import LONG
 from vigilake.sources.files import Folder
 from vigilake.sources.scratch import cached
@@ -65,6 +65,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, split_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.name = self.folder.path.rpartition("/")[2]
         self.versions = Versions(self.folder)
         self.split_by = split_by
         self._declared = schema
@@ -92,6 +93,10 @@ class Table:
         """Whether a stream writes to the table or follows it."""
         return self.folder.exists(LANDING)
 
+    def has_landed_batches(self) -> bool:
+        """Whether Spark's file sink has noted any micro-batch as done."""
+        return not self.folder.is_empty(f"{LANDING}/_spark_metadata")
+
     def has(self, delivery: Delivery | None) -> bool:
         """Whether that delivery has been applied."""
         return delivery is not None and self.version().has(delivery)
@@ -102,13 +107,14 @@ class Table:
     def days(self) -> set[date]:
         return {day_of(folder) for folder in self.version().folders}
 
-    def read(self) -> DataFrame:
-        """The rows as of this call; later writes do not show in the result."""
+    def read(self, since: date | None = None) -> DataFrame:
+        """The rows as of this call; later writes do not show. With `since`, older dates are not even listed."""
         version = self.version()
-        if not self.is_streamed():
-            return self.read_folders(version.folders, version)
-        landed = self.read_landed(version).drop(BATCH)
-        return self.read_folders(version.folders, version).unionByName(landed) if version.folders else landed
+        folders = [folder for folder in version.folders if since is None or day_of(folder) >= since]
+        parts = [self.read_landed(version).drop(BATCH)] if self.is_streamed() else []
+        if folders or not parts:
+            parts.append(self.read_folders(folders, version))
+        return union_all(parts) if since is None else union_all(parts).where(F.col(self.split_by) >= midnight(since))
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows that batch writes stored under those dates."""
@@ -227,7 +233,7 @@ class Table:
         return self._declared
 
     def _starting_point(self, checkpoint: str) -> Version:
-        notes, name = Folder(self.spark, checkpoint), f"start_of_{self.folder.path.rpartition('/')[2]}"
+        notes, name = Folder(self.spark, checkpoint), f"start_of_{self.name}"
         if not notes.exists(name):
             notes.create_text(name, str(self.version().number))
         return self.versions[int(notes.read_text(name))]

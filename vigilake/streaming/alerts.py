@@ -34,7 +34,10 @@ def brute_force_alerts(lake: Lakehouse) -> Table:
 
 
 def _alarming_minutes(moments: DataFrame, min_failures: int) -> DataFrame:
-    """Per address and minute, the moments at which it was over the threshold, as ascending arrays."""
+    """Per address and minute, the moments at which it was over the threshold, as ascending arrays.
+
+    All rows that land together share their moment, so an array has one entry per micro-batch of Bronze.
+    """
     recent = RECENTLY.total("failures", ["source_ip"], with_start=False, with_end=True)
     counted = RECENTLY.timeline(moments).withColumn("recent", recent)
     return (

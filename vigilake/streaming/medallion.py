@@ -22,7 +22,7 @@ from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
 from vigilake.sources.versions import Delivery
 from vigilake.streaming.progress import observe_events, observe_input, record_progress
-from vigilake.streaming.runner import deliver_to, discard, start, supervise, unless_applied
+from vigilake.streaming.runner import deliver_to, discard, start, start_landing, supervise, unless_applied
 from vigilake.topics import TOPICS, Topic
 
 LAYERS = ("bronze", "silver", "gold")
@@ -43,15 +43,14 @@ def checkpoint(lake: Lakehouse, layer: str, topic: Topic) -> str:
 
 def start_bronze(lake: Lakehouse, topic: Topic, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a stream of broker records, unparsed, to the topic's Bronze table."""
-    writer = lake.bronze(topic).stream_writer(to_bronze(records))
-    return start(lake.spark, writer, checkpoint(lake, "bronze", topic), every)
+    return start_landing(lake.bronze(topic), to_bronze(records), checkpoint(lake, "bronze", topic), every)
 
 
 def start_silver(lake: Lakehouse, topic: Topic, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a stream of Bronze rows to the topic's Silver table, parsed by that table's current schema."""
     silver = lake.silver(topic)
-    writer = silver.stream_writer(to_silver(bronze, payload=silver.schema()[len(ARRIVAL) :]))
-    return start(lake.spark, writer, checkpoint(lake, "silver", topic), every)
+    parsed = to_silver(bronze, payload=silver.schema()[len(ARRIVAL) :])
+    return start_landing(silver, parsed, checkpoint(lake, "silver", topic), every)
 
 
 def publish(lake: Lakehouse, topic: Topic, counts: DataFrame, delivery: Delivery, serving: ServingMode) -> None:
@@ -104,8 +103,8 @@ def closed_windows(lake: Lakehouse, topic: Topic) -> Table:
 
 def start_closed_windows(lake: Lakehouse, topic: Topic, silver: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each window to `closed_windows` once, when it is past the topic's lateness limit, and forget it."""
-    writer = closed_windows(lake, topic).stream_writer(window_counts(watermarked(silver, topic), topic))
-    return start(lake.spark, writer, checkpoint(lake, "closed", topic), every)
+    counts = window_counts(watermarked(silver, topic), topic)
+    return start_landing(closed_windows(lake, topic), counts, checkpoint(lake, "closed", topic), every)
 
 
 def gold_changes(lake: Lakehouse, topic: Topic) -> Table:

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vigilake.sources.files import Folder
 from vigilake.sources.table import Table
 from vigilake.sources.versions import Delivery
 
@@ -55,6 +56,16 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
         return timed.option("checkpointLocation", checkpoint).start()
 
 
+def start_landing(table: Table, rows: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start or resume the one stream that appends `rows` to a table through Spark's file sink.
+
+    That sink skips batch numbers it has seen. A stream that began anew would lose rows unnoticed, so it is refused.
+    """
+    if table.has_landed_batches() and not Folder(table.spark, checkpoint).exists("offsets"):
+        raise RuntimeError(f"{table.folder.path} has been streamed into before, but {checkpoint} is gone")
+    return start(table.spark, table.stream_writer(rows), checkpoint, every)
+
+
 def deliver_to(rows: DataFrame, receive: Receiver) -> DataStreamWriter:
     """A writer that hands over each micro-batch with a name by which tables recognise a repeat.
 
