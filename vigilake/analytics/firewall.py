@@ -9,7 +9,7 @@ from vigilake.functions.network import ipv4_number, ipv4_text, is_inside, networ
 from vigilake.functions.time import HOUR, MINUTE, SECOND, floor_time, micros_between, utc_date
 from vigilake.operators.events import bad_events, timed
 from vigilake.operators.graph import earliest_arrivals, page_rank
-from vigilake.operators.ordered import block_borders, neighbours
+from vigilake.operators.ordered import block_borders, even_blocks, neighbours
 from vigilake.operators.skew import Lookup
 from vigilake.operators.windows import WINDOW, varied_windows, window_end
 from vigilake.sources.scratch import materialize
@@ -72,8 +72,8 @@ def beacons(firewall: DataFrame, min_contacts: int = 10, min_regular_percent: in
     # Most pairs meet too rarely to qualify, which shows before any time is parsed or sorted.
     frequent = materialize(connections.groupBy(*PAIR).count().where(F.col("count") >= min_contacts).select(*PAIR))
     candidates = Lookup(frequent, PAIR).join(connections, "left_semi")
-    contacts = timed(candidates).select(*PAIR, "event_time").distinct()
-    gaps = neighbours(contacts, PAIR, "event_time", floor_time("event_time", MINUTE))
+    contacts = materialize(timed(candidates).select(*PAIR, "event_time").distinct())
+    gaps = neighbours(contacts, PAIR, "event_time", even_blocks(contacts, F.unix_micros("event_time")))
     histogram = gaps.groupBy(*PAIR, micros_between("earlier", "later").alias("gap")).agg(
         F.count("*").alias("gaps"), F.min("earlier").alias("first_seen"), F.max("later").alias("last_seen")
     )

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.columns import known
-from vigilake.functions.time import DAY, HOUR, MINUTE, floor_time, floor_to, micros_between
+from vigilake.functions.time import DAY, HOUR, MINUTE, floor_time, micros_between
 from vigilake.operators.events import bad_events, timed
 from vigilake.operators.gold import to_gold
 from vigilake.operators.graph import connected_components
-from vigilake.operators.ordered import Lookback, block_borders, number_runs, with_preceding
+from vigilake.operators.lookback import Lookback
+from vigilake.operators.ordered import block_borders, even_blocks, number_runs, with_preceding
 from vigilake.operators.similarity import similar_sets
 from vigilake.operators.skew import Lookup, with_group_totals
 from vigilake.operators.windows import event_minute, minutes_between
@@ -59,26 +60,19 @@ def brute_force_incidents(auth: DataFrame, min_failures: int = 10) -> DataFrame:
 
 def successes_after_failures(auth: DataFrame, min_failures: int = 5, minutes: int = 10) -> DataFrame:
     """Likely break-ins: logins with `min_failures` or more from the same address in the minutes before."""
-    lately = Lookback(minutes * MINUTE)
-    attempts = timed(auth.where(known("source_ip") & (AUTH.is_bad | _is_success())))
-    moments = attempts.groupBy("source_ip", "username", "status", F.unix_micros("event_time").alias("at")).count()
-    logins = moments.where(_is_success()).drop("count")
-    timeline = lately.probed_timeline(moments.where(AUTH.is_bad), logins, ["source_ip"])
-
-    def failures_by(*keys: str) -> Column:
-        return lately.total("count", keys, with_start=True, with_end=False)
-
-    examined = timeline.select(
-        "source_ip",
-        "username",
+    lately, account = Lookback(minutes * MINUTE, with_own_instant=False), ["source_ip", "username"]
+    attempts = timed(auth.where(known("source_ip"))).select(*account, "status", F.unix_micros("event_time").alias("at"))
+    logins = materialize(attempts.where(_is_success()).drop("status").distinct())
+    nearby = lately.near(attempts.where(AUTH.is_bad), logins, ["source_ip"])
+    failures = materialize(nearby.groupBy(*logins.columns).agg(F.count("*").alias("weight")))
+    by_source = lately.with_total_and_earliest(logins, failures, ["source_ip"]).withColumnRenamed("total", "failures")
+    suspects = materialize(by_source.where(F.col("failures") >= min_failures))
+    return lately.with_total_and_latest(suspects, failures.where(known("username")), account).select(
+        *account,
         F.timestamp_micros("at").alias("login_time"),
-        failures_by("source_ip").alias("failures"),
-        lately.earliest(["source_ip"]).alias("first_failure"),
-        F.when(known("username"), failures_by("source_ip", "username")).otherwise(0).alias("same_user_failures"),
-        "is_probe",
-    )
-    return examined.where(F.col("is_probe") & (F.col("failures") >= min_failures)).select(
-        "source_ip", "username", "login_time", "failures", "same_user_failures", "first_failure"
+        "failures",
+        F.col("total").alias("same_user_failures"),
+        F.timestamp_micros("earliest").alias("first_failure"),
     )
 
 
@@ -114,14 +108,14 @@ def distributed_attacks(auth: DataFrame, min_sources: int = 5) -> DataFrame:
 def new_source_logins(auth: DataFrame) -> DataFrame:
     """An account's first login from each address, if it had logged in before, with where it came from last."""
     logins = timed(auth.where(_is_success() & known("username", "source_ip")))
-    visits = logins.select("username", "source_ip", F.unix_micros("event_time").alias("at")).distinct()
+    visits = materialize(logins.select("username", "source_ip", F.unix_micros("event_time").alias("at")).distinct())
     debuts = visits.groupBy("username", "source_ip").agg(F.min("at").alias("at"), F.lit(1).alias("debut"))
     # The least of these is the latest visit and, among simultaneous ones, that from the smallest address.
     recency = F.struct((-F.col("at")).alias("negated_time"), "source_ip")
     timeline = with_preceding(
         debuts.unionByName(visits.select("username", "at", recency.alias("visit")), allowMissingColumns=True),
         ["username"],
-        block=floor_to(F.col("at"), MINUTE),
+        block=even_blocks(visits, F.col("at")),
         order="at",
         totals={"known_sources": (F.sum, "debut"), "previous": (F.min, "visit")},
     )

@@ -6,14 +6,38 @@ blocks, work inside the blocks in parallel, and pass only one summary row per bl
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.columns import known, or_zero
-from vigilake.functions.time import floor_to, micros_between
+from vigilake.functions.time import micros_between
+from vigilake.operators.skew import shuffle_width
 
 Aggregate = Callable[[str], Column]
 
+# One task sorts this many rows faster than blocks can be set up.
+UNCUT_ROWS = 200_000
+
+
+def even_blocks(rows: DataFrame, order: Column) -> Column | None:
+    """A block number that rises with the integer `order` and gives each block about the same share of `rows`.
+
+    Blocks of a fixed length would put a whole burst into one task; these are cut at quantiles instead.
+    Returns None if the rows are too few to be worth cutting.
+    """
+    blocks = 2 * shuffle_width(rows)
+    levels = [block / blocks for block in range(1, blocks)]
+    count, quantiles = rows.agg(F.count("*"), F.percentile_approx(order, levels, 10 * blocks)).first()
+    if count <= UNCUT_ROWS:
+        return None
+    cuts = F.lit(sorted(set(quantiles)))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + step) <= order, passed + step).otherwise(passed)
+
+    # A binary search for the number of cuts at or below a row.
+    return F.aggregate(F.lit([2**power for power in reversed(range(blocks.bit_length()))]), F.lit(0), advance)
+
 
 def block_borders(points: DataFrame, keys: Sequence[str], point: str, block: Column) -> DataFrame:
     """Per key and occupied block: its last point (`earlier`) and the next block's first (`later`, or null)."""
@@ -24,19 +48,25 @@ def block_borders(points: DataFrame, keys: Sequence[str], point: str, block: Col
     return extents.select(*keys, "earlier", next_first.alias("later"))
 
 
-def neighbours(points: DataFrame, keys: Sequence[str], point: str, block: Column) -> DataFrame:
+def neighbours(points: DataFrame, keys: Sequence[str], point: str, block: Column | None) -> DataFrame:
     """Every two consecutive points of a key, as `earlier` and `later`. `block` must rise with `point`."""
+
+    def consecutive(rows: DataFrame, *within: str) -> DataFrame:
+        later = F.lead(point).over(Window.partitionBy(*within).orderBy(point))
+        return rows.select(*keys, F.col(point).alias("earlier"), later.alias("later"))
+
+    if block is None:
+        return consecutive(points, *keys).where(known("later"))
     # One shuffle serves both the insides of the blocks and their borders.
     blocks = points.select(*keys, point, block.alias("_block")).repartition(*keys, "_block")
-    in_block = Window.partitionBy(*keys, "_block").orderBy(point)
-    inside = blocks.select(*keys, F.col(point).alias("earlier"), F.lead(point).over(in_block).alias("later"))
-    return inside.unionByName(block_borders(blocks, keys, point, F.col("_block"))).where(known("later"))
+    borders = block_borders(blocks, keys, point, F.col("_block"))
+    return consecutive(blocks, *keys, "_block").unionByName(borders).where(known("later"))
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
+    block: Column | None,
     order: str,
     totals: Mapping[str, tuple[Aggregate, str]],
     unique_order: bool = False,
@@ -48,22 +78,21 @@ def with_preceding(
         totals: By new column, an aggregate that can be applied to its own results (sum, min or max) and
             the column it reads. The new column is null where nothing precedes.
     """
-    folds = {total: fold for total, (fold, _) in totals.items()}
-    blocked = rows.withColumns({"_block": block} | {total: F.col(name) for total, (_, name) in totals.items()})
-    per_block = blocked.groupBy(*keys, "_block").agg(*[fold(total).alias(total) for total, fold in folds.items()])
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.withColumns({total: fold(total).over(earlier_blocks) for total, fold in folds.items()})
+    folds = {total: fold(total) for total, (fold, _) in totals.items()}
+    inputs = {total: F.col(name) for total, (_, name) in totals.items()}
+    blocked = rows.withColumns({"_block": F.lit(0) if block is None else block, **inputs})
+    if block is not None:
+        per_block = blocked.groupBy(*keys, "_block").agg(*[fold.alias(total) for total, fold in folds.items()])
+        earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        carried = per_block.withColumns({total: fold.over(earlier_blocks) for total, fold in folds.items()})
+        # A carried row has no `order`, so it sorts to the front of its block.
+        blocked = blocked.unionByName(carried, allowMissingColumns=True)
 
-    # The carried row has no `order`, so it sorts to the front of its block.
     in_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(order))
     frame = in_block.rowsBetween if unique_order else in_block.rangeBetween
     before = frame(Window.unboundedPreceding, -1)
-    return (
-        blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumns({total: fold(total).over(before) for total, fold in folds.items()})
-        .where(F.col(order).isNotNull())
-        .drop("_block")
-    )
+    summed = blocked.withColumns({total: fold.over(before) for total, fold in folds.items()})
+    return summed.where(known(order)).drop("_block")
 
 
 def number_runs(intervals: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: int = 0) -> DataFrame:
@@ -75,59 +104,3 @@ def number_runs(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = intervals.withColumn("run", or_zero((micros_between(reach, start) > max_gap).cast("int")))
     return marked.withColumn("run", F.sum("run").over(in_order))
-
-
-class Lookback:
-    """Aggregates over the last `span` microseconds of a key, in linear time and without a range join.
-
-    Time is cut into blocks of one span. Each block gets its own evidence and that of the block before,
-    which is all that its probes can see. Rows carry their time as microseconds in a column `at`.
-    """
-
-    def __init__(self, span: int):
-        self.span = span
-
-    @property
-    def block(self) -> Column:
-        return floor_to(F.col("at"), self.span)
-
-    @property
-    def blocks_in_sight(self) -> Column:
-        """One row for each block whose probes may see this row."""
-        return F.explode(F.array(self.block, self.block + self.span))
-
-    def timeline(self, evidence: DataFrame) -> DataFrame:
-        """Evidence by block, where each row is also a probe (`is_probe`) in its own block."""
-        return evidence.withColumn("block", self.blocks_in_sight).withColumn("is_probe", F.col("block") == self.block)
-
-    def probed_timeline(self, evidence: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Probes (`is_probe`) by block, with the evidence of only those blocks."""
-        placed = probes.withColumns({"block": self.block, "is_probe": F.lit(True)})
-        spread = evidence.withColumn("block", self.blocks_in_sight).withColumn("is_probe", F.lit(False))
-        in_sight = spread.join(placed.select(*keys, "block").distinct(), [*keys, "block"], "left_semi")
-        return in_sight.unionByName(placed, allowMissingColumns=True)
-
-    def total(self, value: str, keys: Sequence[str], with_start: bool, with_end: bool) -> Column:
-        """The sum from `at - span` to `at`, with or without either bound.
-
-        It is the difference of two running sums, as Spark adds up a sliding frame anew for every row.
-        """
-        through_end = F.sum(value).over(self._up_to(keys, 0 if with_end else -1))
-        before_start = F.sum(value).over(self._up_to(keys, -self.span - 1 if with_start else -self.span))
-        return or_zero(through_end) - or_zero(before_start)
-
-    def latest(self, keys: Sequence[str]) -> Column:
-        """The time of the last evidence up to `at`."""
-        return F.max(self._evidence_time).over(self._up_to(keys, 0))
-
-    def earliest(self, keys: Sequence[str]) -> Column:
-        """The time of the first evidence from `at - span` on."""
-        backwards = Window.partitionBy(*keys, "block").orderBy(F.desc("at"))
-        return F.min(self._evidence_time).over(backwards.rangeBetween(Window.unboundedPreceding, self.span))
-
-    @property
-    def _evidence_time(self) -> Column:
-        return F.when(~F.col("is_probe"), F.timestamp_micros("at"))
-
-    def _up_to(self, keys: Sequence[str], offset: int) -> WindowSpec:
-        return Window.partitionBy(*keys, "block").orderBy("at").rangeBetween(Window.unboundedPreceding, offset)

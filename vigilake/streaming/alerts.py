@@ -8,13 +8,13 @@ minute over the threshold. Rows must arrive in the order of their `ingestion_tim
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.functions.columns import or_zero
 from vigilake.functions.time import MINUTE, floor_to
-from vigilake.operators.ordered import Lookback
+from vigilake.operators.lookback import Lookback
 from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import cached
@@ -36,13 +36,18 @@ def brute_force_alerts(lake: Lakehouse) -> Table:
 def _alarming_minutes(moments: DataFrame, min_failures: int) -> DataFrame:
     """Per address and minute, the moments at which it was over the threshold, as ascending arrays.
 
-    All rows that land together share their moment, so an array has one entry per micro-batch of Bronze.
+    Rows that land together share their moment, so however busy an address is, it has at most one per
+    micro-batch of Bronze.
     """
-    recent = RECENTLY.total("failures", ["source_ip"], with_start=False, with_end=True)
-    counted = RECENTLY.timeline(moments).withColumn("recent", recent)
+    in_stretch = Window.partitionBy("source_ip", "stretch").orderBy("at")
+    # The difference of two running sums, as Spark would add up a sliding frame anew for every row.
+    so_far, expired = (
+        F.sum("failures").over(in_stretch.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -RECENTLY.span)
+    )
+    counted = moments.select("*", RECENTLY.stretches_in_sight).withColumn("recent", so_far - or_zero(expired))
     return (
-        counted.where(F.col("is_probe") & (F.col("recent") >= min_failures))
-        .groupBy("source_ip", "block", floor_to(F.col("at"), MINUTE).alias("minute"))
+        counted.where((F.col("at") >= F.col("stretch")) & (F.col("recent") >= min_failures))
+        .groupBy("source_ip", "stretch", floor_to(F.col("at"), MINUTE).alias("minute"))
         .agg(F.sort_array(F.collect_list(F.struct("at", "recent"))).alias("moments"))
         .select("source_ip", "minute", "moments.at", "moments.recent")
     )

@@ -1,7 +1,7 @@
 """Successful logins from addresses that the firewall blocked in the ten minutes before.
 
 A stream-stream join would pair every login of an address with each of its blocks, and must either drop late
-rows or keep them all in its state. Here both streams feed one evidence table, and each micro-batch
+rows or keep them all in its state. Here both streams feed one table of sightings, and each micro-batch
 re-examines only the stretches of time that it adds to.
 """
 
@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vigilake.functions.columns import known
 from vigilake.functions.time import MINUTE
 from vigilake.operators.events import timed
-from vigilake.operators.frames import distinct_values
-from vigilake.operators.ordered import Lookback
+from vigilake.operators.lookback import Lookback
 from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import cached
-from vigilake.sources.table import Table, stored_day
+from vigilake.sources.table import Table, day_of
 from vigilake.sources.versions import Delivery
 from vigilake.streaming.runner import deliver_to, start
 from vigilake.topics import FIREWALL
@@ -39,46 +39,47 @@ def _sightings(auth: DataFrame, firewall: DataFrame) -> DataFrame:
     both = logins.withColumn("is_login", F.lit(True)).unionByName(
         blocks.withColumn("is_login", F.lit(False)), allowMissingColumns=True
     )
-    return timed(both.where(F.col("source_ip").isNotNull())).drop("timestamp")
+    return timed(both.where(known("source_ip"))).drop("timestamp")
 
 
-def _affected_logins(evidence: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The different logins that lie in those stretches (`source_ip`, `block`)."""
-    logins = evidence.where("is_login").select("source_ip", "username", "at", BEFORE_LOGIN.block.alias("block"))
-    return logins.distinct().join(stretches.distinct(), ["source_ip", "block"], "left_semi")
+def _logins(sightings: DataFrame) -> DataFrame:
+    return sightings.where("is_login").select("source_ip", "username", F.unix_micros("event_time").alias("at"))
 
 
-def _after_blocks(logins: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Those of the logins that follow a block, as `MATCHES`."""
-    blocks = evidence.where(~F.col("is_login")).select("source_ip", "at", "copies")
-    examined = BEFORE_LOGIN.probed_timeline(blocks, logins, ["source_ip"]).withColumns(
-        {
-            "login_time": F.timestamp_micros("at"),
-            "blocked_before": BEFORE_LOGIN.total("copies", ["source_ip"], with_start=True, with_end=True),
-            "last_blocked": BEFORE_LOGIN.latest(["source_ip"]),
-        }
-    )
-    return examined.where(F.col("is_probe") & (F.col("blocked_before") > 0)).select(*MATCHES.names)
+def _blocks(sightings: DataFrame) -> DataFrame:
+    return sightings.where(~F.col("is_login")).select("source_ip", F.unix_micros("event_time").alias("at"))
+
+
+def _upsert_matches(matches: Table, logins: DataFrame, blocks: DataFrame, delivery: Delivery) -> None:
+    """Store those of the logins that follow one of the blocks."""
+    with cached(logins.distinct()) as probes:
+        nearby = BEFORE_LOGIN.near(blocks, probes, ["source_ip"])
+        with cached(nearby.groupBy("source_ip", "at").agg(F.count("*").alias("weight"))) as evidence:
+            found = BEFORE_LOGIN.with_total_and_latest(probes, evidence, ["source_ip"]).where(known("latest"))
+            rows = found.withColumns({"at": F.timestamp_micros("at"), "latest": F.timestamp_micros("latest")})
+            matches.upsert(rows.toDF(*MATCHES.names), ["source_ip", "username", "login_time"], delivery)
 
 
 def start_login_correlation(
     lake: Lakehouse, auth: DataFrame, firewall: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `logins_after_blocks` current. Either side may arrive first, and however late."""
-    matches = logins_after_blocks(lake)
-    evidence = lake.table("detections/logins_after_blocks_evidence", split_by="event_time")
+    arrivals, matches = _sightings(auth, firewall), logins_after_blocks(lake)
+    sightings = lake.table("detections/logins_after_blocks_sightings", arrivals.schema, split_by="event_time")
 
     def receive(batch: DataFrame, delivery: Delivery) -> None:
-        at = F.unix_micros("event_time")
-        with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))) as new:
-            stretches = new.withColumn("at", at).select("source_ip", BEFORE_LOGIN.blocks_in_sight.alias("block"))
-            days = distinct_values(stretches, stored_day(F.timestamp_micros("block")))
-            if not days:
-                return
-            evidence.append(new, delivery)
-            in_sight = evidence.read_days([*days, *(day - timedelta(days=1) for day in days)]).withColumn("at", at)
-            with cached(_affected_logins(in_sight, stretches)) as logins:
-                matches.upsert(_after_blocks(logins, in_sight), ["source_ip", "username", "login_time"], delivery)
-
-    writer = deliver_to(_sightings(auth, firewall), receive)
-    return start(lake.spark, writer, lake.checkpoint(STREAM_NAME), every)
+        if sightings.has(delivery) or not (staged := sightings.stage(batch)):
+            return
+        new = sightings.read_folders(staged, sightings.version())
+        logins, blocks = _logins(new), _blocks(new)
+        around = {day_of(folder) + timedelta(days=offset) for folder in staged for offset in (-1, 0, 1)}
+        if around & sightings.days():
+            earlier = sightings.read_days(around)
+            changed = blocks.select("source_ip", BEFORE_LOGIN.stretches_in_sight)
+            logins = logins.unionByName(BEFORE_LOGIN.within(_logins(earlier), changed))
+            blocks = blocks.unionByName(_blocks(earlier))
+        _upsert_matches(matches, logins, blocks, delivery)
+        # Sightings go last, so that a repeat of this batch does not find its own rows among the earlier ones.
+        sightings.commit(staged, batch.schema, lambda base: [], [delivery])
+
+    return start(lake.spark, deliver_to(arrivals, receive), lake.checkpoint(STREAM_NAME), every)
