@@ -73,7 +73,7 @@ def beacons(firewall: DataFrame, min_contacts: int = 10, min_regular_percent: in
     frequent = materialize(connections.groupBy(*PAIR).count().where(F.col("count") >= min_contacts).select(*PAIR))
     candidates = Lookup(frequent, PAIR).join(connections, "left_semi")
     contacts = materialize(timed(candidates).select(*PAIR, "event_time").distinct())
-    gaps = neighbours(contacts, PAIR, "event_time", even_blocks(contacts, F.unix_micros("event_time")))
+    gaps = neighbours(contacts, PAIR, "event_time", even_blocks(contacts, PAIR, F.unix_micros("event_time")))
     histogram = gaps.groupBy(*PAIR, micros_between("earlier", "later").alias("gap")).agg(
         F.count("*").alias("gaps"), F.min("earlier").alias("first_seen"), F.max("later").alias("last_seen")
     )

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.functions.columns import or_zero, percentiles
-from vigilake.functions.time import MINUTE, SECOND, floor_time, floor_to, micros_between
+from vigilake.functions.columns import known, or_zero, percentiles
+from vigilake.functions.time import MINUTE, SECOND, floor_time, micros_between
 from vigilake.operators.bronze import RECORD_ID
 from vigilake.operators.ordered import neighbours
 from vigilake.operators.skew import Lookup
 from vigilake.sources.scratch import materialize
 
 PARTITION = ["topic", "partition"]
-_OFFSETS_PER_BLOCK = 2**14
+
+# Offsets are unique in their partition, so a block of this many bits holds at most 16,384 records.
+_BLOCK_BITS = 14
 
 
 def offset_health(bronze: DataFrame) -> DataFrame:
@@ -28,9 +30,9 @@ def offset_health(bronze: DataFrame) -> DataFrame:
 
 def offset_gaps(bronze: DataFrame) -> DataFrame:
     """The ranges of offsets missing between landed ones, with the times at which their neighbours were sent."""
-    records = bronze.groupBy(*RECORD_ID).agg(F.min("kafka_timestamp").alias("sent"))
-    points = records.select(*PARTITION, F.struct("offset", "sent").alias("record"))
-    pairs = neighbours(points, PARTITION, "record", floor_to(F.col("record.offset"), _OFFSETS_PER_BLOCK))
+    records = bronze.where(known("offset")).groupBy(*RECORD_ID).agg(F.min("kafka_timestamp").alias("sent"))
+    points = records.withColumn("record", F.struct("offset", "sent"))
+    pairs = neighbours(points, PARTITION, "record", F.shiftright("offset", _BLOCK_BITS))
     below, above = F.col("earlier.offset"), F.col("later.offset")
     return pairs.where(above - below > 1).select(
         *PARTITION,

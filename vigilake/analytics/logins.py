@@ -115,7 +115,7 @@ def new_source_logins(auth: DataFrame) -> DataFrame:
     timeline = with_preceding(
         debuts.unionByName(visits.select("username", "at", recency.alias("visit")), allowMissingColumns=True),
         ["username"],
-        block=even_blocks(visits, F.col("at")),
+        block=even_blocks(visits, ["username"], F.col("at")),
         order="at",
         totals={"known_sources": (F.sum, "debut"), "previous": (F.min, "visit")},
     )

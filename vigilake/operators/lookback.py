@@ -64,7 +64,7 @@ def _swept(probes: DataFrame, evidence: DataFrame, keys: Sequence[str], nearest:
     timeline = probes.unionByName(changes, allowMissingColumns=True)
     totals = {"total": (F.sum, "change"), "latest": (F.max, "seen_at")}
     return (
-        with_preceding(timeline, keys, even_blocks(timeline, at), "at", totals)
+        with_preceding(timeline, keys, even_blocks(timeline, keys, at), "at", totals)
         .where(F.col("change").isNull())
         .withColumns({"total": or_zero("total"), "latest": F.when(F.col("latest") >= at - farthest, F.col("latest"))})
         .drop("change", "seen_at")

@@ -2,6 +2,7 @@
 
 A window over a key sorts all of that key's rows in one place. These operators cut each key's order into
 blocks, work inside the blocks in parallel, and pass only one summary row per block along the key.
+A key whose block is null is not cut, and with None for a block no key is.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,16 +20,20 @@ Aggregate = Callable[[str], Column]
 UNCUT_ROWS = 200_000
 
 
-def even_blocks(rows: DataFrame, order: Column) -> Column | None:
-    """A block number that rises with the integer `order` and gives each block about the same share of `rows`.
+def even_blocks(rows: DataFrame, keys: Sequence[str], order: Column) -> Column | None:
+    """Blocks for the keys that are too large for one task, or None if there is no such key.
 
-    Blocks of a fixed length would put a whole burst into one task; these are cut at quantiles instead.
-    Returns None if the rows are too few to be worth cutting.
+    Blocks of a fixed length would put a whole burst into one task, so these are cut at quantiles of the integer
+    `order`. Smaller keys get a null block and stay whole. One pass of sketches finds the keys and the cuts.
     """
-    blocks = 2 * shuffle_width(rows)
-    levels = [block / blocks for block in range(1, blocks)]
-    count, quantiles = rows.agg(F.count("*"), F.percentile_approx(order, levels, 10 * blocks)).first()
-    if count <= UNCUT_ROWS:
+    blocks, key_hash = 2 * shuffle_width(rows), F.xxhash64(*keys)
+    total, quantiles, largest = rows.agg(
+        F.count("*"),
+        F.percentile_approx(order, [block / blocks for block in range(1, blocks)], 10 * blocks),
+        F.call_function("approx_top_k", key_hash, F.lit(blocks), F.lit(20 * blocks)),
+    ).first()
+    hot_keys = [key for key, count in largest or () if count > max(UNCUT_ROWS, total / blocks)]
+    if not hot_keys:
         return None
     cuts = F.lit(sorted(set(quantiles)))
 
@@ -36,7 +41,8 @@ def even_blocks(rows: DataFrame, order: Column) -> Column | None:
         return F.when(F.try_element_at(cuts, passed + step) <= order, passed + step).otherwise(passed)
 
     # A binary search for the number of cuts at or below a row.
-    return F.aggregate(F.lit([2**power for power in reversed(range(blocks.bit_length()))]), F.lit(0), advance)
+    steps = F.lit([2**power for power in reversed(range(blocks.bit_length()))])
+    return F.when(key_hash.isin(hot_keys), F.aggregate(steps, F.lit(0), advance))
 
 
 def block_borders(points: DataFrame, keys: Sequence[str], point: str, block: Column) -> DataFrame:
@@ -50,17 +56,12 @@ def block_borders(points: DataFrame, keys: Sequence[str], point: str, block: Col
 
 def neighbours(points: DataFrame, keys: Sequence[str], point: str, block: Column | None) -> DataFrame:
     """Every two consecutive points of a key, as `earlier` and `later`. `block` must rise with `point`."""
-
-    def consecutive(rows: DataFrame, *within: str) -> DataFrame:
-        later = F.lead(point).over(Window.partitionBy(*within).orderBy(point))
-        return rows.select(*keys, F.col(point).alias("earlier"), later.alias("later"))
-
-    if block is None:
-        return consecutive(points, *keys).where(known("later"))
-    # One shuffle serves both the insides of the blocks and their borders.
-    blocks = points.select(*keys, point, block.alias("_block")).repartition(*keys, "_block")
-    borders = block_borders(blocks, keys, point, F.col("_block"))
-    return consecutive(blocks, *keys, "_block").unionByName(borders).where(known("later"))
+    blocked = points.withColumn("_block", F.lit(0) if block is None else block)
+    later = F.lead(point).over(Window.partitionBy(*keys, "_block").orderBy(point))
+    pairs = blocked.select(*keys, F.col(point).alias("earlier"), later.alias("later"))
+    if block is not None:
+        pairs = pairs.unionByName(block_borders(blocked.where(known("_block")), keys, point, F.col("_block")))
+    return pairs.where(known("later"))
 
 
 def with_preceding(
@@ -82,7 +83,8 @@ def with_preceding(
     inputs = {total: F.col(name) for total, (_, name) in totals.items()}
     blocked = rows.withColumns({"_block": F.lit(0) if block is None else block, **inputs})
     if block is not None:
-        per_block = blocked.groupBy(*keys, "_block").agg(*[fold.alias(total) for total, fold in folds.items()])
+        cut = blocked.where(known("_block")).groupBy(*keys, "_block")
+        per_block = cut.agg(*[fold.alias(total) for total, fold in folds.items()])
         earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
         carried = per_block.withColumns({total: fold.over(earlier_blocks) for total, fold in folds.items()})
         # A carried row has no `order`, so it sorts to the front of its block.
