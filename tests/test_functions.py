@@ -9,7 +9,7 @@ from tests.comparison import assert_same_rows, rows
 from vigilake.functions.network import cidr_base, cidr_prefix_length, ipv4_number, ipv4_text
 from vigilake.functions.time import HOUR, floor_time, parse_event_time, utc_date
 from vigilake.schemas import TEXT, TIME, schema
-from vigilake.session import object_store_settings
+from vigilake.session import object_store_settings, preferring
 from vigilake.topics import AUTH, topic_named
 
 
@@ -35,10 +35,20 @@ def test_event_time_reads_every_iso_form_as_utc(spark):
     assert_same_rows(texts(spark, expected).select("text", parse_event_time(F.col("text"))), expected.items())
 
 
+def test_event_time_ignores_the_clock_changes_of_the_sessions_zone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    skipped, repeated = datetime(2026, 3, 8, 2, 30, 0, 1), datetime(2026, 11, 1, 1, 30, 0, 1)
+    moments = [skipped, repeated, datetime(1, 1, 2, 0, 0, 0, 1), datetime(9999, 12, 30, 23, 59, 59, 999999)]
+    expected = {moment.isoformat() + zone: moment for moment in moments for zone in ("", "Z", "+00:00", "-00:00")}
+    assert_same_rows(texts(session, expected).select("text", parse_event_time(F.col("text"))), expected.items())
+
+
 def test_event_time_is_null_for_anything_else(spark):
     unreadable = [None, "", "now", "2026", "2026-03", "2026-3-2", "10:15:00", "T10:15:00", "2026-03-02T", "2026-02-29"]
     unreadable += ["2026-03-02T24:00:00Z", "2026-03-02T10:61:00+00:00", "2026-03-02T10:15:00.1234567+00:00"]
     unreadable += ["2026-03-02T10:15:00 Europe/Paris", "2026-03-02T10:15:00Z\n", "2026-03-02T10:15:00+25:00"]
+    unreadable += ["2026-02-30T10:15:00.123456+00:00", "2026-03-02T10:15:60.123456+00:00"]
     parsed = texts(spark, unreadable).select("text", parse_event_time(F.col("text")))
     assert_same_rows(parsed, [(text, None) for text in unreadable])
 
@@ -79,3 +89,14 @@ def test_object_store_is_configured_only_if_the_environment_names_one():
     assert object_store_settings({}) == {}
     settings = object_store_settings({"AWS_ENDPOINT_URL": "http://store.example"})
     assert settings["spark.hadoop.fs.s3a.endpoint"] == "http://store.example"
+
+
+def test_preferred_settings_yield_to_the_session_and_go_with_their_last_user(spark):
+    session, preferred = spark.newSession(), {"test.chosen": "ours", "test.open": "ours"}
+    session.conf.set("test.chosen", "theirs")
+    with pytest.raises(ZeroDivisionError), preferring(session, preferred):
+        with preferring(session, preferred):
+            pass
+        assert [session.conf.get(name) for name in preferred] == ["theirs", "ours"]
+        raise ZeroDivisionError
+    assert [session.conf.get(name, None) for name in preferred] == ["theirs", None]

@@ -11,7 +11,9 @@ QUERIES_WITH_SHORT_CUTS = [
     "auth_message_templates",
     "beaconing_pairs",
     "blocked_then_login_stream",
+    "bronze_replay_dedup",
     "brute_force_incidents",
+    "consumer_backlog_timeline",
     "consumer_lag_by_partition",
     "firewall_traffic_classifier",
     "flood_targets",

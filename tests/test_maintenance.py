@@ -35,7 +35,7 @@ def logins(spark, days):
 
 
 def file_count(table: Table) -> int:
-    return table.read_folders(table.version().folders, table.version()).select("_metadata.file_path").distinct().count()
+    return table.read_folders(table.version().folders, table.schema()).select("_metadata.file_path").distinct().count()
 
 
 def all_files(root: str) -> set[Path]:
@@ -83,10 +83,10 @@ def test_rows_that_arrive_during_compaction_are_kept(spark, lake, tmp_path, monk
     feed()
     stage = table.stage
 
-    def stage_while_others_write(merged, day):
+    def stage_while_others_write(merged):
         feed()
         lake.silver(AUTH).append(logins(spark, [0]))
-        staged = stage(merged, day)
+        staged = stage(merged)
         assert table.read().count() == 5
         return staged
 

@@ -104,6 +104,14 @@ def test_upsert_rewrites_only_the_dates_it_touches(table, counts):
     assert untouched and set(untouched) < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize("split_by", ["moment", None])
+def test_micro_batches_without_rows_add_no_folders(spark, tmp_path, counts, split_by):
+    table = Table(spark, str(tmp_path / "table"), split_by=split_by)
+    table.append(counts([]), Delivery("stream"))
+    assert table.has(Delivery("stream")) and not table.version().folders
+    assert table.read().schema == COUNTS and table.read().isEmpty()
+
+
 def test_the_current_version_is_found_and_cannot_be_committed_twice(table):
     now_and_then = Versions(table.folder)
     for number in range(20):

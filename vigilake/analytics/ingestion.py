@@ -3,36 +3,37 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.functions.columns import known, or_zero, percentiles
+from vigilake.functions.columns import or_zero, percentiles
 from vigilake.functions.time import MINUTE, SECOND, floor_time, micros_between
-from vigilake.operators.bronze import RECORD_ID
+from vigilake.operators.bronze import PARTITION, RECORD_ID, offset_words, split_by_repeats
 from vigilake.operators.ordered import neighbours
 from vigilake.operators.skew import Lookup
 from vigilake.sources.scratch import materialize
 
-PARTITION = ["topic", "partition"]
-
 # Offsets are unique in their partition, so a block of this many bits holds at most 16,384 records.
 _BLOCK_BITS = 14
 
 
 def offset_health(bronze: DataFrame) -> DataFrame:
     """Per broker partition: missing offsets, repeated landings, and its share of the topic's rows."""
-    counted = bronze.groupBy(*PARTITION).agg(
-        F.count("*").alias("row_count"),
-        F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"),
-        (F.max("offset") - F.min("offset") - (F.count_distinct("offset") - 1)).alias("missing_offsets"),
-        (F.count("*") - F.count_distinct("offset")).alias("repeated_rows"),
+    rows, offsets = F.sum("rows"), F.sum("offsets")
+    partitions = offset_words(bronze).groupBy(*PARTITION)
+    counted = partitions.agg(
+        rows.alias("row_count"),
+        F.min("lowest").alias("min_offset"),
+        F.max("highest").alias("max_offset"),
+        (F.max("highest") - F.min("lowest") - (offsets - 1)).alias("missing_offsets"),
+        (rows - offsets).alias("repeated_rows"),
     )
     return counted.withColumn("topic_share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("topic")))
 
 
 def offset_gaps(bronze: DataFrame) -> DataFrame:
     """The ranges of offsets missing between landed ones, with the times at which their neighbours were sent."""
-    records = bronze.where(known("offset")).groupBy(*RECORD_ID).agg(F.min("kafka_timestamp").alias("sent"))
-    points = records.withColumn("record", F.struct("offset", "sent"))
-    pairs = neighbours(points, PARTITION, "record", F.shiftright("offset", _BLOCK_BITS))
+    block = F.shiftright("offset", _BLOCK_BITS)
+    # With the null check on blocks made up front, the pairs inside and between them share one scan and shuffle.
+    records = bronze.where(block.isNotNull()).groupBy(*RECORD_ID).agg(F.min("kafka_timestamp").alias("sent"))
+    pairs = neighbours(records.withColumn("record", F.struct("offset", "sent")), PARTITION, "record", block)
     below, above = F.col("earlier.offset"), F.col("later.offset")
     return pairs.where(above - below > 1).select(
         *PARTITION,
@@ -78,12 +79,11 @@ def consumer_lag(records: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def backlog_timeline(bronze: DataFrame) -> DataFrame:
     """Per topic and minute, the records sent, the records landed, and the backlog left at its end."""
-    records = bronze.groupBy(*RECORD_ID).agg(
-        floor_time(F.min("kafka_timestamp"), MINUTE).alias("sent"),
-        floor_time(F.min("ingestion_timestamp"), MINUTE).alias("landed"),
-    )
-    moves = records.unpivot("topic", ["sent", "landed"], "move", "minute_start")
-    minutes = moves.groupBy("topic", "minute_start").agg(
+    times = bronze.select(*RECORD_ID, "kafka_timestamp", "ingestion_timestamp").toDF(*RECORD_ID, "sent", "landed")
+    single, suspect = split_by_repeats(times)
+    earliest = suspect.groupBy(*RECORD_ID).agg(F.min("sent").alias("sent"), F.min("landed").alias("landed"))
+    moves = single.unionByName(earliest).unpivot("topic", ["sent", "landed"], "move", "moment")
+    minutes = moves.groupBy("topic", floor_time("moment", MINUTE).alias("minute_start")).agg(
         *[F.count_if(F.col("move") == move).alias(move) for move in ("sent", "landed")]
     )
     so_far = Window.partitionBy("topic").orderBy("minute_start")

@@ -11,9 +11,15 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# ISO-8601 as nearly all senders write it, and in general: date, hour and minute, seconds, offset.
-_FULL_FORM = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
-_ANY_FORM = r"^ *(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d{1,6})?)?)?(Z|[+-]\d\d(?::?\d\d)?)? *\z"
+# ISO-8601 as nearly all senders write it, and in general: what the sender's clock showed, and its offset.
+_USUAL_FORM = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}\+00:00\z"
+_ANY_FORM = r"^ *(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?)(?:Z|([+-]\d\d(?::?\d\d)?))? *\z"
+
+
+def _in_utc(clock: Column) -> Column:
+    """The instant at which a UTC clock shows a text without a zone. Resolving a zone per row costs far more."""
+    since_epoch = clock.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
 
 
 def parse_event_time(text: Column) -> Column:
@@ -21,15 +27,10 @@ def parse_event_time(text: Column) -> Column:
 
     A plain cast would not do: it accepts a bare year or time of day, and assumes the session's zone.
     """
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ANY_FORM, group)
-        return F.when(found != "", found).otherwise(default)
-
-    completed = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    # The cast resolves "Z" much faster than the equal "+00:00".
-    common = F.when(text.rlike(_FULL_FORM), F.replace(text, F.lit("+00:00"), F.lit("Z")))
-    return common.when(text.rlike(_ANY_FORM), completed).try_cast("timestamp")
+    clock, offset = (F.regexp_extract(text, _ANY_FORM, group) for group in (1, 2))
+    senders_epoch = F.concat(F.lit("1970-01-01T00:00:00UTC"), offset).try_cast("timestamp")
+    usual = F.when(text.rlike(_USUAL_FORM), _in_utc(F.substring_index(text, "+", 1)))
+    return usual.otherwise(shift(_in_utc(clock), F.unix_micros(senders_epoch)))
 
 
 def floor_to(number: Column, step: int) -> Column:
@@ -42,7 +43,7 @@ def floor_time(instant: Column | str, length: int) -> Column:
     return F.timestamp_micros(floor_to(F.unix_micros(instant), length))
 
 
-def shift(instant: Column | str, micros: int) -> Column:
+def shift(instant: Column | str, micros: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros)
 
 

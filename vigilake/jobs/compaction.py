@@ -70,15 +70,15 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     backlog = _backlog(table, version, target_bytes) if table.exists() else {}
     if not backlog:
         return 0
-    landed = table.read_landed(version)
+    landed, schema = table.read_landed(version), table.schema()
     merged = {folder for work in backlog.values() for folder in work.folders}
 
     def rewrite(day: date) -> list[str]:
         work = backlog[day]
-        sources = [table.read_folders(work.folders, version)] if work.folders else []
+        sources = [table.read_folders(work.folders, schema)] if work.folders else []
         if work.batches:
             sources.append(landed.where(F.col(BATCH).between(*work.batches) & (table.day == day)).drop(BATCH))
-        return table.stage(union_all(sources).coalesce(work.files_needed(target_bytes)), day)
+        return table.stage(union_all(sources).coalesce(work.files_needed(target_bytes)))
 
     def merged_folders(latest: Version) -> set[str]:
         if latest.landed_through != version.landed_through or not merged <= set(latest.folders):
@@ -87,7 +87,7 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
 
     staged = list(chain.from_iterable(side_by_side(table.spark, rewrite, backlog)))
     landed_through = max((work.batches[1] for work in backlog.values() if work.batches), default=-1)
-    table.commit(staged, table.schema(), merged_folders, landed_through=landed_through)
+    table.commit(staged, schema, merged_folders, landed_through=landed_through)
     return sum(work.files for work in backlog.values())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigilake.sources.table import BATCH, LANDING, Table
 
 # The folder of a data file, relative to its table. Files anywhere else are none of the table's business.
-_FOLDER = rf"/(data/[0-9a-f]{{32}}(?:/day=[^/]+)?|{LANDING}/{BATCH}=\d+)/[^/]+\z"
+_FOLDER = rf"/(data/[0-9a-f]{{32}}(?:/\w+=[^/]+)?|{LANDING}/{BATCH}=\d+)/[^/]+\z"
 
 
 class StoredFolder(NamedTuple):

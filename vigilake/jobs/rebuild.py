@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vigilake.functions.columns import verdict
 from vigilake.functions.time import parse_event_time
 from vigilake.operators.bronze import RECORD_ID, first_landings
 from vigilake.operators.gold import to_gold
 from vigilake.operators.silver import read_payloads, to_silver
 from vigilake.sources.datasets import write_by_topic
 from vigilake.sources.lake import Lakehouse
-from vigilake.sources.scratch import cached
 from vigilake.sources.table import Table
 from vigilake.topics import Topic
 
@@ -40,13 +40,17 @@ def repair_bronze(bronze: DataFrame, path: str) -> DataFrame:
 def set_faults_aside(lake: Lakehouse, topic: Topic, bronze: DataFrame) -> tuple[Table, Table]:
     """Split Bronze rows into a table of accepted, parsed rows and one of faulty rows with their `reason`.
 
-    Faulty are those that would silently lose fields in Silver or miss every window in Gold.
+    Faulty are those that would silently lose fields in Silver or miss every window in Gold. Messages are parsed
+    and written once, to a folder per verdict; only the few faulty ones are then copied on to their own table.
     """
     accepted, faulty = lake.table(f"accepted/{topic.name}"), lake.table(f"quarantine/{topic.name}")
     no_event_time = F.when(parse_event_time(F.col("timestamp")).isNull(), "no_event_time")
     judged = read_payloads(bronze, topic.payload).withColumn("reason", F.coalesce("fault", no_event_time))
     is_faulty = F.col("reason").isNotNull()
-    with cached(judged.withColumn("raw_json", F.when(is_faulty, F.col("raw_json")))) as rows:
-        faulty.replace(rows.where(is_faulty).select(*RECORD_ID, "ingestion_timestamp", "raw_json", "reason"))
-        accepted.replace(rows.where(~is_faulty).select(*topic.silver_schema.names))
+    rows = judged.withColumns({name: F.when(is_faulty, F.col(name)) for name in (*RECORD_ID, "raw_json")})
+    parts = accepted.stage_parts(rows.drop("key", "fault"), "verdict", verdict(~is_faulty))
+    passed, failed = ([parts[label]] if label in parts else [] for label in ("passed", "failed"))
+    evidence = rows.select(*RECORD_ID, "ingestion_timestamp", "raw_json", "reason").schema
+    faulty.replace(accepted.read_folders(failed, evidence))
+    accepted.commit(passed, topic.silver_schema, lambda base: base.folders)
     return accepted, faulty

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.operators.skew import Lookup
+from vigilake.sources.scratch import materialize
 from vigilake.topics import Topic
 
-RECORD_ID = ("topic", "partition", "offset")
+PARTITION = ("topic", "partition")
+RECORD_ID = (*PARTITION, "offset")
+
+# A word has one bit for each of 2^6 consecutive offsets, and a stretch covers 2^10.
+_WORD_BITS = 6
+_STRETCH_BITS = 10
 
 
 def of_topic(records: DataFrame, topic: Topic) -> DataFrame:
@@ -34,8 +41,36 @@ def to_messages(silver: DataFrame, topic: Topic) -> DataFrame:
     )
 
 
+def offset_words(bronze: DataFrame) -> DataFrame:
+    """Per partition and `word` of 64 offsets: its `rows`, its different `offsets`, its `lowest` and its `highest`.
+
+    The offsets that occur are gathered as bits, so counting them exactly shuffles one row per word, not per record.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("offset", F.lit(2**_WORD_BITS)).cast("int"))
+    return bronze.groupBy(*PARTITION, F.shiftright("offset", _WORD_BITS).alias("word")).agg(
+        F.count("*").alias("rows"),
+        F.bit_count(F.bit_or(bit)).alias("offsets"),
+        F.min("offset").alias("lowest"),
+        F.max("offset").alias("highest"),
+    )
+
+
+def split_by_repeats(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are surely their record's only landing, and those in a stretch of offsets with a repeat.
+
+    A consumer that starts over lands a run of offsets again, so the first part is nearly all of Bronze. It
+    needs no shuffle as long as the list of affected stretches is small enough to broadcast.
+    """
+    repeats = offset_words(bronze).where(F.col("rows") > F.col("offsets"))
+    stretches = repeats.select(*PARTITION, F.shiftright("lowest", _STRETCH_BITS).alias("stretch")).distinct()
+    affected = Lookup(materialize(stretches), stretches.columns)
+    rows = bronze.withColumn("stretch", F.shiftright("offset", _STRETCH_BITS))
+    return affected.join(rows, "left_anti").drop("stretch"), affected.join(rows, "left_semi").drop("stretch")
+
+
 def first_landings(bronze: DataFrame) -> DataFrame:
     """Each broker record's earliest row, with the number of times it was landed as `landings`."""
+    single, suspect = split_by_repeats(bronze)
     landing = F.struct("ingestion_timestamp", "kafka_timestamp", "key", "raw_json")
-    records = bronze.groupBy(*RECORD_ID).agg(F.min(landing).alias("first"), F.count("*").alias("landings"))
-    return records.select(*RECORD_ID, "first.*", "landings").select(*bronze.columns, "landings")
+    records = suspect.groupBy(*RECORD_ID).agg(F.min(landing).alias("first"), F.count("*").alias("landings"))
+    return single.withColumn("landings", F.lit(1)).unionByName(records.select(*RECORD_ID, "first.*", "landings"))

@@ -1,14 +1,23 @@
 """A Spark session with the settings that the jobs run best under."""
 
 import os
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+WRITE_SETTINGS = {
     # Unlike the default INT96, this encoding has statistics, so that time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task writes to a few folders at most. Keeping their files open spares sorting all its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
+DEFAULTS = {
+    **WRITE_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every Column takes longer than a small micro-batch does.
@@ -17,6 +26,10 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# By session and setting, how many blocks of `preferring` rely on it at present.
+_holders: Counter[tuple[str, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def object_store_settings(environment: Mapping[str, str]) -> dict[str, str]:
     """Point `s3a://` paths at the S3-compatible store in `AWS_ENDPOINT_URL`, if that is set.
@@ -33,3 +46,26 @@ def get_spark(app_name: str = "vigilake", settings: Mapping[str, str] | None = N
     """Start or join a session. Master, memory and connector jars are left to `spark-submit` or `settings`."""
     chosen = {**DEFAULTS, **object_store_settings(os.environ), **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session has not chosen itself, and leave it as it was afterwards.
+
+    Jobs run side by side in one session, so a setting is withdrawn only when the last of them is done with it.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _holders_lock:
+        held = [name for name in settings if (session, name) in _holders or spark.conf.get(name, None) is None]
+        for name in held:
+            spark.conf.set(name, settings[name])
+            _holders[session, name] += 1
+    try:
+        yield
+    finally:
+        with _holders_lock:
+            for name in held:
+                _holders[session, name] -= 1
+                if not _holders[session, name]:
+                    del _holders[session, name]
+                    spark.conf.unset(name)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from vigilake import schemas
 from vigilake.operators.frames import union_all
-from vigilake.sources.files import Folder
+from vigilake.sources.files import Folder, write_parquet
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import MICRO_BATCH_BYTES, Table, file_stream
 from vigilake.topics import TOPICS, Topic
@@ -67,5 +67,5 @@ def stream_files(
 
 def write_by_topic(rows: DataFrame, path: str) -> DataFrame:
     """Export rows to a new folder with one subfolder per topic, and return them as stored."""
-    rows.write.partitionBy("topic").parquet(path)
+    write_parquet(rows, path, split_by="topic")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

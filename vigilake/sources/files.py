@@ -2,12 +2,20 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from vigilake.session import WRITE_SETTINGS, preferring
 
 # The folders that this process has made. Nothing outside them is ever deleted.
 _made_here: set[str] = set()
 
 
+def write_parquet(rows: DataFrame, path: str, split_by: str | None = None) -> None:
+    """Write rows to a folder that does not exist yet, with a subfolder for each value of the column `split_by`."""
+    with preferring(rows.sparkSession, WRITE_SETTINGS):
+        rows.write.parquet(path, partitionBy=split_by)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 

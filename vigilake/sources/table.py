@@ -3,7 +3,7 @@
 Spark's own overwrite deletes the old files before the new ones exist. Here every batch write goes to a
 fresh folder instead, and takes effect when a small numbered file names the folders that are current:
 
-    data/<id>[/day=<date>]   written by batch jobs and never changed
+    data/<id>/day=<date>     written by batch jobs and never changed; `day=all` if the table is not split
     landing/batch=<number>   appended by Spark's exactly-once file sink; downstream streams follow it
     _versions/<number>.json  the current folders, their schema, and the deliveries already applied
 """
@@ -19,14 +19,14 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from vigilake.functions.time import midnight, utc_date
-from vigilake.operators.frames import distinct_values, union_all, upserted
+from vigilake.operators.frames import union_all, upserted
 from vigilake.schemas import LONG
-from vigilake.sources.files import Folder
-from vigilake.sources.scratch import cached
+from vigilake.sources.files import Folder, write_parquet
 from vigilake.sources.versions import Delivery, Version, Versions
 
 LANDING = "landing"
 BATCH = "batch"
+ALL_DAYS = "all"
 
 # A stream that starts on a long backlog of files works through it in micro-batches of this size.
 MICRO_BATCH_BYTES = 256 * 2**30
@@ -50,7 +50,7 @@ def stored_day(instant: Column | str) -> Column:
 def day_of(folder: str) -> date:
     """The date that a data folder holds. A table that is not split has a single one."""
     label = folder.partition("/day=")[2]
-    return date.fromisoformat(label) if label else _FIRST_DAY
+    return date.fromisoformat(label) if label[:1].isdigit() else _FIRST_DAY
 
 
 class Table:
@@ -113,21 +113,25 @@ class Table:
         folders = [folder for folder in version.folders if since is None or day_of(folder) >= since]
         parts = [self.read_landed(version).drop(BATCH)] if self.is_streamed() else []
         if folders or not parts:
-            parts.append(self.read_folders(folders, version))
+            parts.append(self.read_folders(folders, self._schema(version)))
         return union_all(parts) if since is None else union_all(parts).where(F.col(self.split_by) >= midnight(since))
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows that batch writes stored under those dates."""
         version = self.version()
-        return self.read_folders(_folders_of(version, set(days)), version)
+        return self.read_folders(_folders_of(version, set(days)), self._schema(version))
 
-    def read_folders(self, folders: Iterable[str], version: Version) -> DataFrame:
-        return self._scan(folders, self._schema(version))
+    def read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows in some of the table's folders, committed or only staged."""
+        paths = [self.folder / name for name in folders]
+        if not paths:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read_landed(self, version: Version) -> DataFrame:
         """The streamed rows that the folders of `version` do not hold yet, with their `BATCH`."""
         folders = [LANDING] if self.is_streamed() else []
-        landed = self._scan(folders, _with_batch(self._schema(version)))
+        landed = self.read_folders(folders, _with_batch(self._schema(version)))
         return landed.where(F.col(BATCH) > version.landed_through)
 
     def read_stream(self, checkpoint: str | None = None, batch_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
@@ -159,7 +163,7 @@ class Table:
         if self.has(delivery):
             return
         landed_through, staged = self._newest_batch(), self.stage(rows)
-        if not (unless_empty and self._scan(staged, rows.schema).isEmpty()):
+        if staged or not unless_empty:
             self.commit(staged, rows.schema, lambda base: base.folders, [delivery], landed_through)
 
     def replace_days(self, days: Iterable[date], rows: DataFrame, delivery: Delivery | None = None) -> None:
@@ -169,26 +173,28 @@ class Table:
             self.commit(self.stage(rows), rows.schema, lambda base: _folders_of(base, dropped), [delivery])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], delivery: Delivery | None = None) -> None:
-        """Insert `rows` in place of stored rows with equal keys. `split_by`, if set, must be one of the keys."""
-        if self.has(delivery):
-            return
-        with cached(rows):
-            if days := distinct_values(rows, self.day):
-                merged = upserted(self.read_days(days), rows, keys) if self.days() & set(days) else rows
-                self.replace_days(days, merged, delivery)
-
-    def stage(self, rows: DataFrame, day: date | None = None) -> list[str]:
-        """Write rows to new folders, which no reader sees until they are committed.
+        """Insert `rows` in place of stored rows with equal keys. `split_by`, if set, must be one of the keys.
 
-        Naming the one `day` that all rows belong to spares sorting them by date.
+        The rows are computed once, into new folders. Only those of dates that the table has already are merged.
         """
-        name = self.folder.fresh_name("data/")
-        if self.split_by and day is None:
-            rows.withColumn("day", self.day).write.partitionBy("day").parquet(self.folder / name)
-            return [f"{name}/day={label}" for label in self.folder.partitions(name, "day")]
-        folder = f"{name}/day={day}" if self.split_by else name
-        rows.write.parquet(self.folder / folder)
-        return [folder]
+        if self.has(delivery) or not (staged := self.stage(rows)):
+            return
+        revised = self.days() & set(map(day_of, staged))
+        folders = [folder for folder in staged if day_of(folder) not in revised]
+        if revised:
+            updates = self.read_folders(set(staged) - set(folders), rows.schema)
+            folders += self.stage(upserted(self.read_days(revised), updates, keys))
+        self.commit(folders, rows.schema, lambda base: _folders_of(base, revised), [delivery])
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write rows to new folders, which no reader sees until they are committed. No rows make no folder."""
+        return list(self.stage_parts(rows, "day", self.day if self.split_by else F.lit(ALL_DAYS)).values())
+
+    def stage_parts(self, rows: DataFrame, name: str, label: Column) -> dict[str, str]:
+        """Like `stage`, with a folder `<name>=<label>` for each label that occurs. Returns them by label."""
+        parent = self.folder.fresh_name("data/")
+        write_parquet(rows.withColumn(name, label), self.folder / parent, split_by=name)
+        return {value: f"{parent}/{name}={value}" for value in self.folder.partitions(parent, name)}
 
     def commit(
         self,
@@ -219,12 +225,6 @@ class Table:
                 return
         raise RuntimeError(f"other writers keep changing {self.folder.path}")
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [self.folder / name for name in folders]
-        if not paths:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def _schema(self, version: Version) -> StructType:
         if version.schema is not None:
             return StructType.fromJson(version.schema)

@@ -70,7 +70,7 @@ def start_login_correlation(
     def receive(batch: DataFrame, delivery: Delivery) -> None:
         if sightings.has(delivery) or not (staged := sightings.stage(batch)):
             return
-        new = sightings.read_folders(staged, sightings.version())
+        new = sightings.read_folders(staged, batch.schema)
         logins, blocks = _logins(new), _blocks(new)
         around = {day_of(folder) + timedelta(days=offset) for folder in staged for offset in (-1, 0, 1)}
         if around & sightings.days():

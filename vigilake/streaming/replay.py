@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vigilake.functions.time import midnight, utc_date
 from vigilake.operators.events import latest_date
 from vigilake.sources import datasets
-from vigilake.sources.files import Folder
+from vigilake.sources.files import Folder, write_parquet
 from vigilake.sources.scratch import scratch_folder
 
 # Stands for the step with all rows from before the replayed dates.
@@ -49,7 +49,7 @@ class Replay:
             is_history = F.col(arrival) < midnight(latest_date(rows, column=arrival) - timedelta(days=last_days - 1))
             history = datasets.stream(spark, data_dir, table, batch_bytes=None).where(is_history).select(*wanted)
             self.stream, self.steps, rows = history.unionByName(self.stream), [HISTORY], rows.where(~is_history)
-        rows.withColumn("day", utc_date(arrival)).write.partitionBy("day").parquet(self.folder / "waiting")
+        write_parquet(rows.withColumn("day", utc_date(arrival)), self.folder / "waiting", split_by="day")
         self.steps += map(date.fromisoformat, self.folder.partitions("waiting", "day"))
 
     def release(self, step: date) -> None:

@@ -4,14 +4,13 @@ Wherever a stream takes `every`, that is its trigger interval, such as "10 secon
 what is there and stops, which suits scheduled runs and backfills.
 """
 
-import threading
 import time
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vigilake.session import WRITE_SETTINGS, preferring
 from vigilake.sources.files import Folder
 from vigilake.sources.table import Table
 from vigilake.sources.versions import Delivery
@@ -20,39 +19,27 @@ Receiver = Callable[[DataFrame, Delivery], None]
 
 _POLL_SECONDS = 0.2
 _WATCH_SECONDS = 30
-_settings_lock = threading.Lock()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession, is_continuous: bool) -> Iterator[None]:
-    """Keep state on disk and spread over the cluster, unless the session has chosen otherwise.
+def _state_settings(spark: SparkSession, is_continuous: bool) -> dict[str, str]:
+    """Keep state on disk and spread over the cluster.
 
     A continuous stream saves only its changes after each micro-batch. One that stops saves snapshots, which
-    its next run loads without replaying anything. A stream copies the session's settings when it starts, so
-    they are withdrawn right afterwards.
+    its next run loads without replaying anything.
     """
-    defaults = {
+    return {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": is_continuous,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(is_continuous).lower(),
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    with _settings_lock:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a stream, or resume it if its checkpoint exists."""
+    """Start a stream, or resume it if its checkpoint exists. It keeps a copy of the settings it starts under."""
     timed = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    with _state_defaults(spark, is_continuous=every is not None):
+    with preferring(spark, WRITE_SETTINGS | _state_settings(spark, is_continuous=every is not None)):
         return timed.option("checkpointLocation", checkpoint).start()
 
 
