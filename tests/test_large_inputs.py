@@ -18,6 +18,7 @@ QUERIES_WITH_SHORT_CUTS = [
     "firewall_traffic_classifier",
     "flood_targets",
     "host_exposure_rank",
+    "intrusion_chains",
     "late_event_audit",
     "lateral_movement_reach",
     "login_success_after_failures",

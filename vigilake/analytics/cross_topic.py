@@ -1,15 +1,21 @@
 """Following addresses and bad events across the topics."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from vigilake.functions.columns import known, one_if, or_zero
+from vigilake.functions.columns import known, one_if, or_zero, sum_if
 from vigilake.functions.time import DAY, HOUR, floor_time, micros_between, utc_date
-from vigilake.operators.events import SilverTables, all_bad_events, timed
+from vigilake.operators.events import SilverTables, all_bad_events, bad_events, timed
 from vigilake.operators.frames import union_all
+from vigilake.operators.skew import Lookup
 from vigilake.operators.windows import sliding_sums
+from vigilake.sources.scratch import materialize
 from vigilake.topics import API, AUTH, FIREWALL
 
+CANDIDATE_BAN_THRESHOLDS = (1, 3, 10, 30, 100, 300)
+
 # Where each topic keeps the common columns of the unified table, if it has them.
 _COMMON_COLUMNS = {
     AUTH: {"username": "username", "target": None},
@@ -50,6 +56,49 @@ def correlated_windows(silver: SilverTables) -> DataFrame:
     return sliding_sums(_offences(silver), ["ip"], counts).withColumn("topics", topics).where(F.col("topics") >= 2)
 
 
+def intrusion_chains(silver: SilverTables) -> DataFrame:
+    """The addresses that were blocked, then failed to log in, and then got in, however long that took.
+
+    Each step is the earliest one strictly after the step before. `accounts` counts those opened after the failure.
+    """
+
+    def following(so_far: DataFrame, step: str, events: DataFrame) -> GroupedData:
+        chains = Lookup(materialize(so_far), ["source_ip"])
+        return chains.join(events, condition=F.col("event_time") > F.col(step)).groupBy(*so_far.columns)
+
+    auth, firewall = (silver[topic].where(known("source_ip")) for topic in (AUTH, FIREWALL))
+    earliest = F.min("event_time")
+    blocked = bad_events(firewall, FIREWALL).groupBy("source_ip").agg(earliest.alias("first_blocked"))
+    guessed = following(blocked, "first_blocked", bad_events(auth, AUTH)).agg(earliest.alias("first_failure"))
+    logins = following(guessed, "first_failure", timed(auth.where(F.col("status") == "success")))
+    return logins.agg(earliest.alias("first_login"), F.count_distinct("username").alias("accounts"))
+
+
+def ban_costs(silver: SilverTables, thresholds: Sequence[int] = CANDIDATE_BAN_THRESHOLDS) -> DataFrame:
+    """Per candidate threshold, what banning an address for the date after one with that many bad events would do.
+
+    Bans are decided on the traffic as it was recorded, so attempts during a ban can renew it.
+    """
+    events = unified_events(silver).where(known("ip"))
+    days = events.groupBy("ip", F.unix_date(utc_date("event_time")).alias("day")).agg(
+        F.count_if("is_bad").alias("bad"), F.count_if(~F.col("is_bad")).alias("other")
+    )
+    day_before = Window.partitionBy("ip").orderBy("day").rangeBetween(-1, -1)
+
+    def cost(threshold: int) -> Column:
+        is_banned = F.col("bad_before") >= threshold
+        return F.struct(
+            F.lit(threshold).alias("min_bad_events"),
+            F.count_if(F.col("bad") >= threshold).alias("bans"),
+            sum_if(is_banned, "bad").alias("bad_events_stopped"),
+            sum_if(is_banned, "other").alias("other_events_stopped"),
+            F.try_divide(sum_if(is_banned, "bad"), F.sum("bad")).alias("bad_share_stopped"),
+        )
+
+    compared = days.withColumn("bad_before", F.sum("bad").over(day_before))
+    return compared.agg(F.array(*map(cost, thresholds)).alias("costs")).select(F.inline("costs"))
+
+
 def top_offenders(silver: SilverTables, places: int = 10) -> DataFrame:
     """Per topic and date, the addresses with most bad events, their share, and their count the day before."""
     day, count = ["topic", "event_date"], F.col("bad_events")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.columns import quotient, sum_if
 from vigilake.functions.time import MINUTE, SECOND, floor_to, micros_between, utc_date
-from vigilake.operators.events import SilverTables, bad_events, timed
+from vigilake.operators.events import SilverTables, all_bad_events, bad_events, timed
 from vigilake.operators.frames import union_all
 from vigilake.operators.ordered import with_preceding
 from vigilake.operators.skew import Lookup
@@ -65,6 +65,21 @@ def limit_costs(silver: SilverTables, limit_minutes: Sequence[int] = CANDIDATE_L
     return limits.withColumn("late_share", F.col("late_events") / F.col("bad_events"))
 
 
+def restatements(silver: SilverTables) -> DataFrame:
+    """Per topic and event date, the bad events that landed only after that date, and when the last one did.
+
+    A report made at midnight misses those, so this tells how long after a date its figures should be filled in again.
+    """
+    missed = F.count_if(utc_date("ingestion_timestamp") > utc_date("event_time"))
+    days = all_bad_events(silver).groupBy("topic", utc_date("event_time").alias("event_date"))
+    return days.agg(
+        F.count("*").alias("bad_events"),
+        missed.alias("missed_at_midnight"),
+        (missed / F.count("*")).alias("missed_share"),
+        F.max("ingestion_timestamp").alias("last_landed"),
+    )
+
+
 def fast_clocks(silver: DataFrame, sender: str) -> DataFrame:
     """Per sender and date of sending, the events dated after they were sent, if there are any.
 

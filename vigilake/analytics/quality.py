@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import IntegralType
 
 from vigilake.functions.columns import or_zero, sum_if, verdict
 from vigilake.functions.json import json_type, mark_strings, member_names, parse_members
+from vigilake.functions.time import utc_date
+from vigilake.operators.events import bad_events
 from vigilake.operators.frames import small_frame
 from vigilake.operators.silver import with_fault
 from vigilake.schemas import TEXT, schema
@@ -79,21 +81,21 @@ def schema_drift(bronze: DataFrame, topic: Topic) -> DataFrame:
     )
 
 
-def _cell(field: StructField) -> Column:
-    value, is_number = F.col(field.name), isinstance(field.dataType, IntegralType)
-    return F.struct(
-        F.lit(field.name).alias("field"),
-        (F.lit(None) if is_number else value).cast("string").alias("text"),
-        (value if is_number else F.length(value)).cast("long").alias("magnitude"),
-    )
+def _value_counts(silver: DataFrame, fields: list[str]) -> DataFrame:
+    """The `count` of each `value` in each `field`. The fields must be all text or all numbers."""
+    return silver.unpivot([], fields, "field", "value").groupBy("field", "value").count()
 
 
 def field_profile(silver: DataFrame, topic: Topic) -> DataFrame:
     """Per payload column: nulls, exact distinct values, and the extremes of its value or its length."""
-    values = silver.select(F.inline(F.array(*map(_cell, topic.payload)))).groupBy("field", "text", "magnitude").count()
+    integers = [field.name for field in topic.payload if isinstance(field.dataType, IntegralType)]
+    strings = [name for name in topic.payload.names if name not in integers]
+    numbers = _value_counts(silver, integers).select("field", "count", F.col("value").cast("long").alias("magnitude"))
+    lengths = _value_counts(silver, strings).select("field", "count", F.length("value").alias("magnitude"))
     every_field = small_frame(silver.sparkSession, zip(topic.payload.names), schema(field=TEXT))
     return (
-        values.unionByName(every_field, allowMissingColumns=True)
+        numbers.unionByName(lengths)
+        .unionByName(every_field, allowMissingColumns=True)
         .groupBy(F.lit(topic.name).alias("topic"), "field")
         .agg(
             or_zero(F.sum("count")).alias("row_count"),
@@ -120,3 +122,19 @@ def domain_violations(silver: DataFrame, topic: Topic) -> DataFrame:
         .groupBy(F.lit(topic.name).alias("topic"), "field", "bad_value")
         .agg(F.count("*").alias("row_count"), F.max("ingestion_timestamp").alias("last_seen"))
     )
+
+
+def repeat_inflation(silver: DataFrame, topic: Topic) -> DataFrame:
+    """Per event date, how many of the bad events that Gold counts are further copies of a message.
+
+    Rows are copies if their whole payloads are equal, whenever they were sent or landed.
+    """
+    messages = silver.where(topic.is_bad).groupBy(*topic.payload.names).agg(F.count("*").alias("copies"))
+    event_date = utc_date("event_time").alias("event_date")
+    days = bad_events(messages, topic).groupBy(F.lit(topic.name).alias("topic"), event_date)
+    return days.agg(
+        F.sum("copies").alias("bad_events"),
+        (F.sum("copies") - F.count("*")).alias("repeated_events"),
+        F.max("copies").alias("most_copies"),
+        (F.sum("copies") / F.count("*")).alias("inflation"),
+    )

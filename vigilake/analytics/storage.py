@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.columns import or_zero, quotient, sum_if, verdict
-from vigilake.functions.time import micros_between
+from vigilake.functions.time import micros_between, utc_date
 from vigilake.operators.ordered import with_preceding
 from vigilake.operators.skew import salt, with_group_totals
 
@@ -18,21 +18,45 @@ _MAINTAINED_LAYERS = ("bronze", "silver")
 _SMALLEST_SIZE_CLASS = 64
 
 
-def file_states(listing: DataFrame, actions: DataFrame) -> DataFrame:
-    """One row per file that is listed or logged. It is live if it was added and not removed strictly later."""
+def _latest(action: str) -> Column:
+    return F.max(F.when(F.col("action") == action, F.col("committed_at")))
+
+
+def _is_live() -> Column:
+    """Whether a file's actions leave it live: it was added, and not removed strictly later."""
+    return F.coalesce(_latest("add") >= _latest("remove"), _latest("add").isNotNull()).alias("is_live")
 
-    def latest(action: str) -> Column:
-        return F.max(F.when(F.col("action") == action, F.col("committed_at")))
 
-    added, removed = latest("add"), latest("remove")
+def file_states(listing: DataFrame, actions: DataFrame) -> DataFrame:
+    """One row per file that is listed or logged, with whether it `is_present` and whether it `is_live`."""
     mentions = listing.unionByName(actions, allowMissingColumns=True)
     return mentions.groupBy("path", *TABLE).agg(
         F.max("size_bytes").alias("size_bytes"),
         F.max("modified_at").alias("modified_at"),
         F.max("modified_at").isNotNull().alias("is_present"),
-        F.coalesce(added >= removed, added.isNotNull()).alias("is_live"),
-        removed.alias("removed_at"),
+        _is_live(),
+        _latest("remove").alias("removed_at"),
+    )
+
+
+def file_timeline(actions: DataFrame) -> DataFrame:
+    """Per table and date with commits, how its set of live files changed and how many there were at the end.
+
+    Short-lived files came and went within the date. A count that keeps rising means that compaction falls behind.
+    """
+    day = utc_date("committed_at").alias("commit_date")
+    files = actions.where(F.col("action").isin("add", "remove")).groupBy("path", *TABLE, day)
+    states = files.agg(_is_live(), _latest("add").isNotNull().alias("was_added")).withColumn(
+        "was_live", F.lag("is_live", default=False).over(Window.partitionBy("path", *TABLE).orderBy("commit_date"))
+    )
+    is_live, was_live = F.col("is_live"), F.col("was_live")
+    days = states.groupBy(*TABLE, "commit_date").agg(
+        F.count_if(is_live & ~was_live).alias("gained_files"),
+        F.count_if(was_live & ~is_live).alias("dropped_files"),
+        F.count_if(F.col("was_added") & ~is_live & ~was_live).alias("short_lived_files"),
     )
+    so_far = Window.partitionBy(*TABLE).orderBy("commit_date")
+    return days.withColumn("live_files", F.sum(F.col("gained_files") - F.col("dropped_files")).over(so_far))
 
 
 def file_check(listing: DataFrame, actions: DataFrame) -> DataFrame:

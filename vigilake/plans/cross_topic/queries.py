@@ -38,6 +38,16 @@ def cross_topic_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_topic.correlated_windows(read_silver(spark, data_dir))
 
 
+def intrusion_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that were blocked, then guessed passwords, and then got in, however slowly."""
+    return cross_topic.intrusion_chains(read_silver(spark, data_dir))
+
+
+def ban_threshold_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad and the ordinary traffic that one-day bans would have stopped, for choosing their threshold."""
+    return cross_topic.ban_costs(read_silver(spark, data_dir))
+
+
 def top_offenders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten addresses with most bad events per topic and day."""
     return cross_topic.top_offenders(read_silver(spark, data_dir))

@@ -46,6 +46,11 @@ def lake_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.file_check(*_listing_and_log(spark, data_dir))
 
 
+def live_file_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's number of live files day by day, which shows whether compaction keeps up with streaming."""
+    return storage.file_timeline(datasets.read(spark, data_dir, "file_actions"))
+
+
 def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's small live files in groups that are to be rewritten as one file each."""
     return storage.compaction_groups(*_listing_and_log(spark, data_dir))

@@ -32,6 +32,16 @@ def silver_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(quality.domain_violations(rows, topic) for topic, rows in read_silver(spark, data_dir).items())
 
 
+def repeated_event_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much resent and replayed messages inflate each topic's daily count of bad events."""
+    return union_all(quality.repeat_inflation(rows, topic) for topic, rows in read_silver(spark, data_dir).items())
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad events of each date that a report at midnight misses, and when the last of them landed."""
+    return lateness.restatements(read_silver(spark, data_dir))
+
+
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bad events arrive behind the lateness limit, and how many window counts enforcing it loses."""
     return lateness.late_events(read_silver(spark, data_dir))

@@ -70,10 +70,14 @@ class Folder:
         elif not self._system.delete(self._locate(name), True) and self.exists(name):
             raise OSError(f"could not delete {self / name}")
 
+    @property
+    def scheme(self) -> str:
+        return self._system.getUri().getScheme()
+
     @property
     def moves_atomically(self) -> bool:
         """Whether renaming a folder is one step. Object stores copy it file by file."""
-        return self._system.getUri().getScheme() in ("file", "hdfs")
+        return self.scheme in ("file", "hdfs")
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder, never onto an existing one."""

@@ -19,27 +19,32 @@ Receiver = Callable[[DataFrame, Delivery], None]
 
 _POLL_SECONDS = 0.2
 _WATCH_SECONDS = 30
+_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 
-def _state_settings(spark: SparkSession, is_continuous: bool) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, checkpoint: str, is_continuous: bool) -> dict[str, str]:
     """Keep state on disk and spread over the cluster.
 
     A continuous stream saves only its changes after each micro-batch. One that stops saves snapshots, which
     its next run loads without replaying anything.
     """
-    return {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
+    settings = {
+        **WRITE_SETTINGS,
+        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(is_continuous).lower(),
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if Folder(spark, checkpoint).scheme == "file":
+        # On a mounted disk a plain rename is atomic, and Spark's default starts several processes for each.
+        manager = f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
+    return settings
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream, or resume it if its checkpoint exists. It keeps a copy of the settings it starts under."""
     timed = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    with preferring(spark, WRITE_SETTINGS | _state_settings(spark, is_continuous=every is not None)):
+    with preferring(spark, _stream_settings(spark, checkpoint, is_continuous=every is not None)):
         return timed.option("checkpointLocation", checkpoint).start()
 
 
