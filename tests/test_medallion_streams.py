@@ -12,6 +12,7 @@ from vigilake.jobs.reconcile import layer_counts
 from vigilake.operators.bronze import to_bronze
 from vigilake.operators.gold import to_gold
 from vigilake.sources.broker import Kafka, RecordFiles
+from vigilake.sources.jdbc import Database
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
 from vigilake.streaming import medallion
@@ -116,6 +117,30 @@ def test_a_retried_upsert_changes_nothing_and_keeps_its_state(lake, logins):
     assert rows(medallion.upserted_gold(lake, AUTH).read().select("failed_attempts")) == [(3,)] * 5
 
 
+def test_changed_windows_reach_the_database_once_despite_an_outage_and_a_retry(spark, tmp_path, database, logins):
+    lake = Lakehouse(spark, str(tmp_path / "lake"), database)
+
+    def run(target: Lakehouse) -> None:
+        supervise([medallion.start_gold_upserts(target, AUTH, logins.stream, is_served=True)])
+
+    logins.add(failure(at(), address) for address in ("a", "", None))
+    run(lake)
+    logins.add([failure(at(1), None)])
+    with pytest.raises(StreamingQueryException):
+        run(Lakehouse(spark, lake.root, Database("jdbc:derby:memory:missing")))
+    run(lake)
+    forget_last_commit(lake.checkpoint("gold_brute_force_upserts"))
+    logins.add([failure(at(2), "a"), failure(at(2), None)])
+    run(lake)
+    for table in (lake.serving(AUTH), medallion.upserted_gold(lake, AUTH)):
+        assert_same_rows(table.read(), to_gold(spark.read.parquet(logins.path), AUTH))
+
+
+def test_whole_results_are_not_served_by_upsert(lake):
+    with pytest.raises(ValueError, match="upserts"):
+        medallion.run_lakehouse(lake, layers=["gold"], serving="upsert")
+
+
 def test_one_failing_stream_stops_the_others(lake, logins, broker):
     logins.add([failure(at())])
     healthy = medallion.start_bronze(lake, AUTH, broker.stream, every="1 second")

@@ -11,6 +11,7 @@ import traceback
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -30,7 +31,7 @@ from vigilake.sources.jdbc import Database
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
 from vigilake.streaming.detections import run_detections
-from vigilake.streaming.medallion import GOLD_VARIANTS, LAYERS, run_lakehouse
+from vigilake.streaming.medallion import GOLD_VARIANTS, LAYERS, ServingMode, run_lakehouse
 from vigilake.topics import TOPICS, Topic, topic_named
 
 Command = Callable[[Lakehouse, argparse.Namespace], int | None]
@@ -156,7 +157,7 @@ def _add_stream_options(options: argparse.ArgumentParser) -> None:
     broker.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     broker.add_argument("--records", type=RecordFiles, metavar="PATH", help="Parquet files of broker records")
     options.add_argument("--layer", choices=LAYERS + GOLD_VARIANTS, action="append", help="default: the first three")
-    options.add_argument("--serving", choices=("append", "replace"), default="append")
+    options.add_argument("--serving", choices=get_args(ServingMode), default="append", help="default: append")
     options.add_argument("--health", action="store_true", help="store a row about each micro-batch")
 
 

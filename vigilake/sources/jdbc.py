@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from vigilake.operators.frames import small_frame
 from vigilake.schemas import LONG, TEXT, schema
@@ -66,10 +67,20 @@ class JdbcTable:
         self._deliver(rows, delivery, replacing="1 = 1")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], delivery: Delivery | None = None) -> None:
-        """Insert `rows` in place of stored rows with equal keys, which must not be null."""
-        same_key = " AND ".join(f"staged.{key} = {self.name}.{key}" for key in map(self._quote, keys))
+        """Insert `rows` in place of stored rows with equal keys. Only text keys may be null; nulls are equal."""
+        same_key = " AND ".join(self._equals_staged(rows.schema[key]) for key in keys)
         self._deliver(rows, delivery, replacing=f"EXISTS (SELECT 1 FROM {{staging}} staged WHERE {same_key})")
 
+    def _equals_staged(self, key: StructField) -> str:
+        new, old = (f"{table}.{self._quote(key.name)}" for table in ("staged", self.name))
+        if key.dataType != TEXT:
+            return f"{new} = {old}"
+        if self._url.startswith("jdbc:derby:"):
+            # Spark stores text as CLOB there, which can be compared only as the longest VARCHAR.
+            new, old = (f"CAST({text} AS VARCHAR(32672))" for text in (new, old))
+        # The first condition is one that the database can hash on; the second tells null from empty.
+        return f"COALESCE({new}, '') = COALESCE({old}, '') AND ({new} = {old} OR {new} IS NULL AND {old} IS NULL)"
+
     def _deliver(self, rows: DataFrame, delivery: Delivery | None, replacing: str | None) -> None:
         """In one transaction, delete the stored rows that meet `replacing` and insert `rows`."""
         self._write(rows.limit(0), self.name, "ignore")

@@ -19,6 +19,7 @@ from vigilake.operators.silver import to_silver
 from vigilake.schemas import ARRIVAL
 from vigilake.sources.broker import Broker
 from vigilake.sources.lake import Lakehouse
+from vigilake.sources.scratch import cached
 from vigilake.sources.table import Table
 from vigilake.sources.versions import Delivery
 from vigilake.streaming.progress import observe_events, observe_input, record_progress
@@ -31,7 +32,8 @@ LAYERS = ("bronze", "silver", "gold")
 GOLD_VARIANTS = ("upserts", "closed", "changes")
 
 # 'append' adds the whole result after each micro-batch and so keeps its history; 'replace' holds it once.
-ServingMode = Literal["append", "replace"]
+# 'upsert' holds it once too but writes only the changed windows, and goes with the variant 'upserts'.
+ServingMode = Literal["append", "replace", "upsert"]
 
 
 def checkpoint(lake: Lakehouse, layer: str, topic: Topic) -> str:
@@ -86,13 +88,24 @@ def upserted_gold(lake: Lakehouse, topic: Topic) -> Table:
     return lake.table(f"gold/{topic.metric}_upserted", topic.gold_schema, split_by="window_start")
 
 
-def start_gold_upserts(lake: Lakehouse, topic: Topic, silver: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_gold_upserts(
+    lake: Lakehouse, topic: Topic, silver: DataFrame, every: str | None = None, is_served: bool = False
+) -> StreamingQuery:
     """Keep `upserted_gold` current by writing only the windows that a micro-batch changed.
 
     State is dropped once a window is past the topic's lateness limit; events later than that are not counted.
+    With `is_served`, the same windows are then upserted into the serving table.
     """
     gold, keys = upserted_gold(lake, topic), ["window_start", *topic.keys]
-    receive = unless_applied(gold, lambda changed, delivery: gold.upsert(changed, keys, delivery))
+    store = unless_applied(gold, lambda changed, delivery: gold.upsert(changed, keys, delivery))
+
+    def store_and_serve(changed: DataFrame, delivery: Delivery) -> None:
+        with cached(changed):
+            store(changed, delivery)
+            if gold.has(delivery):
+                lake.serving(topic).upsert(changed, keys, delivery)
+
+    receive = store_and_serve if is_served else store
     writer = deliver_to(window_counts(watermarked(silver, topic), topic), receive).outputMode("update")
     return start(lake.spark, writer, checkpoint(lake, "upserts", topic), every)
 
@@ -137,7 +150,7 @@ def run_lakehouse(
         "bronze": start_bronze,
         "silver": start_silver,
         "gold": partial(start_gold, serving=serving),
-        "upserts": start_gold_upserts,
+        "upserts": partial(start_gold_upserts, is_served=serving == "upsert"),
         "closed": start_closed_windows,
         "changes": start_gold_changes,
     }
@@ -145,6 +158,8 @@ def run_lakehouse(
         raise ValueError(f"unknown layer in {list(layers)}; choose from {', '.join(starters)}")
     if "bronze" in layers and broker is None:
         raise ValueError("the Bronze layer needs a broker to read from")
+    if serving == "upsert" and "gold" in layers:
+        raise ValueError("serving by 'upsert' needs the layer 'upserts' in place of 'gold'")
 
     def source(layer: str, topic: Topic) -> DataFrame:
         if layer == "bronze":
