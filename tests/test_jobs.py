@@ -162,6 +162,19 @@ def test_a_day_of_operations_from_the_command_line(spark, lake, tmp_path, capsys
     assert rows(spark.read.parquet(str(tmp_path / "incidents"))) == [("a", at(26), at(35), 10, 10, 0)]
 
 
+def test_recovering_from_a_replay_and_a_new_field_from_the_command_line(spark, lake, tmp_path, capsys):
+    first = record(AUTH, 0, failure(at())) | {"raw_json": json.dumps({"site": "north", "port": 2**40})}
+    landed = [first, first | {"ingestion_timestamp": at(60)}, record(AUTH, 1, failure(at())) | {"raw_json": None}]
+    lake.bronze(AUTH).append(frame(spark, landed, schemas.BRONZE))
+    assert main(["repair", lake.root, AUTH.name, str(tmp_path / "repaired")]) == 0
+    assert json.loads(capsys.readouterr().out) == {"records": 2, "dropped_rows": 1}
+    for fields in ("site string", "port bigint"):
+        assert main(["reprocess", lake.root, AUTH.name, "--fields", fields]) == 0
+    assert_same_rows(lake.silver(AUTH).read().select("site", "port"), [("north", 2**40)] * 2 + [(None, None)])
+    hourly = ["hourly", lake.root, "--topic", AUTH.name]
+    assert [main(hourly), main([*hourly, "--max-malformed", "100"])] == [1, 0]
+
+
 @pytest.mark.parametrize("command", ["compact", "vacuum", "extract"])
 @pytest.mark.parametrize("topic", [[], ["audit_logs"]], ids=["missing", "unknown"])
 def test_topic_commands_need_a_known_topic(lake, command, topic):

@@ -13,7 +13,6 @@ QUERIES_WITH_SHORT_CUTS = [
     "blocked_then_login_stream",
     "bronze_replay_dedup",
     "brute_force_incidents",
-    "consumer_backlog_timeline",
     "consumer_lag_by_partition",
     "firewall_traffic_classifier",
     "flood_targets",

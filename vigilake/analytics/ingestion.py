@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.columns import or_zero, percentiles
 from vigilake.functions.time import MINUTE, SECOND, floor_time, micros_between
-from vigilake.operators.bronze import PARTITION, RECORD_ID, offset_words, split_by_repeats
+from vigilake.operators.bronze import PARTITION, RECORD_ID, offset_words
 from vigilake.operators.ordered import neighbours
 from vigilake.operators.skew import Lookup
 from vigilake.sources.scratch import materialize
@@ -79,11 +79,12 @@ def consumer_lag(records: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def backlog_timeline(bronze: DataFrame) -> DataFrame:
     """Per topic and minute, the records sent, the records landed, and the backlog left at its end."""
-    times = bronze.select(*RECORD_ID, "kafka_timestamp", "ingestion_timestamp").toDF(*RECORD_ID, "sent", "landed")
-    single, suspect = split_by_repeats(times)
-    earliest = suspect.groupBy(*RECORD_ID).agg(F.min("sent").alias("sent"), F.min("landed").alias("landed"))
-    moves = single.unionByName(earliest).unpivot("topic", ["sent", "landed"], "move", "moment")
-    minutes = moves.groupBy("topic", floor_time("moment", MINUTE).alias("minute_start")).agg(
+    records = bronze.groupBy(*RECORD_ID).agg(
+        floor_time(F.min("kafka_timestamp"), MINUTE).alias("sent"),
+        floor_time(F.min("ingestion_timestamp"), MINUTE).alias("landed"),
+    )
+    moves = records.unpivot("topic", ["sent", "landed"], "move", "minute_start")
+    minutes = moves.groupBy("topic", "minute_start").agg(
         *[F.count_if(F.col("move") == move).alias(move) for move in ("sent", "landed")]
     )
     so_far = Window.partitionBy("topic").orderBy("minute_start")

@@ -14,13 +14,15 @@ from datetime import date
 from typing import get_args
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from vigilake.analytics.quality import MAX_MALFORMED_PERCENT
 from vigilake.functions.time import utc_today
 from vigilake.jobs.compaction import compact_table, compact_topic
 from vigilake.jobs.daily import backfill_reports, extract_metrics, run_daily
 from vigilake.jobs.hourly import run_hourly
 from vigilake.jobs.increments import run_merges
-from vigilake.jobs.rebuild import refresh_gold, set_faults_aside
+from vigilake.jobs.rebuild import refresh_gold, repair_bronze, reprocess_silver, set_faults_aside
 from vigilake.jobs.reconcile import layer_counts
 from vigilake.jobs.retention import Cleanup, vacuum_table, vacuum_topic
 from vigilake.operators.bronze import to_messages
@@ -64,7 +66,7 @@ def detect(lake: Lakehouse, args: argparse.Namespace) -> None:
 
 def hourly(lake: Lakehouse, args: argparse.Namespace) -> int:
     """Validate Bronze, compact and refresh Gold; fails if a topic does not pass."""
-    validations = run_hourly(lake, args.topic or TOPICS, since=args.since)
+    validations = run_hourly(lake, args.topic or TOPICS, args.max_malformed, args.since)
     for validation in validations:
         _emit(**validation._asdict())
     return 0 if all(validation.passed for validation in validations) else 1
@@ -110,6 +112,19 @@ def refresh(lake: Lakehouse, args: argparse.Namespace) -> None:
     refresh_gold(lake, args.topic)
 
 
+def reprocess(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Rebuild a topic's Silver table from Bronze, with new or retyped fields. Stop its stream first."""
+    changed = StructType.fromDDL(args.fields) if args.fields else []
+    payload = {field.name: field for field in (*lake.payload(args.topic), *changed)}
+    reprocess_silver(lake, args.topic, lake.bronze(args.topic).read(), StructType(list(payload.values())))
+
+
+def repair(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Copy a topic's Bronze table without the records that were landed again."""
+    repaired = repair_bronze(lake.bronze(args.topic).read(), args.output)
+    _emit_rows(repaired.selectExpr("count(*) AS records", "coalesce(sum(landings - 1), 0) AS dropped_rows"))
+
+
 def quarantine(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Split a topic's Bronze rows into a table of accepted ones and one of faulty ones."""
     _, faulty = set_faults_aside(lake, args.topic, lake.bronze(args.topic).read())
@@ -165,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vigilake", description="A lakehouse for security telemetry.")
     commands = parser.add_subparsers(required=True, metavar="command")
     options: dict[Command, argparse.ArgumentParser] = {}
-    per_topic = (compact, vacuum, extract, refresh, quarantine, backfill, resend)
+    per_topic = (compact, vacuum, extract, refresh, reprocess, repair, quarantine, backfill, resend)
     for command in (stream, detect, hourly, daily, merge, *per_topic, tidy, reconcile, query):
         options[command] = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options[command].set_defaults(command=command, jdbc_url=None)
@@ -184,6 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (hourly, merge):
         options[command].add_argument("--since", type=date.fromisoformat, help="first date to examine; default: all")
     _add_stream_options(options[stream])
+    options[hourly].add_argument("--max-malformed", type=float, default=MAX_MALFORMED_PERCENT, metavar="PERCENT")
+    options[reprocess].add_argument("--fields", help="as in 'site string, schema_rev int'")
+    options[repair].add_argument("output", help="a new Parquet folder")
     options[merge].add_argument("--before", type=date.fromisoformat, help="first unfinished date; default: today (UTC)")
     options[daily].add_argument("--date", type=date.fromisoformat, help="report date; default: today (UTC)")
     options[resend].add_argument("kafka", metavar="servers")

@@ -37,6 +37,10 @@ class Lakehouse:
     def silver(self, topic: Topic) -> Table:
         return self.table(f"silver/{topic.name}", topic.silver_schema, split_by="ingestion_timestamp")
 
+    def payload(self, topic: Topic) -> StructType:
+        """The fields that the topic's Silver table holds now, which reprocessing may have changed."""
+        return self.silver(topic).schema()[len(schemas.ARRIVAL) :]
+
     def gold(self, topic: Topic) -> Table:
         return self.table(f"gold/{topic.metric}_metrics", topic.gold_schema)
 

@@ -16,7 +16,6 @@ from vigilake.operators.bronze import to_bronze
 from vigilake.operators.events import bad_events
 from vigilake.operators.gold import to_gold, watermarked, window_counts
 from vigilake.operators.silver import to_silver
-from vigilake.schemas import ARRIVAL
 from vigilake.sources.broker import Broker
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import cached
@@ -50,9 +49,8 @@ def start_bronze(lake: Lakehouse, topic: Topic, records: DataFrame, every: str |
 
 def start_silver(lake: Lakehouse, topic: Topic, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a stream of Bronze rows to the topic's Silver table, parsed by that table's current schema."""
-    silver = lake.silver(topic)
-    parsed = to_silver(bronze, payload=silver.schema()[len(ARRIVAL) :])
-    return start_landing(silver, parsed, checkpoint(lake, "silver", topic), every)
+    parsed = to_silver(bronze, lake.payload(topic))
+    return start_landing(lake.silver(topic), parsed, checkpoint(lake, "silver", topic), every)
 
 
 def publish(lake: Lakehouse, topic: Topic, counts: DataFrame, delivery: Delivery, serving: ServingMode) -> None:
