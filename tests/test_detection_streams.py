@@ -88,6 +88,17 @@ def test_copies_are_removed_across_restarts(spark, tmp_path, lake, awkward):
     assert_same_rows(unique_messages(lake, API).read(), expected(awkward, "api_request_dedup_stream"))
 
 
+def test_a_flood_of_one_message_is_thinned_before_the_shuffle(spark, tmp_path, lake):
+    inbox = Inbox(spark, tmp_path, API.silver_schema)
+    lookalikes = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null")]
+    messages = [event(at(), method=method, endpoint=endpoint) for method, endpoint in lookalikes]
+    inbox.add([messages[0]] * 30_000 + messages)
+    query = start_dedup(lake, API, inbox.stream)
+    supervise([query])
+    assert_same_rows(unique_messages(lake, API).read().select("method", "endpoint"), lookalikes)
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_alerts_do_not_depend_on_batch_boundaries(spark, tmp_path, lake, awkward):
     in_order = select(awkward, "FROM auth_logs ORDER BY ingestion_timestamp")
     moments = [list(group) for _, group in groupby(in_order, key=lambda row: row["ingestion_timestamp"])]

@@ -1,5 +1,9 @@
 """Removing resent and replayed messages from a stream."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vigilake.operators.events import timed
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
-from vigilake.streaming.runner import deliver_to, start, unless_applied
+from vigilake.streaming.runner import start_landing
 from vigilake.topics import Topic
 
 
@@ -19,14 +23,22 @@ def unique_messages(lake: Lakehouse, topic: Topic) -> Table:
     return lake.table(f"silver/{topic.name}_unique", topic.payload)
 
 
+def _without_nearby_copies(messages: DataFrame) -> DataFrame:
+    """One row per `digest` in each Arrow batch, so that a flood of one message is not shuffled to one task."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    return messages.mapInArrow(first_copies, messages.schema)
+
+
 def start_dedup(lake: Lakehouse, topic: Topic, silver: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each different payload with an event time to `unique_messages` once, however late its copies come.
 
-    This is an aggregation rather than `dropDuplicates`, which would shuffle every copy of a message to one
-    task: copies are combined where they are read. A message is new if all its copies are of one micro-batch.
+    No message can ever be forgotten, so the state holds only its SHA-256 digest: 32 bytes, however long it is.
     """
-    table = unique_messages(lake, topic)
-    sightings = timed(silver).withColumn("batch", F.current_timestamp())
-    messages = sightings.groupBy(*topic.payload.names).agg((F.min("batch") == F.max("batch")).alias("is_new"))
-    writer = deliver_to(messages.where("is_new").drop("is_new"), unless_applied(table, table.append))
-    return start(lake.spark, writer.outputMode("update"), lake.checkpoint(stream_name(topic)), every)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*topic.payload.names)), 256))
+    messages = timed(silver).select(*topic.payload.names, digest.alias("digest"))
+    unique = _without_nearby_copies(messages).dropDuplicates(["digest"]).drop("digest")
+    return start_landing(unique_messages(lake, topic), unique, lake.checkpoint(stream_name(topic)), every)
