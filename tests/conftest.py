@@ -11,6 +11,7 @@ from vigilake.plans.catalog import all_queries
 from vigilake.session import get_spark
 from vigilake.sources.jdbc import Database
 from vigilake.sources.lake import Lakehouse
+from vigilake.sources.table import Table
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,20 @@ def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def before_next_commit(monkeypatch) -> Callable[[Callable[[], object]], None]:
+    """Lets a rival job run after the next write has computed its rows, but before it commits them."""
+    commit, rivals = Table.commit, []
+
+    def commit_after_rival(*arguments, **options) -> None:
+        if rivals:
+            rivals.pop()()
+        commit(*arguments, **options)
+
+    monkeypatch.setattr(Table, "commit", commit_after_rival)
+    return rivals.append
+
+
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     """An in-memory Derby database inside Spark's own process; it opens no port."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at
 from tests.comparison import assert_same_rows
+from vigilake.concurrency import side_by_side
 from vigilake.operators.frames import small_frame
 from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.files import Folder
@@ -132,6 +133,27 @@ def test_a_commit_that_loses_a_race_is_applied_to_the_winner(spark, table, count
     assert_same_rows(table.read(), FIRST + SECOND)
 
 
+@pytest.mark.parametrize("stored", [[], [(at(), "a", 1)]], ids=["new date", "stored date"])
+def test_upserts_that_overlap_in_time_keep_each_others_rows(table, counts, before_next_commit, stored):
+    ours, theirs = [(at(1), "ours", 2)], [(at(1), "theirs", 3), (at(2), "theirs", 4)]
+    table.replace(counts(stored))
+    before_next_commit(lambda: table.upsert(counts(theirs), ["moment"]))
+    table.upsert(counts(ours), ["moment"])
+    assert_same_rows(table.read(), [*stored, *ours, theirs[1]])
+
+
+def test_a_delivery_that_two_writers_make_at_once_is_applied_once(table, counts, before_next_commit):
+    before_next_commit(lambda: table.append(counts(FIRST), Delivery("stream")))
+    table.append(counts(FIRST), Delivery("stream"))
+    assert_same_rows(table.read(), FIRST)
+
+
+def test_threads_that_commit_at_once_each_get_a_version(spark, table):
+    deliveries = [Delivery(f"job-{number}") for number in range(8)]
+    side_by_side(spark, lambda delivery: table.commit([], COUNTS, lambda base: [], [delivery]), deliveries)
+    assert table.version().number == len(deliveries) and table.version().has_all(deliveries)
+
+
 def test_a_missing_table_without_a_schema_cannot_be_read(table):
     with pytest.raises(FileNotFoundError):
         table.read()

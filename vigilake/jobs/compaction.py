@@ -14,7 +14,7 @@ from vigilake.jobs.inventory import data_files, stored_folders
 from vigilake.operators.frames import union_all
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import BATCH, Table, day_of
-from vigilake.sources.versions import Version
+from vigilake.sources.versions import Version, WriteConflict
 from vigilake.topics import Topic
 
 # A folder whose files average this share of the target is left alone, so it is not rewritten every hour.
@@ -82,7 +82,7 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
 
     def merged_folders(latest: Version) -> set[str]:
         if latest.landed_through != version.landed_through or not merged <= set(latest.folders):
-            raise RuntimeError(f"{table.folder.path} was rewritten by another job during compaction")
+            raise WriteConflict(f"{table.folder.path} was rewritten by another job during compaction")
         return merged
 
     staged = list(chain.from_iterable(side_by_side(table.spark, rewrite, backlog)))

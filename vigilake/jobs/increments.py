@@ -60,15 +60,18 @@ def merge_into_gold(lake: Lakehouse, topic: Topic, silver: DataFrame) -> list[da
     counts = sliding_sums(events, [*topic.keys, "landed"], {topic.count_column: F.lit(1)})
     increments = materialize(counts, split_by="landed")
     reach = sorted(increments.groupBy("landed").agg(F.collect_set(table.day)).collect())
-    for day, window_days in reach:
+
+    def with_increment(day: date, stored: DataFrame) -> DataFrame:
         increment = increments.where(F.col("landed") == day).withColumnRenamed("landed", "first_merged")
-        both = table.read_days(window_days).unionByName(increment.withColumn("last_merged", F.lit(day)))
-        merged = both.groupBy("window_start", "window_end", *topic.keys).agg(
+        both = stored.unionByName(increment.withColumn("last_merged", F.lit(day)))
+        return both.groupBy("window_start", "window_end", *topic.keys).agg(
             F.sum(topic.count_column).alias(topic.count_column),
             F.min("first_merged").alias("first_merged"),
             F.max("last_merged").alias("last_merged"),
         )
-        table.replace_days(window_days, merged, _delivery(day))
+
+    for day, window_days in reach:
+        table.revise(partial(with_increment, day), _delivery(day), days=window_days)
     return [day for day, _ in reach]
 
 
@@ -97,11 +100,10 @@ def merge_threat_profiles(lake: Lakehouse, silver: SilverTables) -> list[date]:
     additions = daily.withColumns({"active_dates": F.array("event_date"), "change": F.lit(None).cast("string")})
     is_stored = F.col("change").isNotNull()
     change = F.when(F.bool_and(is_stored), "unchanged").when(F.bool_or(is_stored), "updated").otherwise("inserted")
-    profiles = (
-        table.read()
-        .unionByName(additions.drop("event_date"))
-        .groupBy("ip")
-        .agg(
+
+    def with_additions(stored: DataFrame) -> DataFrame:
+        addresses = stored.unionByName(additions.drop("event_date")).groupBy("ip")
+        return addresses.agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             *[F.sum(name).alias(name) for name in PROFILE_COUNTS.values()],
@@ -109,8 +111,8 @@ def merge_threat_profiles(lake: Lakehouse, silver: SilverTables) -> list[date]:
             F.array_distinct(F.flatten(F.collect_list("active_dates"))).alias("active_dates"),
             change.alias("change"),
         )
-    )
-    table.commit(table.stage(profiles), profiles.schema, lambda base: base.folders, [*map(_delivery, days)])
+
+    table.revise(with_additions, *map(_delivery, days))
     return days
 
 

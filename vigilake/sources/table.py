@@ -12,6 +12,7 @@ import time
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from vigilake.functions.time import midnight, utc_date
 from vigilake.operators.frames import union_all, upserted
 from vigilake.schemas import LONG
 from vigilake.sources.files import Folder, write_parquet
-from vigilake.sources.versions import Delivery, Version, Versions
+from vigilake.sources.versions import Delivery, Version, Versions, WriteConflict
 
 LANDING = "landing"
 BATCH = "batch"
@@ -166,11 +167,16 @@ class Table:
         if staged or not unless_empty:
             self.commit(staged, rows.schema, lambda base: base.folders, [delivery], landed_through)
 
-    def replace_days(self, days: Iterable[date], rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Drop what is stored under those dates and add `rows`, in one step."""
-        if not self.has(delivery):
-            dropped = set(days)
-            self.commit(self.stage(rows), rows.schema, lambda base: _folders_of(base, dropped), [delivery])
+    def revise(
+        self, change: Callable[[DataFrame], DataFrame], *deliveries: Delivery, days: Iterable[date] = (_FIRST_DAY,)
+    ) -> None:
+        """Replace the rows stored under those dates by `change` of them. A table that is not split needs no dates."""
+        schema = self.schema()
+
+        def changed(stored: list[str]) -> list[str]:
+            return self.stage(change(self.read_folders(stored, schema)))
+
+        self._rewrite(set(days), changed, schema, deliveries)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], delivery: Delivery | None = None) -> None:
         """Insert `rows` in place of stored rows with equal keys. `split_by`, if set, must be one of the keys.
@@ -179,12 +185,16 @@ class Table:
         """
         if self.has(delivery) or not (staged := self.stage(rows)):
             return
-        revised = self.days() & set(map(day_of, staged))
-        folders = [folder for folder in staged if day_of(folder) not in revised]
-        if revised:
-            updates = self.read_folders(set(staged) - set(folders), rows.schema)
-            folders += self.stage(upserted(self.read_days(revised), updates, keys))
-        self.commit(folders, rows.schema, lambda base: _folders_of(base, revised), [delivery])
+
+        def merged(stored: list[str]) -> list[str]:
+            if not stored:
+                return staged
+            revised = set(map(day_of, stored))
+            of_new_days = [folder for folder in staged if day_of(folder) not in revised]
+            updates = self.read_folders(set(staged) - set(of_new_days), rows.schema)
+            return of_new_days + self.stage(upserted(self.read_folders(stored, self.schema()), updates, keys))
+
+        self._rewrite(set(map(day_of, staged)), merged, rows.schema, [delivery])
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which no reader sees until they are committed. No rows make no folder."""
@@ -206,10 +216,13 @@ class Table:
     ) -> None:
         """Make the staged folders current, instead of those that `in_place_of` picks from the current version.
 
-        If another writer commits first, the change is applied again to that writer's version.
+        If another writer commits first, the change is applied again to that writer's version, unless that
+        writer made the same deliveries.
         """
         for _ in range(_COMMIT_ATTEMPTS):
             base = self.version()
+            if base.has_all(deliveries):
+                return
             dropped = set(in_place_of(base))
             version = Version(
                 number=base.number + 1,
@@ -225,6 +238,30 @@ class Table:
                 return
         raise RuntimeError(f"other writers keep changing {self.folder.path}")
 
+    def _rewrite(
+        self,
+        days: set[date],
+        restage: Callable[[list[str]], list[str]],
+        schema: StructType,
+        deliveries: Sequence[Delivery | None],
+    ) -> None:
+        """Swap some dates' folders for those that `restage` makes of them, starting over if they change meanwhile."""
+
+        def unless_changed(stored: list[str], base: Version) -> list[str]:
+            if _folders_of(base, days) != stored:
+                raise WriteConflict(f"{self.folder.path} was changed by another job")
+            return stored
+
+        for _ in range(_COMMIT_ATTEMPTS):
+            seen = self.version()
+            if seen.has_all(deliveries):
+                return
+            stored = _folders_of(seen, days)
+            with suppress(WriteConflict):
+                self.commit(restage(stored), schema, partial(unless_changed, stored), deliveries)
+                return
+        raise RuntimeError(f"other writers keep changing {self.folder.path}")
+
     def _schema(self, version: Version) -> StructType:
         if version.schema is not None:
             return StructType.fromJson(version.schema)

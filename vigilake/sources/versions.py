@@ -1,13 +1,22 @@
 """The numbered pointer files that say which folders of a table are current."""
 
 import json
+import threading
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from vigilake.sources.files import Folder
 
+# By table path. Not every store refuses to rename onto an existing file, so threads take turns.
+_commit_locks: dict[str, AbstractContextManager] = {}
+
+
+class WriteConflict(RuntimeError):
+    """Another writer has replaced rows that a write was computed from."""
+
 
 class Delivery(NamedTuple):
     """Names a batch of input, so that a table can tell when it is offered again. Numbers rise per source."""
@@ -31,6 +40,13 @@ class Version:
     def has(self, delivery: Delivery) -> bool:
         return self.deliveries.get(delivery.source, -1) >= delivery.number
 
+    def has_all(self, deliveries: Iterable[Delivery | None]) -> bool:
+        """Whether a write of these deliveries is a repeat. One that repeats only some of them is an error."""
+        verdicts = {self.has(delivery) for delivery in deliveries if delivery is not None}
+        if len(verdicts) > 1:
+            raise RuntimeError("another job has applied a part of this input; run again for the rest")
+        return verdicts == {True}
+
 
 class Versions:
     """A table's versions. Number 0 precedes all batch writes and has no file."""
@@ -57,7 +73,8 @@ class Versions:
 
     def add(self, version: Version) -> None:
         """Make a version current. Raises `FileExistsError` if another writer has taken its number."""
-        self._folder.create_text(_file_name(version.number), json.dumps(asdict(version)))
+        with _commit_locks.setdefault(self._folder.path, threading.Lock()):
+            self._folder.create_text(_file_name(version.number), json.dumps(asdict(version)))
         self._last_seen = version
 
 

@@ -63,8 +63,7 @@ def start_attack_sessions(lake: Lakehouse, firewall: DataFrame, every: str | Non
             earliest = pieces.agg(stored_day(shift(F.min("first_event"), -MAX_GAP))).first()[0]
             if earliest is not None:
                 within_reach = [day for day in table.days() if day >= earliest]
-                merged = join_pieces(table.read_days(within_reach).unionByName(pieces))
-                table.replace_days(within_reach, merged, delivery)
+                table.revise(lambda stored: join_pieces(stored.unionByName(pieces)), delivery, days=within_reach)
 
     needed = firewall.where(FIREWALL.is_bad).select("timestamp", "action", "source_ip", "threat_level")
     return start(lake.spark, deliver_to(needed, receive), lake.checkpoint(STREAM_NAME), every)
