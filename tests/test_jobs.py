@@ -12,8 +12,10 @@ from vigilake.functions.time import utc_today
 from vigilake.jobs import daily
 from vigilake.jobs.daily import backfill_reports, extract_metrics, run_daily
 from vigilake.jobs.hourly import run_hourly
-from vigilake.jobs.increments import merge_into_gold, merged_gold, threat_profiles
+from vigilake.jobs.increments import merge_into_gold, merge_threat_profiles, merged_gold, threat_profiles
 from vigilake.jobs.rebuild import refresh_gold, reprocess_silver, set_faults_aside
+from vigilake.jobs.reconcile import audit_gold
+from vigilake.operators.gold import to_gold
 from vigilake.operators.silver import accepting_quoted
 from vigilake.sources.broker import RecordFiles
 from vigilake.sources.lake import Lakehouse
@@ -104,6 +106,49 @@ def test_merging_corrects_old_windows_and_skips_applied_dates(spark, lake):
     assert [row[2:] for row in rows(merged_gold(lake, AUTH).read())] == [("a", 2, MONDAY, TUESDAY)] * 5
 
 
+@pytest.mark.parametrize(("rival_lands", "count"), [(at(30), 1), (at(days=1), 2)], ids=["same date", "other date"])
+def test_merges_that_overlap_in_time_count_each_date_once(spark, lake, before_next_commit, rival_lands, count):
+    def merge(landed) -> None:
+        merge_into_gold(lake, AUTH, frame(spark, [failure(at(30), "a", landed=landed)], AUTH.silver_schema))
+
+    before_next_commit(lambda: merge(rival_lands))
+    merge(at(30))
+    assert rows(merged_gold(lake, AUTH).read().select(AUTH.count_column)) == [(count,)] * 5
+
+
+def test_a_merge_that_another_has_partly_done_fails_and_can_be_run_again(spark, lake, before_next_commit):
+    def merge(days: int) -> list[date]:
+        logins = [failure(at(days=day), "a") for day in range(days)]
+        return merge_threat_profiles(lake, {AUTH: frame(spark, logins, AUTH.silver_schema)})
+
+    before_next_commit(lambda: merge(1))
+    with pytest.raises(RuntimeError, match="run again"):
+        merge(2)
+    assert merge(2) == [TUESDAY]
+    assert rows(threat_profiles(lake).read().select("ip", "failed_logins")) == [("a", 2)]
+
+
+def test_audit_finds_errors_that_cancel_out_in_the_total(spark):
+    def logins(*addresses: str | None):
+        sound_day = [failure(at(days=1, minutes=30), None)]
+        return frame(spark, [*(failure(at(30), ip) for ip in addresses), *sound_day], AUTH.silver_schema)
+
+    silver = logins(None, "lost", "short", "short", "doubled")
+    gold = to_gold(logins(None, "stray", "short", "doubled"), AUTH)
+    audited = audit_gold(gold.union(gold.where("source_ip = 'doubled'")), silver, AUTH)
+    assert_same_rows(audited.drop("topic"), [(MONDAY, 20, 5, 5, 5, 5, False), (TUESDAY, 5, 0, 0, 0, 0, True)])
+
+
+def test_audit_fails_from_the_command_line_until_gold_is_refreshed(spark, lake, capsys):
+    broken_clock = failure(at(), "a") | {"timestamp": "0001-01-01"}
+    lake.silver(AUTH).append(frame(spark, [broken_clock], AUTH.silver_schema))
+    assert main(["audit", lake.root, AUTH.name]) == 1
+    findings = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [(day["window_date"], day["missing_rows"]) for day in findings] == [("0000-12-31", 4), ("0001-01-01", 1)]
+    refresh_gold(lake, AUTH)
+    assert main(["audit", lake.root, AUTH.name, "--table", "gold/brute_force_metrics"]) == 0
+
+
 def test_every_row_is_either_accepted_or_quarantined(spark, lake):
     # These damaged messages are made up for the test.
     faults = {" ": "empty", "[{}]": "not_an_object", '{"port": "22"}': "wrong_type", "{}": "no_event_time"}

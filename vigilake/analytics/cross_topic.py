@@ -5,16 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from vigilake.analytics.logins import successes_after_failures
 from vigilake.functions.columns import known, one_if, or_zero, sum_if
 from vigilake.functions.time import DAY, HOUR, floor_time, micros_between, utc_date
 from vigilake.operators.events import SilverTables, all_bad_events, bad_events, timed
 from vigilake.operators.frames import union_all
+from vigilake.operators.gold import to_gold
 from vigilake.operators.skew import Lookup
 from vigilake.operators.windows import sliding_sums
 from vigilake.sources.scratch import materialize
-from vigilake.topics import API, AUTH, FIREWALL
+from vigilake.topics import API, AUTH, FIREWALL, Topic
 
 CANDIDATE_BAN_THRESHOLDS = (1, 3, 10, 30, 100, 300)
+CANDIDATE_ALERT_THRESHOLDS = (1, 2, 3, 5, 10, 20, 50, 100)
 
 # Where each topic keeps the common columns of the unified table, if it has them.
 _COMMON_COLUMNS = {
@@ -74,6 +77,68 @@ def intrusion_chains(silver: SilverTables) -> DataFrame:
     return logins.agg(earliest.alias("first_login"), F.count_distinct("username").alias("accounts"))
 
 
+def use_after_break_ins(auth: DataFrame, api: DataFrame) -> DataFrame:
+    """Per account with a likely break-in, the API requests that were granted to it after the first one.
+
+    A client is new if none of its requests was granted to the account until then.
+    """
+    break_ins = successes_after_failures(auth).where(known("username")).groupBy("username")
+    accounts = Lookup(materialize(break_ins.agg(F.min("login_time").alias("broken_into_at"))), ["username"])
+    granted = timed(api.where(known("username", "client_ip") & F.col("status").between(200, 299)))
+    is_after = F.col("event_time") > F.col("broken_into_at")
+    clients = (
+        accounts.join(granted.select("username", "client_ip", "event_time"))
+        .groupBy("username", "broken_into_at", "client_ip")
+        .agg(
+            F.count_if(is_after).alias("requests"),
+            F.bool_and(is_after).alias("is_new"),
+            F.max("event_time").alias("last_request"),
+        )
+    )
+    in_use = clients.where(F.col("requests") > 0).groupBy("username", "broken_into_at")
+    return in_use.agg(
+        F.sum("requests").alias("requests"),
+        F.count("*").alias("clients"),
+        F.count_if("is_new").alias("new_clients"),
+        sum_if(F.col("is_new"), "requests").alias("new_client_requests"),
+        F.max("last_request").alias("last_request"),
+    )
+
+
+def alert_volumes(silver: DataFrame, topic: Topic, thresholds: Sequence[int] = CANDIDATE_ALERT_THRESHOLDS) -> DataFrame:
+    """Per date and candidate threshold on the Gold count, the `windows` that reach it and the `addresses` behind them.
+
+    Gold has no threshold of its own. These are the alerts that a dashboard would raise with one: per window, or
+    once per address and date. A threshold that nothing reaches on a date has no row.
+    """
+    count, day = F.col(topic.count_column), utc_date("window_start").alias("window_date")
+    tallies = [
+        F.struct(F.lit(threshold).alias("min_count"), F.count_if(count >= threshold).alias("windows"))
+        for threshold in thresholds
+    ]
+    addresses = to_gold(silver.where(known(topic.address)), topic).groupBy(day, topic.address)
+    return (
+        addresses.agg(F.array(*tallies).alias("tallies"))
+        .select("window_date", F.inline("tallies"))
+        .where(F.col("windows") > 0)
+        .groupBy(F.lit(topic.name).alias("topic"), "window_date", "min_count")
+        .agg(F.sum("windows").alias("windows"), F.count("*").alias("addresses"))
+    )
+
+
+def return_rates(silver: SilverTables) -> DataFrame:
+    """Of the addresses that first misbehaved in a topic on a date, how many did so again each number of days later.
+
+    The day at which the share levels off tells how long a ban or a threat listing is worth keeping.
+    """
+    active = _offences(silver).select("topic", "ip", "event_date").distinct()
+    dated = active.withColumn("first_date", F.min("event_date").over(Window.partitionBy("topic", "ip")))
+    returns = dated.groupBy("topic", "first_date", F.datediff("event_date", "first_date").alias("days_later"))
+    # All of a cohort is active on its first date, so its greatest count is its size.
+    cohort_size = F.max("addresses").over(Window.partitionBy("topic", "first_date"))
+    return returns.agg(F.count("*").alias("addresses")).withColumn("share", F.col("addresses") / cohort_size)
+
+
 def ban_costs(silver: SilverTables, thresholds: Sequence[int] = CANDIDATE_BAN_THRESHOLDS) -> DataFrame:
     """Per candidate threshold, what banning an address for the date after one with that many bad events would do.
 

@@ -152,6 +152,29 @@ def rule_leaks(firewall: DataFrame) -> DataFrame:
     return counted.where(F.col("leaks") > 0)
 
 
+def opened_services(firewall: DataFrame, min_blocks: int = 3) -> DataFrame:
+    """The inside ports that first let outside traffic in after blocking it `min_blocks` times or more.
+
+    A port that was always shut and then opens points to a changed rule or to a way around one.
+    """
+    service = ["destination_ip", "destination_port"]
+    inbound = firewall.where(is_inside("destination_ip") & ~is_inside("source_ip") & known("destination_port"))
+    admitted = timed(inbound.where(_is_allowed())).groupBy(*service)
+    openings = materialize(
+        admitted.agg(
+            F.min("event_time").alias("opened_at"),
+            F.count("*").alias("allowed_connections"),
+            F.count_distinct("source_ip").alias("allowed_sources"),
+        )
+    )
+    blocks = bad_events(inbound, FIREWALL).select(*service, "event_time")
+    before = Lookup(openings, service).join(blocks, condition=F.col("event_time") < F.col("opened_at"))
+    counted = before.groupBy(*openings.columns).agg(
+        F.count("*").alias("blocked_before"), F.min("event_time").alias("shut_since")
+    )
+    return counted.where(F.col("blocked_before") >= min_blocks)
+
+
 def blocked_subnets(firewall: DataFrame, prefix_lengths: tuple[int, ...] = (8, 16, 24)) -> DataFrame:
     """Blocked traffic per IPv4 network, and the allowed traffic that banning the network would hit."""
     sources = (

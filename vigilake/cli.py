@@ -23,7 +23,7 @@ from vigilake.jobs.daily import backfill_reports, extract_metrics, run_daily
 from vigilake.jobs.hourly import run_hourly
 from vigilake.jobs.increments import run_merges
 from vigilake.jobs.rebuild import refresh_gold, repair_bronze, reprocess_silver, set_faults_aside
-from vigilake.jobs.reconcile import layer_counts
+from vigilake.jobs.reconcile import audit_gold, layer_counts
 from vigilake.jobs.retention import Cleanup, vacuum_table, vacuum_topic
 from vigilake.operators.bronze import to_messages
 from vigilake.plans.catalog import all_queries
@@ -146,6 +146,17 @@ def reconcile(lake: Lakehouse, args: argparse.Namespace) -> None:
     _emit_rows(layer_counts(lake, args.topic or TOPICS))
 
 
+def audit(lake: Lakehouse, args: argparse.Namespace) -> int:
+    """Print the dates on which a topic's Gold table differs from a recount of Silver; fails if there are any."""
+    gold = Table.open(lake.spark, f"{lake.root}/{args.table}") if args.table else lake.gold(args.topic)
+    dates = audit_gold(gold.read(), lake.silver(args.topic).read(), args.topic)
+    # As text, because a broken clock can give a date that Python cannot hold.
+    differing = dates.where("NOT is_exact").withColumn("window_date", dates.window_date.cast("string")).collect()
+    for row in sorted(differing):
+        _emit(**row.asDict())
+    return 1 if differing else 0
+
+
 def query(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Run a ready-made query on a lakehouse or a folder of exported tables."""
     result = all_queries()[args.name](lake.spark, lake.root)
@@ -180,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vigilake", description="A lakehouse for security telemetry.")
     commands = parser.add_subparsers(required=True, metavar="command")
     options: dict[Command, argparse.ArgumentParser] = {}
-    per_topic = (compact, vacuum, extract, refresh, reprocess, repair, quarantine, backfill, resend)
+    per_topic = (compact, vacuum, extract, refresh, reprocess, repair, quarantine, backfill, resend, audit)
     for command in (stream, detect, hourly, daily, merge, *per_topic, tidy, reconcile, query):
         options[command] = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options[command].set_defaults(command=command, jdbc_url=None)
@@ -205,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     options[merge].add_argument("--before", type=date.fromisoformat, help="first unfinished date; default: today (UTC)")
     options[daily].add_argument("--date", type=date.fromisoformat, help="report date; default: today (UTC)")
     options[resend].add_argument("kafka", metavar="servers")
+    options[audit].add_argument("--table", help="the path below the root of another table with the topic's counts")
     options[tidy].add_argument("table", help="its path below the root")
     options[query].add_argument("name", choices=all_queries(), metavar="name")
     options[query].add_argument("--output", help="a new Parquet folder; default: show the first rows")

@@ -1,4 +1,4 @@
-"""Row counts across the layers, which show whether a record was lost or doubled on its way."""
+"""Comparisons across the layers, which show whether a record was lost or doubled on its way."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.columns import or_zero
+from vigilake.functions.time import utc_date
 from vigilake.operators.frames import union_all
+from vigilake.operators.gold import to_gold
 from vigilake.sources.lake import Lakehouse
 from vigilake.topics import TOPICS, Topic
 
@@ -26,3 +28,27 @@ def layer_counts(lake: Lakehouse, topics: Sequence[Topic] = TOPICS) -> DataFrame
         *[F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in layers],
         or_zero(F.sum("weight")).alias("gold_total"),
     )
+
+
+def audit_gold(gold: DataFrame, silver: DataFrame, topic: Topic) -> DataFrame:
+    """Per date on which windows start, how a Gold or serving table differs from a recount of Silver.
+
+    A row is missing or surplus if only one side has its window and keys, miscounted if both have them with
+    different counts, and repeated if the table holds them again. Totals alone would let such errors cancel out.
+    """
+    keys = ["window_start", *topic.keys]
+    published = gold.select(*keys, F.col(topic.count_column).alias("stored"))
+    recounted = to_gold(silver, topic).select(*keys, F.col(topic.count_column).alias("expected"))
+    both = published.unionByName(recounted, allowMissingColumns=True).groupBy(*keys)
+    windows = both.agg(
+        F.max("stored").alias("stored"), F.count("stored").alias("copies"), F.max("expected").alias("expected")
+    )
+    stored, expected = F.col("stored"), F.col("expected")
+    return windows.groupBy(F.lit(topic.name).alias("topic"), utc_date("window_start").alias("window_date")).agg(
+        F.count(expected).alias("expected_rows"),
+        F.count_if(stored.isNull()).alias("missing_rows"),
+        F.count_if(expected.isNull()).alias("surplus_rows"),
+        F.count_if(stored != expected).alias("miscounted_rows"),
+        (F.sum("copies") - F.count(stored)).alias("repeated_rows"),
+        F.bool_and(stored.eqNullSafe(expected) & (F.col("copies") == 1)).alias("is_exact"),
+    )

@@ -9,11 +9,12 @@ from vigilake.analytics import cross_topic, threat_intel
 from vigilake.functions.time import midnight
 from vigilake.jobs.increments import merge_threat_profiles, threat_profiles
 from vigilake.operators.events import latest_date
+from vigilake.operators.frames import union_all
 from vigilake.sources.datasets import read, read_silver
 from vigilake.sources.lake import Lakehouse
 from vigilake.streaming.correlation import logins_after_blocks, start_login_correlation
 from vigilake.streaming.replay import Replay, feed
-from vigilake.topics import AUTH, FIREWALL
+from vigilake.topics import API, AUTH, FIREWALL
 
 
 def unified_security_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,21 @@ def intrusion_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_topic.intrusion_chains(read_silver(spark, data_dir))
 
 
+def api_use_after_break_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the API granted to accounts after they were likely broken into, and how much of it to new clients."""
+    return cross_topic.use_after_break_ins(read(spark, data_dir, AUTH.name), read(spark, data_dir, API.name))
+
+
+def alert_threshold_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts a day each candidate threshold on the Gold counts would raise, for choosing one."""
+    return union_all(cross_topic.alert_volumes(rows, topic) for topic, rows in read_silver(spark, data_dir).items())
+
+
+def attacker_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's new attackers that is back on later days, for choosing how long bans last."""
+    return cross_topic.return_rates(read_silver(spark, data_dir))
+
+
 def ban_threshold_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad and the ordinary traffic that one-day bans would have stopped, for choosing their threshold."""
     return cross_topic.ban_costs(read_silver(spark, data_dir))

@@ -42,6 +42,11 @@ def firewall_rule_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return firewall.rule_leaks(read(spark, data_dir, FIREWALL.name))
 
 
+def newly_opened_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inside ports that had only blocked outside traffic and then began to let it in."""
+    return firewall.opened_services(read(spark, data_dir, FIREWALL.name))
+
+
 def blocked_subnet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocked traffic per /8, /16 and /24 network, and the allowed traffic that a ban would hit."""
     return firewall.blocked_subnets(read(spark, data_dir, FIREWALL.name))

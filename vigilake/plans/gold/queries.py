@@ -10,6 +10,8 @@ from vigilake.concurrency import side_by_side
 from vigilake.functions.time import midnight, utc_date
 from vigilake.jobs.increments import merge_into_gold, merged_gold
 from vigilake.jobs.rebuild import refresh_gold
+from vigilake.jobs.reconcile import audit_gold
+from vigilake.operators.events import latest_date
 from vigilake.operators.frames import union_all
 from vigilake.operators.gold import in_common_columns, to_gold
 from vigilake.sources import datasets
@@ -108,6 +110,14 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_gold(lake, AUTH).read()
 
 
+def gold_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and date, the windows that Gold lacks or miscounts if it was last refreshed at the latest midnight."""
+    lake, silver = Lakehouse.scratch(spark), datasets.read_silver(spark, data_dir)
+    had_landed = F.col("ingestion_timestamp") < midnight(latest_date(*silver.values()))
+    side_by_side(spark, lambda topic: refresh_gold(lake, topic, silver[topic].where(had_landed)), TOPICS)
+    return union_all(audit_gold(lake.gold(topic).read(), rows, topic) for topic, rows in silver.items())
+
+
 def stream_progress_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input, event-time progress and state growth of the failed-login stream, fed one ingestion date at a time."""
     lake, replay = Lakehouse.scratch(spark), _replay(spark, data_dir, AUTH)
