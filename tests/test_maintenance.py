@@ -14,7 +14,9 @@ from vigilake.sources import files
 from vigilake.sources.broker import RecordFiles
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
-from vigilake.streaming.medallion import run_lakehouse
+from vigilake.streaming.dedup import start_dedup, unique_messages
+from vigilake.streaming.medallion import closed_windows, run_lakehouse, start_closed_windows
+from vigilake.streaming.runner import supervise
 from vigilake.topics import AUTH
 
 
@@ -185,3 +187,15 @@ def test_a_table_that_is_not_split_by_date_is_compacted_too(spark, lake):
     table = Table.open(spark, f"{lake.root}/notes")
     assert compact_table(table) == 3 and file_count(table) == 1
     assert_same_rows(table.read(), logins(spark, [0, 1, 2]))
+
+
+@pytest.mark.parametrize(
+    ("start", "output", "total"), [(start_dedup, unique_messages, 3), (start_closed_windows, closed_windows, 10)]
+)
+def test_a_table_that_only_a_stream_writes_is_compacted_by_its_path(spark, lake, tmp_path, start, output, total):
+    inbox = Inbox(spark, tmp_path, AUTH.silver_schema)
+    for hours in ([1, 2], [1, 3]):
+        inbox.add(failure(at(hours=hour)) for hour in hours)
+        supervise([start(lake, AUTH, inbox.stream)])
+        assert compact_table(Table.open(spark, output(lake, AUTH).folder.path)) > 0
+    assert output(lake, AUTH).read().count() == total and file_count(output(lake, AUTH)) == 1

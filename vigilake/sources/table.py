@@ -73,7 +73,7 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
-        """A table that batch writes have made, as they defined it."""
+        """A table as its last batch write, or `declare`, defined it."""
         version = Versions(Folder(spark, path)).current()
         if version.schema is None:
             raise FileNotFoundError(f"no table at {path}")
@@ -155,6 +155,11 @@ class Table:
         numbered = rows.withColumn(BATCH, F.unix_millis(F.current_timestamp()))
         return numbered.writeStream.format("parquet").partitionBy(BATCH).option("path", self.folder / LANDING)
 
+    def declare(self) -> None:
+        """Store the schema, so that a table which only a stream writes to can be opened by its path."""
+        if self.version().schema is None:
+            self.commit([], self.schema(), lambda base: [])
+
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         if not self.has(delivery):
             self.commit(self.stage(rows), rows.schema, lambda base: [], [delivery])

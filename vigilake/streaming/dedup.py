@@ -41,4 +41,6 @@ def start_dedup(lake: Lakehouse, topic: Topic, silver: DataFrame, every: str | N
     digest = F.unhex(F.sha2(F.to_json(F.struct(*topic.payload.names)), 256))
     messages = timed(silver).select(*topic.payload.names, digest.alias("digest"))
     unique = _without_nearby_copies(messages).dropDuplicates(["digest"]).drop("digest")
-    return start_landing(unique_messages(lake, topic), unique, lake.checkpoint(stream_name(topic)), every)
+    table = unique_messages(lake, topic)
+    table.declare()
+    return start_landing(table, unique, lake.checkpoint(stream_name(topic)), every)

@@ -114,8 +114,9 @@ def closed_windows(lake: Lakehouse, topic: Topic) -> Table:
 
 def start_closed_windows(lake: Lakehouse, topic: Topic, silver: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each window to `closed_windows` once, when it is past the topic's lateness limit, and forget it."""
-    counts = window_counts(watermarked(silver, topic), topic)
-    return start_landing(closed_windows(lake, topic), counts, checkpoint(lake, "closed", topic), every)
+    table, counts = closed_windows(lake, topic), window_counts(watermarked(silver, topic), topic)
+    table.declare()
+    return start_landing(table, counts, checkpoint(lake, "closed", topic), every)
 
 
 def gold_changes(lake: Lakehouse, topic: Topic) -> Table:
