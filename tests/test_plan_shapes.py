@@ -37,3 +37,9 @@ def test_filters_on_silver_do_not_repeat_the_parse(spark, data_dirs):
 )
 def test_branches_of_a_plan_share_their_scan(spark, data_dirs, query, scans):
     assert final_plan(all_queries()[query](spark, data_dirs["awkward"])).count("FileScan") == scans
+
+
+def test_the_dashboard_shuffles_addresses_before_it_copies_them_per_dimension(spark, data_dirs):
+    dashboard = plan(all_queries()["firewall_dashboard_rollup"](spark, data_dirs["awkward"]))
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", dashboard)
+    assert shuffle_keys and not any("source_ip" in keys and "dimension" in keys for keys in shuffle_keys)

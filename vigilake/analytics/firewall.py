@@ -116,15 +116,26 @@ def outbound_surges(firewall: DataFrame, min_bytes: int = 1_000_000) -> DataFram
 
 
 def hourly_dashboard(firewall: DataFrame) -> DataFrame:
-    """Hourly traffic in total (dimension 'all') and by each of `DASHBOARD_DIMENSIONS`."""
+    """Hourly traffic in total (dimension 'all') and by each of `DASHBOARD_DIMENSIONS`.
+
+    An address's hour is reduced to one row per combination of labels and brought to one task. Only there is it
+    copied for each dimension, so counting the addresses exactly does not shuffle every connection five times.
+    """
     labels = {"all": F.lit(None).cast("string")} | {name: F.col(name) for name in DASHBOARD_DIMENSIONS}
     cuts = [F.struct(F.lit(name).alias("dimension"), label.alias("label")) for name, label in labels.items()]
-    connections = timed(firewall).select("*", F.inline(F.array(*cuts)))
-    return connections.groupBy(floor_time("event_time", HOUR).alias("hour_start"), "dimension", "label").agg(
-        F.count("*").alias("connections"),
-        F.count_if(FIREWALL.is_bad).alias("blocked_connections"),
-        F.sum(_bytes()).alias("total_bytes"),
-        F.count_distinct("source_ip").alias("sources"),
+    amounts = {"connections": F.lit(1), "blocked_connections": one_if(FIREWALL.is_bad), "total_bytes": _bytes()}
+    sums, cell = [F.sum(name).alias(name) for name in amounts], ["hour_start", "dimension", "label"]
+    return (
+        timed(firewall)
+        .withColumns({"hour_start": floor_time("event_time", HOUR), **amounts})
+        .groupBy("hour_start", "source_ip", *DASHBOARD_DIMENSIONS)
+        .agg(*sums)
+        .repartition("hour_start", "source_ip")
+        .select("*", F.inline(F.array(*cuts)))
+        .groupBy(*cell, "source_ip")
+        .agg(*sums)
+        .groupBy(*cell)
+        .agg(*sums, F.count("source_ip").alias("sources"))
     )
 
 
