@@ -93,11 +93,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. Fails if it exists."""
         draft = f"{name}.{uuid4().hex}.draft"
         stream = self._system.create(self._locate(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, name)
