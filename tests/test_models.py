@@ -1,5 +1,7 @@
 import random
 from datetime import timedelta
+from itertools import product
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +10,11 @@ from tests.builders import at, event, failure, frame
 from tests.comparison import assert_same_rows, records, rows
 from vigilake.models.anomaly import client_anomaly_scores
 from vigilake.models.behaviour import behaviour_clusters
-from vigilake.models.forecast import backtest
+from vigilake.models.forecast import backtest, forecast
 from vigilake.models.templates import message_templates
-from vigilake.models.traffic import TrafficClassifier
+from vigilake.models.traffic import CLASSES, TrafficClassifier
+from vigilake.operators.frames import small_frame
+from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.topics import API, AUTH, FIREWALL
 
 CLASS_OF_LEVEL = {"low": "allowed", "high": "suspicious", "critical": "blocked", None: "blocked"}
@@ -96,3 +100,41 @@ def test_templates_mask_what_varies_and_flag_the_rare_and_new(spark):
             ("Bad key <hex>", 1, True, True),
         ],
     )
+
+
+def test_a_new_message_and_a_seldom_outcome_keep_their_words(spark):
+    # The accounts and log lines are made up for the test.
+    names = [first + last for first in "abcdefghijklmnopqrs" for last in ("ana", "bel", "cor", "dan", "eli")]
+    lines = [f"SSH login failed for user {name}" for name in names] * 20 + ["SSH daemon restarted"] * 50
+    lines += [f"SSH login success for user {name}" for name in names[:5]]
+    news = event(at(days=2), message="SSH host key replaced by remote peer")
+    learned = message_templates(frame(spark, [news, *(event(at(), message=line) for line in lines)], AUTH.silver_schema))
+    usual = ["SSH login failed for user <*>", "SSH login success for user <*>", "SSH daemon restarted"]
+    expected = [(news["message"], True, True), *((template, False, False) for template in usual)]
+    assert_same_rows(learned.select("template", "is_rare", "is_new"), expected)
+
+
+def test_classifier_tells_thousands_of_situations_apart(spark):
+    rng, actions = random.Random(3), ("blocked", "dropped", "rejected", "allowed")
+    made = [
+        event(at(), source_ip=f"{octet}.0.0.1", action=action, threat_level=level, traffic_class=rng.choice(CLASSES))
+        for octet, action, level in product(range(1, 224), actions, CLASS_OF_LEVEL)
+    ]
+    traffic = frame(spark, made, FIREWALL.silver_schema)
+    assert TrafficClassifier.fit(traffic).predict(traffic).where("predicted_class = traffic_class").count() == len(made)
+
+
+def test_forecast_keeps_up_with_the_hourly_mean_through_steps_trends_and_bursts(spark):
+    shapes = {
+        "step up": lambda hour: 100 if hour >= 7 * 24 else 10,
+        "step down": lambda hour: 10 if hour >= 7 * 24 else 100,
+        "trend": lambda hour: 10 + hour // 3,
+        "bursts": lambda hour: 900 if hour % 37 == 0 else 20,
+    }
+    counts = [(name, at(hours=hour), shape(hour)) for name, shape in shapes.items() for hour in range(14 * 24)]
+    volume = small_frame(spark, counts, schema(topic=TEXT, hour_start=TIME, actual_rows=LONG))
+    predicted = forecast(volume, list(shapes), at().date(), at(days=11).date(), 3)
+    errors = dict(rows(predicted.groupBy("topic").agg(F.expr("avg(abs(forecast_rows - actual_rows))"))))
+    for name, shape in shapes.items():
+        means = [fmean(shape(day * 24 + hour) for day in range(11)) for hour in range(24)]
+        assert errors[name] <= 0.5 + 1.1 * fmean(abs(shape(hour) - means[hour % 24]) for hour in range(264, 336))

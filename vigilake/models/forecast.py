@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.columns import or_zero
@@ -11,8 +11,9 @@ from vigilake.operators.events import SilverTables
 from vigilake.operators.frames import union_all
 from vigilake.sources.scratch import materialize
 
-# Attacks come in bursts; an hour counts only up to this many Poisson deviations above its usual level.
-_BURST_DEVIATIONS = 2.0
+# Models are tried on this many of the last training days. One replaces the plain mean only by a clear margin.
+_TRIAL_DAYS = 3
+_ERROR_TO_BEAT = 0.8
 
 # How many days of evidence the all-week level is worth against the days of the same kind.
 _PRIOR_DAYS = 1.0
@@ -27,11 +28,25 @@ def hourly_volume(silver: SilverTables) -> DataFrame:
     return sent.groupBy("topic", "hour_start").agg(F.count("*").alias("actual_rows"))
 
 
+def _models(start: date) -> dict[str, Column]:
+    """By model, each hour's forecast from the same hour of day on the dates before `start`."""
+    past = F.when(F.col("hour_start") < midnight(start), F.col("actual_rows"))
+    all_days, like_days = Window.partitionBy("topic", "hour"), Window.partitionBy("topic", "hour", "is_weekend")
+    mean = F.avg(past).over(all_days)
+    like_total, like_count = or_zero(F.sum(past).over(like_days)), F.count(past).over(like_days)
+    return {
+        "mean": mean,
+        "weekly_mean": (like_total + _PRIOR_DAYS * mean) / (like_count + _PRIOR_DAYS),
+        "weekly_median": F.coalesce(F.median(past).over(like_days), mean),
+    }
+
+
 def forecast(volume: DataFrame, topics: list[str], first: date, start: date, days: int) -> DataFrame:
     """Forecast every hour of `days` dates from `start` on, learning only from the dates `first` to before it.
 
-    An hour's forecast is its mean on earlier days of the same kind (working day or weekend), with bursts
-    clipped, and drawn towards its mean over all days while there are few of that kind.
+    An hour's forecast is its mean over all earlier days, or else its mean or its median over days of the same kind
+    (working day or weekend). The median ignores bursts, but would ignore real growth too. So each topic gets the
+    model that would have done best on its last training days.
     """
     bounds = [int(midnight(day).timestamp()) for day in (min(first, start), start + timedelta(days=days))]
     hours = volume.sparkSession.range(*bounds, step=3600).select(
@@ -40,16 +55,21 @@ def forecast(volume: DataFrame, topics: list[str], first: date, start: date, day
     series = hours.join(volume, hours.columns, "left").withColumn("actual_rows", or_zero("actual_rows"))
 
     is_past = F.col("hour_start") < midnight(start)
-    hour_of_day = F.pmod(F.unix_seconds("hour_start"), F.lit(86_400))
-    all_days = Window.partitionBy("topic", hour_of_day)
-    like_days = Window.partitionBy("topic", hour_of_day, F.weekday(utc_date("hour_start")) >= 5)
-    usual = F.median(F.when(is_past, F.col("actual_rows"))).over(all_days)
-    calm = F.when(is_past, F.least("actual_rows", usual + _BURST_DEVIATIONS * F.sqrt(usual)))
-    level = (or_zero(F.sum("calm").over(like_days)) + _PRIOR_DAYS * F.avg("calm").over(all_days)) / (
-        F.count("calm").over(like_days) + _PRIOR_DAYS
+    hour, is_weekend = F.pmod(F.unix_seconds("hour_start"), F.lit(86_400)), F.weekday(utc_date("hour_start")) >= 5
+    trial_start = start - timedelta(days=_TRIAL_DAYS)
+    trials, finals = _models(trial_start), _models(start)
+    modelled = series.withColumns({"hour": hour, "is_weekend": is_weekend}).withColumns(
+        {name: F.struct(trials[name].alias("trial"), finals[name].alias("final")) for name in finals}
     )
-    predicted = series.withColumn("calm", calm).withColumn("forecast_rows", or_zero(level))
-    return predicted.where(~is_past).drop("calm")
+
+    def standing(name: str) -> Column:
+        miss = F.abs(F.col(name)["trial"] - F.col("actual_rows"))
+        error = F.avg(F.when(is_past & (F.col("hour_start") >= midnight(trial_start)), miss))
+        weighed = or_zero(error.over(Window.partitionBy("topic"))) * (_ERROR_TO_BEAT if name == "mean" else 1.0)
+        return F.struct(weighed.alias("error"), F.lit(name).alias("model"), F.col(name)["final"].alias("final"))
+
+    best = F.least(*map(standing, finals))["final"]
+    return modelled.select(*series.columns, or_zero(best).alias("forecast_rows")).where(~is_past)
 
 
 def backtest(silver: SilverTables, days: int = 3) -> DataFrame:

@@ -1,9 +1,9 @@
 """Learning the templates behind free-text log messages.
 
 Addresses, numbers and hexadecimal strings are variable by their form. Which other words are is learned:
-messages that open with the same word form a family, and a word is part of a template only if a good share of
-the family's different wordings has it. Counting wordings rather than rows keeps a much-attacked account from
-passing for a fixed word.
+messages that open with the same word form a family, and a word is fixed if a good share of the family's
+different wordings has it. Counting wordings rather than rows keeps a much-attacked account from passing for a
+fixed word. A rarer word is masked only in a place that is seen to vary, so a new kind of message keeps its words.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,9 @@ _MIN_WORD_SHARE = 0.1
 # A word that follows this many different first words marks those as variable, as in "<user> logged out".
 _MIN_OPENERS = 8
 
+# The place after a word varies if this many different rare words stand between it and one same next word.
+_MIN_FILLERS = 4
+
 
 def _wording(message: Column) -> Column:
     """A message with single spaces, and with placeholders for the words that are variable by their form."""
@@ -54,6 +57,31 @@ def _fixed_words(wordings: DataFrame) -> DataFrame:
     return sized.where(F.col("count") >= needed).groupBy("family").agg(F.collect_set("word").alias("fixed"))
 
 
+def _cues(wordings: DataFrame) -> DataFrame:
+    """Per wording, its `cues`: the words after which its family varies. The empty word stands for the start."""
+    placed = wordings.select("*", F.posexplode("words").alias("place", "word"))
+    before, after = (F.coalesce(F.get("words", F.col("place") + step), F.lit("")) for step in (-1, 1))
+    rare = placed.where(~F.array_contains("fixed", F.col("word"))).withColumns({"cue": before, "next": after})
+    places = rare.groupBy("family", "cue", "next").agg(F.count_distinct("word").alias("fillers"))
+    varying = materialize(places.where(F.col("fillers") >= _MIN_FILLERS).select("family", "cue").distinct())
+    cued = Lookup(varying, ["family", "cue"]).join(rare.select("family", "cue", "wording"), "left_semi")
+    return cued.groupBy("wording").agg(F.collect_set("cue").alias("cues"))
+
+
+def _masked_words() -> Column:
+    """The words with one wildcard for each run of rare ones that follows a cue."""
+
+    def append(done: Column, word: Column) -> Column:
+        last = F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(""))
+        return (
+            F.when(F.array_contains("fixed", word), F.array_append(done, word))
+            .when(last == WILDCARD, done)
+            .otherwise(F.array_append(done, F.when(F.array_contains("cues", last), WILDCARD).otherwise(word)))
+        )
+
+    return F.aggregate("words", F.array().cast("array<string>"), append)
+
+
 def message_templates(silver: DataFrame, column: str = "message", rare_share: float = 0.001) -> DataFrame:
     """One row per template of a text column: its `messages`, their `share`, an `example`, and when it was seen.
 
@@ -75,9 +103,9 @@ def message_templates(silver: DataFrame, column: str = "message", rare_share: fl
     families = materialize(_with_family(wordings))
     judged = Lookup(materialize(_fixed_words(families)), ["family"]).join(families)
 
-    masked = F.transform("words", lambda word: F.when(F.array_contains("fixed", word), word).otherwise(WILDCARD))
-    template = F.regexp_replace(F.array_join(masked, " "), r"(?<=<\*>) <\*>", "")
-    templates = judged.groupBy(template.alias("template")).agg(*totals, F.count("*").alias("wordings"))
+    template = F.array_join(_masked_words(), " ").alias("template")
+    cued = judged.join(_cues(judged), "wording", "left")
+    templates = cued.groupBy(template).agg(*totals, F.count("*").alias("wordings"))
     share = F.col("messages") / wordings.agg(F.sum("messages")).scalar()
     age = micros_between("first_seen", wordings.agg(F.max("last_seen")).scalar())
     return templates.select(

@@ -1,79 +1,59 @@
-"""Classing connections as blocked, allowed or suspicious by multinomial logistic regression."""
+"""Classing connections as blocked, allowed or suspicious by how their like was classed before.
 
+Classes are counted per situation at several levels of detail. Each level's counts are smoothed with the estimate
+of the level above, so a well-known situation speaks for itself and an unknown one falls back on broader ones.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.analytics.quality import DOMAINS
+from vigilake.functions.columns import or_zero, sum_if
 from vigilake.operators.skew import Lookup
 from vigilake.sources.scratch import materialize
 from vigilake.topics import FIREWALL
 
-CLASSES = list(DOMAINS[FIREWALL]["traffic_class"])
-
-# Features are hashed, so the model has this size however many labels and networks there are.
-_FEATURE_SLOTS = 2**12
-
-# The ridge penalty against the summed loss, so that its influence fades as the training set grows.
-_PENALTY = 2.0
+CLASSES = sorted(DOMAINS[FIREWALL]["traffic_class"])
 
+# How many rows of evidence the broader estimate is worth. At one or less, it never outvotes a majority.
+_PRIOR_ROWS = 1.0
 
-def _with_traits(firewall: DataFrame) -> DataFrame:
-    """Add `traits`, a connection's categorical features."""
-    network = F.substring_index("source_ip", ".", 1)
-    port = F.col("destination_port")
-    traits = {
-        "action": F.col("action"),
-        "threat_level": F.col("threat_level"),
-        "network": network,
-        "situation": F.to_json(F.array("action", "threat_level", network)),
-        "protocol": F.col("protocol"),
-        "service": F.when(port.between(0, 10_000), port),
-        "magnitude": F.floor(F.log10("bytes_transferred")),
-    }
-    named = [F.coalesce(value.cast("string"), F.lit("(none)")).alias(name) for name, value in traits.items()]
-    return firewall.withColumn("traits", F.struct(*named))
+_LEVELS = range(4)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    columns = {f"_{name}": F.col("traits")[name] for name in rows.schema["traits"].dataType.names}
-    hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    return hasher.transform(rows.withColumns(columns))
+def _traits() -> Column:
+    """What a connection is judged by, broadest first. Its situation at level n is the first n. Nulls are values."""
+    return F.array("action", "threat_level", F.substring_index("source_ip", ".", 1))
 
 
 @dataclass(frozen=True)
 class TrafficClassifier:
-    """`model` is None if there was nothing to learn from."""
+    """For each level, the number of training rows of each class by `_situation`."""
 
-    model: LogisticRegressionModel | None
+    levels: Sequence[Lookup]
 
     @classmethod
     def fit(cls, firewall: DataFrame) -> "TrafficClassifier":
-        """Learn from all labelled rows. They are read once: the optimiser passes over their distinct kinds."""
-        labelled = _with_traits(firewall.where(F.col("traffic_class").isin(CLASSES)))
-        label = (F.array_position(F.lit(CLASSES), F.col("traffic_class")) - 1).cast("double")
-        kinds = materialize(labelled.groupBy("traits", label.alias("label")).count())
-        rows = kinds.agg(F.sum("count")).first()[0]
-        if rows is None:
-            return cls(None)
-        learner = LogisticRegression(
-            family="multinomial", weightCol="count", regParam=_PENALTY / rows, standardization=False, maxIter=30
-        )
-        return cls(learner.fit(_with_features(kinds)))
+        """Count all labelled rows in one pass. Every situation has its own entry, however many there are."""
+        kinds = firewall.where(F.col("traffic_class").isin(CLASSES)).groupBy(_traits().alias("traits"), "traffic_class")
+        situations = F.array(*[F.slice("traits", 1, level) for level in _LEVELS])
+        spread = kinds.count().withColumn("_situation", F.explode(situations))
+        per_class = F.array(*[sum_if(F.col("traffic_class") == name, "count") for name in CLASSES])
+        counts = materialize(spread.groupBy("_situation").agg(per_class.alias("_counts")))
+        return cls([Lookup(counts.where(F.size("_situation") == level), ["_situation"]) for level in _LEVELS])
 
     def predict(self, firewall: DataFrame) -> DataFrame:
-        """Add `predicted_class` and its probability, `confidence`. Each kind of connection is scored once."""
-        if self.model is None:
-            unknown = {"predicted_class": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-            return firewall.withColumns(unknown)
-        connections = _with_traits(firewall)
-        verdicts = self.model.transform(_with_features(connections.select("traits").distinct())).select(
-            "traits",
-            F.get(F.lit(CLASSES), F.col("prediction").cast("int")).alias("predicted_class"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
-        return Lookup(materialize(verdicts), ["traits"]).join(connections).drop("traits")
+        """Add `predicted_class` and its probability, `confidence`; both are null if there was nothing to learn from."""
+        scored = firewall.withColumn("_shares", F.lit([1 / len(CLASSES)] * len(CLASSES)))
+        counts = [or_zero(F.col("_counts")[place]) for place in range(len(CLASSES))]
+        evidence = [count + _PRIOR_ROWS * F.col("_shares")[place] for place, count in enumerate(counts)]
+        shares = F.array(*[rows / (sum(counts) + _PRIOR_ROWS) for rows in evidence])
+        for level, counted in enumerate(self.levels):
+            scored = counted.join(scored.withColumn("_situation", F.slice(_traits(), 1, level)), "left")
+            scored = scored.withColumn("_shares", shares).drop("_situation", "_counts")
+        confidence = F.when(F.lit(not self.levels[0].is_empty), F.array_max("_shares"))
+        likeliest = F.get(F.lit(CLASSES), F.array_position("_shares", confidence).cast("int") - 1)
+        return scored.withColumns({"predicted_class": likeliest, "confidence": confidence}).drop("_shares")
