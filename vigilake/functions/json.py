@@ -8,9 +8,18 @@ PARSE_ERROR = "_parse_error"
 
 # Spark is more lenient than the JSON standard unless told otherwise.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LONGEST_NUMBER = 1000
 _INTEGER_LITERAL = r"^-?\d+\z"
 
 
+def quote_long_numbers(text: Column) -> Column:
+    """The same JSON with quotes around the numbers that are too long for Spark's parser, which would reject it all."""
+    others = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|[\d.eE+-]{{1,{_LONGEST_NUMBER}}}+(?![\d.eE+-]))*+'
+    number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}\]])"
+    quoted = F.regexp_replace(text, rf"\G({others})({number})", '$1"$2"')
+    return F.when(F.octet_length(text) > _LONGEST_NUMBER, quoted).otherwise(text)
+
+
 def parse_object(text: Column, fields: StructType) -> Column:
     """A struct of `fields` plus `PARSE_ERROR`, which is set if the text or a field could not be read.
 

@@ -6,7 +6,14 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from vigilake import schemas
 from vigilake.functions.columns import once
-from vigilake.functions.json import PARSE_ERROR, is_integer_literal, mark_strings, marked_name, parse_object
+from vigilake.functions.json import (
+    PARSE_ERROR,
+    is_integer_literal,
+    mark_strings,
+    marked_name,
+    parse_object,
+    quote_long_numbers,
+)
 
 _QUOTED = "accepts_quoted"
 
@@ -35,8 +42,9 @@ def read_payloads(bronze: DataFrame, payload: StructType) -> DataFrame:
     # few rows it objects to are read again with their integer fields as text.
     is_clean = typed.isNotNull() & typed[PARSE_ERROR].isNull()
     is_intact = literals.isNotNull() & literals[PARSE_ERROR].isNull()
-    second_reading = F.when(~is_clean, parse_object(mark_strings(raw), as_text))
-    parsed = bronze.withColumn("_typed", parse_object(raw, payload)).withColumn("_literals", once(second_reading))
+    text = quote_long_numbers(raw)
+    second_reading = F.when(~is_clean, parse_object(mark_strings(text), as_text))
+    parsed = bronze.withColumn("_typed", parse_object(text, payload)).withColumn("_literals", once(second_reading))
 
     def literal(field: StructField) -> Column:
         return literals[marked_name(field.name)]
