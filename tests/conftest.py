@@ -58,6 +58,8 @@ def database(spark, tmp_path) -> Database:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of exported tables: realistic ones, small ones full of edge cases, and ones without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return {
         "realistic": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),

@@ -12,6 +12,7 @@ from tests.comparison import assert_same_rows, duck, select
 from vigilake.jobs.increments import merge_into_gold, merged_gold
 from vigilake.plans.catalog import all_queries
 from vigilake.plans.statements import expected_sql
+from vigilake.sources.table import day_of, period_of
 from vigilake.streaming.alerts import brute_force_alerts, start_brute_force_alerts
 from vigilake.streaming.correlation import logins_after_blocks, start_login_correlation
 from vigilake.streaming.dedup import start_dedup, unique_messages
@@ -128,3 +129,30 @@ def test_broken_clocks_stop_no_job(spark, lake):
     merge_into_gold(lake, AUTH, lake.silver(AUTH).read())
     tables = attack_sessions(lake), logins_after_blocks(lake), merged_gold(lake, AUTH)
     assert [table.read().count() for table in tables] == [2, 2, 10]
+
+
+def test_a_late_row_rewrites_only_the_dates_of_the_sessions_it_touches(spark, tmp_path, lake):
+    def rewritten_days(moments: list, address: str) -> set[int]:
+        before = set(attack_sessions(lake).version().folders)
+        inbox.add(event(moment, source_ip=address, action="blocked") for moment in moments)
+        supervise([start_attack_sessions(lake, inbox.stream)])
+        return {(day_of(folder) - at().date()).days for folder in before - set(attack_sessions(lake).version().folders)}
+
+    inbox = Inbox(spark, tmp_path, FIREWALL.silver_schema)
+    rewritten_days([at(days=day, hours=12) for day in range(6)], "daily")
+    rewritten_days([at(minute) for minute in range(0, 3 * 1440 + 1, 10)], "steady")
+    assert rewritten_days([at(hours=5)], "other") == {0}
+    assert rewritten_days([at(hours=5)], "steady") == {0, 3}
+    assert_same_rows(attack_sessions(lake).read().where("source_ip = 'steady'"), [("steady", at(), at(days=3), 434, 0)])
+
+
+def test_a_late_block_rewrites_only_the_hour_of_its_logins(spark, tmp_path, lake):
+    auth, firewall = (Inbox(spark, tmp_path, topic.silver_schema) for topic in (AUTH, FIREWALL))
+    auth.add(event(at(5, hours=hour), source_ip="a", status="success") for hour in range(5))
+    folders = []
+    for hours in (range(5), [2]):
+        firewall.add(event(at(-1, hours=hour), source_ip="a", action="blocked") for hour in hours)
+        supervise([start_login_correlation(lake, auth.stream, firewall.stream)])
+        folders.append(set(logins_after_blocks(lake).version().folders))
+    assert list(map(period_of, folders[0] - folders[1])) == [at(hours=2)]
+    assert_same_rows(logins_after_blocks(lake).read().select("blocked_before"), [(1,)] * 4 + [(2,)])

@@ -1,4 +1,5 @@
 import json
+from contextlib import nullcontext
 from datetime import date, timedelta
 
 import pytest
@@ -19,6 +20,7 @@ from vigilake.operators.gold import to_gold
 from vigilake.operators.silver import accepting_quoted
 from vigilake.sources.broker import RecordFiles
 from vigilake.sources.lake import Lakehouse
+from vigilake.sources.versions import WriteConflict
 from vigilake.streaming.alerts import brute_force_alerts
 from vigilake.streaming.medallion import run_lakehouse, upserted_gold
 from vigilake.topics import API, AUTH, FIREWALL, TOPICS
@@ -112,6 +114,8 @@ def test_merges_that_overlap_in_time_count_each_date_once(spark, lake, before_ne
         merge_into_gold(lake, AUTH, frame(spark, [failure(at(30), "a", landed=landed)], AUTH.silver_schema))
 
     before_next_commit(lambda: merge(rival_lands))
+    with pytest.raises(WriteConflict) if count == 2 else nullcontext():
+        merge(at(30))
     merge(at(30))
     assert rows(merged_gold(lake, AUTH).read().select(AUTH.count_column)) == [(count,)] * 5
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import Inbox, at, failure, frame, record
 from tests.comparison import assert_same_rows, rows
+from tests.test_plan_shapes import plan
 from vigilake import schemas
 from vigilake.jobs.compaction import compact_table, compact_topic
 from vigilake.jobs.retention import RETENTION, Cleanup, vacuum_table, vacuum_topic
@@ -16,7 +17,7 @@ from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
 from vigilake.streaming.dedup import start_dedup, unique_messages
 from vigilake.streaming.medallion import closed_windows, run_lakehouse, start_closed_windows
-from vigilake.streaming.runner import supervise
+from vigilake.streaming.runner import start_landing, supervise
 from vigilake.topics import AUTH
 
 
@@ -199,3 +200,16 @@ def test_a_table_that_only_a_stream_writes_is_compacted_by_its_path(spark, lake,
         supervise([start(lake, AUTH, inbox.stream)])
         assert compact_table(Table.open(spark, output(lake, AUTH).folder.path)) > 0
     assert output(lake, AUTH).read().count() == total and file_count(output(lake, AUTH)) == 1
+
+
+def test_a_small_date_of_a_large_landed_batch_is_not_sought_by_one_task(spark, lake, tmp_path, monkeypatch):
+    inbox, table, plans = Inbox(spark, tmp_path, AUTH.silver_schema), lake.silver(AUTH), []
+    for _ in range(3):
+        inbox.add([failure(at())] + [failure(at(days=1))] * 50)
+    supervise([start_landing(table, inbox.stream, lake.checkpoint("landing"), None)])
+    stage = table.stage
+    monkeypatch.setattr(table, "stage", lambda merged: plans.append(plan(merged)) or stage(merged))
+    compact_table(table)
+    assert all("GreaterThanOrEqual(ingestion_timestamp" in text for text in plans)
+    assert sorted(("Coalesce" in text, "Exchange" in text) for text in plans) == [(False, True), (True, False)]
+    assert_same_rows(table.read(), spark.read.parquet(inbox.path))

@@ -1,4 +1,5 @@
 import time
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
 from vigilake.streaming import medallion
 from vigilake.streaming.progress import health_table
-from vigilake.streaming.runner import start_landing, supervise
+from vigilake.streaming.runner import default_state_partitions, start_landing, supervise
 from vigilake.topics import AUTH, FIREWALL
 
 
@@ -188,3 +189,9 @@ def test_a_stream_without_its_checkpoint_is_refused_rather_than_skipping_records
     supervise([medallion.start_bronze(lake, AUTH, broker.stream)])
     with pytest.raises(RuntimeError, match="streamed into before"):
         start_landing(lake.bronze(AUTH), to_bronze(broker.stream), lake.checkpoint("elsewhere"), every=None)
+
+
+@pytest.mark.parametrize(("master", "cores", "partitions"), [("local[2]", 2, 2), ("yarn", 2, 200), ("yarn", 900, 900)])
+def test_a_cluster_that_starts_small_still_spreads_its_state(master, cores, partitions):
+    context = SimpleNamespace(master=master, defaultParallelism=cores)
+    assert default_state_partitions(SimpleNamespace(sparkContext=context)) == partitions

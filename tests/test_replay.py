@@ -5,9 +5,11 @@ import pytest
 
 from tests.builders import at, failure, frame
 from tests.comparison import rows
+from vigilake.session import preferring
 from vigilake.sources import datasets
 from vigilake.sources.files import Folder
-from vigilake.streaming import replay as replaying
+from vigilake.streaming import medallion
+from vigilake.streaming.progress import health_table, recording_progress
 from vigilake.streaming.replay import Replay, feed
 from vigilake.streaming.runner import deliver_to, start
 from vigilake.topics import AUTH
@@ -29,15 +31,14 @@ def batches_and_runs(lake, replay: Replay, **options) -> tuple[list[str], int]:
     return ["".join(ip for (ip,) in batch) for batch in batches], len(runs)
 
 
-@pytest.mark.parametrize(("restarting", "runs"), [(False, 1), (True, 3)])
-def test_history_comes_first_and_then_each_date_that_has_rows(spark, lake, exported, restarting, runs):
+@pytest.mark.parametrize(("per_run", "runs"), [(None, 1), (1, 3)])
+def test_history_comes_first_and_then_each_date_that_has_rows(spark, lake, exported, per_run, runs):
     replay = Replay(spark, exported, AUTH.name, last_days=3)
-    assert batches_and_runs(lake, replay, restarting=restarting) == (["abc", "d", "e"], runs)
+    assert batches_and_runs(lake, replay, steps_per_run=per_run) == (["abc", "d", "e"], runs)
 
 
-def test_a_long_replay_is_split_into_runs(spark, lake, exported, monkeypatch):
-    monkeypatch.setattr(replaying, "_STEPS_PER_RUN", 3)
-    assert batches_and_runs(lake, Replay(spark, exported, AUTH.name)) == (["a", "bc", "d", "e"], 2)
+def test_a_long_replay_is_split_into_runs(spark, lake, exported):
+    assert batches_and_runs(lake, Replay(spark, exported, AUTH.name), steps_per_run=3) == (["a", "bc", "d", "e"], 2)
 
 
 def test_on_an_object_store_the_stream_is_stopped_while_files_move(spark, lake, exported, monkeypatch):
@@ -48,3 +49,13 @@ def test_on_an_object_store_the_stream_is_stopped_while_files_move(spark, lake,
 def test_a_lakehouse_table_can_be_replayed(spark, lake, exported):
     lake.silver(AUTH).append(datasets.read(spark, exported, AUTH.name))
     assert batches_and_runs(lake, Replay(spark, lake.root, AUTH.name, last_days=1)) == (["abcd", "e"], 1)
+
+
+@pytest.mark.parametrize("start_stream", [medallion.start_gold_upserts, medallion.start_closed_windows])
+def test_daily_steps_keep_a_days_state_and_every_report_is_recorded(spark, lake, exported, start_stream):
+    replay, forgetful = Replay(spark, exported, AUTH.name), {"spark.sql.streaming.numRecentProgressUpdates": "3"}
+    with preferring(spark, forgetful), recording_progress(lake) as record:
+        feed(partial(start_stream, lake, AUTH, replay.stream), replay, watch=record)
+    batches = rows(health_table(lake).read().where("input_rows > 0").select("input_rows", "state_groups"))
+    assert sorted(arrived for arrived, _ in batches) == [1, 1, 1, 2]
+    assert max(held for _, held in batches) <= 15 < sum(arrived for arrived, _ in batches) * 5

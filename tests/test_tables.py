@@ -4,6 +4,7 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -12,11 +13,12 @@ from tests.comparison import assert_same_rows
 from vigilake.concurrency import side_by_side
 from vigilake.operators.frames import small_frame
 from vigilake.schemas import LONG, TEXT, TIME, schema
+from vigilake.sources import table as tables
 from vigilake.sources.files import Folder
 from vigilake.sources.jdbc import Database, JdbcTable
 from vigilake.sources.scratch import scratch_folder
 from vigilake.sources.table import Table
-from vigilake.sources.versions import Delivery, Version, Versions
+from vigilake.sources.versions import Delivery, Versions, WriteConflict
 
 COUNTS = schema(moment=TIME, name=TEXT, total=LONG)
 FIRST, SECOND = [(at(), "a", 1), (at(days=1), None, 2)], [(at(days=1), "b", 3), (at(days=2), "c", 4)]
@@ -118,19 +120,25 @@ def test_the_current_version_is_found_and_cannot_be_committed_twice(table):
     for number in range(20):
         assert Versions(table.folder).current().number == table.version().number == number
         assert number % 7 or now_and_then.current().number == number
-        table.commit([], COUNTS, lambda base: [])
+        table.commit([], COUNTS)
     with pytest.raises(FileExistsError):
         table.versions.add(table.version())
 
 
-def test_a_commit_that_loses_a_race_is_applied_to_the_winner(spark, table, counts):
-    def let_a_rival_in_first(base: Version) -> list[str]:
-        if base.number == 0:
-            Table(spark, table.folder.path, split_by="moment").append(counts(SECOND))
-        return []
+def test_many_appends_do_not_pile_up_folders(table, counts, monkeypatch):
+    monkeypatch.setattr(tables, "_CROWDED_FOLDERS", 3)
+    for _ in range(10):
+        table.append(counts(FIRST))
+        assert len(table.version().folders) <= 2 * 3
+    assert_same_rows(table.read(), FIRST * 10)
 
-    table.commit(table.stage(counts(FIRST)), COUNTS, let_a_rival_in_first)
-    assert_same_rows(table.read(), FIRST + SECOND)
+
+def test_the_database_rejects_a_second_row_for_an_upserted_key(spark, database, counts):
+    table = JdbcTable(spark, database, "counts")
+    table.upsert(counts(FIRST), ["moment"])
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        table.append(counts(SECOND))
+    assert_same_rows(table.read(), FIRST)
 
 
 @pytest.mark.parametrize("stored", [[], [(at(), "a", 1)]], ids=["new date", "stored date"])
@@ -138,6 +146,8 @@ def test_upserts_that_overlap_in_time_keep_each_others_rows(table, counts, befor
     ours, theirs = [(at(1), "ours", 2)], [(at(1), "theirs", 3), (at(2), "theirs", 4)]
     table.replace(counts(stored))
     before_next_commit(lambda: table.upsert(counts(theirs), ["moment"]))
+    with pytest.raises(WriteConflict):
+        table.upsert(counts(ours), ["moment"])
     table.upsert(counts(ours), ["moment"])
     assert_same_rows(table.read(), [*stored, *ours, theirs[1]])
 
@@ -150,7 +160,7 @@ def test_a_delivery_that_two_writers_make_at_once_is_applied_once(table, counts,
 
 def test_threads_that_commit_at_once_each_get_a_version(spark, table):
     deliveries = [Delivery(f"job-{number}") for number in range(8)]
-    side_by_side(spark, lambda delivery: table.commit([], COUNTS, lambda base: [], [delivery]), deliveries)
+    side_by_side(spark, lambda delivery: table.commit([], COUNTS, deliveries=[delivery]), deliveries)
     assert table.version().number == len(deliveries) and table.version().has_all(deliveries)
 
 

@@ -22,6 +22,7 @@ from vigilake.jobs.compaction import compact_table, compact_topic
 from vigilake.jobs.daily import backfill_reports, extract_metrics, run_daily
 from vigilake.jobs.hourly import run_hourly
 from vigilake.jobs.increments import run_merges
+from vigilake.jobs.migration import migrate_lake
 from vigilake.jobs.rebuild import refresh_gold, repair_bronze, reprocess_silver, set_faults_aside
 from vigilake.jobs.reconcile import audit_gold, layer_counts
 from vigilake.jobs.retention import Cleanup, vacuum_table, vacuum_topic
@@ -29,6 +30,7 @@ from vigilake.operators.bronze import to_messages
 from vigilake.plans.catalog import all_queries
 from vigilake.session import get_spark
 from vigilake.sources.broker import Kafka, RecordFiles
+from vigilake.sources.files import FORMATS
 from vigilake.sources.jdbc import Database
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
@@ -102,6 +104,13 @@ def tidy(lake: Lakehouse, args: argparse.Namespace) -> None:
     _emit(table=args.table, merged_files=compact_table(table), **asdict(vacuum_table(table)))
 
 
+def migrate(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Copy Bronze, Silver and Gold to a new root and storage format, and verify the copies."""
+    target = Lakehouse(lake.spark, args.target, storage_format=args.target_format)
+    migrate_lake(lake, target, args.topic or TOPICS)
+    _emit_rows(layer_counts(target, args.topic or TOPICS))
+
+
 def extract(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Print the summary of a topic's Gold table."""
     _emit_rows(extract_metrics(lake, args.topic))
@@ -192,16 +201,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     options: dict[Command, argparse.ArgumentParser] = {}
     per_topic = (compact, vacuum, extract, refresh, reprocess, repair, quarantine, backfill, resend, audit)
-    for command in (stream, detect, hourly, daily, merge, *per_topic, tidy, reconcile, query):
+    for command in (stream, detect, hourly, daily, merge, *per_topic, tidy, migrate, reconcile, query):
         options[command] = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        options[command].set_defaults(command=command, jdbc_url=None)
+        options[command].set_defaults(command=command, jdbc_url=None, state_partitions=None, format="parquet")
         options[command].add_argument("root", help="the folder that holds the tables")
+    for command in options.keys() - {tidy, query}:
+        options[command].add_argument("--format", choices=FORMATS, default="parquet", help="default: parquet")
     for command in per_topic:
         options[command].add_argument("topic", type=_topic)
-    for command in (stream, hourly, daily, reconcile):
+    for command in (stream, hourly, daily, migrate, reconcile):
         options[command].add_argument("--topic", type=_topic, action="append", help="default: all")
     for command in (stream, detect):
         options[command].add_argument("--every", help="trigger interval; default: catch up and stop")
+        options[command].add_argument("--state-partitions", type=int, help="fixed at a stream's first start")
     for command in (stream, daily, backfill):
         options[command].add_argument("--jdbc-url", help="serving database; default: tables under the root")
         options[command].add_argument("--jdbc-option", type=_setting, action="append", metavar="NAME=VALUE")
@@ -217,6 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     options[daily].add_argument("--date", type=date.fromisoformat, help="report date; default: today (UTC)")
     options[resend].add_argument("kafka", metavar="servers")
     options[audit].add_argument("--table", help="the path below the root of another table with the topic's counts")
+    options[migrate].add_argument("target", help="the new root")
+    options[migrate].add_argument("target_format", choices=FORMATS)
     options[tidy].add_argument("table", help="its path below the root")
     options[query].add_argument("name", choices=all_queries(), metavar="name")
     options[query].add_argument("--output", help="a new Parquet folder; default: show the first rows")
@@ -238,7 +252,9 @@ def _database(args: argparse.Namespace) -> Database | None:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
-    lake = Lakehouse(get_spark(f"vigilake {args.command.__name__}"), args.root, _database(args))
+    lake = Lakehouse(get_spark(f"vigilake {args.command.__name__}"), args.root, _database(args), args.format)
+    if args.state_partitions:
+        lake.spark.conf.set("spark.sql.shuffle.partitions", args.state_partitions)
     try:
         return args.command(lake, args) or 0
     except Exception as error:

@@ -1,5 +1,6 @@
 """Small general-purpose expressions."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -40,6 +41,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for the values of a row. A hash skips nulls, so their places are hashed too."""
+    return [F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)) for seed in (1, 2)]
+
+
 def verdict(passed: Column) -> Column:
     return F.when(passed, "passed").otherwise("failed")
 

@@ -1,7 +1,7 @@
 """Merging the many small files that streaming leaves into few large ones."""
 
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import datetime
 from itertools import chain
 from math import ceil
 
@@ -13,8 +13,8 @@ from vigilake.concurrency import side_by_side
 from vigilake.jobs.inventory import data_files, stored_folders
 from vigilake.operators.frames import union_all
 from vigilake.sources.lake import Lakehouse
-from vigilake.sources.table import BATCH, Table, day_of
-from vigilake.sources.versions import Version, WriteConflict
+from vigilake.sources.table import BATCH, Table, period_of
+from vigilake.sources.versions import Version
 from vigilake.topics import Topic
 
 # A folder whose files average this share of the target is left alone, so it is not rewritten every hour.
@@ -23,71 +23,77 @@ _SETTLED_SHARE = 0.25
 
 @dataclass
 class _Backlog:
-    """What one date has to merge: some `folders`, and its rows in a range of streamed `batches`."""
+    """What one period has to merge: some `folders`, and its rows in a range of streamed `batches`.
+
+    `foreign_bytes` are those of other dates in the same batches.
+    """
 
     files: int = 0
     size_bytes: float = 0
     batches: tuple[int, int] | None = None
+    foreign_bytes: float = 0
     folders: list[str] = field(default_factory=list)
 
     def files_needed(self, target_bytes: int) -> int:
         return max(1, ceil(self.size_bytes / target_bytes))
 
 
-def _landed_backlog(landed: DataFrame, day: Column) -> dict[date, _Backlog]:
+def _landed_backlog(landed: DataFrame, day: Column) -> dict[datetime, _Backlog]:
     """Streamed files are not split by date, so their bytes are shared out by row counts."""
     pieces = landed.groupBy("_metadata.file_path", "_metadata.file_size", BATCH, day.alias("day")).count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("file_path"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(BATCH, "file_path"))
+    sized = pieces.repartition(BATCH).withColumn("own", share * F.col("file_size"))
+    in_batch = sized.groupBy(BATCH, "day").agg(F.count("*").alias("files"), F.sum("own").alias("own"))
     days = (
-        pieces.withColumn("size_bytes", share * F.col("file_size"))
-        .groupBy("day")
-        .agg(F.count("*"), F.sum("size_bytes"), F.min(BATCH), F.max(BATCH))
+        in_batch.withColumn("foreign", F.sum("own").over(Window.partitionBy(BATCH)) - F.col("own"))
+        .groupBy(F.col("day").cast("timestamp_ntz"))
+        .agg(F.sum("files"), F.sum("own"), F.struct(F.min(BATCH), F.max(BATCH)), F.sum("foreign"))
     )
-    return {day: _Backlog(files, size_bytes, (first, last)) for day, files, size_bytes, first, last in days.collect()}
+    return {start: _Backlog(*figures) for start, *figures in days.collect()}
 
 
-def _backlog(table: Table, version: Version, target_bytes: int) -> dict[date, _Backlog]:
-    """The dates with newly streamed rows, or with small files that fit into fewer."""
+def _backlog(table: Table, version: Version, target_bytes: int) -> dict[datetime, _Backlog]:
+    """The periods with newly streamed rows, or with small files that fit into fewer."""
     backlog = _landed_backlog(table.read_landed(version), table.day) if table.is_streamed() else {}
-    current = set(version.folders)
-    for folder in stored_folders(data_files(table)):
-        if folder.name in current and folder.size_bytes < folder.files * target_bytes * _SETTLED_SHARE:
-            work = backlog.setdefault(day_of(folder.name), _Backlog())
-            work.folders.append(folder.name)
-            work.files += folder.files
-            work.size_bytes += folder.size_bytes
-    return {day: work for day, work in backlog.items() if work.batches or work.files > work.files_needed(target_bytes)}
+    current, is_small = set(version.folders), F.col("size_bytes") < F.col("files") * target_bytes * _SETTLED_SHARE
+    unsettled = stored_folders(data_files(table)).where(is_small & F.isnull("batch")).collect() if current else ()
+    for stored in unsettled:
+        if stored.folder in current:
+            work = backlog.setdefault(period_of(stored.folder), _Backlog())
+            work.folders.append(stored.folder)
+            work.files += stored.files
+            work.size_bytes += stored.size_bytes
+    return {at: work for at, work in backlog.items() if work.batches or work.files > work.files_needed(target_bytes)}
 
 
 def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite a table's small files per date into files of about `target_bytes`; return how many were merged.
+    """Rewrite a table's small files per period into files of about `target_bytes`; return how many were merged.
 
-    Nothing is shuffled: one task per new file reads its share of the old ones. Readers switch to the new files
-    in one step. Rows landed meanwhile stay, and streams that follow the table see nothing of this. The old
-    files remain until the retention job finds them expired.
+    As a rule nothing is shuffled: one task per new file reads its share of the old ones. Only a date that is the
+    lesser part of its batches, as after a catch-up, is picked out by many tasks and then brought together.
+
+    Readers switch to the new files in one step. Rows landed meanwhile stay, and streams that follow the table see
+    nothing of this. The old files remain until the retention job finds them expired.
     """
     version = table.version()
     backlog = _backlog(table, version, target_bytes) if table.exists() else {}
     if not backlog:
         return 0
     landed, schema = table.read_landed(version), table.schema()
-    merged = {folder for work in backlog.values() for folder in work.folders}
 
-    def rewrite(day: date) -> list[str]:
-        work = backlog[day]
+    def rewrite(period: datetime) -> list[str]:
+        work = backlog[period]
         sources = [table.read_folders(work.folders, schema)] if work.folders else []
         if work.batches:
-            sources.append(landed.where(F.col(BATCH).between(*work.batches) & (table.day == day)).drop(BATCH))
-        return table.stage(union_all(sources).coalesce(work.files_needed(target_bytes)))
-
-    def merged_folders(latest: Version) -> set[str]:
-        if latest.landed_through != version.landed_through or not merged <= set(latest.folders):
-            raise WriteConflict(f"{table.folder.path} was rewritten by another job during compaction")
-        return merged
+            belongs = F.col(BATCH).between(*work.batches) & table.is_stored_under(period.date())
+            sources.append(landed.where(belongs).drop(BATCH))
+        rows, files = union_all(sources), work.files_needed(target_bytes)
+        return table.stage(rows.repartition(files) if work.foreign_bytes > work.size_bytes else rows.coalesce(files))
 
     staged = list(chain.from_iterable(side_by_side(table.spark, rewrite, backlog)))
+    merged = [folder for work in backlog.values() for folder in work.folders]
     landed_through = max((work.batches[1] for work in backlog.values() if work.batches), default=-1)
-    table.commit(staged, schema, merged_folders, landed_through=landed_through)
+    table.commit(staged, schema, merged, landed_through=landed_through)
     return sum(work.files for work in backlog.values())
 
 

@@ -1,7 +1,5 @@
 """What a table has on storage, listed by Spark."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,21 +9,11 @@ from vigilake.sources.table import BATCH, LANDING, Table
 _FOLDER = rf"/(data/[0-9a-f]{{32}}(?:/\w+=[^/]+)?|{LANDING}/{BATCH}=\d+)/[^/]+\z"
 
 
-class StoredFolder(NamedTuple):
-    """The files of one write and date, or of one streamed `batch`. `modified_at` is in epoch seconds."""
-
-    name: str
-    batch: int | None
-    files: int
-    size_bytes: int
-    modified_at: float
-
-
 def data_files(table: Table) -> DataFrame:
     """Every data file, in use or not: `path`, `folder`, `size_bytes` and `modified_at`. No file is opened."""
     table.folder.ensure("")
     listing = table.spark.read.format("binaryFile").load(
-        table.folder.path, recursiveFileLookup=True, pathGlobFilter="*.parquet"
+        table.folder.path, recursiveFileLookup=True, pathGlobFilter=f"*.{table.storage_format}"
     )
     files = listing.select(
         "path",
@@ -36,8 +24,11 @@ def data_files(table: Table) -> DataFrame:
     return files.where(F.col("folder") != "")
 
 
-def stored_folders(files: DataFrame) -> list[StoredFolder]:
-    """`data_files` summed up per folder, which is the unit that compaction and retention decide on."""
-    batch = F.regexp_extract("folder", rf"{BATCH}=(\d+)", 1).try_cast("long")
-    folders = files.groupBy("folder", batch).agg(F.count("*"), F.sum("size_bytes"), F.max("modified_at").cast("double"))
-    return [StoredFolder(*row) for row in folders.collect()]
+def stored_folders(files: DataFrame) -> DataFrame:
+    """`data_files` summed up per `folder`, which compaction and retention decide on, with its landed `batch`."""
+    return files.groupBy("folder").agg(
+        F.regexp_extract("folder", rf"{BATCH}=(\d+)", 1).try_cast("long").alias("batch"),
+        F.count("*").alias("files"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.max("modified_at").alias("modified_at"),
+    )

@@ -25,6 +25,7 @@ def reprocess_silver(lake: Lakehouse, topic: Topic, bronze: DataFrame, payload:
 
     If a stream feeds the table, let it catch up with Bronze and stop it first. Otherwise it would later land
     rows that the rebuilt table already has, so the job refuses to run. Restarted, it uses the new schema.
+    Streams that follow Silver hold counts of the old rows, and refuse to resume from their checkpoints.
     """
     silver = lake.silver(topic)
     if silver.is_streamed() and silver.read().count() != bronze.count():
@@ -52,5 +53,5 @@ def set_faults_aside(lake: Lakehouse, topic: Topic, bronze: DataFrame) -> tuple[
     passed, failed = ([parts[label]] if label in parts else [] for label in ("passed", "failed"))
     evidence = rows.select(*RECORD_ID, "ingestion_timestamp", "raw_json", "reason").schema
     faulty.replace(accepted.read_folders(failed, evidence))
-    accepted.commit(passed, topic.silver_schema, lambda base: base.folders)
+    accepted.commit(passed, topic.silver_schema, in_place_of=None)
     return accepted, faulty

@@ -1,4 +1,4 @@
-"""Freeing the storage of files that no reader has needed for a week.
+"""Freeing the storage of files that no reader has needed for a week, and that no stream has yet to read.
 
 The library deletes only what the running application wrote itself. Expired files from earlier runs are
 named in a deletion list instead, for the store's own batch delete to act on under its own permissions.
@@ -7,14 +7,14 @@ named in a deletion list instead, for the store's own batch delete to act on und
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from vigilake.analytics.storage import RETENTION
 from vigilake.concurrency import side_by_side
-from vigilake.jobs.inventory import StoredFolder, data_files, stored_folders
-from vigilake.operators.frames import small_frame
-from vigilake.schemas import TEXT, schema
+from vigilake.jobs.inventory import data_files, stored_folders
 from vigilake.sources.lake import Lakehouse
-from vigilake.sources.table import Table
-from vigilake.sources.versions import Version
+from vigilake.sources.table import BATCH_PREFIX, Table
 from vigilake.topics import Topic
 
 
@@ -35,23 +35,28 @@ class Cleanup:
     deletion_list: str | None = None
 
 
-def _versions_since(table: Table, cutoff: datetime) -> list[Version]:
-    """The versions that were current at some time from `cutoff` on, newest first."""
-    versions = [table.version()]
-    while versions[-1].number > 0 and versions[-1].committed_at >= cutoff.timestamp():
-        versions.append(table.versions[versions[-1].number - 1])
-    return versions
+def _stale_folders(table: Table, files: DataFrame, cutoff: datetime) -> DataFrame:
+    """The folders that the current version does not use, and whether each `is_expired`."""
+    current, oldest, unread = table.version(), table.versions.at(cutoff.timestamp()), table.followers.unread()
+    folder, batch = F.col("folder"), F.col("batch")
+    uses = table.versions.folders_since(oldest).withColumnRenamed("number", "used_in")
+    both = stored_folders(files).unionByName(uses, allowMissingColumns=True).groupBy("folder")
+    folders = both.agg(*[F.max(name).alias(name) for name in ("batch", "files", "modified_at", "used_in")])
+
+    is_current = F.coalesce(batch > current.landed_through, F.col("used_in") >= current.number, F.lit(False))
+    done_through = min([oldest.landed_through, *(follower.after_batch for follower in unread)])
+    awaited = folder.isin([name for follower in unread for name in follower.folders])
+    is_needed = F.coalesce(batch > done_through, F.col("used_in").isNotNull() | awaited)
+    stale = folders.where((F.col("files") > 0) & ~is_current)
+    return stale.withColumn("is_expired", ~is_needed & (F.col("modified_at") < cutoff))
 
 
-def _unused(folders: list[StoredFolder], versions: list[Version]) -> list[StoredFolder]:
-    """The folders that no reader of one of these versions needs."""
-    named = {name for version in versions for name in version.folders}
-    merged_through = min(version.landed_through for version in versions)
-    return [
-        folder
-        for folder in folders
-        if (folder.name not in named if folder.batch is None else folder.batch <= merged_through)
-    ]
+def _is_own(table: Table) -> Column:
+    """Whether this application wrote a folder, in a batch job or through one of its streams."""
+    own = F.lit(table.folder.is_own("")) | F.substring_index("folder", "/", 2).isin(table.folder.own_names())
+    for numbers in table.folder.own_numbers(BATCH_PREFIX):
+        own |= F.coalesce("batch", F.lit(-1)).between(numbers.start, numbers.stop - 1)
+    return own
 
 
 def vacuum_table(
@@ -59,28 +64,27 @@ def vacuum_table(
 ) -> Cleanup:
     """Clean up the files that were written, and last used, strictly longer ago than `retention`.
 
-    That covers replaced files as well as those of writes that failed before their commit. A `dry_run` puts
-    all expired files on the deletion list and deletes none.
+    That covers replaced files as well as those of writes that failed before their commit. Files that a stream
+    has yet to read are kept however long it has been stopped. A `dry_run` puts all expired files on the deletion
+    list and deletes none.
     """
     if not table.exists():
         return Cleanup()
-    cutoff = (now or datetime.now(UTC)) - retention
     files = data_files(table)
-    versions = _versions_since(table, cutoff)
-    stale = _unused(stored_folders(files), versions[:1])
-    expired = {old.name: old.files for old in _unused(stale, versions) if old.modified_at < cutoff.timestamp()}
-    to_delete = {name for name in expired if table.folder.is_own(name) and not dry_run}
-    to_list = sorted(expired.keys() - to_delete)
+    stale = _stale_folders(table, files, (now or datetime.now(UTC)) - retention)
+    own = F.when(F.col("is_expired") & _is_own(table) & F.lit(not dry_run), F.col("folder"))
+    # Only the folders that this application deletes come to the driver by name.
+    totals = stale.groupBy(own.alias("own"), "is_expired").agg(F.sum("files").alias("files")).collect()
+    deleted = sum(total.files for total in totals if total.own)
+    listed = sum(total.files for total in totals if total.is_expired) - deleted
 
     deletion_list = None
-    if to_list:
+    if listed:
         deletion_list = table.folder / table.folder.fresh_name("_expired/")
-        folders = small_frame(table.spark, zip(to_list), schema(folder=TEXT))
-        files.join(folders, "folder", "left_semi").select("path").write.text(deletion_list)
-    side_by_side(table.spark, table.folder.delete_own, to_delete)
-
-    deleted, listed = (sum(expired[name] for name in names) for names in (to_delete, to_list))
-    return Cleanup(deleted, sum(folder.files for folder in stale) - deleted, listed, deletion_list)
+        others = stale.where(F.col("is_expired") & own.isNull()).select("folder")
+        files.join(others, "folder", "left_semi").select("path").write.text(deletion_list)
+    side_by_side(table.spark, table.folder.delete_own, [total.own for total in totals if total.own])
+    return Cleanup(deleted, sum(total.files for total in totals) - deleted, listed, deletion_list)
 
 
 def vacuum_topic(

@@ -86,5 +86,5 @@ def attack_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's blocked connections as sessions that end after ten quiet minutes, across a restart."""
     lake = Lakehouse.scratch(spark)
     replay = Replay(spark, data_dir, FIREWALL.name, last_days=1, columns=["timestamp", "action", *FIREWALL.keys])
-    feed(partial(start_attack_sessions, lake, replay.stream), replay, restarting=True)
+    feed(partial(start_attack_sessions, lake, replay.stream), replay, steps_per_run=1)
     return attack_sessions(lake).read()

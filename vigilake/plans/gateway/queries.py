@@ -40,5 +40,5 @@ def api_reused_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_request_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each API message once, without its resent and replayed copies, across a restart."""
     lake, replay = Lakehouse.scratch(spark), Replay(spark, data_dir, API.name, last_days=1)
-    feed(partial(start_dedup, lake, API, replay.stream), replay, restarting=True)
+    feed(partial(start_dedup, lake, API, replay.stream), replay, steps_per_run=1)
     return unique_messages(lake, API).read()

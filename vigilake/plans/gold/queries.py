@@ -18,7 +18,7 @@ from vigilake.sources import datasets
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.versions import Delivery
 from vigilake.streaming import medallion
-from vigilake.streaming.progress import health_table, record_progress
+from vigilake.streaming.progress import health_table, recording_progress
 from vigilake.streaming.replay import Replay, feed
 from vigilake.streaming.runner import supervise
 from vigilake.topics import API, AUTH, FIREWALL, TOPICS, Topic
@@ -88,16 +88,16 @@ def serving_replace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_update_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """API error counts with bounded state: only changed windows are upserted, across a restart."""
-    lake, replay = Lakehouse.scratch(spark), _replay(spark, data_dir, API, last_days=1)
-    feed(partial(medallion.start_gold_upserts, lake, API, replay.stream), replay, restarting=True)
+    """API error counts with bounded state: only changed windows are upserted, day by day with weekly restarts."""
+    lake, replay = Lakehouse.scratch(spark), _replay(spark, data_dir, API)
+    feed(partial(medallion.start_gold_upserts, lake, API, replay.stream), replay, steps_per_run=7)
     return medallion.upserted_gold(lake, API).read()
 
 
 def gold_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed-login windows, each emitted once when it is final, across a restart."""
-    lake, replay = Lakehouse.scratch(spark), _replay(spark, data_dir, AUTH, last_days=1)
-    feed(partial(medallion.start_closed_windows, lake, AUTH, replay.stream), replay, restarting=True)
+    """Failed-login windows, each emitted once when it is final, day by day with weekly restarts."""
+    lake, replay = Lakehouse.scratch(spark), _replay(spark, data_dir, AUTH)
+    feed(partial(medallion.start_closed_windows, lake, AUTH, replay.stream), replay, steps_per_run=7)
     return medallion.closed_windows(lake, AUTH).read()
 
 
@@ -122,7 +122,8 @@ def stream_progress_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input, event-time progress and state growth of the failed-login stream, fed one ingestion date at a time."""
     lake, replay = Lakehouse.scratch(spark), _replay(spark, data_dir, AUTH)
     start = partial(medallion.start_gold_changes, lake, AUTH, replay.stream)
-    feed(start, replay, watch=partial(record_progress, lake))
+    with recording_progress(lake) as record:
+        feed(start, replay, watch=record)
     so_far = Window.partitionBy("stream_id").orderBy("batch_id")
     return health_table(lake).read().select(
         utc_date("last_ingested").alias("ingestion_date"),

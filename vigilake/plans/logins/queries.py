@@ -61,5 +61,5 @@ def brute_force_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as failures arrive, with half an hour's quiet after each, across a restart."""
     lake = Lakehouse.scratch(spark)
     replay = Replay(spark, data_dir, AUTH.name, last_days=1, columns=["source_ip", "status"])
-    feed(partial(start_brute_force_alerts, lake, replay.stream), replay, restarting=True)
+    feed(partial(start_brute_force_alerts, lake, replay.stream), replay, steps_per_run=1)
     return brute_force_alerts(lake).read()

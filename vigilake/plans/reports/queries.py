@@ -1,30 +1,38 @@
 """Daily summaries of the Gold tables."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.concurrency import side_by_side
+from vigilake.functions.columns import one_if
 from vigilake.functions.time import midnight
-from vigilake.jobs.daily import backfill_reports, extract_metrics, run_daily
+from vigilake.jobs.daily import backfill_reports, extract_metrics, report_topic
 from vigilake.jobs.rebuild import refresh_gold
-from vigilake.operators.events import SilverTables, latest_date
+from vigilake.operators.events import bad_events, latest_date
 from vigilake.operators.frames import union_all
 from vigilake.operators.gold import to_gold
+from vigilake.operators.windows import sliding_sums
 from vigilake.sources import datasets
 from vigilake.sources.lake import Lakehouse
-from vigilake.topics import TOPICS
+from vigilake.sources.scratch import materialize
+from vigilake.topics import TOPICS, Topic
 
 
-def _store_gold(lake: Lakehouse, silver: SilverTables, landed: Column) -> None:
-    side_by_side(lake.spark, lambda topic: refresh_gold(lake, topic, silver[topic].where(landed)), TOPICS)
+def _gold_as_of(silver: DataFrame, topic: Topic, landed: Sequence[Column]) -> list[DataFrame]:
+    """The Gold table of the rows that meet each condition, all from one pass over Silver."""
+    amounts = {f"count_{number}": one_if(condition) for number, condition in enumerate(landed)}
+    counts = materialize(sliding_sums(bad_events(silver, topic), topic.keys, amounts))
+    *keys, total = topic.gold_schema.names
+    return [counts.select(*keys, F.col(name).alias(total)).where(F.col(total) > 0) for name in amounts]
 
 
 def daily_metrics_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's stored Gold table as one record: its total and the address of its busiest window."""
-    lake = Lakehouse.scratch(spark)
-    _store_gold(lake, datasets.read_silver(spark, data_dir), F.lit(True))
+    lake, silver = Lakehouse.scratch(spark), datasets.read_silver(spark, data_dir)
+    side_by_side(spark, lambda topic: refresh_gold(lake, topic, silver[topic]), TOPICS)
     return union_all(extract_metrics(lake, topic) for topic in TOPICS)
 
 
@@ -32,13 +40,15 @@ def daily_security_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report tables after the daily job ran for the last date but one, and at noon and night of the last."""
     lake, silver = Lakehouse.scratch(spark), datasets.read_silver(spark, data_dir)
     last, landed_at = latest_date(*silver.values()), F.col("ingestion_timestamp")
-    for report_date, landed in (
-        (last - timedelta(days=1), landed_at < midnight(last)),
-        (last, landed_at < midnight(last) + timedelta(hours=12)),
-        (last, F.lit(True)),
-    ):
-        _store_gold(lake, silver, landed)
-        run_daily(lake, report_date=report_date)
+    report_dates = last - timedelta(days=1), last, last
+    landed = landed_at < midnight(last), landed_at < midnight(last) + timedelta(hours=12), F.lit(True)
+
+    def report_each_time(topic: Topic) -> None:
+        for report_date, gold in zip(report_dates, _gold_as_of(silver[topic], topic, landed)):
+            lake.gold(topic).replace(gold)
+            report_topic(lake, topic, report_date)
+
+    side_by_side(spark, report_each_time, TOPICS)
     return union_all(
         lake.report(topic).read().select(F.lit(topic.name), "*").toDF("topic", "report_date", "total", "top_ip")
         for topic in TOPICS

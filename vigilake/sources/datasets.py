@@ -8,11 +8,14 @@ from pyspark.sql.types import StructType
 
 from vigilake import schemas
 from vigilake.operators.frames import union_all
-from vigilake.sources.files import Folder, write_parquet
+from vigilake.sources.files import Folder, write_files
 from vigilake.sources.lake import Lakehouse
-from vigilake.sources.table import MICRO_BATCH_BYTES, Table, file_stream
+from vigilake.sources.table import Table, file_stream
 from vigilake.topics import TOPICS, Topic
 
+# A stream that starts on a long backlog of files, in no particular order, takes them in micro-batches of this size.
+MICRO_BATCH_BYTES = 256 * 2**30
+
 SCHEMAS = {
     "wire_records": schemas.WIRE,
     "bronze_records": schemas.BRONZE,
@@ -50,7 +53,7 @@ def read_silver(spark: SparkSession, data_dir: str) -> dict[Topic, DataFrame]:
 def stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
     """A table as a stream, in place and in no particular order. Without `batch_bytes` it is one micro-batch."""
     if tables := _stand_ins(spark, data_dir, name):
-        return union_all(table.read_stream(batch_bytes=batch_bytes) for table in tables).select(*SCHEMAS[name].names)
+        return union_all(table.read_stream() for table in tables).select(*SCHEMAS[name].names)
     return stream_files(spark, location(data_dir, name), SCHEMAS[name], batch_bytes)
 
 
@@ -62,10 +65,11 @@ def stream_files(
         raise FileNotFoundError(path)
     # The file source accepts only folders and patterns, so the last step is written as a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return file_stream(spark, schema, batch_bytes).parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return file_stream(spark, schema).load(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True, **limit)
 
 
 def write_by_topic(rows: DataFrame, path: str) -> DataFrame:
     """Export rows to a new folder with one subfolder per topic, and return them as stored."""
-    write_parquet(rows, path, split_by="topic")
+    write_files(rows, path, split_by="topic")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

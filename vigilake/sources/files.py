@@ -1,5 +1,6 @@
 """Folder and small-file operations on whatever Hadoop file system a path names."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,28 @@ from vigilake.session import WRITE_SETTINGS, preferring
 # The folders that this process has made. Nothing outside them is ever deleted.
 _made_here: set[str] = set()
 
+# Likewise for the numbered folders that its streams make: by their common prefix, how to learn the numbers.
+_numbered_here: dict[str, list[Callable[[], range]]] = {}
 
-def write_parquet(rows: DataFrame, path: str, split_by: str | None = None) -> None:
+# The storage formats, with the options under which they give back exactly what was written.
+FORMATS: dict[str, dict[str, str]] = {
+    "parquet": {},
+    "orc": {},
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "mode": "FAILFAST"},
+}
+
+
+def write_files(rows: DataFrame, path: str, split_by: str | None = None, storage_format: str = "parquet") -> None:
     """Write rows to a folder that does not exist yet, with a subfolder for each value of the column `split_by`."""
     with preferring(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.parquet(path, partitionBy=split_by)
+        rows.write.options(**FORMATS[storage_format]).save(path, storage_format, partitionBy=split_by)
 
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -41,6 +53,14 @@ class Folder:
         entries = self._system.listStatus(self._locate(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files(self, name: str) -> list[str]:
+        """The files directly in a folder; none if it is missing."""
+        entries = self._system.listStatus(self._locate(name)) if self.exists(name) else ()
+        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+
+    def size(self, name: str) -> int:
+        return self._system.getContentSummary(self._locate(name)).getLength()
+
     def partitions(self, name: str, column: str) -> list[str]:
         """The values of the column by which Spark partitioned the folder `name`."""
         return [folder.partition("=")[2] for folder in self.subfolders(name) if folder.startswith(f"{column}=")]
@@ -54,11 +74,25 @@ class Folder:
         _made_here.add(self / name)
         return name
 
+    def reserve_numbered(self, prefix: str, numbers: Callable[[], range]) -> None:
+        """Note that a stream of this process is the only one to make the folders `<prefix><number>` of a range."""
+        _numbered_here.setdefault(self / prefix, []).append(numbers)
+
+    def own_numbers(self, prefix: str) -> list[range]:
+        return [numbers() for numbers in _numbered_here.get(self / prefix, ())]
+
+    def own_names(self) -> list[str]:
+        """What `fresh_name` has given out below this folder."""
+        return [path.removeprefix(self / "") for path in tuple(_made_here) if path.startswith(self / "")]
+
     def is_own(self, name: str) -> bool:
         """Whether `name` is, or lies in, a folder that this process made."""
         steps = (self / name).split("/")
         if ".." in steps:
             return False
+        prefix = name.rstrip("0123456789")
+        if prefix != name and any(int(name.removeprefix(prefix)) in numbers for numbers in self.own_numbers(prefix)):
+            return True
         return any("/".join(steps[: depth + 1]) in _made_here for depth in range(len(steps)))
 
     def delete_own(self, name: str, at_exit: bool = False) -> None:

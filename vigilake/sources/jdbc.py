@@ -67,10 +67,28 @@ class JdbcTable:
         self._deliver(rows, delivery, replacing="1 = 1")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], delivery: Delivery | None = None) -> None:
-        """Insert `rows` in place of stored rows with equal keys. Only text keys may be null; nulls are equal."""
+        """Insert `rows` in place of stored rows with equal keys. Only text keys may be null; nulls are equal.
+
+        The table gets an index on the keys that are not text. If those are all, it is unique, and the database
+        itself keeps two overlapping runs from storing a key twice.
+        """
         same_key = " AND ".join(self._equals_staged(rows.schema[key]) for key in keys)
+        self._write(rows.limit(0), self.name, "ignore")
+        if indexed := [key for key in keys if rows.schema[key].dataType != TEXT]:
+            self._ensure_index(indexed, is_unique=len(indexed) == len(keys))
         self._deliver(rows, delivery, replacing=f"EXISTS (SELECT 1 FROM {{staging}} staged WHERE {same_key})")
 
+    def _ensure_index(self, columns: Sequence[str], is_unique: bool) -> None:
+        with closing(self._connect()) as connection:
+            catalog, index = connection.getMetaData(), f"{self.name}_key"
+            stored_name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name
+            with closing(catalog.getIndexInfo(None, connection.getSchema(), stored_name, False, True)) as indexes:
+                while indexes.next():
+                    if (indexes.getString("INDEX_NAME") or "").lower() == index.lower():
+                        return
+            kind = "UNIQUE INDEX" if is_unique else "INDEX"
+            _execute(connection, f"CREATE {kind} {index} ON {self.name} ({', '.join(map(self._quote, columns))})")
+
     def _equals_staged(self, key: StructField) -> str:
         new, old = (f"{table}.{self._quote(key.name)}" for table in ("staged", self.name))
         if key.dataType != TEXT:

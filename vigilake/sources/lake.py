@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from vigilake import schemas
+from vigilake.sources.files import FORMATS
 from vigilake.sources.jdbc import Database, JdbcTable
 from vigilake.sources.scratch import scratch_folder
 from vigilake.sources.table import Table
@@ -17,19 +18,27 @@ class Lakehouse:
     """The tables and checkpoints under `root`.
 
     Serving and report tables go to `database` if there is one, and otherwise to `<root>/serving`.
+    Streams and batch jobs alike keep the tables in `storage_format`.
     """
 
     spark: SparkSession
     root: str
     database: Database | None = None
+    storage_format: str = "parquet"
+
+    def __post_init__(self):
+        if self.storage_format not in FORMATS:
+            raise ValueError(f"unknown storage format {self.storage_format!r}; choose from {', '.join(FORMATS)}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lakehouse":
+    def scratch(cls, spark: SparkSession, storage_format: str = "parquet") -> "Lakehouse":
         """An empty lakehouse in shared scratch space, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, scratch_folder(spark), storage_format=storage_format)
 
-    def table(self, name: str, schema: StructType | None = None, split_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, split_by)
+    def table(
+        self, name: str, schema: StructType | None = None, split_by: str | None = None, by_hour: bool = False
+    ) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, split_by, by_hour, self.storage_format)
 
     def bronze(self, topic: Topic) -> Table:
         return self.table(f"bronze/{topic.name}", schemas.BRONZE, split_by="ingestion_timestamp")
@@ -48,6 +57,9 @@ class Lakehouse:
         """By layer, the tables that compaction and retention look after, in the order they are handled."""
         return {"bronze": self.bronze(topic), "silver": self.silver(topic)}
 
+    def layers(self, topic: Topic) -> dict[str, Table]:
+        return {**self.maintained(topic), "gold": self.gold(topic)}
+
     def serving(self, topic: Topic) -> Table | JdbcTable:
         return self._served(topic.serving_table, topic.gold_schema)
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.sources.files import Folder, write_parquet
+from vigilake.sources.files import Folder, write_files
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -34,7 +34,7 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     Filters on the column `split_by` read only their share of the files.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    write_parquet(rows, path, split_by)
+    write_files(rows, path, split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,19 +1,23 @@
-"""Parquet tables that can be changed while they are being read.
+"""Tables of plain files that can be changed while they are being read.
 
 Spark's own overwrite deletes the old files before the new ones exist. Here every batch write goes to a
 fresh folder instead, and takes effect when a small numbered file names the folders that are current:
 
-    data/<id>/day=<date>     written by batch jobs and never changed; `day=all` if the table is not split
+    data/<id>/day=<period>   written by batch jobs and never changed; a date, a date and hour, or `all`
     landing/batch=<number>   appended by Spark's exactly-once file sink; downstream streams follow it
     _versions/<number>.json  the current folders, their schema, and the deliveries already applied
+
+A table expects one writer at a time. A write that finds its input replaced by another fails, and can be run again.
 """
 
 import time
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
-from datetime import date
-from functools import partial
+from datetime import date, datetime, timedelta
+from itertools import accumulate
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -22,25 +26,27 @@ from pyspark.sql.types import StructField, StructType
 from vigilake.functions.time import midnight, utc_date
 from vigilake.operators.frames import union_all, upserted
 from vigilake.schemas import LONG
-from vigilake.sources.files import Folder, write_parquet
+from vigilake.sources.files import FORMATS, Folder, write_files
+from vigilake.sources.followers import Followers
 from vigilake.sources.versions import Delivery, Version, Versions, WriteConflict
 
 LANDING = "landing"
 BATCH = "batch"
+BATCH_PREFIX = f"{LANDING}/{BATCH}="
 ALL_DAYS = "all"
 
-# A stream that starts on a long backlog of files works through it in micro-batches of this size.
-MICRO_BATCH_BYTES = 256 * 2**30
-
 # Rows of earlier or later dates, which only broken clocks produce, are stored with these two.
 _FIRST_DAY, _LAST_DAY = date(1970, 1, 1), date(2199, 12, 31)
 
-_COMMIT_ATTEMPTS = 10
+# Appends that bring a period beyond this many folders merge the small ones, into files of this size.
+_CROWDED_FOLDERS = 32
+_MERGED_FILE_BYTES = 128 * 2**20
 
 
-def file_stream(spark: SparkSession, schema: StructType, batch_bytes: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
-    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
+def file_stream(spark: SparkSession, schema: StructType, storage_format: str = "parquet") -> DataStreamReader:
+    """A reader for which no file is too old. By default Spark skips those a week older than the newest it has seen."""
+    options = {**FORMATS[storage_format], "maxFileAge": "10000000d"}
+    return spark.readStream.format(storage_format).schema(schema).options(**options)
 
 
 def stored_day(instant: Column | str) -> Column:
@@ -48,10 +54,14 @@ def stored_day(instant: Column | str) -> Column:
     return F.least(F.greatest(utc_date(instant), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
 
 
-def day_of(folder: str) -> date:
-    """The date that a data folder holds. A table that is not split has a single one."""
+def period_of(folder: str) -> datetime:
+    """The start, in UTC, of the date or hour that a data folder holds. A table that is not split has one period."""
     label = folder.partition("/day=")[2]
-    return date.fromisoformat(label) if label[:1].isdigit() else _FIRST_DAY
+    return datetime.fromisoformat(label if label[:1].isdigit() else _FIRST_DAY.isoformat())
+
+
+def day_of(folder: str) -> date:
+    return period_of(folder).date()
 
 
 class Table:
@@ -61,14 +71,25 @@ class Table:
         schema: What the table reads as before its first write. Without one, such a read fails.
         split_by: A timestamp column. Rows are kept in one folder per UTC date of it, so that updates
             rewrite only the dates they touch.
+        by_hour: Split by hour instead, for a table that every micro-batch updates. A stored table stays as it is.
+        storage_format: One of `FORMATS`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, split_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        split_by: str | None = None,
+        by_hour: bool = False,
+        storage_format: str = "parquet",
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.name = self.folder.path.rpartition("/")[2]
         self.versions = Versions(self.folder)
-        self.split_by = split_by
+        self.followers = Followers(self.folder, self.versions, BATCH_PREFIX)
+        self.split_by, self.by_hour, self.storage_format = split_by, by_hour, storage_format
         self._declared = schema
 
     @classmethod
@@ -77,15 +98,29 @@ class Table:
         version = Versions(Folder(spark, path)).current()
         if version.schema is None:
             raise FileNotFoundError(f"no table at {path}")
-        return cls(spark, path, split_by=version.split_by)
+        return cls(spark, path, None, version.split_by, version.by_hour, version.storage_format)
 
     @property
     def day(self) -> Column:
         """The date that a row is stored under."""
         return stored_day(self.split_by) if self.split_by else F.lit(_FIRST_DAY)
 
+    def is_stored_under(self, day: date) -> Column:
+        """Like comparing `Table.day`, but as a range that reaches the scan."""
+        condition = F.lit(True)
+        if self.split_by and day > _FIRST_DAY:
+            condition &= F.col(self.split_by) >= midnight(day)
+        if self.split_by and day < _LAST_DAY:
+            condition &= F.col(self.split_by) < midnight(day + timedelta(days=1))
+        return condition
+
     def version(self) -> Version:
-        return self.versions.current()
+        version = self.versions.current()
+        if version.number and version.storage_format != self.storage_format:
+            raise ValueError(f"{self.folder.path} is stored as {version.storage_format}, not {self.storage_format}")
+        if version.number:
+            self.by_hour = version.by_hour
+        return version
 
     def exists(self) -> bool:
         return self.version().number > 0 or self.is_streamed()
@@ -122,12 +157,22 @@ class Table:
         version = self.version()
         return self.read_folders(_folders_of(version, set(days)), self._schema(version))
 
+    def read_around(self, staged: Iterable[str]) -> DataFrame:
+        """The rows that batch writes stored under the periods of those folders, and under the ones next to them."""
+        version = self.version()
+        step = timedelta(hours=1) if self.by_hour else timedelta(days=1)
+        periods = {period_of(folder) + offset * step for folder in staged for offset in (-1, 0, 1)}
+        # The first and last date stand for many, so there the hours around midnight are neighbours too.
+        periods |= {datetime.combine(min(max(at.date(), _FIRST_DAY), _LAST_DAY), at.time()) for at in periods}
+        folders = [folder for folder in version.folders if period_of(folder) in periods]
+        return self.read_folders(folders, self._schema(version))
+
     def read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         """The rows in some of the table's folders, committed or only staged."""
         paths = [self.folder / name for name in folders]
         if not paths:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.load(paths, self.storage_format, schema, **FORMATS[self.storage_format])
 
     def read_landed(self, version: Version) -> DataFrame:
         """The streamed rows that the folders of `version` do not hold yet, with their `BATCH`."""
@@ -135,34 +180,47 @@ class Table:
         landed = self.read_folders(folders, _with_batch(self._schema(version)))
         return landed.where(F.col(BATCH) > version.landed_through)
 
-    def read_stream(self, checkpoint: str | None = None, batch_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
+    def read_stream(self, checkpoint: str | None = None) -> DataFrame:
         """Every row once: what the table holds when the stream first starts, then whatever streams land here.
 
-        Compaction and other later batch writes do not show. A stream that is to be restarted names its
-        `checkpoint`, where its starting point is kept.
+        A micro-batch takes all that has landed since the last, so rows that landed together stay together and
+        none overtakes another. Compaction and later appends do not show.
+
+        A stream that is to be restarted names its `checkpoint`. Retention then keeps what it has not read, and it
+        refuses to resume if such files are gone all the same, or if the table's rows have been replaced.
         """
-        start, schema = self._starting_point(checkpoint) if checkpoint else self.version(), self.schema()
         self.folder.ensure(LANDING)
-        reader = file_stream(self.spark, _with_batch(schema), batch_bytes)
-        landed = reader.parquet(self.folder / LANDING).where(F.col(BATCH) > start.landed_through).drop(BATCH)
+        start, schema = self._starting_point(checkpoint) if checkpoint else self.version(), self.schema()
+        batches = file_stream(self.spark, _with_batch(schema), self.storage_format).load(self.folder / LANDING)
+        landed = batches.where(F.col(BATCH) > start.landed_through).drop(BATCH)
         if not start.folders:
             return landed
         any_folder = self.folder / ("{" + ",".join(start.folders) + "}")
-        return self.spark.readStream.schema(schema).parquet(any_folder, recursiveFileLookup=True).unionByName(landed)
+        stored = file_stream(self.spark, schema, self.storage_format).load(any_folder, recursiveFileLookup=True)
+        return stored.unionByName(landed)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each micro-batch exactly once, in a folder numbered by its start time."""
         numbered = rows.withColumn(BATCH, F.unix_millis(F.current_timestamp()))
-        return numbered.writeStream.format("parquet").partitionBy(BATCH).option("path", self.folder / LANDING)
+        options = {**FORMATS[self.storage_format], "path": self.folder / LANDING}
+        return numbered.writeStream.format(self.storage_format).partitionBy(BATCH).options(**options)
 
     def declare(self) -> None:
         """Store the schema, so that a table which only a stream writes to can be opened by its path."""
         if self.version().schema is None:
-            self.commit([], self.schema(), lambda base: [])
+            self.commit([], self.schema())
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         if not self.has(delivery):
-            self.commit(self.stage(rows), rows.schema, lambda base: [], [delivery])
+            self.append_staged(self.stage(rows), rows.schema, delivery)
+
+    def append_staged(self, staged: Sequence[str], schema: StructType, delivery: Delivery | None = None) -> None:
+        """Add folders from `stage`, and keep their periods from piling up folders."""
+        self.commit(staged, schema, deliveries=[delivery])
+        current = self.version().folders
+        for period, count in Counter(map(period_of, current)).items():
+            if count > _CROWDED_FOLDERS:
+                self._merge_small([folder for folder in current if period_of(folder) == period], schema)
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None, unless_empty: bool = False) -> None:
         """Replace all rows so far, and the schema. With `unless_empty`, an empty result changes nothing."""
@@ -170,102 +228,97 @@ class Table:
             return
         landed_through, staged = self._newest_batch(), self.stage(rows)
         if staged or not unless_empty:
-            self.commit(staged, rows.schema, lambda base: base.folders, [delivery], landed_through)
+            self.commit(staged, rows.schema, None, [delivery], landed_through)
 
     def revise(
         self, change: Callable[[DataFrame], DataFrame], *deliveries: Delivery, days: Iterable[date] = (_FIRST_DAY,)
     ) -> None:
         """Replace the rows stored under those dates by `change` of them. A table that is not split needs no dates."""
-        schema = self.schema()
-
-        def changed(stored: list[str]) -> list[str]:
-            return self.stage(change(self.read_folders(stored, schema)))
-
-        self._rewrite(set(days), changed, schema, deliveries)
+        seen, schema = self.version(), self.schema()
+        if not seen.has_all(deliveries):
+            stored = _folders_of(seen, set(days))
+            self.commit(self.stage(change(self.read_folders(stored, schema))), schema, stored, deliveries, base=seen)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], delivery: Delivery | None = None) -> None:
         """Insert `rows` in place of stored rows with equal keys. `split_by`, if set, must be one of the keys.
 
-        The rows are computed once, into new folders. Only those of dates that the table has already are merged.
+        The rows are computed once, into new folders. Only those of periods that the table has already are merged.
         """
         if self.has(delivery) or not (staged := self.stage(rows)):
             return
-
-        def merged(stored: list[str]) -> list[str]:
-            if not stored:
-                return staged
-            revised = set(map(day_of, stored))
-            of_new_days = [folder for folder in staged if day_of(folder) not in revised]
-            updates = self.read_folders(set(staged) - set(of_new_days), rows.schema)
-            return of_new_days + self.stage(upserted(self.read_folders(stored, self.schema()), updates, keys))
-
-        self._rewrite(set(map(day_of, staged)), merged, rows.schema, [delivery])
+        seen = self.version()
+        revised = set(map(period_of, staged)) & set(map(period_of, seen.folders))
+        stored, updates = ([name for name in names if period_of(name) in revised] for names in (seen.folders, staged))
+        if revised:
+            merged = upserted(self.read_folders(stored, self.schema()), self.read_folders(updates, rows.schema), keys)
+            staged = [name for name in staged if period_of(name) not in revised] + self.stage(merged)
+        self.commit(staged, rows.schema, stored, [delivery], base=seen)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which no reader sees until they are committed. No rows make no folder."""
-        return list(self.stage_parts(rows, "day", self.day if self.split_by else F.lit(ALL_DAYS)).values())
+        label = self.day if self.split_by else F.lit(ALL_DAYS)
+        if self.by_hour:
+            hour = F.pmod(F.floor(F.unix_seconds(self.split_by) / 3600), F.lit(24))
+            # Without the shuffle every task would write a file for every hour. Spark splits a crowded hour.
+            labelled = rows.withColumn("day", F.format_string("%sT%02d", label.cast("string"), hour))
+            rows, label = labelled.hint("rebalance", "day"), F.col("day")
+        return list(self.stage_parts(rows, "day", label).values())
 
     def stage_parts(self, rows: DataFrame, name: str, label: Column) -> dict[str, str]:
         """Like `stage`, with a folder `<name>=<label>` for each label that occurs. Returns them by label."""
         parent = self.folder.fresh_name("data/")
-        write_parquet(rows.withColumn(name, label), self.folder / parent, split_by=name)
+        write_files(rows.withColumn(name, label), self.folder / parent, name, self.storage_format)
         return {value: f"{parent}/{name}={value}" for value in self.folder.partitions(parent, name)}
 
     def commit(
         self,
         staged: Sequence[str],
         schema: StructType,
-        in_place_of: Callable[[Version], Iterable[str]],
+        in_place_of: Iterable[str] | None = (),
         deliveries: Sequence[Delivery | None] = (),
         landed_through: int = -1,
+        base: Version | None = None,
     ) -> None:
-        """Make the staged folders current, instead of those that `in_place_of` picks from the current version.
+        """Make the staged folders current `in_place_of` some others, or with None of all rows so far.
 
-        If another writer commits first, the change is applied again to that writer's version, unless that
-        writer made the same deliveries.
+        Nothing happens if the deliveries have been made. It is a `WriteConflict` if what the folders are to replace
+        has been replaced already, or if their periods have gained rows since the `base` they were computed from.
         """
-        for _ in range(_COMMIT_ATTEMPTS):
-            base = self.version()
-            if base.has_all(deliveries):
+        with self.versions.turn:
+            latest = self.version()
+            if latest.has_all(deliveries):
                 return
-            dropped = set(in_place_of(base))
+            dropped = set(latest.folders if in_place_of is None else in_place_of)
+            gained = set(map(period_of, set(latest.folders) - set((base or latest).folders)))
+            is_outdated = gained & set(map(period_of, staged)) or 0 <= landed_through <= latest.landed_through
+            if is_outdated or not dropped <= set(latest.folders):
+                raise WriteConflict(f"{self.folder.path} was changed by another job")
             version = Version(
-                number=base.number + 1,
+                number=latest.number + 1,
                 committed_at=time.time(),
                 schema=schema.jsonValue(),
                 split_by=self.split_by,
-                folders=[*(folder for folder in base.folders if folder not in dropped), *staged],
-                landed_through=max(base.landed_through, landed_through),
-                deliveries=base.deliveries | dict(filter(None, deliveries)),
+                folders=[*(folder for folder in latest.folders if folder not in dropped), *staged],
+                landed_through=max(latest.landed_through, landed_through),
+                deliveries=latest.deliveries | dict(filter(None, deliveries)),
+                generation=latest.generation + (in_place_of is None),
+                by_hour=self.by_hour,
+                storage_format=self.storage_format,
             )
-            with suppress(FileExistsError):
-                self.versions.add(version)
-                return
-        raise RuntimeError(f"other writers keep changing {self.folder.path}")
-
-    def _rewrite(
-        self,
-        days: set[date],
-        restage: Callable[[list[str]], list[str]],
-        schema: StructType,
-        deliveries: Sequence[Delivery | None],
-    ) -> None:
-        """Swap some dates' folders for those that `restage` makes of them, starting over if they change meanwhile."""
+            self.versions.add(version)
 
-        def unless_changed(stored: list[str], base: Version) -> list[str]:
-            if _folders_of(base, days) != stored:
-                raise WriteConflict(f"{self.folder.path} was changed by another job")
-            return stored
+    def _merge_small(self, folders: list[str], schema: StructType) -> None:
+        """Merge all of a period's folders but those larger than the smaller ones together.
 
-        for _ in range(_COMMIT_ATTEMPTS):
-            seen = self.version()
-            if seen.has_all(deliveries):
-                return
-            stored = _folders_of(seen, days)
+        What is left doubles in size from one folder to the next, so there are few, and a row is seldom rewritten.
+        """
+        sizes, names = zip(*sorted((self.folder.size(folder), folder) for folder in folders))
+        totals = list(accumulate(sizes))
+        count = max((place + 1 for place, size in enumerate(sizes) if 2 * size <= totals[place]), default=0)
+        if count:
+            merged = self.read_folders(names[:count], schema).coalesce(totals[count - 1] // _MERGED_FILE_BYTES + 1)
             with suppress(WriteConflict):
-                self.commit(restage(stored), schema, partial(unless_changed, stored), deliveries)
-                return
-        raise RuntimeError(f"other writers keep changing {self.folder.path}")
+                self.commit(self.stage(merged), schema, names[:count])
 
     def _schema(self, version: Version) -> StructType:
         if version.schema is not None:
@@ -275,10 +328,25 @@ class Table:
         return self._declared
 
     def _starting_point(self, checkpoint: str) -> Version:
-        notes, name = Folder(self.spark, checkpoint), f"start_of_{self.name}"
-        if not notes.exists(name):
-            notes.create_text(name, str(self.version().number))
-        return self.versions[int(notes.read_text(name))]
+        start = self.followers.enrol(checkpoint)
+        if start.generation != self.version().generation:
+            raise RuntimeError(f"{self.folder.path} was replaced; its stream must start over without {checkpoint}")
+        # Spark would skip missing files in silence.
+        unread = self.followers.unread_by(checkpoint)
+        if not all(map(self.folder.exists, unread.folders)) or self._lacks_landed_files(unread.after_batch):
+            raise FileNotFoundError(f"{self.folder.path} has lost files that {checkpoint} has yet to read")
+        return start
+
+    def _lacks_landed_files(self, after_batch: int) -> bool:
+        """Whether a file that the sink has noted for a later batch is missing. A batch read fails on it."""
+        try:
+            if self.has_landed_batches():
+                self.read_folders([LANDING], _with_batch(self.schema())).where(F.col(BATCH) > after_batch).count()
+        except Py4JJavaError as error:
+            if "FILE_NOT_EXIST" not in str(error):
+                raise
+            return True
+        return False
 
     def _newest_batch(self) -> int:
         if not self.is_streamed():

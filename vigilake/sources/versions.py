@@ -6,8 +6,12 @@ from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field
+from os.path import commonprefix
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from vigilake.sources.files import Folder
 
 # By table path. Not every store refuses to rename onto an existing file, so threads take turns.
@@ -27,7 +31,10 @@ class Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: `folders`, plus whatever a stream landed after batch `landed_through`."""
+    """One state of a table: `folders`, plus whatever a stream landed after batch `landed_through`.
+
+    `generation` rises whenever all rows are replaced.
+    """
 
     number: int = 0
     committed_at: float = 0.0
@@ -36,6 +43,9 @@ class Version:
     folders: Sequence[str] = ()
     landed_through: int = -1
     deliveries: dict[str, int] = field(default_factory=dict)
+    generation: int = 0
+    by_hour: bool = False
+    storage_format: str = "parquet"
 
     def has(self, delivery: Delivery) -> bool:
         return self.deliveries.get(delivery.source, -1) >= delivery.number
@@ -54,6 +64,7 @@ class Versions:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._last_seen = Version()
+        self.turn = _commit_locks.setdefault(folder.path, threading.Lock())
 
     def __getitem__(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_file_name(number)))) if number else Version()
@@ -71,10 +82,20 @@ class Versions:
             seen = self._last_seen = self[seen.number + newer]
         return seen
 
+    def at(self, moment: float) -> Version:
+        """The last version committed before that time in epoch seconds."""
+        return self[bisect_left(range(1, self.current().number + 1), moment, key=lambda n: self[n].committed_at)]
+
+    def folders_since(self, oldest: Version) -> DataFrame:
+        """Each `folder` of that version and the later ones, with the version's `number`. Spark reads their files."""
+        spark, newest = self._folder.spark, self.current().number
+        pattern = commonprefix([_file_name(oldest.number), _file_name(newest + 1)]) + "*.json"
+        versions = spark.read.json([self._folder / pattern] if newest else [], "number bigint, folders array<string>")
+        return versions.where(F.col("number") >= oldest.number).select(F.explode("folders").alias("folder"), "number")
+
     def add(self, version: Version) -> None:
         """Make a version current. Raises `FileExistsError` if another writer has taken its number."""
-        with _commit_locks.setdefault(self._folder.path, threading.Lock()):
-            self._folder.create_text(_file_name(version.number), json.dumps(asdict(version)))
+        self._folder.create_text(_file_name(version.number), json.dumps(asdict(version)))
         self._last_seen = version
 
 

@@ -53,11 +53,14 @@ def _alarming_minutes(moments: DataFrame, min_failures: int) -> DataFrame:
     )
 
 
-def _choose_alerts(minutes: DataFrame, earlier_alerts: DataFrame, quiet: int) -> DataFrame:
+def _latest(alerts: DataFrame) -> DataFrame:
+    """Per address, the time and number of its last alert."""
+    return alerts.groupBy("source_ip").agg(*[F.max(name).alias(name) for name in ("alert_time", "alert_number")])
+
+
+def _choose_alerts(minutes: DataFrame, latest: DataFrame, quiet: int) -> DataFrame:
     """Walk each address's minutes in order, taking the first moment after each quiet period."""
-    history = earlier_alerts.groupBy("source_ip").agg(
-        (F.unix_micros(F.max("alert_time")) + quiet).alias("quiet_until"), F.max("alert_number").alias("raised")
-    )
+    history = latest.withColumns({"quiet_until": F.unix_micros("alert_time") + quiet, "raised": F.col("alert_number")})
     in_order = (
         minutes.join(history, "source_ip", "left")
         .repartition("source_ip")
@@ -88,19 +91,26 @@ def start_brute_force_alerts(
 ) -> StreamingQuery:
     """Append an alert when an address reaches `min_failures` in five minutes, then keep quiet about it.
 
-    Between micro-batches only the last five minutes of failures are kept; quiet periods follow from the alerts.
+    Between micro-batches only the last five minutes of failures and each address's last alert are kept.
     """
     if quiet_minutes <= 0:
         raise ValueError("quiet_minutes must be positive")
     alerts = brute_force_alerts(lake)
     carried = lake.table("detections/brute_force_recent_failures", _MOMENTS)
+    latest = lake.table("detections/brute_force_latest_alerts")
+    if not latest.exists():
+        latest.replace(_latest(alerts.read()))
 
     def receive(batch: DataFrame, delivery: Delivery) -> None:
+        if carried.has(delivery):
+            return
         failures = carried.read().unionByName(batch)
         with cached(failures.groupBy("source_ip", "at").agg(F.sum("failures").alias("failures"))) as moments:
             minutes = _alarming_minutes(moments, min_failures)
-            # Alerts go first: a repeat of this batch must still find the failures carried into it.
-            alerts.append(_choose_alerts(minutes, alerts.read(), quiet_minutes * MINUTE), delivery)
+            # In this order, a repeat of the batch still finds the input of every write that is left to do.
+            with cached(_choose_alerts(minutes, latest.read(), quiet_minutes * MINUTE)) as raised:
+                alerts.append(raised, delivery)
+                latest.upsert(_latest(raised), ["source_ip"], delivery)
             now = moments.agg(F.max("at")).scalar()
             carried.replace(moments.where(F.col("at") > now - RECENTLY.span), delivery)
 

@@ -2,11 +2,9 @@
 
 A stream-stream join would pair every login of an address with each of its blocks, and must either drop late
 rows or keep them all in its state. Here both streams feed one table of sightings, and each micro-batch
-re-examines only the stretches of time that it adds to.
+re-examines only the stretches of time that it adds to. Sightings and matches are stored by the hour for that.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +16,7 @@ from vigilake.operators.lookback import Lookback
 from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import cached
-from vigilake.sources.table import Table, day_of
+from vigilake.sources.table import Table
 from vigilake.sources.versions import Delivery
 from vigilake.streaming.runner import deliver_to, start
 from vigilake.topics import FIREWALL
@@ -29,7 +27,7 @@ MATCHES = schema(source_ip=TEXT, username=TEXT, login_time=TIME, blocked_before=
 
 
 def logins_after_blocks(lake: Lakehouse) -> Table:
-    return lake.table("detections/logins_after_blocks", MATCHES, split_by="login_time")
+    return lake.table("detections/logins_after_blocks", MATCHES, split_by="login_time", by_hour=True)
 
 
 def _sightings(auth: DataFrame, firewall: DataFrame) -> DataFrame:
@@ -65,21 +63,20 @@ def start_login_correlation(
 ) -> StreamingQuery:
     """Keep `logins_after_blocks` current. Either side may arrive first, and however late."""
     arrivals, matches = _sightings(auth, firewall), logins_after_blocks(lake)
-    sightings = lake.table("detections/logins_after_blocks_sightings", arrivals.schema, split_by="event_time")
+    sightings = lake.table("detections/logins_after_blocks_sightings", arrivals.schema, "event_time", by_hour=True)
 
     def receive(batch: DataFrame, delivery: Delivery) -> None:
         if sightings.has(delivery) or not (staged := sightings.stage(batch)):
             return
         new = sightings.read_folders(staged, batch.schema)
         logins, blocks = _logins(new), _blocks(new)
-        around = {day_of(folder) + timedelta(days=offset) for folder in staged for offset in (-1, 0, 1)}
-        if around & sightings.days():
-            earlier = sightings.read_days(around)
+        if sightings.version().folders:
+            earlier = sightings.read_around(staged)
             changed = blocks.select("source_ip", BEFORE_LOGIN.stretches_in_sight)
             logins = logins.unionByName(BEFORE_LOGIN.within(_logins(earlier), changed))
             blocks = blocks.unionByName(_blocks(earlier))
         _upsert_matches(matches, logins, blocks, delivery)
         # Sightings go last, so that a repeat of this batch does not find its own rows among the earlier ones.
-        sightings.commit(staged, batch.schema, lambda base: [], [delivery])
+        sightings.append_staged(staged, batch.schema, delivery)
 
     return start(lake.spark, deliver_to(arrivals, receive), lake.checkpoint(STREAM_NAME), every)

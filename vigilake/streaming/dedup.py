@@ -1,14 +1,11 @@
 """Removing resent and replayed messages from a stream."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.operators.events import timed
+from vigilake.operators.skew import SALTS
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
 from vigilake.streaming.runner import start_landing
@@ -23,24 +20,16 @@ def unique_messages(lake: Lakehouse, topic: Topic) -> Table:
     return lake.table(f"silver/{topic.name}_unique", topic.payload)
 
 
-def _without_nearby_copies(messages: DataFrame) -> DataFrame:
-    """One row per `digest` in each Arrow batch, so that a flood of one message is not shuffled to one task."""
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
-
-    return messages.mapInArrow(first_copies, messages.schema)
-
-
 def start_dedup(lake: Lakehouse, topic: Topic, silver: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each different payload with an event time to `unique_messages` once, however late its copies come.
 
     No message can ever be forgotten, so the state holds only its SHA-256 digest: 32 bytes, however long it is.
+    Copies are first removed within lanes, so that a flood of one message is not shuffled to one task.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*topic.payload.names)), 256))
     messages = timed(silver).select(*topic.payload.names, digest.alias("digest"))
-    unique = _without_nearby_copies(messages).dropDuplicates(["digest"]).drop("digest")
+    thinned = messages.withColumn("lane", F.spark_partition_id() % SALTS).dropDuplicates(["digest", "lane"])
+    unique = thinned.dropDuplicates(["digest"]).drop("digest", "lane")
     table = unique_messages(lake, topic)
     table.declare()
     return start_landing(table, unique, lake.checkpoint(stream_name(topic)), every)

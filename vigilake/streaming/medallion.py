@@ -5,6 +5,7 @@ they can run in one application or in three.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 from itertools import product
 from typing import Literal
@@ -21,7 +22,7 @@ from vigilake.sources.lake import Lakehouse
 from vigilake.sources.scratch import cached
 from vigilake.sources.table import Table
 from vigilake.sources.versions import Delivery
-from vigilake.streaming.progress import observe_events, observe_input, record_progress
+from vigilake.streaming.progress import observe_events, observe_input, recording_progress
 from vigilake.streaming.runner import deliver_to, discard, start, start_landing, supervise, unless_applied
 from vigilake.topics import TOPICS, Topic
 
@@ -83,7 +84,7 @@ def start_gold(
 
 
 def upserted_gold(lake: Lakehouse, topic: Topic) -> Table:
-    return lake.table(f"gold/{topic.metric}_upserted", topic.gold_schema, split_by="window_start")
+    return lake.table(f"gold/{topic.metric}_upserted", topic.gold_schema, split_by="window_start", by_hour=True)
 
 
 def start_gold_upserts(
@@ -167,7 +168,7 @@ def run_lakehouse(
         return below.read_stream(checkpoint(lake, layer, topic))
 
     chosen = [layer for layer in starters if layer in layers]
-    watch = partial(record_progress, lake) if with_health else None
-    for together in [chosen] if every else [[layer] for layer in chosen]:
-        streams = product(together, topics)
-        supervise((starters[layer](lake, topic, source(layer, topic), every) for layer, topic in streams), watch)
+    with recording_progress(lake) if with_health else nullcontext() as watch:
+        for together in [chosen] if every else [[layer] for layer in chosen]:
+            streams = product(together, topics)
+            supervise((starters[layer](lake, topic, source(layer, topic), every) for layer, topic in streams), watch)

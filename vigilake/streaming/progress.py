@@ -1,11 +1,14 @@
 """A health table with one row per stream and micro-batch, taken from Spark's progress reports."""
 
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.listener import QueryProgressEvent, StreamingQueryListener, StreamingQueryProgress
 
 from vigilake.operators.frames import small_frame
 from vigilake.schemas import LONG, TEXT, TIME, schema
@@ -65,15 +68,41 @@ def _health_row(progress: StreamingQueryProgress) -> list:
     return [figures.get(name) for name in HEALTH.names]
 
 
-def record_progress(lake: Lakehouse, query: StreamingQuery) -> None:
-    """Store the query's recent micro-batches that the health table does not have yet."""
-    health = health_table(lake)
-    version = health.version()
-    unseen = [
-        progress
-        for progress in query.recentProgress
-        if "addBatch" in progress.durationMs and not version.has(Delivery(query.id, progress.batchId))
-    ]
-    if unseen:
-        rows = small_frame(lake.spark, map(_health_row, unseen), HEALTH)
-        health.append(rows, Delivery(query.id, unseen[-1].batchId))
+class _Reports(StreamingQueryListener):
+    """Keeps every progress report until it is taken. A stream itself remembers only its last hundred."""
+
+    def __init__(self):
+        self._waiting: dict[str, deque[StreamingQueryProgress]] = defaultdict(deque)
+
+    def onQueryStarted(self, event) -> None:
+        """A start has no figures."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self._waiting[str(event.progress.id)].append(event.progress)
+
+    def onQueryTerminated(self, event) -> None:
+        """An end has none either."""
+
+    def take(self, query: StreamingQuery) -> dict[int, StreamingQueryProgress]:
+        """The stream's reports by micro-batch. The latest may not have reached the listener, so it is asked too."""
+        waiting = self._waiting[query.id]
+        reports = [*query.recentProgress, *(waiting.popleft() for _ in range(len(waiting)))]
+        return {progress.batchId: progress for progress in reports if "addBatch" in progress.durationMs}
+
+
+@contextmanager
+def recording_progress(lake: Lakehouse) -> Iterator[Callable[[StreamingQuery], None]]:
+    """Listen to the session's streams. Gives a function that stores the health rows of one's new micro-batches."""
+    health, reports = health_table(lake), _Reports()
+
+    def record(query: StreamingQuery) -> None:
+        version, by_batch = health.version(), reports.take(query)
+        if unseen := sorted(batch for batch in by_batch if not version.has(Delivery(query.id, batch))):
+            rows = small_frame(lake.spark, (_health_row(by_batch[batch]) for batch in unseen), HEALTH)
+            health.append(rows, Delivery(query.id, unseen[-1]))
+
+    lake.spark.streams.addListener(reports)
+    try:
+        yield record
+    finally:
+        lake.spark.streams.removeListener(reports)

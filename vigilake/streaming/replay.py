@@ -10,15 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from vigilake.functions.time import midnight, utc_date
 from vigilake.operators.events import latest_date
 from vigilake.sources import datasets
-from vigilake.sources.files import Folder, write_parquet
+from vigilake.sources.files import Folder, write_files
 from vigilake.sources.scratch import scratch_folder
+from vigilake.sources.table import file_stream
 
 # Stands for the step with all rows from before the replayed dates.
 HISTORY = date.min
 
-# Spark remembers a hundred progress reports, so a run this short loses none.
-_STEPS_PER_RUN = 30
-
 
 class Replay:
     """A table of a data folder as a `stream` that gets its rows in `steps`.
@@ -43,13 +41,13 @@ class Replay:
         rows = datasets.read(spark, data_dir, table).select(*wanted)
         self.folder = Folder(spark, scratch_folder(spark))
         self.folder.ensure("released")
-        self.stream = spark.readStream.schema(rows.schema).parquet(self.folder / "released", recursiveFileLookup=True)
+        self.stream = file_stream(spark, rows.schema).load(self.folder / "released", recursiveFileLookup=True)
         self.steps: list[date] = []
         if last_days is not None:
             is_history = F.col(arrival) < midnight(latest_date(rows, column=arrival) - timedelta(days=last_days - 1))
             history = datasets.stream(spark, data_dir, table, batch_bytes=None).where(is_history).select(*wanted)
             self.stream, self.steps, rows = history.unionByName(self.stream), [HISTORY], rows.where(~is_history)
-        write_parquet(rows.withColumn("day", utc_date(arrival)), self.folder / "waiting", split_by="day")
+        write_files(rows.withColumn("day", utc_date(arrival)), self.folder / "waiting", split_by="day")
         self.steps += map(date.fromisoformat, self.folder.partitions("waiting", "day"))
 
     def release(self, step: date) -> None:
@@ -61,20 +59,20 @@ class Replay:
 def feed(
     start: Callable[[str | None], StreamingQuery],
     *replays: Replay,
-    restarting: bool = False,
+    steps_per_run: int | None = None,
     watch: Callable[[StreamingQuery], None] | None = None,
 ) -> None:
     """Give each step of the replays to a stream as a micro-batch of its own.
 
     Args:
         start: Starts or resumes the stream with a trigger interval, or with None to catch up and stop.
-        restarting: Stop the stream after every step and resume it from its checkpoint. This is always done
-            on storage where a running stream could see half of a step.
+        steps_per_run: Stop the stream after this many steps and resume it from its checkpoint. It is stopped
+            after every step wherever, running, it could see half of one.
         watch: Is shown the stream before each stop.
     """
     steps = sorted({step for replay in replays for step in replay.steps})
-    can_stay_up = not restarting and len(replays) == 1 and replays[0].folder.moves_atomically
-    per_run = _STEPS_PER_RUN if can_stay_up else 1
+    can_stay_up = steps_per_run != 1 and len(replays) == 1 and replays[0].folder.moves_atomically
+    per_run = (steps_per_run or len(steps) or 1) if can_stay_up else 1
     for first in range(0, len(steps), per_run):
         query = None
         try:

@@ -6,13 +6,14 @@ what is there and stops, which suits scheduled runs and backfills.
 
 import time
 from collections.abc import Callable, Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vigilake.session import WRITE_SETTINGS, preferring
 from vigilake.sources.files import Folder
-from vigilake.sources.table import Table
+from vigilake.sources.table import BATCH_PREFIX, Table
 from vigilake.sources.versions import Delivery
 
 Receiver = Callable[[DataFrame, Delivery], None]
@@ -22,6 +23,15 @@ _WATCH_SECONDS = 30
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a new stream spreads its state for good, unless `spark.sql.shuffle.partitions` says.
+
+    A cluster may have few executors when the stream starts, so there it is never less than Spark's own default.
+    """
+    context = spark.sparkContext
+    return max(context.defaultParallelism, 1 if context.master.partition("[")[0] == "local" else 200)
+
+
 def _stream_settings(spark: SparkSession, checkpoint: str, is_continuous: bool) -> dict[str, str]:
     """Keep state on disk and spread over the cluster.
 
@@ -32,7 +42,7 @@ def _stream_settings(spark: SparkSession, checkpoint: str, is_continuous: bool)
         **WRITE_SETTINGS,
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(is_continuous).lower(),
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(default_state_partitions(spark)),
     }
     if Folder(spark, checkpoint).scheme == "file":
         # On a mounted disk a plain rename is atomic, and Spark's default starts several processes for each.
@@ -55,7 +65,17 @@ def start_landing(table: Table, rows: DataFrame, checkpoint: str, every: str | N
     """
     if table.has_landed_batches() and not Folder(table.spark, checkpoint).exists("offsets"):
         raise RuntimeError(f"{table.folder.path} has been streamed into before, but {checkpoint} is gone")
-    return start(table.spark, table.stream_writer(rows), checkpoint, every)
+    began = time.time_ns() // 10**6
+    query = start(table.spark, table.stream_writer(rows), checkpoint, every)
+
+    def batch_numbers() -> range:
+        """A batch is numbered by its start in milliseconds, so this run's lie between its start and its last report."""
+        if (last := query.lastProgress) is None:
+            return range(0)
+        return range(began, round(datetime.fromisoformat(last.timestamp).timestamp() * 1000) + last.batchDuration + 1)
+
+    table.folder.reserve_numbered(BATCH_PREFIX, batch_numbers)
+    return query
 
 
 def deliver_to(rows: DataFrame, receive: Receiver) -> DataStreamWriter:

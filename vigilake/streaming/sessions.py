@@ -1,15 +1,18 @@
 """Attack sessions: an address's blocked connections until it has been quiet for ten minutes.
 
 Spark's `session_window` would send all rows of an address to one task and, to accept any lateness, emit all
-history after each micro-batch. Here the session table itself is the state, and only its recent dates change.
+history after each micro-batch. Here the session table itself is the state, and only the touched dates change.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.functions.time import MINUTE, floor_time, shift
 from vigilake.operators.events import bad_events
+from vigilake.operators.frames import distinct_values
 from vigilake.operators.ordered import number_runs
 from vigilake.schemas import LONG, TEXT, TIME, schema
 from vigilake.sources.lake import Lakehouse
@@ -54,16 +57,26 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     return sessions.drop("run")
 
 
+def _touched_days(table: Table, pieces: DataFrame) -> set[date]:
+    """The dates around the pieces, and those on which longer sessions end that a piece falls into."""
+    reach = pieces.select("source_ip", shift("first_event", -MAX_GAP), shift("last_event", MAX_GAP))
+    reach = reach.toDF("address", "since", "until")
+    around = set(distinct_values(reach, F.explode(F.array(stored_day("since"), stored_day("until")))))
+    if not (later := {day for day in table.days() - around if day > min(around, default=date.max)}):
+        return around
+    overnight = table.read_days(later).where(stored_day("first_event") < table.day)
+    overlap = F.expr("source_ip = address AND first_event <= until AND last_event >= since")
+    return around | set(distinct_values(overnight.join(reach, overlap, "left_semi"), table.day))
+
+
 def start_attack_sessions(lake: Lakehouse, firewall: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `attack_sessions` current, open sessions included. A late row counts and may join two sessions."""
     table = attack_sessions(lake)
 
     def receive(batch: DataFrame, delivery: Delivery) -> None:
         with cached(session_pieces(batch)) as pieces:
-            earliest = pieces.agg(stored_day(shift(F.min("first_event"), -MAX_GAP))).first()[0]
-            if earliest is not None:
-                within_reach = [day for day in table.days() if day >= earliest]
-                table.revise(lambda stored: join_pieces(stored.unionByName(pieces)), delivery, days=within_reach)
+            if touched := _touched_days(table, pieces):
+                table.revise(lambda stored: join_pieces(stored.unionByName(pieces)), delivery, days=touched)
 
     needed = firewall.where(FIREWALL.is_bad).select("timestamp", "action", "source_ip", "threat_level")
     return start(lake.spark, deliver_to(needed, receive), lake.checkpoint(STREAM_NAME), every)

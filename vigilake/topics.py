@@ -19,6 +19,7 @@ class Topic:
         payload: The declared fields of a message.
         outcome: The field that says how the login, connection or request ended.
         bad_when: SQL condition on that field which makes a row a bad event.
+        good_when: Likewise for a good event. A row may be neither.
         keys: What Gold counts bad events by; the sender's address comes first.
         lateness_minutes: How long the bounded-state streams wait for late events.
         metric: Stem of the names of the Gold table and its checkpoint.
@@ -32,6 +33,7 @@ class Topic:
     payload: StructType
     outcome: str
     bad_when: str
+    good_when: str
     keys: tuple[str, ...]
     lateness_minutes: int
     metric: str
@@ -49,6 +51,10 @@ class Topic:
     def is_bad(self) -> Column:
         return F.expr(self.bad_when)
 
+    @property
+    def is_good(self) -> Column:
+        return F.expr(self.good_when)
+
     @property
     def silver_schema(self) -> StructType:
         return StructType([*schemas.ARRIVAL, *self.payload])
@@ -69,6 +75,7 @@ AUTH = Topic(
     payload=schemas.AUTH_PAYLOAD,
     outcome="status",
     bad_when="status = 'failed'",
+    good_when="status = 'success'",
     keys=("source_ip",),
     lateness_minutes=10,
     metric="brute_force",
@@ -82,6 +89,7 @@ FIREWALL = Topic(
     payload=schemas.FIREWALL_PAYLOAD,
     outcome="action",
     bad_when="action = 'blocked'",
+    good_when="action = 'allowed'",
     keys=("source_ip", "threat_level"),
     lateness_minutes=5,
     metric="firewall_blocked",
@@ -95,6 +103,7 @@ API = Topic(
     payload=schemas.API_PAYLOAD,
     outcome="status",
     bad_when="status >= 400",
+    good_when="status IN (200, 201)",
     keys=("client_ip", "endpoint"),
     lateness_minutes=5,
     metric="api_error",
