@@ -266,3 +266,17 @@ def test_templates_account_for_every_message(result, data_dir):
     assert sum(result["messages"].to_pylist()) == messages["total"]
     assert sum(result["share"].to_pylist()) == pytest.approx(1)
     assert max(records(result), key=lambda row: row["messages"])["template"] == "SSH login failed for user <*>"
+
+
+@checks("lakehouse_retention_cycle", "realistic", "empty")
+def test_weekly_cleanups_free_streamed_files_and_lose_no_row(result, data_dir):
+    def totals(view: str) -> dict[str, tuple[int, int]]:
+        early = "count(*) FILTER (sent < (SELECT max(sent)::DATE FROM wire)) AS early"
+        found = select(data_dir, f"SELECT topic, {early}, count(*) AS n FROM {view} WHERE origin = 'wire' GROUP BY 1")
+        return defaultdict(lambda: (0, 0), {row["topic"]: (row["early"], row["n"]) for row in found})
+
+    messages, gold = totals("messages"), totals("bad_payloads_in_windows")
+    assert result.num_rows == 12
+    for run, topic, *counts, replaced, deleted in rows(result):
+        assert counts == [messages[topic][run >= 2], messages[topic][run >= 3], gold[topic][run >= 4]]
+        assert (replaced > 0) == (counts[0] > 0) and (deleted == replaced) == (run in (1, 4) or not replaced)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.analytics import cross_topic, threat_intel
+from vigilake.analytics import attribution, blocklist, cross_topic, threat_intel
 from vigilake.functions.time import midnight
 from vigilake.jobs.increments import merge_threat_profiles, threat_profiles
 from vigilake.operators.events import latest_date
@@ -90,5 +90,17 @@ def blocked_then_login_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, common = Lakehouse.scratch(spark), ["timestamp", "source_ip"]
     auth = Replay(spark, data_dir, AUTH.name, last_days=1, columns=[*common, "status", "username"])
     firewall = Replay(spark, data_dir, FIREWALL.name, last_days=1, columns=[*common, "action"])
-    feed(partial(start_login_correlation, lake, auth.stream, firewall.stream), auth, firewall, restarting=True)
+    feed(partial(start_login_correlation, lake, auth.stream, firewall.stream), auth, firewall, steps_per_run=1)
     return logins_after_blocks(lake).read()
+
+
+def event_account_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every connection and anonymous API request, with the account last seen at its address in the day before."""
+    return attribution.attributed_events(read_silver(spark, data_dir))
+
+
+def firewall_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored list of the fewest networks that ban all offenders without shutting out a well-behaved address."""
+    stored = Lakehouse.scratch(spark).table("gold/firewall_blocklist")
+    stored.replace(blocklist.banned_networks(read_silver(spark, data_dir)))
+    return stored.read()

@@ -1,17 +1,32 @@
-"""The hourly job, and audits of a lake's files."""
+"""The hourly job, retention and migration, and audits of a lake's files."""
+
+from collections import Counter
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vigilake.analytics import storage
 from vigilake.concurrency import side_by_side
 from vigilake.functions.columns import or_zero
+from vigilake.jobs.compaction import compact_topic
 from vigilake.jobs.hourly import Validation, run_hourly
+from vigilake.jobs.migration import describe_rows, migrate_lake
+from vigilake.jobs.rebuild import refresh_gold
+from vigilake.jobs.reconcile import layer_counts
+from vigilake.jobs.retention import Cleanup, vacuum_topic
 from vigilake.operators.bronze import of_topic
-from vigilake.operators.frames import union_all
+from vigilake.operators.frames import small_frame, union_all
 from vigilake.operators.silver import to_silver
 from vigilake.sources import datasets
+from vigilake.sources.broker import RecordStream
+from vigilake.sources.files import FORMATS
 from vigilake.sources.lake import Lakehouse
+from vigilake.streaming.medallion import LAYERS, run_lakehouse
+from vigilake.streaming.replay import Replay
 from vigilake.topics import TOPICS, Topic
 
 
@@ -37,6 +52,50 @@ def hourly_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(outcome, TOPICS, run_hourly(lake)))
 
 
+def lakehouse_retention_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and freed files over four weeks, in which the last date's records reach one more layer each week."""
+    lake, replay = Lakehouse.scratch(spark), Replay(spark, data_dir, "wire_records", last_days=1, arrival="timestamp")
+
+    def compact_and_clean(now: datetime, topic: Topic) -> list[Cleanup]:
+        compact_topic(lake, topic)
+        return list(vacuum_topic(lake, topic, now).values())
+
+    outcomes, deleted = [], Counter()
+    for run, layers in enumerate([LAYERS, *([layer] for layer in LAYERS)], start=1):
+        for step in replay.steps if run == 2 else ():
+            replay.release(step)
+        run_lakehouse(lake, RecordStream(replay.stream), layers)
+        weeks_later = datetime.now(UTC) + run * (storage.RETENTION + timedelta(hours=1))
+        cleaned = side_by_side(spark, partial(compact_and_clean, weeks_later), TOPICS)
+        counts = {name: figures for name, *figures in layer_counts(lake).drop("gold_rows").collect()}
+        for topic, cleanups in zip(TOPICS, cleaned):
+            deleted[topic] += sum(cleanup.deleted_files for cleanup in cleanups)
+            replaced = deleted[topic] + sum(cleanup.stale_files for cleanup in cleanups)
+            outcomes.append((run, topic.name, *counts[topic.name], replaced, deleted[topic]))
+    figures = "bronze_rows long, silver_rows long, gold_total long, replaced_files long, deleted_files long"
+    return small_frame(spark, outcomes, StructType.fromDDL(f"run int, topic string, {figures}"))
+
+
+def lake_format_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table of a lake described as stored in Parquet, after a migration to ORC, and after another to JSON."""
+    lakes = [Lakehouse.scratch(spark, storage_format) for storage_format in FORMATS]
+
+    def load(topic: Topic) -> None:
+        lakes[0].bronze(topic).append(of_topic(datasets.read(spark, data_dir, "bronze_records"), topic))
+        lakes[0].silver(topic).append(datasets.read(spark, data_dir, topic.name))
+        refresh_gold(lakes[0], topic)
+
+    def described(lake: Lakehouse, layer: str, topic: Topic) -> DataFrame:
+        names = {"storage_format": lake.storage_format, "layer": layer, "topic": topic.name}
+        figures = describe_rows(lake.layers(topic)[layer].read())
+        return figures.select(*[F.lit(value).alias(name) for name, value in names.items()], "*")
+
+    side_by_side(spark, load, TOPICS)
+    for source, target in pairwise(lakes):
+        migrate_lake(source, target)
+    return union_all(described(lake, layer, topic) for lake in lakes for layer in LAYERS for topic in TOPICS)
+
+
 def _listing_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return datasets.read(spark, data_dir, "lake_files"), datasets.read(spark, data_dir, "file_actions")
 
