@@ -2,12 +2,20 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.comparison import records, rows
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, frame, prose, reworded, with_clashing_columns
 from tests.llm.test_linking import least_reachable
-from vigilake.llm.line_dedup import MAX_DIFFERING_BITS, block_masks, dedup_lines, fingerprinted_lines, within_edits
+from vigilake.llm.line_dedup import (
+    MAX_DIFFERING_BITS,
+    block_masks,
+    dedup_lines,
+    fingerprinted_lines,
+    within_edits,
+    words_of,
+)
 
 
 def edit_distance(one, other) -> int:
@@ -26,6 +34,18 @@ def test_fingerprints_within_three_bits_always_share_a_key():
         assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in masks)
 
 
+def test_fingerprints_are_weighted_majorities_in_short_and_long_lines(spark):
+    lines = [prose(words, words, words_per_line=10**6) for words in (1, 2, 40, 1500, 1800, 9000)] + ["a " * 4999]
+    docs = frame(spark, list(enumerate(lines)))
+    words = docs.select("doc_id", F.explode(words_of(F.col("text"))).alias("word"))
+    margins = np.zeros((len(lines), 64), int)
+    for doc_id, votes, weight in rows(words.select("doc_id", F.xxhash64("word"), F.length("word"))):
+        margins[doc_id] += weight * (2 * (votes >> np.arange(64) & 1) - 1)
+    expected = np.packbits(margins > 0, axis=1, bitorder="little").view("<i8")[:, 0].tolist()
+    found = fingerprinted_lines(docs).select("place.document.doc_id", "fingerprint")
+    assert sorted(rows(found)) == list(enumerate(expected))
+
+
 def test_the_shortcuts_agree_with_the_full_edit_distance(spark):
     chance, cases = random.Random(0), []
     for length in (1, 5, 30, 300, 2500):

@@ -22,6 +22,7 @@ SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(256) if not chr(co
 # Unrelated lines differ in about 32 bits. Pairs beyond this have met in a bucket by chance and are not verified.
 MAX_DIFFERING_BITS = 10
 
+_LONG_LINE_BYTES = 10_000
 _PIECE_WORDS = 256
 
 
@@ -29,44 +30,41 @@ def words_of(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), SEPARATORS), "")
 
 
-def _tally(bit: int) -> Column:
-    """One sum counts the votes for two bits: for `bit` in its lower half, and for `bit` + 32 in its upper."""
-    head, tail = (f"(shiftrightunsigned({half}, {bit}) & {2**32 + 1})" for half in ("head", "tail"))
-    return F.expr(f"sum(({head} + {tail}) * weight) AS tally_{bit}")
-
-
-def _majorities(bit: int) -> str:
-    """SQL for those two bits of the fingerprint, each set if it got more than half of the votes.
+def _fingerprints(lines: DataFrame, lane_bits: int) -> DataFrame:
+    """SimHash, with the votes on several bits counted side by side in lanes of one 64-bit sum."""
+    line, ones = ["anonymous", "doc_id", "text_hash", "line_number", "digest"], (2**64 - 1) // (2**lane_bits - 1)
+    worded = lines.withColumn("words", once(words_of(F.col("line")))).withColumn("digest", once(F.xxhash64("words")))
+    words = worded.select(*line, F.explode("words").alias("word"))
+    voters = words.withColumns({"votes": F.xxhash64("word"), "weight": F.octet_length("word")})
 
-    Adding `bias` carries such a count, and no lower one, into the top bit of its half of the tally.
-    """
-    return f"shiftleft(shiftrightunsigned((tally_{bit} + bias) & {2**62 + 2**30}, 30), {bit})"
+    # Adding `bias` carries a count of more than half the weight, and no lower one, into this bit of its lane.
+    flag = lane_bits - 2
+    tallies = voters.groupBy(*line).agg(
+        F.count("*").cast("int").alias("length"),
+        ((2**flag - 1 - F.shiftright(F.sum("weight"), 1)) * ones).alias("bias"),
+        *[F.expr(f"sum((shiftright(votes, {bit}) & {ones}) * weight) AS for_{bit}") for bit in range(lane_bits)],
+    )
+    majorities = (f"shiftleft(shiftright(for_{bit} + bias, {flag}) & {ones}, {bit})" for bit in range(lane_bits))
+    place = F.struct(F.struct("anonymous", "doc_id", "text_hash").alias("document"), "line_number")
+    return tallies.select(place.alias("place"), "digest", "length", F.expr(" | ".join(majorities)).alias("fingerprint"))
 
 
 def fingerprinted_lines(docs: DataFrame) -> DataFrame:
     """Each line that has a word: its `place`, and its wording's `digest`, `length` in words and `fingerprint`.
 
-    The two halves of each word vote on the bits, so that a typing error spoils only one of them. Their weight is
-    the word's length, which keeps short, common words from making all lines alike.
+    A word's votes weigh as much as it is long, which keeps short, common words from making all lines alike.
+    The few very long lines need wider counters, which give the same fingerprint.
     """
-    keyed = docs.select(once(document_key()).alias("document"), "text")
-    lines = keyed.select("document.*", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    worded = lines.withColumn("words", once(words_of(F.col("line")))).withColumn("digest", once(F.xxhash64("words")))
-    line = ["anonymous", "doc_id", "text_hash", "line_number", "digest"]
-    words = worded.select(*line, F.explode("words").alias("word"))
 
-    word, size = F.col("word").cast("binary"), F.octet_length("word")
-    half = F.shiftright(size + 1, 1)
-    head, tail = F.xxhash64(F.substring(word, F.lit(1), half)), F.xxhash64(F.substring(word, -half, half), half)
-    voters = words.withColumns({"head": head, "tail": tail, "weight": size})
-    tallies = voters.groupBy(*line).agg(
-        F.count("*").cast("int").alias("length"),
-        ((2**30 - 1 - F.sum("weight")) * (2**32 + 1)).alias("bias"),
-        *map(_tally, range(32)),
-    )
-    place = F.struct(F.struct("anonymous", "doc_id", "text_hash").alias("document"), "line_number")
-    fingerprint = F.expr(" | ".join(map(_majorities, range(32))))
-    return tallies.select(place.alias("place"), "digest", "length", fingerprint.alias("fingerprint"))
+    def lines_of(texts: DataFrame) -> DataFrame:
+        keyed = texts.select(once(document_key()).alias("document"), "text")
+        return keyed.select("document.*", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+
+    def is_long(column: str) -> Column:
+        return F.octet_length(column) > _LONG_LINE_BYTES
+
+    long_lines = lines_of(docs.where(is_long("text"))).where(is_long("line"))
+    return _fingerprints(lines_of(docs).where(~is_long("line")), 16).union(_fingerprints(long_lines, 32))
 
 
 def block_masks(blocks: int, sure_distance: int) -> list[int]:
@@ -120,7 +118,8 @@ def _similar_groups(docs: DataFrame, wordings: DataFrame, masks: list[int], min_
         wanted = needed.groupBy("first.document").agg(F.collect_list(F.struct("node", "first.line_number")).alias("at"))
         holders = docs.select(once(document_key()).alias("document"), "text").join(wanted, "document")
         found = holders.select(once(F.split("text", "\n")).alias("lines"), "at").select("lines", F.inline("at"))
-        texts = materialize(found.select("node", _spelled(words_of(F.get("lines", "line_number"))).alias("spelled")))
+        worded = found.select("node", once(words_of(F.get("lines", "line_number"))).alias("words"))
+        texts = materialize(worded.select("node", _spelled(F.col("words")).alias("spelled")))
         one, other = F.col("of_a"), F.col("of_b")
         return with_both_ends(pairs, texts).where(within_edits(one, other, allowed_edits(*map(F.length, (one, other)))))
 
