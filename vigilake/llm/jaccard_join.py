@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from vigilake.functions.columns import known, once, or_zero
 from vigilake.llm.frames import document_key, in_stored_steps, unused_name, whole_text, with_findings, without_repeats
-from vigilake.llm.linking import linked_groups, pairs_in_buckets, with_both_ends, with_pivots
+from vigilake.llm.linking import linked_groups, pairs_across_components, with_both_ends, with_pivots
 from vigilake.llm.shingle_counts import document_frequencies, frequencies_of
 from vigilake.llm.text import window_hashes, word_hashes
 from vigilake.llm.workers import SLICE_BYTES, supply_package
@@ -194,8 +194,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with in_stored_steps(docs.sparkSession):
         ranked = _ranked_documents(without_repeats(docs.select("doc_id", "text")), similarity)
         sets = _distinct_sets(ranked)
-        postings = with_pivots(_prefix_postings(sets, similarity))
-    links = similarity.verify(pairs_in_buckets(postings, postings, similarity.may_link), sets)
+        postings = with_pivots(_prefix_postings(sets, similarity)).withColumn("component", F.col("member.node"))
+    links = similarity.verify(pairs_across_components(postings, postings, similarity.may_link), sets)
     named = with_both_ends(links, sets.select("node", "first"))
     near = named.select(F.least("of_a", "of_b")["doc_id"], F.greatest("of_a", "of_b")["doc_id"], "n_shared", "n_union")
     copies = ranked.join(sets.select("digest", "first"), "digest").where("document != first")

@@ -4,8 +4,8 @@ A *posting* is a row of a `bucket` and a `member`, a struct whose field `node` n
 if they share a bucket, their members pass a cheap filter there, and the pair passes a costly verification.
 
 Every member is first compared with its bucket's pivot, the least member, which joins up most of a large group of
-near copies at linear cost. Two members that both link with the pivot are connected already. Each of the others is
-then compared with its whole bucket, so the groups are the same as if every pair had been.
+near copies at linear cost. What remains are the pairs that these links have not connected yet. All of them are
+compared, so the groups are the same as if every pair had been.
 """
 
 from collections.abc import Callable
@@ -50,25 +50,28 @@ def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(nodes.toDF("a", "of_a"), "a").join(nodes.toDF("b", "of_b"), "b")
 
 
-def _ends(other: str) -> dict[str, Column]:
-    nodes = F.col("member.node"), F.col(other)["node"]
-    return {"a": F.least(*nodes), "b": F.greatest(*nodes)}
-
-
 def _distinct_pairs(rows: DataFrame, other: str, may_link: MayLink) -> DataFrame:
-    passing = rows.where(may_link(F.col("member"), F.col(other))).withColumns(_ends(other))
-    return passing.where("a != b").select("a", "b").distinct()
+    nodes = F.col("member.node"), F.col(other)["node"]
+    passing = rows.where((nodes[0] != nodes[1]) & may_link(F.col("member"), F.col(other)))
+    return passing.select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")).distinct()
 
 
-def pairs_in_buckets(seekers: DataFrame, partners: DataFrame, may_link: MayLink) -> DataFrame:
-    """Each pair (`a`, `b`) of a seeker and another partner that passes the filter in some bucket, once.
+def pairs_across_components(seekers: DataFrame, partners: DataFrame, may_link: MayLink) -> DataFrame:
+    """Each pair (`a`, `b`) of a seeker and a partner with another `component` that passes the filter in a bucket.
 
     A large bucket's partners are dealt into tiles, each of which meets the seekers in a task of its own.
     """
     tiles = quotient(F.col("members"), _MEMBERS_PER_TILE) + 1
-    spread = seekers.select("bucket", every_salt(tiles).alias("tile"), "member")
-    dealt = partners.select("bucket", salt("member.node", buckets=tiles), "member").toDF("bucket", "tile", "partner")
-    return _distinct_pairs(spread.join(dealt, ["bucket", "tile"]), "partner", may_link)
+    spread = seekers.select("bucket", every_salt(tiles).alias("tile"), "member", "component")
+    dealt = partners.select("bucket", salt("member.node", buckets=tiles), "member", "component")
+    met = spread.join(dealt.toDF("bucket", "tile", "partner", "partner_component"), ["bucket", "tile"])
+    return _distinct_pairs(met.where("component != partner_component"), "partner", may_link)
+
+
+def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
+    """Set `name` to the component of the column `node`. A node without links is its own component."""
+    joined = rows.join(components.toDF("_node", "_component"), F.col(node) == F.col("_node"), "left")
+    return joined.withColumn(name, F.coalesce("_component", node)).drop("_node", "_component")
 
 
 def linked_groups(postings: DataFrame, may_link: MayLink, verify: Verify) -> DataFrame:
@@ -80,11 +83,15 @@ def linked_groups(postings: DataFrame, may_link: MayLink, verify: Verify) -> Dat
     """
     shared = with_pivots(postings)
     with_pivot = materialize(_distinct_pairs(shared, "pivot", may_link))
-    links = materialize(verify(with_pivot).select("a", "b"))
-
-    others = shared.where("members > 2 AND member.node != pivot.node")
-    strays = others.withColumns(_ends("pivot")).join(links, ["a", "b"], "anti")
-    open_pairs = materialize(pairs_in_buckets(strays, others, may_link).join(with_pivot, ["a", "b"], "anti"))
-    if not open_pairs.isEmpty():
-        links = links.union(verify(open_pairs).select("a", "b"))
-    return connected_components(links)
+    first = materialize(connected_components(verify(with_pivot).select("a", "b")))
+
+    others = shared.where("members > 2 AND member.node != pivot.node").withColumn("pivot", F.col("pivot.node"))
+    placed = materialize(_with_component(others, first, "member.node", "component"))
+    strays = _with_component(placed, first, "pivot", "pivot_component").where("component != pivot_component")
+    open_pairs = materialize(pairs_across_components(strays, placed, may_link).join(with_pivot, ["a", "b"], "anti"))
+    if open_pairs.isEmpty():
+        return first
+
+    bridges = _with_component(_with_component(verify(open_pairs).select("a", "b"), first, "a", "a"), first, "b", "b")
+    merged = materialize(connected_components(bridges))
+    return _with_component(first, merged, "component", "component").union(merged).distinct()
