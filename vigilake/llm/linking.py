@@ -37,12 +37,15 @@ def with_pivots(postings: DataFrame) -> DataFrame:
     sampled = postings.sample(_SAMPLE_SHARE, seed=0).groupBy("bucket").count().orderBy(F.desc("count"))
     large = sampled.where(F.col("count") >= _LARGE_BUCKET * _SAMPLE_SHARE).take(_SALTED_BUCKETS)
     is_large = F.col("bucket").isin([row["bucket"] for row in large])
-    totals, bucket = {"pivot": F.min("member"), "members": F.count("*")}, Window.partitionBy("bucket")
-    rows = postings.where(~is_large).withColumns({name: total.over(bucket) for name, total in totals.items()})
+    bucket, fields = Window.partitionBy("bucket"), postings.schema["member"].dataType.names
+    # Most postings are alone. They travel as plain columns, and are dropped before any pivot is sought.
+    counted = postings.where(~is_large).select("bucket", "member.*").withColumn("members", F.count("*").over(bucket))
+    accompanied = counted.where("members > 1").select("bucket", F.struct(*fields).alias("member"), "members")
+    rows = accompanied.withColumn("pivot", F.min("member").over(bucket))
     if large:
-        named = [total.alias(name) for name, total in totals.items()]
-        rows = rows.unionByName(with_group_totals(postings.where(is_large), ["bucket"], ["member.node"], *named))
-    return materialize(rows.where("members > 1"))
+        totals = F.min("member").alias("pivot"), F.count("*").alias("members")
+        rows = rows.unionByName(with_group_totals(postings.where(is_large), ["bucket"], ["member.node"], *totals))
+    return materialize(rows)
 
 
 def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
