@@ -108,7 +108,8 @@ def test_a_new_message_and_a_seldom_outcome_keep_their_words(spark):
     lines = [f"SSH login failed for user {name}" for name in names] * 20 + ["SSH daemon restarted"] * 50
     lines += [f"SSH login success for user {name}" for name in names[:5]]
     news = event(at(days=2), message="SSH host key replaced by remote peer")
-    learned = message_templates(frame(spark, [news, *(event(at(), message=line) for line in lines)], AUTH.silver_schema))
+    logins = [news, *(event(at(), message=line) for line in lines)]
+    learned = message_templates(frame(spark, logins, AUTH.silver_schema))
     usual = ["SSH login failed for user <*>", "SSH login success for user <*>", "SSH daemon restarted"]
     expected = [(news["message"], True, True), *((template, False, False) for template in usual)]
     assert_same_rows(learned.select("template", "is_rare", "is_new"), expected)

@@ -62,7 +62,8 @@ def test_fields_and_faults_agree_with_a_json_decoder(bronze, messages):
 
 
 def test_a_number_too_long_for_sparks_parser_spoils_no_other_field(spark):
-    forms = ['{"x": [N, -N.5], "name": "\\" N", "port": 22}', '{"name": N, "size": N}', '{"x": 0N}', "{N: 1}", '{"x": N']
+    forms = ['{"x": [N, -N.5], "name": "\\" N", "port": 22}', '{"name": N, "size": N}']
+    forms += ['{"x": 0N}', "{N: 1}", '{"x": N']
     texts = [form.replace("N", "7" * 1100) for form in forms]
     parsed = read_payloads(frame(spark, [{"raw_json": text} for text in texts], schema(raw_json=TEXT)), PAYLOAD)
     assert_same_rows(parsed, [(text, *parsed_by_hand(text)) for text in texts])

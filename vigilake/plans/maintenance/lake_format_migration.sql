@@ -4,7 +4,8 @@ WITH cells AS (
         [sent, landed] AS times
     FROM bronze
     UNION ALL
-    SELECT 'silver', 'auth_logs', ["timestamp", event_type, source_ip, username, status, message], [port], [sent, landed]
+    SELECT 'silver', 'auth_logs', ["timestamp", event_type, source_ip, username, status, message], [port],
+        [sent, landed]
     FROM auth
     UNION ALL
     SELECT
@@ -24,7 +25,8 @@ WITH cells AS (
         [sent, landed]
     FROM api
     UNION ALL
-    SELECT 'gold', topic, if(topic = 'auth_logs', [ip], [ip, detail]), [event_count], [window_start, window_end] FROM gold
+    SELECT 'gold', topic, if(topic = 'auth_logs', [ip], [ip, detail]), [event_count], [window_start, window_end]
+    FROM gold
 ), described AS (
     SELECT
         layer,
