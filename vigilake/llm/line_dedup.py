@@ -110,7 +110,10 @@ def _similar_groups(docs: DataFrame, wordings: DataFrame, masks: list[int], min_
         return F.floor(F.greatest(one_length, other_length) * (1 - min_similarity) + 1e-9).cast("int")
 
     def may_link(one: Column, other: Column) -> Column:
-        near = F.bit_count(one["fingerprint"].bitwiseXOR(other["fingerprint"])) <= MAX_DIFFERING_BITS
+        differing = one["fingerprint"].bitwiseXOR(other["fingerprint"])
+        # Close fingerprints share many buckets. They pass only in the first of them.
+        shared = [F.when(differing.bitwiseAND(mask) == 0, one["fingerprint"].bitwiseAND(mask)) for mask in masks]
+        near = (F.bit_count(differing) <= MAX_DIFFERING_BITS) & (F.col("bucket") == F.coalesce(*shared))
         return near & (F.abs(one["length"] - other["length"]) <= allowed_edits(one["length"], other["length"]))
 
     def verify(pairs: DataFrame) -> DataFrame:
