@@ -69,6 +69,22 @@ def test_a_number_too_long_for_sparks_parser_spoils_no_other_field(spark):
     assert_same_rows(parsed, [(text, *parsed_by_hand(text)) for text in texts])
 
 
+def test_a_value_too_deep_for_sparks_parser_spoils_no_other_field(spark):
+    values = ["[" * levels + "]" * levels for levels in (998, 999, 1000, 1100)]
+    values += ['{"a ]\\" ": [1, ' * 600 + "null" + "]}" * 600, '"' + "[" * 1100 + '"']
+    forms = ['{"name": "é", "x": V, "port": 22}', '{"x": V, "y": [[]], "z": V, "size": 7} V', '{"name": V, "port": V}']
+    forms += ['{"x": V, "n": ' + "7" * 1100 + ', "port": 1}', '{"port": 1, "x": V', '{"port": 1, "x": [V}', "[V]"]
+    texts = [form.replace("V", value) for form in forms for value in values]
+    parsed = read_payloads(frame(spark, [{"raw_json": text} for text in texts], schema(raw_json=TEXT)), PAYLOAD)
+    assert_same_rows(parsed, [(text, *parsed_by_hand(text)) for text in texts])
+
+
+def test_a_megabyte_of_nesting_is_read(spark):
+    text = '{"x": ' + "[" * 500_000 + "]" * 500_000 + ', "port": 22}'
+    parsed = read_payloads(frame(spark, [{"raw_json": text}], schema(raw_json=TEXT)), PAYLOAD)
+    assert rows(parsed.select("port", "fault")) == [(22, None)]
+
+
 def test_faults_are_the_same_without_the_string_fields(bronze, messages):
     judged = with_fault(bronze.select("raw_json"), PAYLOAD)
     assert_same_rows(judged, [(text, parsed_by_hand(text)[-1]) for text in messages])

@@ -8,16 +8,66 @@ PARSE_ERROR = "_parse_error"
 
 # Spark is more lenient than the JSON standard unless told otherwise.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_LONGEST_NUMBER = 1000
 _INTEGER_LITERAL = r"^-?\d+\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Spark's parser rejects a whole text that holds a longer number or more levels than these.
+_LONGEST_NUMBER = 1000
+_DEEPEST_LEVEL = 1000
 
 
-def quote_long_numbers(text: Column) -> Column:
-    """The same JSON with quotes around the numbers that are too long for Spark's parser, which would reject it all."""
-    others = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|[\d.eE+-]{{1,{_LONGEST_NUMBER}}}+(?![\d.eE+-]))*+'
+def _quote_long_numbers(text: Column) -> Column:
+    others = rf'(?:{_STRING}|[^"\d-]++|[\d.eE+-]{{1,{_LONGEST_NUMBER}}}+(?![\d.eE+-]))*+'
     number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}\]])"
-    quoted = F.regexp_replace(text, rf"\G({others})({number})", '$1"$2"')
-    return F.when(F.octet_length(text) > _LONGEST_NUMBER, quoted).otherwise(text)
+    return F.regexp_replace(text, rf"\G({others})({number})", '$1"$2"')
+
+
+def _as_string(value: Column) -> Column:
+    """A JSON string that holds the compact text of a value."""
+    compact = F.regexp_replace(value, rf"({_STRING})|\s++", "$1")
+    return F.btrim(F.to_json(F.array(compact)), F.lit("[]"))
+
+
+def _quote_deep_values(text: Column) -> Column:
+    """One pass over the brackets outside strings. Text is copied only when a member's too deep value closes."""
+    up_to_brackets = F.regexp_extract_all(text, F.lit(rf'\G(?:{_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]'), 0)
+
+    def scan(**fields: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def between(start: Column, end: Column) -> Column:
+        return F.substr(text, start + 1, end - start)
+
+    def advance(so_far: Column, stretch: Column) -> Column:
+        level = so_far["level"] + F.when(stretch.endswith("[") | stretch.endswith("{"), 1).otherwise(-1)
+        read, is_between_members = so_far["read"] + F.length(stretch), so_far["level"] == 1
+        closes = so_far["too_deep"] & (level == 1)
+        before, value = between(so_far["copied"], so_far["opened"]), between(so_far["opened"], read)
+        return scan(
+            level=level,
+            read=read,
+            opened=F.when(is_between_members, read - 1).otherwise(so_far["opened"]),
+            copied=F.when(closes, read).otherwise(so_far["copied"]),
+            too_deep=(so_far["too_deep"] & ~closes) | (level > _DEEPEST_LEVEL),
+            copy=F.when(closes, F.concat(so_far["copy"], before, _as_string(value))).otherwise(so_far["copy"]),
+        )
+
+    zero = F.lit(0)
+    start = scan(level=zero, read=zero, opened=zero, copied=zero, too_deep=F.lit(False), copy=F.lit(""))
+    return F.aggregate(
+        up_to_brackets, start, advance, lambda end: F.concat(end["copy"], F.substr(text, end["copied"] + 1))
+    )
+
+
+def within_parser_limits(text: Column) -> Column:
+    """The same JSON, with the numbers too long and the members' values too deep for Spark's parser as strings.
+
+    Of a value that deep, only the balance of its brackets is checked. Short texts pass untouched.
+    """
+    may_be_deep = F.regexp_count(text, F.lit(r"[\[{]")) > _DEEPEST_LEVEL
+    shallow = F.when(may_be_deep, _quote_deep_values(text)).otherwise(text)
+    is_long = F.octet_length(text) > min(_LONGEST_NUMBER, _DEEPEST_LEVEL)
+    return F.when(is_long, _quote_long_numbers(shallow)).otherwise(text)
 
 
 def parse_object(text: Column, fields: StructType) -> Column:

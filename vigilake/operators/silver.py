@@ -12,7 +12,7 @@ from vigilake.functions.json import (
     mark_strings,
     marked_name,
     parse_object,
-    quote_long_numbers,
+    within_parser_limits,
 )
 
 _QUOTED = "accepts_quoted"
@@ -42,7 +42,7 @@ def read_payloads(bronze: DataFrame, payload: StructType) -> DataFrame:
     # few rows it objects to are read again with their integer fields as text.
     is_clean = typed.isNotNull() & typed[PARSE_ERROR].isNull()
     is_intact = literals.isNotNull() & literals[PARSE_ERROR].isNull()
-    text = quote_long_numbers(raw)
+    text = within_parser_limits(raw)
     second_reading = F.when(~is_clean, parse_object(mark_strings(text), as_text))
     parsed = bronze.withColumn("_typed", parse_object(text, payload)).withColumn("_literals", once(second_reading))
 
