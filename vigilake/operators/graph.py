@@ -1,4 +1,4 @@
-"""Graph algorithms as loops of joins. Intermediate results go to shared storage, which keeps plans short."""
+"""Graph algorithms as loops of joins. Each pass replaces the last in shared storage, which keeps plans short."""
 
 from itertools import count
 
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(edges.toDF("a", "b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")))
     while not _are_stars(links):
-        links = materialize(_large_star(_small_star(links)))
+        links = materialize(_large_star(_small_star(links)), in_place_of=links)
     return links.select(_each_of(("low", "low"), ("high", "low"), names=("node", "component"))).distinct()
 
 
@@ -74,7 +74,8 @@ def earliest_arrivals(entries: DataFrame, moves: DataFrame) -> DataFrame:
                 F.least(best_offer, so_far).alias("arrival"),
                 F.min("hops").alias("hops"),
                 F.coalesce(best_offer < so_far, so_far.isNull()).alias("improved"),
-            )
+            ),
+            in_place_of=reached,
         )
     return reached.drop("improved")
 
@@ -126,14 +127,14 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     shards, inflow = every_salt(F.col("vertex.shards")).alias("shard"), F.sum(F.col("flow") * F.col("weight"))
     flow = F.when(F.col("target") == hub, (1 - inflow) / size).otherwise(inflow)
-    flows = edges.sparkSession.range(1).select(hub.alias("vertex"), F.lit(1 / size).alias("flow"))
+    flows = stored = edges.sparkSession.range(1).select(hub.alias("vertex"), F.lit(1 / size).alias("flow"))
     for done in range(1, iterations + 1):
         # Flow into a dead end goes no further, so it is only worked out in the last iteration.
         onward = links if done == iterations else links.where("target.relays")
         spread = flows.select("vertex.id", shards, "flow")
         flows = onward.join(spread, ["id", "shard"]).groupBy("target").agg(flow).toDF("vertex", "flow")
         if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
-            flows = materialize(flows)
+            flows = stored = materialize(flows, in_place_of=stored)
 
     base = flows.where(F.col("vertex") == hub).agg(F.max("flow")).scalar()
     scored = nodes.join(flows, "vertex", "left").withColumn("score", or_zero("flow") + base)

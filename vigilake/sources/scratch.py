@@ -3,11 +3,17 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.sources.files import Folder, write_files
 
+# The folder behind each result of `materialize`, and the results of the innermost block of `keeping_last`.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_steps: ContextVar[list[DataFrame]] = ContextVar("steps")
+
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -27,15 +33,44 @@ def scratch_folder(spark: SparkSession) -> str:
     return root / name
 
 
-def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+def _free(stored: DataFrame) -> None:
+    if folder := _folders.pop(stored, None):
+        Folder(stored.sparkSession, folder).delete_own("rows")
+
+
+def materialize(rows: DataFrame, split_by: str | None = None, in_place_of: DataFrame | None = None) -> DataFrame:
     """Compute rows once into shared storage and read them from there.
 
     This cuts the lineage in a way that survives lost executors, and gives the planner a true size.
-    Filters on the column `split_by` read only their share of the files.
+    Filters on the column `split_by` read only their share of the files. A loop names its last pass as
+    `in_place_of`: if this function stored that, it is freed once the new rows are safe.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    write_files(rows, f"{folder}/rows", split_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    _steps.get([]).append(stored)
+    if in_place_of is not None:
+        _free(in_place_of)
+    return stored
+
+
+@contextmanager
+def keeping_last() -> Iterator[None]:
+    """Free, when the block ends, all that this thread has materialized in it but the last result.
+
+    A block that fails keeps nothing.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    write_files(rows, path, split_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    steps: list[DataFrame] = []
+    outer, token = _steps.get([]), _steps.set(steps)
+    try:
+        yield
+        if steps:
+            outer.append(steps.pop())
+    finally:
+        _steps.reset(token)
+        for step in steps:
+            _free(step)
 
 
 @contextmanager
