@@ -5,6 +5,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import Inbox, at, failure, record
 from tests.comparison import assert_same_rows, rows
@@ -18,7 +19,7 @@ from vigilake.sources import files
 from vigilake.sources.broker import RecordFiles
 from vigilake.sources.followers import Followers
 from vigilake.streaming.alerts import brute_force_alerts, start_brute_force_alerts
-from vigilake.streaming.medallion import LAYERS, checkpoint, closed_windows, run_lakehouse, upserted_gold
+from vigilake.streaming.medallion import LAYERS, checkpoint, closed_windows, run_lakehouse, start_gold, upserted_gold
 from vigilake.streaming.runner import start_landing, supervise
 from vigilake.topics import AUTH
 
@@ -90,3 +91,20 @@ def test_a_stream_does_not_resume_on_a_reprocessed_table(lake, tmp_path):
     Path(checkpoint(lake, "gold", AUTH)).rename(tmp_path / "retired")
     feed(LAYERS)
     assert rows(lake.gold(AUTH).read().select("failed_attempts").distinct()) == [(6,)]
+
+
+def test_a_running_stream_does_not_overwrite_reprocessed_counts(lake, tmp_path):
+    feed = Feed(lake, tmp_path)
+    feed()
+    running = start_gold(lake, AUTH, lake.silver(AUTH).read_stream(), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        reprocess_silver(lake, AUTH, lake.bronze(AUTH).read(), AUTH.payload)
+        refresh_gold(lake, AUTH)
+        refreshed = lake.gold(AUTH).version().number
+        feed()
+        with pytest.raises(StreamingQueryException, match="was replaced"):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert lake.gold(AUTH).version().number == refreshed

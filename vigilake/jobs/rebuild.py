@@ -25,7 +25,8 @@ def reprocess_silver(lake: Lakehouse, topic: Topic, bronze: DataFrame, payload:
 
     If a stream feeds the table, let it catch up with Bronze and stop it first. Otherwise it would later land
     rows that the rebuilt table already has, so the job refuses to run. Restarted, it uses the new schema.
-    Streams that follow Silver hold counts of the old rows, and refuse to resume from their checkpoints.
+    Streams that follow Silver hold counts of the old rows, and refuse to resume from their checkpoints. A running
+    stream that revises Gold counts fails before it publishes its next micro-batch.
     """
     silver = lake.silver(topic)
     if silver.is_streamed() and silver.read().count() != bronze.count():

@@ -23,7 +23,15 @@ from vigilake.sources.scratch import cached
 from vigilake.sources.table import Table
 from vigilake.sources.versions import Delivery
 from vigilake.streaming.progress import observe_events, observe_input, recording_progress
-from vigilake.streaming.runner import deliver_to, discard, start, start_landing, supervise, unless_applied
+from vigilake.streaming.runner import (
+    deliver_to,
+    discard,
+    start,
+    start_landing,
+    supervise,
+    unless_applied,
+    until_replaced,
+)
 from vigilake.topics import TOPICS, Topic
 
 LAYERS = ("bronze", "silver", "gold")
@@ -79,7 +87,8 @@ def start_gold(
     No event is too late, so state and output cover all history. `start_gold_upserts` is the form whose cost
     does not grow with it.
     """
-    writer = deliver_to(to_gold(silver, topic), partial(publish, lake, topic, serving=serving))
+    receive = until_replaced(lake.silver(topic), partial(publish, lake, topic, serving=serving))
+    writer = deliver_to(to_gold(silver, topic), receive)
     return start(lake.spark, writer.outputMode("complete"), checkpoint(lake, "gold", topic), every)
 
 
@@ -104,7 +113,7 @@ def start_gold_upserts(
             if gold.has(delivery):
                 lake.serving(topic).upsert(changed, keys, delivery)
 
-    receive = store_and_serve if is_served else store
+    receive = until_replaced(lake.silver(topic), store_and_serve if is_served else store)
     writer = deliver_to(window_counts(watermarked(silver, topic), topic), receive).outputMode("update")
     return start(lake.spark, writer, checkpoint(lake, "upserts", topic), every)
 
@@ -128,7 +137,8 @@ def start_gold_changes(lake: Lakehouse, topic: Topic, silver: DataFrame, every:
     """Append every change of a window's count to `gold_changes`, however late; the highest is the current one."""
     changes = gold_changes(lake, topic)
     counts = window_counts(observe_events(bad_events(observe_input(silver), topic)), topic)
-    writer = deliver_to(counts, unless_applied(changes, changes.append)).outputMode("update")
+    receive = until_replaced(lake.silver(topic), unless_applied(changes, changes.append))
+    writer = deliver_to(counts, receive).outputMode("update")
     return start(lake.spark, writer, checkpoint(lake, "changes", topic), every)
 
 

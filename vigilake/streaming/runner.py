@@ -109,6 +109,18 @@ def unless_applied(table: Table, receive: Receiver) -> Receiver:
     return receive_new
 
 
+def until_replaced(followed: Table, receive: Receiver) -> Receiver:
+    """For streams whose state sums up a table: fail, rather than publish old counts, once its rows are replaced."""
+    generation = followed.version().generation
+
+    def receive_current(batch: DataFrame, delivery: Delivery) -> None:
+        if followed.version().generation != generation:
+            raise RuntimeError(f"{followed.folder.path} was replaced; its stream must start over with a new checkpoint")
+        receive(batch, delivery)
+
+    return receive_current
+
+
 def supervise(starting: Iterable[StreamingQuery], watch: Callable[[StreamingQuery], None] | None = None) -> None:
     """Wait until all streams have ended. If one fails, or fails to start, stop the rest and raise its error.
 
