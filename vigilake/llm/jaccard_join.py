@@ -28,7 +28,7 @@ from vigilake.llm.shingle_counts import document_frequencies, frequencies_of
 from vigilake.llm.text import window_hashes, word_hashes
 from vigilake.llm.workers import SLICE_BYTES, supply_package
 from vigilake.operators.skew import salt, shuffle_width, with_group_totals
-from vigilake.sources.scratch import materialize
+from vigilake.sources.scratch import keeping_last, materialize
 
 # The suffix filter deals shingles into 64 parts for each of these fields.
 _PARITIES = [f"parity_{number}" for number in range(4)]
@@ -155,7 +155,7 @@ def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per `document`: `n_shingles`, and the `first` of the documents that it is connected with."""
-    with in_stored_steps(docs.sparkSession):
+    with in_stored_steps(docs.sparkSession), keeping_last():
         ranked = _ranked_documents(docs, similarity)
         sets = _distinct_sets(ranked)
         verify = partial(similarity.verify, sets=sets)

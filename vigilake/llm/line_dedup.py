@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.columns import once, quotient
 from vigilake.llm.frames import document_key, in_stored_steps, with_findings, without_repeats
 from vigilake.llm.linking import linked_groups, with_both_ends
-from vigilake.sources.scratch import materialize
+from vigilake.sources.scratch import keeping_last, materialize
 
 # Between words: all of Latin-1 but its letters and digits, and the blocks from general up to CJK punctuation.
 SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(256) if not chr(code).isalnum()) + r"\u2000-\u303F]+"
@@ -163,7 +163,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 5, s
         sure_distance: Fingerprints this close always meet; farther ones do if they differ in as few blocks.
     """
     masks, docs = block_masks(blocks, sure_distance), without_repeats(docs)
-    with in_stored_steps(docs.sparkSession):
+    with in_stored_steps(docs.sparkSession), keeping_last():
         by_document = repeated_lines(docs.select("doc_id", "text"), min_similarity, masks).groupBy("place.document")
         losses = materialize(by_document.agg(F.sort_array(F.collect_list("place.line_number")).alias("removed_lines")))
 
