@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.comparison import records
 from tests.llm.corpus import ODD_ROWS, frame, prose, with_clashing_columns
 from tests.llm.test_token_counts import PLAIN, ids_of
-from vigilake.llm.packing import Layout, cheapest_cuts, pack_documents
+from vigilake.llm.packing import Layout, assemble_sequences, cheapest_cuts, pack_documents
 from vigilake.llm.workers import text_slices
 
 
@@ -66,6 +66,18 @@ def test_cuts_fall_between_sentences_or_with_a_high_penalty_between_documents(sp
     assert pack_documents(docs, Layout(512, sentence_penalty=10**6)).count() == 40
 
 
+def test_assembled_sequences_are_padded_and_hold_every_id_in_order(spark):
+    layout = Layout(128, separator=7)
+    pieces = pack_documents(frame(spark, ODD_ROWS), layout)
+    found = records(assemble_sequences(pieces, layout, padding=50_256).orderBy("sequence_id"))
+    assert all(ids_in(row)[row["n_tokens"] :] == [50_256] * (128 - row["n_tokens"]) for row in found)
+    stream = [token for row in found for token in ids_in(row)[: row["n_tokens"]]]
+    assert stream == [token for _, text in ODD_ROWS for token in (*ids_of(text), 7)]
+    starts = [start for row in found for start in zip(row["doc_ids"], row["offsets"], strict=True)]
+    assert starts == [(piece["doc_id"], piece["offset"]) for piece in in_sequence_order(records(pieces), 128)]
+    assert assemble_sequences(pieces.limit(0), layout).isEmpty()
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(frame(spark, [])).isEmpty()
     assert [ids_in(piece) for piece in records(pack_documents(frame(spark, [(1, None)])))] == [[0]]

@@ -139,3 +139,21 @@ def pack_documents(docs: DataFrame, layout: Layout = Layout(), tokenizer: str |
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text(), F.spark_partition_id())
     return rows.toDF("doc_id", "text", "partition").mapInArrow(pack, _PIECES)
+
+
+def assemble_sequences(pieces: DataFrame, layout: Layout = Layout(), padding: int = 0) -> DataFrame:
+    """Join the pieces that `pack_documents` cut by `layout` into one row per `sequence_id`, as a trainer reads it.
+
+    Its `ids` are its `n_tokens` own, followed by the id `padding` up to the capacity. `doc_ids` and `offsets` tell
+    where each piece begins, so that attention can be kept within documents. No pieces give no sequences.
+    """
+    members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(members, F.sum("length").alias("n_tokens"))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    return sequences.select(
+        "sequence_id",
+        F.rpad(joined, 4 * layout.capacity, F.lit(padding.to_bytes(4, "little"))).alias("ids"),
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
