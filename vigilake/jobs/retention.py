@@ -73,7 +73,7 @@ def vacuum_table(
     files = data_files(table)
     stale = _stale_folders(table, files, (now or datetime.now(UTC)) - retention)
     own = F.when(F.col("is_expired") & _is_own(table) & F.lit(not dry_run), F.col("folder"))
-    # Only the folders that this application deletes come to the driver by name.
+    # Only the folders that this application deletes are collected by name.
     totals = stale.groupBy(own.alias("own"), "is_expired").agg(F.sum("files").alias("files")).collect()
     deleted = sum(total.files for total in totals if total.own)
     listed = sum(total.files for total in totals if total.is_expired) - deleted
