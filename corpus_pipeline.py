@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function `(spark, docs, sf_dir)` of all that the stage before it kept. All but the last return
-the columns of `documents`: doc_id, text, lang, source and n_chars.
+the columns of `documents`: doc_id, text, lang, source and n_chars. Each ignores any other column, whatever its name,
+works on long texts whole, and gives no rows for no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from vigilake.llm.language_id import UNDETERMINED, fit_language_filters, identif
 from vigilake.llm.line_dedup import dedup_lines
 from vigilake.llm.mixing import mix_sources, repetition_rates
 from vigilake.llm.packing import Layout, pack_documents
+from vigilake.session import get_spark
 from vigilake.sources.datasets import location
+from vigilake.sources.files import Folder, write_files
 from vigilake.sources.scratch import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -24,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that `lang` names, keep the documents that are in one of them, and fill in null labels.
 
     Texts that are null, have no letter or resemble no language go. Where no row has a label, there is nothing to
-    resemble, and all texts with a letter stay.
+    resemble, and all texts with a letter stay. Repeated rows and nulls in other columns stay as they are; a tie goes
+    to the commoner language.
     """
     filters = fit_language_filters(docs)
     if not filters.languages:
@@ -35,24 +41,39 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines. A document that this leaves blank goes; repeated rows merge."""
+    """Keep the first of each group of similar lines. A document that this leaves blank goes.
+
+    First means in the document with the least id, null ids last. Rows with the same id and text merge. Texts that
+    came null or blank stay, and `n_chars` is counted anew.
+    """
     shortened = dedup_lines(docs.select(*COLUMNS))
     left = shortened.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates. Texts without words are in no group."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null ids come last, and a hash of the text decides between equal ids. Rows with the same id and text merge. Null
+    texts and those without words are in no group, and stay.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), Similarity(width=5, threshold=0.8))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redraw and shuffle the corpus so that a source's share, a null one's too, follows the root of its size."""
+    """Redraw and shuffle the corpus so that a source's share, a null one's too, follows the root of its size.
+
+    Rows with nulls or empty texts are drawn like any other, and repeated rows each draw the same number of copies.
+    A source without any text gets no share.
+    """
     return mix_sources(docs.select(*COLUMNS), repetition_rates(docs, temperature=2.0)).select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the mixture, in its shuffled order and with every copy, into the pieces of sequences of 1,024 tokens."""
+    """Cut the mixture, in its shuffled order and with every copy, into the pieces of sequences of 1,024 tokens.
+
+    A null or empty text is the separator alone, and a null id stays null. Of equally cheap cuts the later is taken.
+    """
     return pack_documents(docs, Layout(capacity=1024, separator=0))
 
 
@@ -72,3 +93,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumable(spark: SparkSession, data_dir: str, work_dir: str) -> str:
+    """Like `run`, but keep each stage's result under `work_dir`, and return the folder of the last one.
+
+    A stage that an earlier call has finished is not run again, so give each corpus a `work_dir` of its own. Every
+    attempt writes to a new folder, which `<stage>.done` names once it is whole; nothing is overwritten.
+    """
+    work, latest = Folder(spark, work_dir), location(data_dir, "documents")
+    with in_stored_steps(spark):
+        for name, stage in STAGES:
+            if not work.exists(done := f"{name}.done"):
+                attempt = work.fresh_name(f"{name}/")
+                write_files(stage(spark, spark.read.parquet(latest), data_dir), work / attempt)
+                work.create_text(done, attempt)
+            latest = work / work.read_text(done)
+    return latest
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences and print their folder.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("work_dir", help="where each stage's result is kept; a second run resumes from there")
+    print(run_resumable(get_spark("corpus pipeline"), **vars(parser.parse_args())))

@@ -3,12 +3,13 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.comparison import records
+from tests.comparison import assert_same_rows, records
 from tests.llm.corpus import ODD_ROWS, frame, prose, reworded, with_clashing_columns
 from tests.llm.test_packing import in_sequence_order
 from tests.llm.test_token_counts import ids_of
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+UNLABELLED = [(*row, None, None, None) for row in ODD_ROWS]
 
 
 @pytest.fixture
@@ -26,11 +27,16 @@ def run_stages(spark, tmp_path, monkeypatch):
     return run
 
 
+@pytest.fixture
+def odd_docs(spark):
+    return with_clashing_columns(frame(spark, UNLABELLED, COLUMNS))
+
+
 def test_every_stage_decides_on_what_the_last_one_kept(run_stages):
     footer, clean = prose(500, 12), {seed: prose(seed, 150) for seed in range(40)}
     rows = [(seed, f"{text}\n{footer}", "north", "web" if seed % 8 else "books", 0) for seed, text in clean.items()]
     rows += [(100, clean[1], "north", "web", 0), (101, reworded(clean[2].replace("\n", " "), 0, 1), "north", "web", 0)]
-    rows += [(102, prose(102, 50, "east"), None, "web", 0), *((*row, None, None, None) for row in ODD_ROWS)]
+    rows += [(102, prose(102, 50, "east"), None, "web", 0), *UNLABELLED]
     identified, shortened, distinct, mixed, packed = run_stages(rows)
 
     def others(found: list[dict]) -> Counter:
@@ -55,3 +61,41 @@ def test_no_documents_pass_through_every_stage(run_stages):
 def test_without_any_label_all_texts_with_letters_stay(spark):
     docs = frame(spark, [(1, "word", None, None, 4), (2, "123", None, None, 3), (3, None, None, None, None)], COLUMNS)
     assert [row["doc_id"] for row in records(corpus_pipeline.keep_known_languages(spark, docs, ""))] == [1]
+
+
+def test_the_line_stage_merges_repeated_rows_and_keeps_other_odd_ones(spark, odd_docs):
+    expected = [(doc_id, text, None, None, None if text is None else len(text)) for doc_id, text in set(ODD_ROWS)]
+    assert_same_rows(corpus_pipeline.remove_repeated_lines(spark, odd_docs, ""), expected)
+
+
+def test_the_near_duplicate_stage_merges_repeated_rows_and_keeps_other_odd_ones(spark, odd_docs):
+    assert_same_rows(corpus_pipeline.remove_near_duplicates(spark, odd_docs, ""), set(UNLABELLED))
+
+
+def test_the_mixing_stage_draws_odd_rows_unchanged(spark, odd_docs):
+    drawn = {tuple(row.values()) for row in records(corpus_pipeline.mix(spark, odd_docs, ""))}
+    assert drawn and drawn <= set(UNLABELLED)
+    assert corpus_pipeline.mix(spark, odd_docs.where("text IS NULL OR text = ''"), "").isEmpty()
+
+
+def test_the_packing_stage_packs_every_odd_row(spark, odd_docs):
+    pieces = in_sequence_order(records(corpus_pipeline.pack(spark, odd_docs, "")), 1024)
+    begun = [(piece["doc_id"], piece["doc_tokens"]) for piece in pieces if piece["start"] == 0]
+    assert begun == [(doc_id, len(ids_of(text)) + 1) for doc_id, text in ODD_ROWS]
+
+
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, conditions = [], iter(["id > 0", "assert_true(id < 3, 'lost') IS NULL", "id < 3"])
+
+    def stage(spark, docs, data_dir):
+        started.append(docs.count())
+        return docs.where(next(conditions))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    spark.range(5).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = spark, str(tmp_path), str(tmp_path / "work")
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run_resumable(*arguments)
+    result = corpus_pipeline.run_resumable(*arguments)
+    assert corpus_pipeline.run_resumable(*arguments) == result and started == [5, 4, 4]
+    assert_same_rows(spark.read.parquet(result), [(1,), (2,)])

@@ -110,7 +110,7 @@ def _filled_slots(sample: DataFrame, slot_bits: int) -> DataFrame:
 def fit_language_filters(docs: DataFrame, docs_per_language: int = 5000, slot_bits: int = 20) -> LanguageFilters:
     """Learn from `text` and `lang`. Rows in which either is null, or `lang` is `und`, are ignored.
 
-    Only the filters reach the driver. More than `MAX_LANGUAGES` different labels are an error.
+    Only the filters are collected. More than `MAX_LANGUAGES` different labels are an error.
 
     Args:
         docs_per_language: A language with more documents is learned from about this many, chosen by a hash of
