@@ -6,6 +6,7 @@ Fingerprints that differ in three bits or fewer must agree in all but three bloc
 such choice of blocks. The pairs that meet are verified by their edit distance in words.
 """
 
+import re
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from vigilake.functions.columns import once, quotient
 from vigilake.llm.frames import document_key, in_stored_steps, with_findings, without_repeats
 from vigilake.llm.linking import linked_groups, with_both_ends
+from vigilake.session import preferring
 from vigilake.sources.scratch import keeping_last, materialize
 
 # Between words: all of Latin-1 but its letters and digits, and the blocks from general up to CJK punctuation.
-SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(256) if not chr(code).isalnum()) + r"\u2000-\u303F]+"
+# `split` compiles its pattern for every line, so the characters are spelled as briefly as they can be.
+SEPARATORS = "[" + "".join(re.escape(chr(code)) for code in range(256) if not chr(code).isalnum()) + r"\u2000-\u303F]+"
 
 # Unrelated lines differ in about 32 bits. Pairs beyond this have met in a bucket by chance and are not verified.
 MAX_DIFFERING_BITS = 10
@@ -25,17 +28,25 @@ MAX_DIFFERING_BITS = 10
 _LONG_LINE_BYTES = 10_000
 _PIECE_WORDS = 256
 
+# Most joins match all lines with a few of them. Where each task's share of the few is this small, nothing is sorted.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
+
+def _framed_words(line: Column) -> Column:
+    """A line's words between two empty strings. Taking those out would copy every word."""
+    return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), SEPARATORS)
+
 
 def words_of(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), SEPARATORS), "")
+    return F.array_remove(_framed_words(line), "")
 
 
 def _fingerprints(lines: DataFrame, lane_bits: int) -> DataFrame:
     """SimHash, with the votes on several bits counted side by side in lanes of one 64-bit sum."""
     line, ones = ["anonymous", "doc_id", "text_hash", "line_number", "digest"], (2**64 - 1) // (2**lane_bits - 1)
-    worded = lines.withColumn("words", once(words_of(F.col("line")))).withColumn("digest", once(F.xxhash64("words")))
-    words = worded.select(*line, F.explode("words").alias("word"))
-    voters = words.withColumns({"votes": F.xxhash64("word"), "weight": F.octet_length("word")})
+    worded = lines.withColumn("words", once(_framed_words(F.col("line"))))
+    words = worded.withColumn("digest", once(F.xxhash64("words"))).select(*line, F.explode("words").alias("word"))
+    voters = words.where("word != ''").withColumns({"votes": F.xxhash64("word"), "weight": F.octet_length("word")})
 
     # Adding `bias` carries a count of more than half the weight, and no lower one, into this bit of its lane.
     flag = lane_bits - 2
@@ -163,7 +174,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 5, s
         sure_distance: Fingerprints this close always meet; farther ones do if they differ in as few blocks.
     """
     masks, docs = block_masks(blocks, sure_distance), without_repeats(docs)
-    with in_stored_steps(docs.sparkSession), keeping_last():
+    with in_stored_steps(docs.sparkSession), preferring(docs.sparkSession, _HASH_JOINS), keeping_last():
         by_document = repeated_lines(docs.select("doc_id", "text"), min_similarity, masks).groupBy("place.document")
         losses = materialize(by_document.agg(F.sort_array(F.collect_list("place.line_number")).alias("removed_lines")))
 
