@@ -18,7 +18,7 @@ SYLLABLES = {
 
 # The names of the operators' working columns, one in another case, and one that needs quoting.
 CLASHING = (
-    "_fields _document _block _salt _statistics _is_first document words weight size node bucket first "
+    "_fields _document _block _salt _statistics _is_first _work document words weight size node bucket first "
     "batch digest partition label language number count Score a.b"
 ).split()
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.comparison import records
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, frame, prose, with_clashing_columns
-from vigilake.llm.token_counts import TokenTree, apply_edits, replacing, with_token_trees
+from vigilake.llm.token_counts import TokenTree, apply_edits, replace_matches, with_token_trees
 from vigilake.llm.tokenizer import default_tokenizer, encoder
 
 PLAIN = Tokenizer.from_file(default_tokenizer())
@@ -63,13 +63,19 @@ def test_stored_trees_take_several_rounds_of_edits_at_little_cost(spark, tmp_pat
 
 def test_matches_are_replaced_in_odd_rows(spark):
     counted = with_token_trees(with_clashing_columns(frame(spark, ODD_ROWS))).withColumn("before", F.col("n_tokens"))
-    found = records(apply_edits(counted, replacing(r"[0-9]+|😀|vikvik", "<n>")))
+    found = records(replace_matches(counted, r"[0-9]+|😀|vikvik", "<n>"))
     assert_clashing_columns_kept(found)
     for row, (_, text) in zip(found, ODD_ROWS, strict=True):
         assert row["text"] == (text and re.sub(r"[0-9]+|😀|vikvik", "<n>", text))
         assert (row["before"], row["n_tokens"]) == (len(ids_of(text)), len(ids_of(row["text"])))
 
 
+def test_a_long_text_of_nothing_but_matches_is_edited_whole(spark):
+    counted = with_token_trees(frame(spark, [(1, " ".join(map(str, range(30_000))))]))
+    (row,) = records(replace_matches(counted, r"[0-9]+", "n"))
+    assert (row["text"], row["n_edits"], row["n_tokens"]) == (" ".join("n" * 30_000), 30_000, 30_000)
+
+
 def test_odd_edits_and_stale_trees_have_their_defined_results(spark):
     cases = [
         ("abc", None, "abc"),
@@ -86,4 +92,4 @@ def test_odd_edits_and_stale_trees_have_their_defined_results(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert apply_edits(with_token_trees(frame(spark, [])), replacing("a", "b")).isEmpty()
+    assert replace_matches(with_token_trees(frame(spark, [])), "a", "b").isEmpty()

@@ -16,7 +16,7 @@ from vigilake.llm.packing import Layout, pack_documents
 from vigilake.llm.rule_cascade import MAX_REPEAT_PERCENT, MIN_WORDS, apply_cascade, plan_cascade
 from vigilake.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from vigilake.llm.text import TextProfile
-from vigilake.llm.token_counts import apply_edits, replacing, with_token_trees
+from vigilake.llm.token_counts import replace_matches, with_token_trees
 from vigilake.llm.top_k import quantized, top_inner_products
 from vigilake.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
 from vigilake.sources.datasets import location
@@ -81,7 +81,7 @@ def edit_aware_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens before and after its contact details are masked, and how much was encoded again."""
     counted = with_token_trees(_table(spark, data_dir, "documents").select("doc_id", "text"))
     before = counted.withColumns({"tokens_before": F.col("n_tokens"), "chars_before": F.length(whole_text())})
-    masked = apply_edits(before, replacing(CONTACT_DETAILS, CONTACT_MASK)).withColumnRenamed("n_tokens", "tokens_after")
+    masked = replace_matches(before, CONTACT_DETAILS, CONTACT_MASK).withColumnRenamed("n_tokens", "tokens_after")
     return masked.select("doc_id", "chars_before", "tokens_before", "n_edits", "encoded_chars", "tokens_after")
 
 

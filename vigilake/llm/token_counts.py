@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from vigilake.llm.frames import whole_text, with_fields
+from vigilake.functions.columns import once
+from vigilake.llm.frames import unused_name, whole_text, with_fields
 from vigilake.llm.tokenizer import default_tokenizer, encoder, split_words, words_of
 from vigilake.llm.workers import borders, supply_package, text_slices
 
@@ -112,12 +113,13 @@ def with_token_trees(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     return with_fields(docs, F.arrow_udf(grow, fields)(whole_text()))
 
 
-def apply_edits(counted: DataFrame, edits: Column, tokenizer: str | None = None) -> DataFrame:
+def apply_edits(counted: DataFrame, edits: Column, tokenizer: str | None = None, relative: bool = False) -> DataFrame:
     """Edit the rows of `with_token_trees`, updating `text`, `n_tokens` and the tree. Use the same `tokenizer`.
 
     `edits` is an array of (`start`, `length`, `replacement`), in characters from 0. They apply one after another,
-    each to the text as the earlier ones left it, so they may overlap. Adds `n_edits`, and as `encoded_chars` how
-    much text had to be encoded for them.
+    each to the text as the earlier ones left it, so they may overlap. With `relative`, a start counts from the end
+    of the replacement before it. Adds `n_edits`, and as `encoded_chars` how much text had to be encoded for them.
+    The texts and trees of rows without edits never leave the JVM.
 
     A range is clipped to the text. A null length inserts and a null replacement deletes; a null array, edit or
     start changes nothing. A null text counts as empty, and stays null unless something is inserted. A tree that
@@ -128,7 +130,7 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: str | None = None)
     fields = DataType.fromDDL(f"text string, {_TREE}, n_edits bigint, encoded_chars bigint")
     arrow_fields = to_arrow_type(fields)
 
-    def edited(text: str | None, chars: list[int] | None, tokens: list[int] | None, changes: list | None) -> tuple:
+    def edited(text: str | None, chars: list[int] | None, tokens: list[int] | None, changes: list) -> tuple:
         encoded_lengths = []
 
         def encode(stretch: str) -> list[int]:
@@ -140,9 +142,11 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: str | None = None)
         else:
             tree = TokenTree("", [0, 0], [0, 0], encode)
             tree.edit(0, 0, text or "")
-        usable = [change for change in changes or () if change and change["start"] is not None]
+        usable, origin = [change for change in changes if change and change["start"] is not None], 0
         for change in usable:
-            tree.edit(change["start"], change["length"] or 0, change["replacement"] or "")
+            start, replacement = origin + change["start"], change["replacement"] or ""
+            tree.edit(start, change["length"] or 0, replacement)
+            origin = start + len(replacement) if relative else 0
         new_text = tree.text if text is not None or tree.chars[1] else None
         return new_text, tree.tokens[1], tree.chars, tree.tokens, len(usable), sum(encoded_lengths)
 
@@ -151,21 +155,24 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: str | None = None)
 
     def edit_all(texts: pa.Array, chars: pa.Array, tokens: pa.Array, changes: pa.Array) -> pa.Array:
         rows = zip((text.as_py() for text in texts), map(numbers, chars), map(numbers, tokens), changes.to_pylist())
-        return pa.array([edited(*row) for row in rows], arrow_fields)
+        return pa.array([None if row[-1] is None else edited(*row) for row in rows], arrow_fields)
 
-    arguments = F.make_valid_utf8("text"), "tree_chars", "tree_tokens", edits.cast(_EDITS)
-    return with_fields(counted, F.arrow_udf(edit_all, fields)(*arguments))
+    work, stored = unused_name(counted, "_work"), (F.make_valid_utf8("text"), F.col("tree_chars"), F.col("tree_tokens"))
+    all_chars, all_tokens = (F.get(tree, 1) for tree in stored[1:])
+    is_current = all_chars.eqNullSafe(F.length(whole_text())) & all_tokens.isNotNull()
+    listed = counted.withColumn(work, once(F.coalesce(edits.cast(_EDITS), F.array().cast(_EDITS))))
+    pending = listed.withColumn(work, once(F.when((F.size(work) > 0) | ~is_current, F.col(work))))
+    changed = F.arrow_udf(edit_all, fields)(*[F.when(F.isnotnull(work), column) for column in stored], work)
+    unchanged = F.struct(stored[0], all_tokens, *stored[1:], F.lit(0), F.lit(0)).cast(fields)
+    return with_fields(pending, F.coalesce(changed, unchanged)).drop(work)
 
 
-def replacing(pattern: str, replacement: str) -> Column:
-    """The edits that replace every match in `text` of a regular expression, which must not match the empty string."""
-    text = whole_text()
-    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
-    lengths = F.zip_with(gaps, matches, lambda gap, match: F.array(F.length(gap), F.length(match)))
+def replace_matches(counted: DataFrame, pattern: str, replacement: str, tokenizer: str | None = None) -> DataFrame:
+    """`apply_edits` for every match in `text` of a regular expression, which must not match the empty string."""
 
-    def append(edits: Column, gap_and_match: Column) -> Column:
-        resumed = F.coalesce(F.try_element_at(edits, F.lit(-1))["start"] + len(replacement), F.lit(0))
-        edit = F.array(F.struct(resumed + gap_and_match[0], gap_and_match[1], F.lit(replacement))).cast(_EDITS)
-        return F.when(gap_and_match[1].isNull(), edits).otherwise(F.concat(edits, edit))
+    def edit(gap: Column, match: Column) -> Column:
+        return F.when(match.isNotNull(), F.struct(F.length(gap), F.length(match), F.lit(replacement)))
 
-    return F.when(text.rlike(pattern), F.aggregate(lengths, F.array().cast(_EDITS), append))
+    text = whole_text()
+    edits = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), 0), edit)
+    return apply_edits(counted, F.when(text.rlike(pattern), edits), tokenizer, relative=True)
