@@ -32,6 +32,11 @@ def test_filters_on_silver_do_not_repeat_the_parse(spark, data_dirs):
     assert plan(silver.where(AUTH.is_bad).where("port > 0")).count("from_json") == plan(silver).count("from_json") == 2
 
 
+def test_both_readings_of_a_payload_share_one_check_of_its_depth(spark, data_dirs):
+    silver = to_silver(datasets.read(spark, data_dirs["awkward"], "bronze_records"), AUTH.payload)
+    assert plan(silver).count("aggregate(") == 1
+
+
 @pytest.mark.parametrize(
     ("query", "scans"), [("top_offenders_daily", 3), ("offset_gap_ranges", 1), ("api_abnormal_clients", 1)]
 )

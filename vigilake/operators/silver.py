@@ -36,15 +36,17 @@ def read_payloads(bronze: DataFrame, payload: StructType) -> DataFrame:
     """
     integers = [field for field in payload if isinstance(field.dataType, IntegralType)]
     as_text = schemas.schema(**{marked_name(field.name): schemas.TEXT for field in integers})
-    raw, typed, literals = F.col("raw_json"), F.col("_typed"), F.col("_literals")
+    raw, text, typed, literals = map(F.col, ("raw_json", "_text", "_typed", "_literals"))
+
+    # As a column this is compiled and runs once. As the parser's argument it would be interpreted for each reading.
+    readable = bronze.withColumn("_text", within_parser_limits(raw))
 
     # One parse settles nearly every row. Spark reports a broken object and a mistyped field alike, so the
     # few rows it objects to are read again with their integer fields as text.
     is_clean = typed.isNotNull() & typed[PARSE_ERROR].isNull()
     is_intact = literals.isNotNull() & literals[PARSE_ERROR].isNull()
-    text = within_parser_limits(raw)
     second_reading = F.when(~is_clean, parse_object(mark_strings(text), as_text))
-    parsed = bronze.withColumn("_typed", parse_object(text, payload)).withColumn("_literals", once(second_reading))
+    parsed = readable.withColumn("_typed", parse_object(text, payload)).withColumn("_literals", once(second_reading))
 
     def literal(field: StructField) -> Column:
         return literals[marked_name(field.name)]
