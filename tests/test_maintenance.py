@@ -9,6 +9,7 @@ from tests.comparison import assert_same_rows, rows
 from tests.test_plan_shapes import plan
 from vigilake import schemas
 from vigilake.jobs.compaction import compact_table, compact_topic
+from vigilake.jobs.inventory import stored_folders
 from vigilake.jobs.retention import RETENTION, Cleanup, vacuum_table, vacuum_topic
 from vigilake.operators.gold import to_gold
 from vigilake.sources import files
@@ -60,6 +61,22 @@ def test_compaction_leaves_one_file_per_date_and_the_same_rows(spark, lake):
     assert compact_table(table) == 0
 
 
+def test_compaction_lists_no_stale_file(spark, lake, monkeypatch):
+    table, listed = lake.silver(AUTH), []
+    table.append(logins(spark, [0, 1]))
+    table.replace(logins(spark, [2]))
+    table.append(logins(spark, [2]))
+    current = set(table.version().folders)
+
+    def noting_folders(listing):
+        listed.extend(folder for (folder,) in rows(listing.select("folder")))
+        return stored_folders(listing)
+
+    monkeypatch.setattr("vigilake.jobs.compaction.stored_folders", noting_folders)
+    assert compact_table(table) == 2
+    assert set(listed) == current
+
+
 def test_a_large_date_of_identical_rows_is_spread_over_files(spark, lake):
     table = lake.silver(AUTH)
     table.append(logins(spark, [0] * 600).repartition(30))

@@ -53,16 +53,15 @@ def _landed_backlog(landed: DataFrame, day: Column) -> dict[datetime, _Backlog]:
 
 
 def _backlog(table: Table, version: Version, target_bytes: int) -> dict[datetime, _Backlog]:
-    """The periods with newly streamed rows, or with small files that fit into fewer."""
+    """The periods with newly streamed rows, or with small files that fit into fewer. Stale files are not listed."""
     backlog = _landed_backlog(table.read_landed(version), table.day) if table.is_streamed() else {}
-    current, is_small = set(version.folders), F.col("size_bytes") < F.col("files") * target_bytes * _SETTLED_SHARE
-    unsettled = stored_folders(data_files(table)).where(is_small & F.isnull("batch")).collect() if current else ()
+    is_small = F.col("size_bytes") < F.col("files") * target_bytes * _SETTLED_SHARE
+    unsettled = stored_folders(data_files(table, version.folders)).where(is_small).collect() if version.folders else ()
     for stored in unsettled:
-        if stored.folder in current:
-            work = backlog.setdefault(period_of(stored.folder), _Backlog())
-            work.folders.append(stored.folder)
-            work.files += stored.files
-            work.size_bytes += stored.size_bytes
+        work = backlog.setdefault(period_of(stored.folder), _Backlog())
+        work.folders.append(stored.folder)
+        work.files += stored.files
+        work.size_bytes += stored.size_bytes
     return {at: work for at, work in backlog.items() if work.batches or work.files > work.files_needed(target_bytes)}
 
 

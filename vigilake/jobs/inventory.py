@@ -1,5 +1,7 @@
 """What a table has on storage, listed by Spark."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from vigilake.sources.table import BATCH, LANDING, Table
 _FOLDER = rf"/(data/[0-9a-f]{{32}}(?:/\w+=[^/]+)?|{LANDING}/{BATCH}=\d+)/[^/]+\z"
 
 
-def data_files(table: Table) -> DataFrame:
-    """Every data file, in use or not: `path`, `folder`, `size_bytes` and `modified_at`. No file is opened."""
+def data_files(table: Table, folders: Sequence[str] = ("",)) -> DataFrame:
+    """The `path`, `folder`, `size_bytes` and `modified_at` of the data files in those folders. No file is opened.
+
+    By default that is every data file of the table, in use or not.
+    """
     table.folder.ensure("")
     listing = table.spark.read.format("binaryFile").load(
-        table.folder.path, recursiveFileLookup=True, pathGlobFilter=f"*.{table.storage_format}"
+        [table.folder / name for name in folders], recursiveFileLookup=True, pathGlobFilter=f"*.{table.storage_format}"
     )
     files = listing.select(
         "path",
