@@ -84,6 +84,13 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     assert 0 <= missed <= 0.25 * len(near)
 
 
+def test_lines_that_differ_only_in_digits_can_count_as_copies(spark):
+    bodies = [f"{prose(day, 30)}\n10 20 30" for day in range(28)]
+    dated = [f"{body}\nPosted 2026-02-{day + 1:02}, {day * 37} views" for day, body in enumerate(bodies)]
+    found = dedup_lines(frame(spark, list(enumerate(dated))), ignore_digits=True)
+    assert sorted(rows(found.select("doc_id", "text"))) == list(enumerate([dated[0], *bodies[1:]]))
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long_line = prose(1, 30_000, words_per_line=10**6)
     changed = {

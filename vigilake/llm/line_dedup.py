@@ -20,7 +20,7 @@ from vigilake.sources.scratch import keeping_last, materialize
 
 # Between words: all of Latin-1 but its letters and digits, and the blocks from general up to CJK punctuation.
 # `split` compiles its pattern for every line, so the characters are spelled as briefly as they can be.
-SEPARATORS = "[" + "".join(re.escape(chr(code)) for code in range(256) if not chr(code).isalnum()) + r"\u2000-\u303F]+"
+SEPARATORS = "".join(re.escape(chr(code)) for code in range(256) if not chr(code).isalnum()) + r"\u2000-\u303F"
 
 # Unrelated lines differ in about 32 bits. Pairs beyond this have met in a bucket by chance and are not verified.
 MAX_DIFFERING_BITS = 10
@@ -32,19 +32,19 @@ _PIECE_WORDS = 256
 _HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
-def _framed_words(line: Column) -> Column:
+def _framed_words(line: Column, separators: str) -> Column:
     """A line's words between two empty strings. Taking those out would copy every word."""
-    return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), SEPARATORS)
+    return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), f"[{separators}]+")
 
 
-def words_of(line: Column) -> Column:
-    return F.array_remove(_framed_words(line), "")
+def words_of(line: Column, separators: str = SEPARATORS) -> Column:
+    return F.array_remove(_framed_words(line, separators), "")
 
 
-def _fingerprints(lines: DataFrame, lane_bits: int) -> DataFrame:
+def _fingerprints(lines: DataFrame, separators: str, lane_bits: int) -> DataFrame:
     """SimHash, with the votes on several bits counted side by side in lanes of one 64-bit sum."""
     line, ones = ["anonymous", "doc_id", "text_hash", "line_number", "digest"], (2**64 - 1) // (2**lane_bits - 1)
-    worded = lines.withColumn("words", once(_framed_words(F.col("line"))))
+    worded = lines.withColumn("words", once(_framed_words(F.col("line"), separators)))
     words = worded.withColumn("digest", once(F.xxhash64("words"))).select(*line, F.explode("words").alias("word"))
     voters = words.where("word != ''").withColumns({"votes": F.xxhash64("word"), "weight": F.octet_length("word")})
 
@@ -60,7 +60,7 @@ def _fingerprints(lines: DataFrame, lane_bits: int) -> DataFrame:
     return tallies.select(place.alias("place"), "digest", "length", F.expr(" | ".join(majorities)).alias("fingerprint"))
 
 
-def fingerprinted_lines(docs: DataFrame) -> DataFrame:
+def fingerprinted_lines(docs: DataFrame, separators: str = SEPARATORS) -> DataFrame:
     """Each line that has a word: its `place`, and its wording's `digest`, `length` in words and `fingerprint`.
 
     A word's votes weigh as much as it is long, which keeps short, common words from making all lines alike.
@@ -74,8 +74,9 @@ def fingerprinted_lines(docs: DataFrame) -> DataFrame:
     def is_long(column: str) -> Column:
         return F.octet_length(column) > _LONG_LINE_BYTES
 
+    short_lines = lines_of(docs).where(~is_long("line"))
     long_lines = lines_of(docs.where(is_long("text"))).where(is_long("line"))
-    return _fingerprints(lines_of(docs).where(~is_long("line")), 16).union(_fingerprints(long_lines, 32))
+    return _fingerprints(short_lines, separators, 16).union(_fingerprints(long_lines, separators, 32))
 
 
 def block_masks(blocks: int, sure_distance: int) -> list[int]:
@@ -114,7 +115,9 @@ def within_edits(one: Column, other: Column, allowed: Column) -> Column:
     return F.when(pieces > 8, piecewise).otherwise(within(F.least(allowed, (4 * pieces).cast("int")))) | within(allowed)
 
 
-def _similar_groups(docs: DataFrame, wordings: DataFrame, masks: list[int], min_similarity: float) -> DataFrame:
+def _similar_groups(
+    docs: DataFrame, wordings: DataFrame, masks: list[int], min_similarity: float, separators: str
+) -> DataFrame:
     """Each `node` of `wordings` that is similar to another, with its `component`."""
 
     def allowed_edits(one_length: Column, other_length: Column) -> Column:
@@ -132,7 +135,7 @@ def _similar_groups(docs: DataFrame, wordings: DataFrame, masks: list[int], min_
         wanted = needed.groupBy("first.document").agg(F.collect_list(F.struct("node", "first.line_number")).alias("at"))
         holders = docs.select(once(document_key()).alias("document"), "text").join(wanted, "document")
         found = holders.select(once(F.split("text", "\n")).alias("lines"), "at").select("lines", F.inline("at"))
-        worded = found.select("node", once(words_of(F.get("lines", "line_number"))).alias("words"))
+        worded = found.select("node", once(words_of(F.get("lines", "line_number"), separators)).alias("words"))
         texts = materialize(worded.select("node", _spelled(F.col("words")).alias("spelled")))
         one, other = F.col("of_a"), F.col("of_b")
         return with_both_ends(pairs, texts).where(within_edits(one, other, allowed_edits(*map(F.length, (one, other)))))
@@ -142,21 +145,23 @@ def _similar_groups(docs: DataFrame, wordings: DataFrame, masks: list[int], min_
     return linked_groups(postings, may_link, verify)
 
 
-def repeated_lines(docs: DataFrame, min_similarity: float, masks: list[int]) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_similarity: float, masks: list[int], separators: str) -> DataFrame:
     """The `place` of every line that is not the first of its group."""
     wording = ["digest", "fingerprint", "length"]
-    lines = materialize(fingerprinted_lines(docs))
+    lines = materialize(fingerprinted_lines(docs, separators))
     counted = lines.groupBy(*wording).agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
     wordings = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
 
-    linked = materialize(wordings.join(_similar_groups(docs, wordings, masks, min_similarity), "node"))
+    linked = materialize(wordings.join(_similar_groups(docs, wordings, masks, min_similarity, separators), "node"))
     leaders = linked.groupBy("component").agg(F.min_by("node", "first").alias("node"))
     variants = linked.join(leaders, "node", "anti").select(F.col("first").alias("place"))
     copies = lines.join(wordings.where("occurrences > 1"), wording).where("place != first").select("place")
     return copies.union(variants)
 
 
-def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 5, sure_distance: int = 3) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_similarity: float = 0.8, blocks: int = 5, sure_distance: int = 3, ignore_digits: bool = False
+) -> DataFrame:
     """Keep one occurrence of each group of similar lines: the first in the document with the least `doc_id`.
 
     Rewrites `text` and adds `removed_lines`, the numbers (from 0) of the lines that went. Lines end at `\\n`. Those
@@ -172,10 +177,14 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 5, s
         blocks: Into how many blocks fingerprints are cut. Five make ten join keys of 25 bits. Beyond some ten
             billion different lines, six are faster: twenty keys of 32 bits.
         sure_distance: Fingerprints this close always meet; farther ones do if they differ in as few blocks.
+        ignore_digits: Treat 0 to 9 as punctuation, so that lines which differ only in dates, counters or page
+            numbers have one wording, however short they are. Lines of numbers alone then have no word, and stay.
     """
+    separators = SEPARATORS + "0-9" if ignore_digits else SEPARATORS
     masks, docs = block_masks(blocks, sure_distance), without_repeats(docs)
     with in_stored_steps(docs.sparkSession), preferring(docs.sparkSession, _HASH_JOINS), keeping_last():
-        by_document = repeated_lines(docs.select("doc_id", "text"), min_similarity, masks).groupBy("place.document")
+        repeats = repeated_lines(docs.select("doc_id", "text"), min_similarity, masks, separators)
+        by_document = repeats.groupBy("place.document")
         losses = materialize(by_document.agg(F.sort_array(F.collect_list("place.line_number")).alias("removed_lines")))
 
     def without_removed(lines: Column) -> Column:
