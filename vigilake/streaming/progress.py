@@ -1,5 +1,6 @@
 """A health table with one row per stream and micro-batch, taken from Spark's progress reports."""
 
+import threading
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
 from vigilake.sources.versions import Delivery
 
+_LISTENER_WAIT_SECONDS = 10
+
 HEALTH = schema(
     stream_id=TEXT,
     batch_id=LONG,
@@ -73,20 +76,30 @@ class _Reports(StreamingQueryListener):
 
     def __init__(self):
         self._waiting: dict[str, deque[StreamingQueryProgress]] = defaultdict(deque)
+        self._last_batch: dict[str, int] = {}
+        self._heard = threading.Condition()
 
     def onQueryStarted(self, event) -> None:
         """A start has no figures."""
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        self._waiting[str(event.progress.id)].append(event.progress)
+        with self._heard:
+            self._waiting[str(event.progress.id)].append(event.progress)
+            self._last_batch[str(event.progress.id)] = event.progress.batchId
+            self._heard.notify_all()
 
     def onQueryTerminated(self, event) -> None:
         """An end has none either."""
 
     def take(self, query: StreamingQuery) -> dict[int, StreamingQueryProgress]:
         """The stream's reports by micro-batch. The latest may not have reached the listener, so it is asked too."""
+        recent = [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
+        # The listener runs behind the stream, and must first catch up on what that has forgotten.
+        oldest = recent[0].batchId if recent else -1
+        with self._heard:
+            self._heard.wait_for(lambda: self._last_batch.get(query.id, -1) >= oldest, _LISTENER_WAIT_SECONDS)
         waiting = self._waiting[query.id]
-        reports = [*query.recentProgress, *(waiting.popleft() for _ in range(len(waiting)))]
+        reports = [*recent, *(waiting.popleft() for _ in range(len(waiting)))]
         return {progress.batchId: progress for progress in reports if "addBatch" in progress.durationMs}
 
 
