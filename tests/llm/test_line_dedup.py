@@ -2,20 +2,13 @@ import random
 import re
 from itertools import combinations
 
-import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import records, rows
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, frame, prose, reworded, with_clashing_columns
 from tests.llm.test_linking import least_reachable
-from vigilake.llm.line_dedup import (
-    MAX_DIFFERING_BITS,
-    block_masks,
-    dedup_lines,
-    fingerprinted_lines,
-    within_edits,
-    words_of,
-)
+from vigilake.llm.line_dedup import dedup_lines, within_edits
 
 
 def edit_distance(one, other) -> int:
@@ -28,22 +21,51 @@ def edit_distance(one, other) -> int:
     return above[-1]
 
 
-def test_fingerprints_within_three_bits_always_share_a_key():
-    masks = block_masks(5, 3)
-    for bits in combinations(range(64), 3):
-        assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in masks)
+def are_similar(one: list[str], other: list[str], percent: int = 80) -> bool:
+    return 100 * edit_distance(one, other) <= (100 - percent) * max(len(one), len(other))
 
 
-def test_fingerprints_are_weighted_majorities_in_short_and_long_lines(spark):
-    lines = [prose(words, words, words_per_line=10**6) for words in (1, 2, 40, 1500, 1800, 9000)] + ["a " * 4999]
-    docs = frame(spark, list(enumerate(lines)))
-    words = docs.select("doc_id", F.explode(words_of(F.col("text"))).alias("word"))
-    margins = np.zeros((len(lines), 64), int)
-    for doc_id, votes, weight in rows(words.select("doc_id", F.xxhash64("word"), F.length("word"))):
-        margins[doc_id] += weight * (2 * (votes >> np.arange(64) & 1) - 1)
-    expected = np.packbits(margins > 0, axis=1, bitorder="little").view("<i8")[:, 0].tolist()
-    found = fingerprinted_lines(docs).select("place.document.doc_id", "fingerprint")
-    assert sorted(rows(found)) == list(enumerate(expected))
+def emptied(spark, wordings: list[list[str]], **options) -> set[int]:
+    """The numbers of the wordings that go when each is a document of one line."""
+    docs = frame(spark, [(number, " ".join(words)) for number, words in enumerate(wordings)])
+    return {row["doc_id"] for row in records(dedup_lines(docs, **options)) if row["removed_lines"]}
+
+
+def test_lines_of_every_length_go_at_the_threshold_and_stay_below_it(spark):
+    pairs = []
+    for length in (4, 5, 9, 10, 14, 20, 35, 55, 110, 300):
+        # Evenly spread replacements, deletions and insertions leave the fewest runs of words whole.
+        for taken, put in ((1, ["new"]), (1, []), (0, ["new"])):
+            for edits in (length // 5, length // 5 + 1, length // 4, length // 4 + 1):
+                original = [f"w{len(pairs)}x{place}" for place in range(length)]
+                variant = list(original)
+                for place in reversed([(2 * edit + 1) * length // (2 * edits) for edit in range(edits)]):
+                    variant[place : place + taken] = put
+                pairs.append((original, variant))
+    expected = {2 * number + 1 for number, pair in enumerate(pairs) if are_similar(*pair)}
+    assert 0 < len(expected) < len(pairs)
+    assert emptied(spark, [words for pair in pairs for words in pair]) == expected
+
+
+@pytest.mark.parametrize("percent", [80, 60])
+def test_lines_of_few_different_words_are_grouped_as_by_comparing_all_pairs(spark, percent):
+    chance = random.Random(2)
+    wordings = [chance.choices("abc" if percent == 80 else "abcde", k=chance.randint(1, 14)) for _ in range(200)]
+    links = [pair for pair in combinations(range(200), 2) if are_similar(*(wordings[end] for end in pair), percent)]
+    expected = {number for number, first in least_reachable(range(200), links).items() if first != number}
+    assert emptied(spark, wordings, min_similarity=percent / 100) == expected
+
+
+def test_lines_with_a_common_passage_are_grouped_as_by_comparing_all_pairs(spark):
+    chance, passage = random.Random(3), [f"p{place}" for place in range(12)]
+    wordings = [[f"w{number}", *chance.choices("abcd", k=chance.randint(0, 7)), *passage] for number in range(250)]
+    links = [pair for pair in combinations(range(250), 2) if are_similar(*(wordings[end] for end in pair))]
+    expected = {number for number, first in least_reachable(range(250), links).items() if first != number}
+    assert emptied(spark, wordings) == expected
+
+
+def test_different_words_are_never_taken_for_equal(spark):
+    assert emptied(spark, [["one", "two", "three", f"a{number}", f"b{number}"] for number in range(700)]) == set()
 
 
 def test_the_shortcuts_agree_with_the_full_edit_distance(spark):
@@ -66,22 +88,14 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)]
     docs = frame(spark, list(enumerate(texts)))
 
-    numbered = F.expr("place.document.doc_id * 4 + place.line_number")
-    prints = dict(rows(fingerprinted_lines(docs).select(numbered, "fingerprint")))
-    wordings = [re.findall(r"\w+", line.lower()) for line in lines]
-
-    def linked(one: int, other: int) -> bool:
-        differing = (prints[one] ^ prints[other]) % 2**64
-        met = differing.bit_count() <= MAX_DIFFERING_BITS and any(differing & mask == 0 for mask in block_masks(5, 3))
-        return met and edit_distance(wordings[one], wordings[other]) <= 18
-
-    first = least_reachable(prints, (pair for pair in combinations(prints, 2) if linked(*pair)))
+    numbers, wordings = range(len(lines)), [re.findall(r"\w+", line.lower()) for line in lines]
+    links = [(one, other) for one, other in combinations(numbers, 2) if are_similar(wordings[one], wordings[other])]
+    first = least_reachable(numbers, links)
     for row in records(dedup_lines(docs)):
         own = range(4 * row["doc_id"], 4 * row["doc_id"] + 4)
         assert row["text"] == "\n".join(lines[number] for number in own if first[number] == number)
         assert row["removed_lines"] == [number % 4 for number in own if first[number] != number]
-    missed = len(set(first.values())) - len(originals) - len(reordered)
-    assert 0 <= missed <= 0.25 * len(near)
+    assert len(set(first.values())) == len(originals) + len(reordered)
 
 
 def test_lines_that_differ_only_in_digits_can_count_as_copies(spark):

@@ -1,20 +1,20 @@
 """Removing lines that repeat across a corpus with small changes, in Spark's built-in functions alone.
 
-A line is normalised to its *wording*: its words in lower case, without punctuation. Each wording gets a 64-bit
-SimHash, which is cut into blocks as in Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007).
-Fingerprints that differ in three bits or fewer must agree in all but three blocks, so wordings are joined on every
-such choice of blocks. The pairs that meet are verified by their edit distance in words.
+A line is normalised to its *wording*: its words in lower case, without punctuation. A *gram* is a run of a few
+words. An edit spoils only the grams that it touches, so with all grams ordered rarest first, two similar wordings
+must share one of their first few, as in Xiao et al., "Ed-Join" (2008). Wordings are joined on those, which loses no
+similar pair, and the pairs that meet are verified by their edit distance in words.
 """
 
 import re
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.columns import once, quotient
 from vigilake.llm.frames import document_key, in_stored_steps, with_findings, without_repeats
-from vigilake.llm.linking import linked_groups, with_both_ends
+from vigilake.llm.linking import linked_groups, with_both_ends, with_pivots
+from vigilake.operators.frames import union_all
 from vigilake.session import preferring
 from vigilake.sources.scratch import keeping_last, materialize
 
@@ -22,10 +22,13 @@ from vigilake.sources.scratch import keeping_last, materialize
 # `split` compiles its pattern for every line, so the characters are spelled as briefly as they can be.
 SEPARATORS = "".join(re.escape(chr(code)) for code in range(256) if not chr(code).isalnum()) + r"\u2000-\u303F"
 
-# Unrelated lines differ in about 32 bits. Pairs beyond this have met in a bucket by chance and are not verified.
-MAX_DIFFERING_BITS = 10
+# Grams are counted one range of hashes after another, so that only a share of them is in shuffle files at a time.
+_GRAM_RANGES = 3
 
-_LONG_LINE_BYTES = 10_000
+# Wordings that would meet at a gram with more uses than this, as in a common passage, meet at single words instead.
+_CROWDED_GRAM = 200
+
+_WIDEST_GRAM = 4
 _PIECE_WORDS = 256
 
 # Most joins match all lines with a few of them. Where each task's share of the few is this small, nothing is sorted.
@@ -37,60 +40,29 @@ def _framed_words(line: Column, separators: str) -> Column:
     return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), f"[{separators}]+")
 
 
-def words_of(line: Column, separators: str = SEPARATORS) -> Column:
-    return F.array_remove(_framed_words(line, separators), "")
-
-
-def _fingerprints(lines: DataFrame, separators: str, lane_bits: int) -> DataFrame:
-    """SimHash, with the votes on several bits counted side by side in lanes of one 64-bit sum."""
-    line, ones = ["anonymous", "doc_id", "text_hash", "line_number", "digest"], (2**64 - 1) // (2**lane_bits - 1)
-    worded = lines.withColumn("words", once(_framed_words(F.col("line"), separators)))
-    words = worded.withColumn("digest", once(F.xxhash64("words"))).select(*line, F.explode("words").alias("word"))
-    voters = words.where("word != ''").withColumns({"votes": F.xxhash64("word"), "weight": F.octet_length("word")})
-
-    # Adding `bias` carries a count of more than half the weight, and no lower one, into this bit of its lane.
-    flag = lane_bits - 2
-    tallies = voters.groupBy(*line).agg(
-        F.count("*").cast("int").alias("length"),
-        ((2**flag - 1 - F.shiftright(F.sum("weight"), 1)) * ones).alias("bias"),
-        *[F.expr(f"sum((shiftright(votes, {bit}) & {ones}) * weight) AS for_{bit}") for bit in range(lane_bits)],
-    )
-    majorities = (f"shiftleft(shiftright(for_{bit} + bias, {flag}) & {ones}, {bit})" for bit in range(lane_bits))
-    place = F.struct(F.struct("anonymous", "doc_id", "text_hash").alias("document"), "line_number")
-    return tallies.select(place.alias("place"), "digest", "length", F.expr(" | ".join(majorities)).alias("fingerprint"))
-
-
-def fingerprinted_lines(docs: DataFrame, separators: str = SEPARATORS) -> DataFrame:
-    """Each line that has a word: its `place`, and its wording's `digest`, `length` in words and `fingerprint`.
-
-    A word's votes weigh as much as it is long, which keeps short, common words from making all lines alike.
-    The few very long lines need wider counters, which give the same fingerprint.
-    """
-
-    def lines_of(texts: DataFrame) -> DataFrame:
-        keyed = texts.select(once(document_key()).alias("document"), "text")
-        return keyed.select("document.*", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-
-    def is_long(column: str) -> Column:
-        return F.octet_length(column) > _LONG_LINE_BYTES
-
-    short_lines = lines_of(docs).where(~is_long("line"))
-    long_lines = lines_of(docs.where(is_long("text"))).where(is_long("line"))
-    return _fingerprints(short_lines, separators, 16).union(_fingerprints(long_lines, separators, 32))
+def _coded(words: Column) -> Column:
+    """Each word as one of 51,000 UTF-16 characters, chosen by its hash. Collisions only make wordings more alike."""
+    codes = F.transform(words, lambda word: F.hex(F.pmod(F.hash(word), 0xD800 - 0x1000) + 0x1000))
+    return F.unhex(F.array_join(codes, ""))
 
 
-def block_masks(blocks: int, sure_distance: int) -> list[int]:
-    """Signed 64-bit masks, under one of which any two fingerprints within `sure_distance` bits are equal."""
-    if not 0 <= sure_distance < blocks <= 64:
-        raise ValueError("there must be more blocks than bits that may differ, and 64 at most")
-    singles = [2 ** (64 * (block + 1) // blocks) - 2 ** (64 * block // blocks) for block in range(blocks)]
-    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(singles, blocks - sure_distance)]
+def _spelled(words: Column, vocabulary: Column) -> Column:
+    """Each word as the character of its place in `vocabulary`, so that `levenshtein` counts edits of words."""
+    codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(vocabulary, word) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 
-def _spelled(words: Column) -> Column:
-    """Each word as one of 51,000 characters, chosen by its hash, so that `levenshtein` counts edits of words."""
-    codes = F.transform(words, lambda word: F.hex(F.pmod(F.hash(word), 0xD800 - 0x1000) + 0x1000))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+def _worded_lines(docs: DataFrame, separators: str) -> DataFrame:
+    """Each line's `place`, and its wording's `length` in words, its `codes` and two halves of a digest."""
+    keyed = docs.select(once(document_key()).alias("document"), "text")
+    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+    return lines.withColumn("words", once(_framed_words(F.col("line"), separators))).select(
+        F.struct("document", "line_number").alias("place"),
+        F.xxhash64("words").alias("digest_low"),
+        F.xxhash64(F.lit(1), "words").alias("digest_high"),
+        (F.size("words") - 2).alias("length"),
+        F.substring(_coded(F.col("words")), 3, 2 * (F.size("words") - 2)).alias("codes"),
+    )
 
 
 def within_edits(one: Column, other: Column, allowed: Column) -> Column:
@@ -115,58 +87,106 @@ def within_edits(one: Column, other: Column, allowed: Column) -> Column:
     return F.when(pieces > 8, piecewise).otherwise(within(F.least(allowed, (4 * pieces).cast("int")))) | within(allowed)
 
 
-def _similar_groups(
-    docs: DataFrame, wordings: DataFrame, masks: list[int], min_similarity: float, separators: str
-) -> DataFrame:
-    """Each `node` of `wordings` that is similar to another, with its `component`."""
+def _allowed_edits(length: Column, min_similarity: float) -> Column:
+    return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
 
-    def allowed_edits(one_length: Column, other_length: Column) -> Column:
-        return F.floor(F.greatest(one_length, other_length) * (1 - min_similarity) + 1e-9).cast("int")
+
+def _prefix_postings(wordings: DataFrame, width: int, min_similarity: float, ranges: int) -> DataFrame:
+    """A posting for each gram that can be the rarest that a wording shares with a similar one.
+
+    Wordings are padded, so that every word is in `width` grams. `members` counts the uses of a posting's gram, and
+    `position` the wording's rarer grams.
+    """
+    padding, count = F.lit(bytes(2 * (width - 1))), F.col("length") + width - 1
+    padded = wordings.select("node", "length", once(F.concat(padding, "codes", padding)).alias("codes"))
+    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(1), 2 * count - 1, F.lit(2))))
+    gram = F.xxhash64(F.substring("codes", F.col("start"), 2 * width))
+    grams = starts.select(gram.alias("bucket"), F.struct("node", "length").alias("member"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("members"), "bucket")
+    with keeping_last():
+        counted = [with_pivots(grams.where(F.pmod("bucket", ranges) == number)) for number in range(ranges)]
+        shared = union_all(counted).select("bucket", "members", "member.*")
+        ranked = shared.withColumn("position", count - F.row_number().over(commonest_first))
+        prefixes = ranked.where(F.col("position") <= _allowed_edits(width * F.col("length"), min_similarity))
+        postings = prefixes.groupBy("node", "length", "bucket", "members").agg(F.min("position").alias("position"))
+        return materialize(postings.withColumn("width", F.lit(width)))
+
+
+def _candidate_postings(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """Postings in which any two similar wordings share a bucket.
+
+    Members sort by position. A bucket's pivot is thus, in a group of near copies, the one closest to the original.
+    """
+    # The allowed edits could spoil all grams of a greater width.
+    width = max(words for words in range(1, _WIDEST_GRAM + 1) if words * (1 - min_similarity) < 1)
+    editable = wordings.where(_allowed_edits(F.col("length") + 1, min_similarity) > 0)
+    postings = _prefix_postings(editable, width, min_similarity, _GRAM_RANGES)
+    is_crowded = F.col("members") > _CROWDED_GRAM
+    if width > 1 and not postings.where(is_crowded).isEmpty():
+        crowded = materialize(editable.join(postings.where(is_crowded).select("node").distinct(), "node", "semi"))
+        postings = postings.where(~is_crowded).union(_prefix_postings(crowded, 1, min_similarity, ranges=1))
+    return postings.select("bucket", F.struct("position", "length", "node", "width").alias("member"))
+
+
+def _word_hashes(docs: DataFrame, wordings: DataFrame, separators: str) -> DataFrame:
+    """Each `node` of `wordings` with 64-bit hashes of its words, read from its first line."""
+    wanted = wordings.groupBy("first.document").agg(F.collect_list(F.struct("node", "first.line_number")).alias("at"))
+    holders = docs.select(once(document_key()).alias("document"), "text").join(wanted, "document")
+    found = holders.select(once(F.split("text", "\n")).alias("lines"), "at").select("lines", F.inline("at"))
+    words = F.array_remove(_framed_words(F.get("lines", "line_number"), separators), "")
+    return found.select("node", F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+
+
+def _similar_groups(docs: DataFrame, wordings: DataFrame, min_similarity: float, separators: str) -> DataFrame:
+    """Each `node` of `wordings` that is similar to another, with its `component`."""
+    postings = _candidate_postings(wordings, min_similarity)
+    linkable = materialize(wordings.join(postings.select("member.node").distinct(), "node", "semi"))
+    coded = linkable.select("node", F.decode("codes", "UTF-16BE"))
+    hashed = materialize(_word_hashes(docs, linkable, separators))
 
     def may_link(one: Column, other: Column) -> Column:
-        differing = one["fingerprint"].bitwiseXOR(other["fingerprint"])
-        # Close fingerprints share many buckets. They pass only in the first of them.
-        shared = [F.when(differing.bitwiseAND(mask) == 0, one["fingerprint"].bitwiseAND(mask)) for mask in masks]
-        near = (F.bit_count(differing) <= MAX_DIFFERING_BITS) & (F.col("bucket") == F.coalesce(*shared))
-        return near & (F.abs(one["length"] - other["length"]) <= allowed_edits(one["length"], other["length"]))
+        """A similar pair may fail this at a later gram, but never at the rarest that it shares."""
+        longer = F.greatest(one["length"], other["length"])
+        allowed = _allowed_edits(longer, min_similarity)
+        left = F.least(one["length"] - one["position"], other["length"] - other["position"])
+        return (F.abs(one["length"] - other["length"]) <= allowed) & (longer - left <= one["width"] * allowed)
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        needed = wordings.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "semi")
-        wanted = needed.groupBy("first.document").agg(F.collect_list(F.struct("node", "first.line_number")).alias("at"))
-        holders = docs.select(once(document_key()).alias("document"), "text").join(wanted, "document")
-        found = holders.select(once(F.split("text", "\n")).alias("lines"), "at").select("lines", F.inline("at"))
-        worded = found.select("node", once(words_of(F.get("lines", "line_number"), separators)).alias("words"))
-        texts = materialize(worded.select("node", _spelled(F.col("words")).alias("spelled")))
+    def similar(pairs: DataFrame) -> DataFrame:
         one, other = F.col("of_a"), F.col("of_b")
-        return with_both_ends(pairs, texts).where(within_edits(one, other, allowed_edits(*map(F.length, (one, other)))))
+        allowed = _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
+        return pairs.where(within_edits(one, other, allowed)).select("a", "b")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        """The short codes reject most pairs cheaply. They can collide, so the words decide on the rest."""
+        likely = with_both_ends(similar(with_both_ends(pairs, coded)), hashed)
+        spelled = F.struct(*[_spelled(F.col(end), F.col("of_a")).alias(end) for end in ("of_a", "of_b")])
+        return similar(likely.withColumn("spelled", once(spelled)).select("a", "b", "spelled.*"))
 
-    buckets = F.explode(F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in masks]))
-    postings = wordings.select(buckets.alias("bucket"), F.struct("node", "length", "fingerprint").alias("member"))
     return linked_groups(postings, may_link, verify)
 
 
-def repeated_lines(docs: DataFrame, min_similarity: float, masks: list[int], separators: str) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_similarity: float, separators: str) -> DataFrame:
     """The `place` of every line that is not the first of its group."""
-    wording = ["digest", "fingerprint", "length"]
-    lines = materialize(fingerprinted_lines(docs, separators))
-    counted = lines.groupBy(*wording).agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
+    wording, lines = ["digest_low", "digest_high", "length"], _worded_lines(docs, separators).where("length > 0")
+    counted = lines.groupBy(*wording).agg(
+        F.min("place").alias("first"), F.count("*").alias("occurrences"), F.first("codes").alias("codes")
+    )
     wordings = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
 
-    linked = materialize(wordings.join(_similar_groups(docs, wordings, masks, min_similarity, separators), "node"))
+    groups = _similar_groups(docs, wordings, min_similarity, separators)
+    linked = materialize(wordings.select("node", "first").join(groups, "node"))
     leaders = linked.groupBy("component").agg(F.min_by("node", "first").alias("node"))
     variants = linked.join(leaders, "node", "anti").select(F.col("first").alias("place"))
-    copies = lines.join(wordings.where("occurrences > 1"), wording).where("place != first").select("place")
+    repeated = wordings.where("occurrences > 1").select(*wording, "first")
+    copies = lines.join(repeated, wording).where("place != first").select("place")
     return copies.union(variants)
 
 
-def dedup_lines(
-    docs: DataFrame, min_similarity: float = 0.8, blocks: int = 5, sure_distance: int = 3, ignore_digits: bool = False
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, *, ignore_digits: bool = False) -> DataFrame:
     """Keep one occurrence of each group of similar lines: the first in the document with the least `doc_id`.
 
     Rewrites `text` and adds `removed_lines`, the numbers (from 0) of the lines that went. Lines end at `\\n`. Those
-    of one wording are a group, and groups merge along every verified pair. SimHash is an estimate: it finds most
-    long lines that differ in a word but fewer short ones. A line is never removed on the estimate alone.
+    of one wording are a group, and groups merge along every pair of similar wordings, short or long.
 
     Lines without a word always stay. Null and empty texts are unchanged, and a text that loses all its lines
     becomes empty. Long texts and lines are compared whole. Rows with the same id and text are one document and
@@ -174,16 +194,15 @@ def dedup_lines(
 
     Args:
         min_similarity: The least value of 1 - edit distance / length of the longer wording, both in words.
-        blocks: Into how many blocks fingerprints are cut. Five make ten join keys of 25 bits. Beyond some ten
-            billion different lines, six are faster: twenty keys of 32 bits.
-        sure_distance: Fingerprints this close always meet; farther ones do if they differ in as few blocks.
         ignore_digits: Treat 0 to 9 as punctuation, so that lines which differ only in dates, counters or page
             numbers have one wording, however short they are. Lines of numbers alone then have no word, and stay.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the least similarity must be above 0 and at most 1")
     separators = SEPARATORS + "0-9" if ignore_digits else SEPARATORS
-    masks, docs = block_masks(blocks, sure_distance), without_repeats(docs)
+    docs = without_repeats(docs)
     with in_stored_steps(docs.sparkSession), preferring(docs.sparkSession, _HASH_JOINS), keeping_last():
-        repeats = repeated_lines(docs.select("doc_id", "text"), min_similarity, masks, separators)
+        repeats = repeated_lines(docs.select("doc_id", "text"), min_similarity, separators)
         by_document = repeats.groupBy("place.document")
         losses = materialize(by_document.agg(F.sort_array(F.collect_list("place.line_number")).alias("removed_lines")))
 
