@@ -54,6 +54,16 @@ def test_every_stage_decides_on_what_the_last_one_kept(run_stages):
     )
 
 
+def test_near_copies_with_edits_in_many_lines_leave_no_remnant(spark):
+    lengths = (6, 9, 12, 20, 30, 45, 60, 80)
+    originals = [[prose(10 * seed + at, n, words_per_line=99) for at, n in enumerate(lengths)] for seed in range(10)]
+    copies = [[reworded(line, seed, 1) for line in lines[:6]] + lines[6:] for seed, lines in enumerate(originals)]
+    texts = ["\n".join(lines) for lines in originals + copies]
+    rows = [(doc_id, text, "north", "web", len(text)) for doc_id, text in enumerate(texts)]
+    shortened = corpus_pipeline.remove_repeated_lines(spark, frame(spark, rows, COLUMNS), "")
+    assert_same_rows(corpus_pipeline.remove_near_duplicates(spark, shortened, ""), rows[: len(originals)])
+
+
 def test_no_documents_pass_through_every_stage(run_stages):
     assert run_stages([]) == [[]] * 5
 
