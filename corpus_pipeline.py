@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vigilake.llm.frames import in_stored_steps
 from vigilake.llm.jaccard_join import Similarity, drop_near_duplicates
-from vigilake.llm.language_id import UNDETERMINED, fit_language_filters, identify_languages
+from vigilake.llm.language_id import UNDETERMINED, fit_language_filters, held_out_scores, identify_languages
 from vigilake.llm.line_dedup import dedup_lines
 from vigilake.llm.mixing import mix_sources, repetition_rates
 from vigilake.llm.packing import Layout, pack_documents
@@ -24,6 +24,9 @@ from vigilake.sources.scratch import materialize
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.3
 
+# Another language in the same script reaches about 0.6 of the score that a language's own unseen texts get.
+MIN_SHARE_OF_USUAL_SCORE = 0.8
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, keep the documents that are in one of them, and fill in null labels.
@@ -31,13 +34,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null, have no letter or resemble no language go. Where no row has a label, there is nothing to
     resemble, and all texts with a letter stay. Repeated rows and nulls in other columns stay as they are; a tie goes
     to the commoner language.
+
+    A text whose label does not confirm the language found must score nearly as well as that language's held-out
+    texts, if it has any. This keeps out a language that no row is labelled with, also in a learned one's script.
     """
     filters = fit_language_filters(docs)
     if not filters.languages:
         return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(docs.select(*COLUMNS), filters)
     recognised = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return recognised.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    usual = held_out_scores(docs)
+    least = [MIN_SHARE_OF_USUAL_SCORE * usual.get(language, 0.0) for language in filters.languages]
+    is_typical = F.col("score") >= F.map_from_arrays(F.lit(filters.languages), F.lit(least))[F.col("lang_pred")]
+    kept = recognised.where(F.col("lang").eqNullSafe(F.col("lang_pred")) | is_typical)
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

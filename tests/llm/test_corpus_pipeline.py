@@ -73,6 +73,15 @@ def test_without_any_label_all_texts_with_letters_stay(spark):
     assert [row["doc_id"] for row in records(corpus_pipeline.keep_known_languages(spark, docs, ""))] == [1]
 
 
+def test_an_unlabelled_language_in_the_same_script_goes(spark):
+    # A made-up relative of the learned language: a few of its syllables have another vowel.
+    related = [prose(seed, 150).translate(str.maketrans("oe", "ao")) for seed in range(50, 60)]
+    rows = [(seed, prose(seed, 150), "north" if seed < 40 else None, "web", 0) for seed in range(50)]
+    rows += [(doc_id, text, None, "web", 0) for doc_id, text in enumerate(related, 50)]
+    kept = records(corpus_pipeline.keep_known_languages(spark, frame(spark, rows, COLUMNS), ""))
+    assert sorted((row["doc_id"], row["lang"]) for row in kept) == [(seed, "north") for seed in range(50)]
+
+
 def test_the_line_stage_merges_repeated_rows_and_keeps_other_odd_ones(spark, odd_docs):
     expected = [(doc_id, text, None, None, None if text is None else len(text)) for doc_id, text in set(ODD_ROWS)]
     assert_same_rows(corpus_pipeline.remove_repeated_lines(spark, odd_docs, ""), expected)

@@ -133,6 +133,17 @@ def fit_language_filters(docs: DataFrame, docs_per_language: int = 5000, slot_bi
     return LanguageFilters(languages, slots)
 
 
+def held_out_scores(docs: DataFrame) -> dict[str, float]:
+    """By language, the median score of a fifth of its texts under filters that were learned without them.
+
+    A language is missing if it has too few documents for any to be both held out and recognised.
+    """
+    labelled = docs.select("text", "lang").where(F.col("lang") != UNDETERMINED)
+    is_held_out = uniform(F.lit("held out"), "text") < 0.2
+    scored = identify_languages(labelled.where(is_held_out), fit_language_filters(labelled.where(~is_held_out)))
+    return dict(scored.where("lang_pred = lang").groupBy("lang").agg(F.percentile_approx("score", 0.5)).collect())
+
+
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add `lang_pred`, and as `score` the share of the whole text's n-grams that this language contains.
 
