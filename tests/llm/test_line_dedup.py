@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.comparison import records, rows
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, frame, prose, reworded, with_clashing_columns
 from tests.llm.test_linking import least_reachable
+from vigilake.llm import line_dedup
 from vigilake.llm.line_dedup import dedup_lines, within_edits
+from vigilake.llm.linking import linked_groups
 
 
 def edit_distance(one, other) -> int:
@@ -68,6 +70,33 @@ def test_different_words_are_never_taken_for_equal(spark):
     assert emptied(spark, [["one", "two", "three", f"a{number}", f"b{number}"] for number in range(700)]) == set()
 
 
+def test_words_with_the_same_code_count_as_an_edit(spark):
+    words = spark.range(2000).select(F.concat(F.lit("w"), "id").alias("word"))
+    by_code = words.groupBy(line_dedup._coded(F.array("word"))).agg(F.min("word").alias("a"), F.max("word").alias("b"))
+    one, other = min(rows(by_code.where("a != b").select("a", "b")))
+    lines = [f"a b c {one} d", f"a b c {other} e", f"f g h {one} i", f"f g h {other} i"]
+    assert emptied(spark, [line.split() for line in lines]) == {3}
+
+
+def test_near_copies_meet_once_however_many_grams_they_share(spark, monkeypatch):
+    counts, original = [], [f"w{place}" for place in range(300)]
+
+    def counting(postings, *rules):
+        counts.append(postings.count())
+        return linked_groups(postings, *rules)
+
+    monkeypatch.setattr(line_dedup, "linked_groups", counting)
+    assert emptied(spark, [original, [*original, "more"]]) == {1}
+    assert counts == [2]
+
+
+def test_thousands_of_near_copies_are_one_group_beside_lines_that_only_quote_them(spark):
+    passage = [f"p{place}" for place in range(20)]
+    quoting = [[*(f"q{number}x{place}" for place in range(6)), *passage] for number in range(50)]
+    copies = [[*passage[: number % 20], f"w{number}", *passage[number % 20 :]] for number in range(5000)]
+    assert emptied(spark, [*quoting, *copies]) == set(range(51, 5050))
+
+
 def test_the_shortcuts_agree_with_the_full_edit_distance(spark):
     chance, cases = random.Random(0), []
     for length in (1, 5, 30, 300, 2500):

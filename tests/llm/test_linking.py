@@ -42,3 +42,16 @@ def test_a_large_group_costs_a_linear_number_of_comparisons(spark):
     postings = [(bucket, node) for bucket in range(2) for node in range(5000)]
     groups, verified = groups_and_verified_pairs(spark, postings, "b < 4998 OR a = 1234 AND b = 4999")
     assert groups == {node: 0 for node in range(5000) if node != 4998} and len(verified) < 3 * 5000
+
+
+def test_large_groups_that_the_pivot_is_not_in_cost_a_linear_number_of_comparisons(spark):
+    postings = [(bucket, node) for bucket in range(4) for node in range(1000)]
+    groups, verified = groups_and_verified_pairs(spark, postings, "a > 0 AND a % 2 = b % 2")
+    assert groups == {node: 2 - node % 2 for node in range(1, 1000)} and max(verified.values()) == 1
+    assert sum(one % 2 == other % 2 for one, other in verified) < 20 * 1000
+
+
+def test_the_only_link_between_two_large_groups_is_found(spark):
+    is_link = "a > 0 AND a % 2 = b % 2 OR a = 77 AND b = 198"
+    groups, _ = groups_and_verified_pairs(spark, [(0, node) for node in range(200)], is_link)
+    assert groups == dict.fromkeys(range(1, 200), 1)

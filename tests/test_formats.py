@@ -1,3 +1,6 @@
+import gzip
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,9 +9,11 @@ from tests.comparison import assert_same_rows, rows
 from tests.test_maintenance import Feed, all_files, later
 from vigilake.cli import main
 from vigilake.jobs.compaction import compact_topic
+from vigilake.jobs.inventory import data_files
 from vigilake.jobs.migration import copy_table
 from vigilake.jobs.reconcile import layer_counts
 from vigilake.jobs.retention import vacuum_topic
+from vigilake.sources.files import FORMATS
 from vigilake.sources.lake import Lakehouse
 from vigilake.streaming.medallion import LAYERS
 from vigilake.topics import AUTH, FIREWALL
@@ -46,6 +51,25 @@ def test_a_migrated_table_can_be_read_without_the_library(spark, lake, tmp_path,
     assert_same_rows(copy.select(*FIREWALL.silver_schema.names), lake.silver(FIREWALL).read())
 
 
+def test_a_json_copy_takes_a_fraction_of_the_size_of_its_text(spark, lake, tmp_path):
+    source, target = lake.table("rules"), Lakehouse(spark, str(tmp_path / "new"), storage_format="json").table("rules")
+    source.append(spark.range(0, 5000, 1, 1).selectExpr("id", "concat('rule ', id % 7) AS rule_name"))
+    copy_table(source, target)
+    (stored,) = (path.read_bytes() for path in (tmp_path / "new").rglob("part-*"))
+    text = gzip.decompress(stored)
+    assert sorted(json.loads(line)["id"] for line in text.splitlines()) == list(range(5000))
+    assert len(stored) < len(text) / 5
+
+
+def test_plain_and_compressed_json_files_are_read_and_listed_together(spark, tmp_path, monkeypatch):
+    table = Lakehouse(spark, str(tmp_path), storage_format="json").table("numbers")
+    table.append(spark.range(0, 2, 1, 1))
+    monkeypatch.setitem(FORMATS["json"], "compression", "none")
+    table.append(spark.range(2, 4, 1, 1))
+    assert_same_rows(table.read(), spark.range(4))
+    assert sorted(path.rpartition(".")[2] for (path,) in rows(data_files(table).select("path"))) == ["gz", "json"]
+
+
 def test_a_copy_that_differs_is_not_published(spark, lake, monkeypatch):
     source, target = lake.silver(FIREWALL), lake.table("copy")
     source.append(frame(spark, CONNECTIONS, FIREWALL.silver_schema))

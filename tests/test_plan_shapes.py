@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from vigilake.analytics.firewall import DASHBOARD_DIMENSIONS, hourly_dashboard
 from vigilake.operators.silver import to_silver
 from vigilake.plans.catalog import all_queries
 from vigilake.sources import datasets
@@ -48,3 +49,11 @@ def test_the_dashboard_shuffles_addresses_before_it_copies_them_per_dimension(sp
     dashboard = plan(all_queries()["firewall_dashboard_rollup"](spark, data_dirs["awkward"]))
     shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", dashboard)
     assert shuffle_keys and not any("source_ip" in keys and "dimension" in keys for keys in shuffle_keys)
+
+
+@pytest.mark.parametrize("connections", [10**7, 10**8])
+def test_the_dashboard_gives_each_task_a_bounded_share_of_the_connections(spark, connections):
+    labels = [f"string(id) AS {name}" for name in ("source_ip", *DASHBOARD_DIMENSIONS)]
+    firewall = spark.range(connections).selectExpr("'2026-01-01T00:00:00Z' timestamp", "id bytes_transferred", *labels)
+    tasks = re.findall(r"source_ip#\w+, (\d+)\), REPARTITION_BY_NUM", plan(hourly_dashboard(firewall)))
+    assert len(tasks) == 1 and connections / int(tasks[0]) <= 200_000

@@ -18,6 +18,9 @@ from vigilake.topics import FIREWALL
 PAIR = ["source_ip", "destination_ip"]
 DASHBOARD_DIMENSIONS = ("action", "threat_level", "protocol", "firewall_id")
 
+# A task of the dashboard holds up to five entries for each connection, far more than their shuffled size suggests.
+_CONNECTIONS_PER_TASK = 200_000
+
 
 def _is_allowed() -> Column:
     return F.col("action") == "allowed"
@@ -120,7 +123,9 @@ def hourly_dashboard(firewall: DataFrame) -> DataFrame:
 
     An address's hour is reduced to one row per combination of labels and brought to one task. Only there is it
     copied for each dimension, so counting the addresses exactly does not shuffle every connection five times.
+    The rows are counted first, so that the number of these tasks grows with them and the memory of each does not.
     """
+    tasks = max(firewall.sparkSession.sparkContext.defaultParallelism, firewall.count() // _CONNECTIONS_PER_TASK + 1)
     labels = {"all": F.lit(None).cast("string")} | {name: F.col(name) for name in DASHBOARD_DIMENSIONS}
     cuts = [F.struct(F.lit(name).alias("dimension"), label.alias("label")) for name, label in labels.items()]
     amounts = {"connections": F.lit(1), "blocked_connections": one_if(FIREWALL.is_bad), "total_bytes": _bytes()}
@@ -130,7 +135,7 @@ def hourly_dashboard(firewall: DataFrame) -> DataFrame:
         .withColumns({"hour_start": floor_time("event_time", HOUR), **amounts})
         .groupBy("hour_start", "source_ip", *DASHBOARD_DIMENSIONS)
         .agg(*sums)
-        .repartition("hour_start", "source_ip")
+        .repartition(tasks, "hour_start", "source_ip")
         .select("*", F.inline(F.array(*cuts)))
         .groupBy(*cell, "source_ip")
         .agg(*sums)

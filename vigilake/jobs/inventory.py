@@ -17,8 +17,9 @@ def data_files(table: Table, folders: Sequence[str] = ("",)) -> DataFrame:
     By default that is every data file of the table, in use or not.
     """
     table.folder.ensure("")
+    plain_or_compressed = f"*.{{{table.storage_format},{table.storage_format}.gz}}"
     listing = table.spark.read.format("binaryFile").load(
-        [table.folder / name for name in folders], recursiveFileLookup=True, pathGlobFilter=f"*.{table.storage_format}"
+        [table.folder / name for name in folders], recursiveFileLookup=True, pathGlobFilter=plain_or_compressed
     )
     files = listing.select(
         "path",

@@ -41,17 +41,29 @@ def migrate_lake(source: Lakehouse, target: Lakehouse, topics: Sequence[Topic] =
 
 
 def describe_rows(rows: DataFrame) -> DataFrame:
-    """One row of figures that a change of format must not alter: rows, values, bytes of text and the latest time."""
+    """One row of figures that a change of format must not alter: rows, values, bytes of text and the latest time.
+
+    It takes one scan. Of each different row only the digest is shuffled; the figures are added up where they are read.
+    """
     texts, times = ([field.name for field in rows.schema if field.dataType == kind] for kind in (TEXT, TIME))
-    different = rows.groupBy(*row_digest(rows.columns)).agg(
-        F.count("*").alias("copies"),
-        F.sum(sum(one_if(F.col(name).isNotNull()) for name in rows.columns)).alias("values"),
-        F.sum(sum(or_zero(F.octet_length(name)).cast("long") for name in texts)).alias("bytes"),
-        F.max(F.array_max(F.array(*times))).alias("time"),
+    low, high = row_digest(rows.columns)
+    measured = rows.select(
+        low.alias("low"),
+        high.alias("high"),
+        sum(one_if(F.col(name).isNotNull()) for name in rows.columns).alias("values"),
+        sum(or_zero(F.octet_length(name)).cast("long") for name in texts).alias("bytes"),
+        F.array_max(F.array(*times)).alias("time"),
+    )
+    twice, is_total = measured.withColumn("is_total", F.explode(F.lit([False, True]))), F.col("is_total")
+    groups = twice.groupBy("is_total", F.when(~is_total, F.col("low")), F.when(~is_total, F.col("high"))).agg(
+        F.count_if(is_total).alias("rows"),
+        F.sum(F.when(is_total, F.col("values"))).alias("values"),
+        F.sum(F.when(is_total, F.col("bytes"))).alias("bytes"),
+        F.max(F.when(is_total, F.col("time"))).alias("time"),
     )
-    return different.agg(
-        or_zero(F.sum("copies")).alias("row_count"),
-        F.count("*").alias("distinct_rows"),
+    return groups.agg(
+        or_zero(F.sum("rows")).alias("row_count"),
+        F.count_if(~is_total).alias("distinct_rows"),
         or_zero(F.sum("values")).alias("filled_values"),
         or_zero(F.sum("bytes")).alias("text_bytes"),
         F.max("time").alias("latest_time"),

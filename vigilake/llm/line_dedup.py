@@ -3,7 +3,8 @@
 A line is normalised to its *wording*: its words in lower case, without punctuation. A *gram* is a run of a few
 words. An edit spoils only the grams that it touches, so with all grams ordered rarest first, two similar wordings
 must share one of their first few, as in Xiao et al., "Ed-Join" (2008). Wordings are joined on those, which loses no
-similar pair, and the pairs that meet are verified by their edit distance in words.
+similar pair, and the pairs that meet are verified by their edit distance in words. Near copies share most of their
+grams, so all grams that are used by the same wordings make one bucket, where those wordings meet once.
 """
 
 import re
@@ -28,28 +29,54 @@ _GRAM_RANGES = 3
 # Wordings that would meet at a gram with more uses than this, as in a common passage, meet at single words instead.
 _CROWDED_GRAM = 200
 
+# The commonest grams of a sample count as crowded unseen. Any other holds less than a thousandth of all uses.
+_SAMPLE_SHARE = 0.01
+_COMMONEST_GRAMS = 1000
+
+# The one bucket of all crowded grams. No hash of a gram or of its users is negative.
+_CROWDED = -1
+
+# Words are dealt to the bits of these columns. A bit tells whether a wording has an odd number of its words.
+_PARITIES = tuple(f"parity_{number}" for number in range(8))
+
 _WIDEST_GRAM = 4
 _PIECE_WORDS = 256
 
 # Most joins match all lines with a few of them. Where each task's share of the few is this small, nothing is sorted.
 _HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
+# Nearly all grams are used once. Sorted, they are grouped in one pass, where a hash table would hold every one.
+_SORTED_GROUPS = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
+
 
 def _framed_words(line: Column, separators: str) -> Column:
     """A line's words between two empty strings. Taking those out would copy every word."""
     return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), f"[{separators}]+")
 
 
+def _code(word_hash: Column) -> Column:
+    """One of 51,000 UTF-16 characters. It never falls as the hash rises."""
+    return quotient(word_hash, 2**63 // 25_500) + 0x7400
+
+
 def _coded(words: Column) -> Column:
-    """Each word as one of 51,000 UTF-16 characters, chosen by its hash. Collisions only make wordings more alike."""
-    codes = F.transform(words, lambda word: F.hex(F.pmod(F.hash(word), 0xD800 - 0x1000) + 0x1000))
-    return F.unhex(F.array_join(codes, ""))
+    """Each word as the `_code` of its hash. Collisions only make wordings more alike."""
+    return F.unhex(F.array_join(F.transform(words, lambda word: F.hex(_code(F.xxhash64(word)))), ""))
+
 
+def _clashing(vocabulary: Column) -> Column:
+    """Of sorted, different hashes of words, those that have the code of an earlier one."""
+    return F.filter(vocabulary, lambda word, place: _code(word) == _code(F.get(vocabulary, place - 1)))
 
-def _spelled(words: Column, vocabulary: Column) -> Column:
-    """Each word as the character of its place in `vocabulary`, so that `levenshtein` counts edits of words."""
-    codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(vocabulary, word) + 0x10000), 8, "0"))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+
+def _spelled(words: Column, clashing: Column) -> Column:
+    """Each word's hash as a character that no other has, so that `levenshtein` counts edits of words."""
+
+    def character(word: Column) -> Column:
+        spare = F.when(F.array_contains(clashing, word), F.array_position(clashing, word) + 0x10000)
+        return F.lpad(F.hex(spare.otherwise(_code(word))), 8, "0")
+
+    return F.decode(F.unhex(F.array_join(F.transform(words, character), "")), "UTF-32")
 
 
 def _worded_lines(docs: DataFrame, separators: str) -> DataFrame:
@@ -91,41 +118,89 @@ def _allowed_edits(length: Column, min_similarity: float) -> Column:
     return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def _prefix_postings(wordings: DataFrame, width: int, min_similarity: float, ranges: int) -> DataFrame:
-    """A posting for each gram that can be the rarest that a wording shares with a similar one.
+def _grams(wordings: DataFrame, width: int) -> DataFrame:
+    """Each use of a `gram` by a `node`. Wordings are padded, so that every word is in `width` grams.
 
-    Wordings are padded, so that every word is in `width` grams. `members` counts the uses of a posting's gram, and
-    `position` the wording's rarer grams.
+    A gram is a hash of 48 bits, which shuffles in fewer bytes. Collisions only bring more wordings together.
     """
-    padding, count = F.lit(bytes(2 * (width - 1))), F.col("length") + width - 1
+    padding = F.lit(bytes(2 * (width - 1)))
     padded = wordings.select("node", "length", once(F.concat(padding, "codes", padding)).alias("codes"))
-    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(1), 2 * count - 1, F.lit(2))))
+    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(1), 2 * (F.col("length") + width) - 3, F.lit(2))))
     gram = F.xxhash64(F.substring("codes", F.col("start"), 2 * width))
-    grams = starts.select(gram.alias("bucket"), F.struct("node", "length").alias("member"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("members"), "bucket")
-    with keeping_last():
-        counted = [with_pivots(grams.where(F.pmod("bucket", ranges) == number)) for number in range(ranges)]
-        shared = union_all(counted).select("bucket", "members", "member.*")
-        ranked = shared.withColumn("position", count - F.row_number().over(commonest_first))
-        prefixes = ranked.where(F.col("position") <= _allowed_edits(width * F.col("length"), min_similarity))
-        postings = prefixes.groupBy("node", "length", "bucket", "members").agg(F.min("position").alias("position"))
-        return materialize(postings.withColumn("width", F.lit(width)))
+    return starts.select(F.shiftrightunsigned(gram, 16).alias("gram"), "node")
 
 
-def _candidate_postings(wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """Postings in which any two similar wordings share a bucket.
+def _shared_grams(wordings: DataFrame, width: int) -> DataFrame:
+    """The sorted `nodes` that use a gram, once per use, and the number of `grams` that have just those uses.
 
-    Members sort by position. A bucket's pivot is thus, in a group of near copies, the one closest to the original.
+    Grams of a single wording are left out. Those that are `crowded` may be listed wording by wording.
     """
+    sampled = _grams(wordings.sample(_SAMPLE_SHARE, seed=0), width).distinct().groupBy("gram").count()
+    frequent = sampled.where(F.col("count") >= 10 * _CROWDED_GRAM * _SAMPLE_SHARE).orderBy(F.desc("count"))
+    is_common = F.col("gram").isin([row["gram"] for row in frequent.take(_COMMONEST_GRAMS)])
+
+    def of_range(number: int) -> DataFrame:
+        grams = _grams(wordings, width).where(F.col("gram") % _GRAM_RANGES == number)
+        spread = grams.withColumn("gram", F.when(is_common, -1 - F.col("node")).otherwise(F.col("gram")))
+        ordered = spread.repartition("gram").sortWithinPartitions("gram")
+        uses = ordered.groupBy("gram").agg(F.collect_list("node").alias("nodes"))
+        shared = uses.where((F.col("gram") < 0) | (F.array_min("nodes") < F.array_max("nodes")))
+        is_crowded = (F.col("gram") < 0) | (F.size("nodes") > _CROWDED_GRAM)
+        alike = shared.groupBy(F.sort_array("nodes").alias("nodes"), is_crowded.alias("crowded"))
+        return materialize(alike.agg(F.count("*").alias("grams")))
+
+    with preferring(wordings.sparkSession, _SORTED_GROUPS):
+        return union_all([of_range(number) for number in range(_GRAM_RANGES)])
+
+
+def _prefixes(postings: DataFrame, width: int, min_similarity: float) -> DataFrame:
+    """Those of a wording's shared buckets that can be the rarest that it shares with a similar one.
+
+    `members` orders the buckets, and `grams` counts a wording's grams in one. `position` counts its rarer grams.
+    """
+    commonest_first = Window.partitionBy("node").orderBy(F.desc_nulls_first("members"), "bucket")
+    so_far = F.sum("grams").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = postings.withColumn("position", (F.col("length") + width - 1 - so_far).cast("int"))
+    prefixes = ranked.where(F.col("position") <= _allowed_edits(width * F.col("length"), min_similarity))
+    return prefixes.select("bucket", "position", "length", "node", F.lit(width).alias("width"))
+
+
+def _gram_postings(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """Postings in which any two similar wordings share a bucket, though perhaps only that of the crowded grams."""
     # The allowed edits could spoil all grams of a greater width.
     width = max(words for words in range(1, _WIDEST_GRAM + 1) if words * (1 - min_similarity) < 1)
     editable = wordings.where(_allowed_edits(F.col("length") + 1, min_similarity) > 0)
-    postings = _prefix_postings(editable, width, min_similarity, _GRAM_RANGES)
-    is_crowded = F.col("members") > _CROWDED_GRAM
-    if width > 1 and not postings.where(is_crowded).isEmpty():
-        crowded = materialize(editable.join(postings.where(is_crowded).select("node").distinct(), "node", "semi"))
-        postings = postings.where(~is_crowded).union(_prefix_postings(crowded, 1, min_similarity, ranges=1))
-    return postings.select("bucket", F.struct("position", "length", "node", "width").alias("member"))
+    with keeping_last():
+        buckets = _shared_grams(editable, width).withColumns(
+            {
+                "bucket": F.when(F.col("crowded"), _CROWDED).otherwise(F.shiftrightunsigned(F.xxhash64("nodes"), 1)),
+                "members": F.when(~F.col("crowded"), F.size("nodes")),
+            }
+        )
+        uses = buckets.select("bucket", "members", "grams", F.explode("nodes").alias("node"))
+        # Most wordings have more grams of their own than the allowed edits could spoil, and need no ranking.
+        totals = uses.groupBy("node").agg(F.sum("grams").alias("shared")).join(editable, "node")
+        unshared = F.col("length") + width - 1 - F.col("shared")
+        hopeful = totals.where(unshared <= _allowed_edits(width * F.col("length"), min_similarity))
+        sized = uses.join(materialize(hopeful.select("node", "length")), "node")
+        postings = sized.groupBy("node", "length", "bucket", "members").agg(F.sum("grams").alias("grams"))
+        return materialize(_prefixes(postings, width, min_similarity))
+
+
+def _word_postings(hashed: DataFrame, min_similarity: float) -> DataFrame:
+    """Postings of single words in which any two similar wordings of `_word_hashes` share a bucket.
+
+    These buckets can be large, so each posting has the `_PARITIES` that rule out most pairs as they meet.
+    """
+    words = hashed.select("node", F.size("words").alias("length"), "words").withColumn("bucket", F.explode("words"))
+    uses = words.groupBy("node", "length", "bucket").agg(F.count("*").alias("grams"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bucket", 64).cast("int"))
+    column = F.pmod(F.shiftright("bucket", 6), len(_PARITIES))
+    parities = [F.bit_xor(F.when(column == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_PARITIES)]
+    with keeping_last():
+        shared = with_pivots(uses.select("bucket", F.struct("node", "length", "grams").alias("member")))
+        prefixes = _prefixes(shared.select("bucket", "members", "member.*"), 1, min_similarity)
+        return materialize(prefixes.join(words.groupBy("node").agg(*parities), "node"))
 
 
 def _word_hashes(docs: DataFrame, wordings: DataFrame, separators: str) -> DataFrame:
@@ -139,46 +214,62 @@ def _word_hashes(docs: DataFrame, wordings: DataFrame, separators: str) -> DataF
 
 def _similar_groups(docs: DataFrame, wordings: DataFrame, min_similarity: float, separators: str) -> DataFrame:
     """Each `node` of `wordings` that is similar to another, with its `component`."""
-    postings = _candidate_postings(wordings, min_similarity)
-    linkable = materialize(wordings.join(postings.select("member.node").distinct(), "node", "semi"))
+    postings = _gram_postings(wordings, min_similarity).withColumns(dict.fromkeys(_PARITIES, F.lit(0).cast("long")))
+    linkable = materialize(wordings.join(postings.select("node").distinct(), "node", "semi"))
     coded = linkable.select("node", F.decode("codes", "UTF-16BE"))
     hashed = materialize(_word_hashes(docs, linkable, separators))
+    is_crowded = F.col("bucket") == _CROWDED
+    if not postings.where(is_crowded).isEmpty():
+        crowded = hashed.join(postings.where(is_crowded), "node", "semi")
+        postings = postings.where(~is_crowded).unionByName(_word_postings(crowded, min_similarity))
 
     def may_link(one: Column, other: Column) -> Column:
         """A similar pair may fail this at a later gram, but never at the rarest that it shares."""
         longer = F.greatest(one["length"], other["length"])
         allowed = _allowed_edits(longer, min_similarity)
         left = F.least(one["length"] - one["position"], other["length"] - other["position"])
-        return (F.abs(one["length"] - other["length"]) <= allowed) & (longer - left <= one["width"] * allowed)
+        gap = F.abs(one["length"] - other["length"])
+        # A replaced word flips at most two parities, and each word that makes up the gap in length only one.
+        flipped = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITIES)
+        return (gap <= allowed) & (longer - left <= one["width"] * allowed) & (flipped + gap <= 2 * allowed)
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        one, other = F.col("of_a"), F.col("of_b")
-        allowed = _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
-        return pairs.where(within_edits(one, other, allowed)).select("a", "b")
+    def are_similar(one: Column, other: Column) -> Column:
+        return within_edits(one, other, _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        """The short codes reject most pairs cheaply. They can collide, so the words decide on the rest."""
-        likely = with_both_ends(similar(with_both_ends(pairs, coded)), hashed)
-        spelled = F.struct(*[_spelled(F.col(end), F.col("of_a")).alias(end) for end in ("of_a", "of_b")])
-        return similar(likely.withColumn("spelled", once(spelled)).select("a", "b", "spelled.*"))
-
-    return linked_groups(postings, may_link, verify)
+        """The short codes decide, unless they accept a pair in which two different words have the same code."""
+        ends = "of_a", "of_b"
+        likely = with_both_ends(pairs, coded).where(are_similar(*map(F.col, ends))).select("a", "b")
+        spelled = F.struct(*[_spelled(F.col(end), F.col("clashing")).alias(end) for end in ends])
+        return (
+            with_both_ends(likely, hashed)
+            .withColumn("vocabulary", once(F.sort_array(F.array_union(*ends))))
+            .withColumn("clashing", once(_clashing(F.col("vocabulary"))))
+            .withColumn("spelled", once(F.when(F.size("clashing") > 0, spelled)))
+            .where(F.isnull("spelled") | are_similar(F.col("spelled.of_a"), F.col("spelled.of_b")))
+            .select("a", "b")
+        )
+
+    # Members sort by position. A bucket's pivot is thus, in a group of near copies, the one closest to the original.
+    member = F.struct("position", "length", "node", "width", *_PARITIES).alias("member")
+    return linked_groups(postings.select("bucket", member), may_link, verify)
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float, separators: str) -> DataFrame:
     """The `place` of every line that is not the first of its group."""
-    wording, lines = ["digest_low", "digest_high", "length"], _worded_lines(docs, separators).where("length > 0")
+    wording = ["digest_low", "digest_high", "length"]
+    lines = materialize(_worded_lines(docs, separators).where("length > 0"))
     counted = lines.groupBy(*wording).agg(
         F.min("place").alias("first"), F.count("*").alias("occurrences"), F.first("codes").alias("codes")
     )
     wordings = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
+    repeated = wordings.where("occurrences > 1").select(*wording, "first")
+    copies = materialize(lines.join(repeated, wording).where("place != first").select("place"), in_place_of=lines)
 
     groups = _similar_groups(docs, wordings, min_similarity, separators)
     linked = materialize(wordings.select("node", "first").join(groups, "node"))
     leaders = linked.groupBy("component").agg(F.min_by("node", "first").alias("node"))
     variants = linked.join(leaders, "node", "anti").select(F.col("first").alias("place"))
-    repeated = wordings.where("occurrences > 1").select(*wording, "first")
-    copies = lines.join(repeated, wording).where("place != first").select("place")
     return copies.union(variants)
 
 

@@ -4,7 +4,8 @@ A *posting* is a row of a `bucket` and a `member`, a struct whose field `node` n
 if they share a bucket, their members pass a cheap filter there, and the pair passes a costly verification.
 
 Every member is first compared with its bucket's pivot, the least member, which joins up most of a large group of
-near copies at linear cost. What remains are the pairs that these links have not connected yet. All of them are
+near copies at linear cost. Where many members are left over, as when the pivot is not one of the copies, they meet a
+few others, then more and more. What remains are the pairs that these links have not connected yet. All of them are
 compared, so the groups are the same as if every pair had been.
 """
 
@@ -28,6 +29,10 @@ _SAMPLE_SHARE = 0.01
 # A bucket outside the largest thousand holds less than a thousandth of the postings.
 _SALTED_BUCKETS = 1000
 
+# A bucket's strays first meet about this many of its members, if they outnumber those by the factor below.
+_FIRST_SCOUTS = 2
+_SCOUT_GROWTH = 16
+
 
 def with_pivots(postings: DataFrame) -> DataFrame:
     """The postings that are not alone in their bucket, with its `pivot` and its number of `members`.
@@ -77,6 +82,26 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str
     return joined.withColumn(name, F.coalesce("_component", node)).drop("_node", "_component")
 
 
+def _unsettled(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of buckets that span several components, each with its `component`.
+
+    A bucket's `strays` counts the members outside its `largest` component.
+    """
+    placed = _with_component(postings.select("bucket", "member", "members"), groups, "member.node", "component")
+    sizes = placed.groupBy("bucket", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    buckets = sizes.groupBy("bucket").agg(largest, (F.sum("count") - F.max("count")).alias("strays"))
+    return materialize(placed.join(buckets.where("strays > 0"), "bucket"), in_place_of=postings)
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups once further links (`a`, `b`) between them are known."""
+    bridges = _with_component(_with_component(links.select("a", "b"), groups, "a", "a"), groups, "b", "b")
+    merged = connected_components(bridges.distinct())
+    renamed = _with_component(groups, merged, "component", "component")
+    return materialize(renamed.union(merged).distinct(), in_place_of=groups)
+
+
 def linked_groups(postings: DataFrame, may_link: MayLink, verify: Verify) -> DataFrame:
     """Every `node` that has a link, with the least node of its `component`.
 
@@ -85,16 +110,24 @@ def linked_groups(postings: DataFrame, may_link: MayLink, verify: Verify) -> Dat
         verify: Keeps the true links among pairs of nodes (`a`, `b`). It is shown no pair twice.
     """
     shared = with_pivots(postings)
-    with_pivot = materialize(_distinct_pairs(shared, "pivot", may_link))
-    first = materialize(connected_components(verify(with_pivot).select("a", "b")))
-
-    others = shared.where("members > 2 AND member.node != pivot.node").withColumn("pivot", F.col("pivot.node"))
-    placed = materialize(_with_component(others, first, "member.node", "component"))
-    strays = _with_component(placed, first, "pivot", "pivot_component").where("component != pivot_component")
-    open_pairs = materialize(pairs_across_components(strays, placed, may_link).join(with_pivot, ["a", "b"], "anti"))
-    if open_pairs.isEmpty():
-        return first
-
-    bridges = _with_component(_with_component(verify(open_pairs).select("a", "b"), first, "a", "a"), first, "b", "b")
-    merged = materialize(connected_components(bridges))
-    return _with_component(first, merged, "component", "component").union(merged).distinct()
+    seen = materialize(_distinct_pairs(shared, "pivot", may_link))
+    groups = materialize(connected_components(verify(seen).select("a", "b")))
+    unsettled = _unsettled(shared.where("members > 2 AND member.node != pivot.node"), groups)
+
+    scouts = _FIRST_SCOUTS
+    while most_strays := unsettled.agg(F.max("strays")).first()[0]:
+        seekers, partners = unsettled.where("component != largest"), unsettled
+        is_last = most_strays <= scouts * _SCOUT_GROWTH
+        if not is_last:
+            is_scattered = F.col("strays") > scouts * _SCOUT_GROWTH
+            is_scout = salt("bucket", "member.node", buckets=F.col("members")) < scouts
+            seekers, partners = seekers.where(is_scattered), partners.where(is_scattered & is_scout)
+        pairs = materialize(pairs_across_components(seekers, partners, may_link).join(seen, ["a", "b"], "anti"))
+        if has_pairs := not pairs.isEmpty():
+            groups, seen = _merged(groups, verify(pairs)), seen.union(pairs)
+        if is_last:
+            break
+        if has_pairs:
+            unsettled = _unsettled(unsettled, groups)
+        scouts *= _SCOUT_GROWTH
+    return groups

@@ -17,7 +17,14 @@ _numbered_here: dict[str, list[Callable[[], range]]] = {}
 FORMATS: dict[str, dict[str, str]] = {
     "parquet": {},
     "orc": {},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "mode": "FAILFAST"},
+    "json": {
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timeZone": "UTC",
+        "mode": "FAILFAST",
+        # Unlike the other two, JSON is not compressed by default. Any tool reads gzip.
+        "compression": "gzip",
+        "zlib.compress.level": "THREE",
+    },
 }
 
 
