@@ -57,3 +57,12 @@ def test_the_dashboard_gives_each_task_a_bounded_share_of_the_connections(spark,
     firewall = spark.range(connections).selectExpr("'2026-01-01T00:00:00Z' timestamp", "id bytes_transferred", *labels)
     tasks = re.findall(r"source_ip#\w+, (\d+)\), REPARTITION_BY_NUM", plan(hourly_dashboard(firewall)))
     assert len(tasks) == 1 and connections / int(tasks[0]) <= 200_000
+
+
+def test_the_dashboard_holds_addresses_only_in_tasks_of_bounded_size(spark):
+    labels = [f"string(id) AS {name}" for name in ("source_ip", *DASHBOARD_DIMENSIONS)]
+    one_file = spark.range(0, 10**7, 1, 1)
+    firewall = one_file.selectExpr("'2026-01-01T00:00:00Z' timestamp", "id bytes_transferred", *labels)
+    stages = re.split(r"(Exchange .*|Range .*)", plan(hourly_dashboard(firewall)))
+    inputs = [source for stage, source in zip(stages[::2], stages[1::2]) if re.search(r"keys=\[[^]]*source_ip", stage)]
+    assert inputs and all("REPARTITION_BY_NUM" in source for source in inputs)

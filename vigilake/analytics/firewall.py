@@ -123,7 +123,8 @@ def hourly_dashboard(firewall: DataFrame) -> DataFrame:
 
     An address's hour is reduced to one row per combination of labels and brought to one task. Only there is it
     copied for each dimension, so counting the addresses exactly does not shuffle every connection five times.
-    The rows are counted first, so that the number of these tasks grows with them and the memory of each does not.
+    The rows are counted first, so that the number of tasks for either step grows with them and the memory of each
+    does not, however many rows a file holds. A flood from one address is reduced apart for each task that read it.
     """
     tasks = max(firewall.sparkSession.sparkContext.defaultParallelism, firewall.count() // _CONNECTIONS_PER_TASK + 1)
     labels = {"all": F.lit(None).cast("string")} | {name: F.col(name) for name in DASHBOARD_DIMENSIONS}
@@ -133,7 +134,10 @@ def hourly_dashboard(firewall: DataFrame) -> DataFrame:
     return (
         timed(firewall)
         .withColumns({"hour_start": floor_time("event_time", HOUR), **amounts})
-        .groupBy("hour_start", "source_ip", *DASHBOARD_DIMENSIONS)
+        .select("hour_start", "source_ip", *DASHBOARD_DIMENSIONS, *amounts)
+        .withColumn("reader", F.spark_partition_id())
+        .repartition(tasks, "hour_start", "source_ip", "reader")
+        .groupBy("hour_start", "source_ip", "reader", *DASHBOARD_DIMENSIONS)
         .agg(*sums)
         .repartition(tasks, "hour_start", "source_ip")
         .select("*", F.inline(F.array(*cuts)))
