@@ -90,6 +90,19 @@ def test_near_copies_meet_once_however_many_grams_they_share(spark, monkeypatch)
     assert counts == [2]
 
 
+@pytest.mark.parametrize("copies", [100, 400])
+def test_near_copies_cost_few_comparisons_beside_fragments_of_their_original(spark, monkeypatch, copies):
+    counts, original = [], [f"w{place}" for place in range(120)]
+    near = [reworded(" ".join(original), seed, 5).split() for seed in range(copies)]
+
+    def counting(postings, may_link, verify):
+        return linked_groups(postings, may_link, lambda pairs: counts.append(pairs.count()) or verify(pairs))
+
+    monkeypatch.setattr(line_dedup, "linked_groups", counting)
+    assert emptied(spark, [original[:70], original[50:], *near]) == set(range(3, copies + 2))
+    assert sum(counts) < 6 * copies
+
+
 def test_thousands_of_near_copies_are_one_group_beside_lines_that_only_quote_them(spark):
     passage = [f"p{place}" for place in range(20)]
     quoting = [[*(f"q{number}x{place}" for place in range(6)), *passage] for number in range(50)]

@@ -51,6 +51,13 @@ def test_large_groups_that_the_pivot_is_not_in_cost_a_linear_number_of_compariso
     assert sum(one % 2 == other % 2 for one, other in verified) < 20 * 1000
 
 
+def test_comparisons_do_not_grow_with_the_number_of_buckets_that_a_group_shares(spark):
+    postings = [(bucket, node) for bucket in range(100) for node in range(300)]
+    groups, verified = groups_and_verified_pairs(spark, postings, "a > 0")
+    assert groups == dict.fromkeys(range(1, 300), 1) and max(verified.values()) == 1
+    assert len(verified) < 10 * 300
+
+
 def test_the_only_link_between_two_large_groups_is_found(spark):
     is_link = "a > 0 AND a % 2 = b % 2 OR a = 77 AND b = 198"
     groups, _ = groups_and_verified_pairs(spark, [(0, node) for node in range(200)], is_link)

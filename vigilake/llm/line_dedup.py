@@ -135,7 +135,8 @@ def _shared_grams(wordings: DataFrame, width: int) -> DataFrame:
 
     Grams of a single wording are left out. Those that are `crowded` may be listed wording by wording.
     """
-    sampled = _grams(wordings.sample(_SAMPLE_SHARE, seed=0), width).distinct().groupBy("gram").count()
+    by_gram = _grams(wordings.sample(_SAMPLE_SHARE, seed=0), width).groupBy("gram")
+    sampled = by_gram.agg(F.count("*").alias("count"), (F.min("node") < F.max("node")).alias("shared")).where("shared")
     frequent = sampled.where(F.col("count") >= 10 * _CROWDED_GRAM * _SAMPLE_SHARE).orderBy(F.desc("count"))
     is_common = F.col("gram").isin([row["gram"] for row in frequent.take(_COMMONEST_GRAMS)])
 
@@ -162,7 +163,19 @@ def _prefixes(postings: DataFrame, width: int, min_similarity: float) -> DataFra
     so_far = F.sum("grams").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = postings.withColumn("position", (F.col("length") + width - 1 - so_far).cast("int"))
     prefixes = ranked.where(F.col("position") <= _allowed_edits(width * F.col("length"), min_similarity))
-    return prefixes.select("bucket", "position", "length", "node", F.lit(width).alias("width"))
+    return prefixes.select("bucket", "members", "position", "length", "node", F.lit(width).alias("width"))
+
+
+def _with_novelty(prefixes: DataFrame) -> DataFrame:
+    """Add a number that is least for the original among its near copies and fragments.
+
+    It is the share of a wording's grams that are its own, or in the crowded bucket those that are not crowded.
+    Of wordings without any, that whose rarest gram is commonest has the least.
+    """
+    wording = Window.partitionBy("node")
+    own, rarest = F.min("position").over(wording), F.min("members").over(wording)
+    novelty = F.when(F.col("bucket") == _CROWDED, F.col("position")).when(own > 0, own) / F.col("length")
+    return prefixes.withColumn("novelty", F.coalesce(novelty, -rarest).cast("float")).drop("members")
 
 
 def _gram_postings(wordings: DataFrame, min_similarity: float) -> DataFrame:
@@ -184,7 +197,7 @@ def _gram_postings(wordings: DataFrame, min_similarity: float) -> DataFrame:
         hopeful = totals.where(unshared <= _allowed_edits(width * F.col("length"), min_similarity))
         sized = uses.join(materialize(hopeful.select("node", "length")), "node")
         postings = sized.groupBy("node", "length", "bucket", "members").agg(F.sum("grams").alias("grams"))
-        return materialize(_prefixes(postings, width, min_similarity))
+        return materialize(_with_novelty(_prefixes(postings, width, min_similarity)))
 
 
 def _word_postings(hashed: DataFrame, min_similarity: float) -> DataFrame:
@@ -192,7 +205,7 @@ def _word_postings(hashed: DataFrame, min_similarity: float) -> DataFrame:
 
     These buckets can be large, so each posting has the `_PARITIES` that rule out most pairs as they meet.
     """
-    words = hashed.select("node", F.size("words").alias("length"), "words").withColumn("bucket", F.explode("words"))
+    words = hashed.withColumn("length", F.size("words")).withColumn("bucket", F.explode("words"))
     uses = words.groupBy("node", "length", "bucket").agg(F.count("*").alias("grams"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bucket", 64).cast("int"))
     column = F.pmod(F.shiftright("bucket", 6), len(_PARITIES))
@@ -200,7 +213,7 @@ def _word_postings(hashed: DataFrame, min_similarity: float) -> DataFrame:
     with keeping_last():
         shared = with_pivots(uses.select("bucket", F.struct("node", "length", "grams").alias("member")))
         prefixes = _prefixes(shared.select("bucket", "members", "member.*"), 1, min_similarity)
-        return materialize(prefixes.join(words.groupBy("node").agg(*parities), "node"))
+        return materialize(prefixes.drop("members").join(words.groupBy("node", "novelty").agg(*parities), "node"))
 
 
 def _word_hashes(docs: DataFrame, wordings: DataFrame, separators: str) -> DataFrame:
@@ -220,7 +233,7 @@ def _similar_groups(docs: DataFrame, wordings: DataFrame, min_similarity: float,
     hashed = materialize(_word_hashes(docs, linkable, separators))
     is_crowded = F.col("bucket") == _CROWDED
     if not postings.where(is_crowded).isEmpty():
-        crowded = hashed.join(postings.where(is_crowded), "node", "semi")
+        crowded = hashed.join(postings.where(is_crowded).select("node", "novelty"), "node")
         postings = postings.where(~is_crowded).unionByName(_word_postings(crowded, min_similarity))
 
     def may_link(one: Column, other: Column) -> Column:
@@ -250,8 +263,8 @@ def _similar_groups(docs: DataFrame, wordings: DataFrame, min_similarity: float,
             .select("a", "b")
         )
 
-    # Members sort by position. A bucket's pivot is thus, in a group of near copies, the one closest to the original.
-    member = F.struct("position", "length", "node", "width", *_PARITIES).alias("member")
+    # Members sort by novelty. Near copies thus have one pivot in all their buckets, the one closest to the original.
+    member = F.struct("novelty", "position", "length", "node", "width", *_PARITIES).alias("member")
     return linked_groups(postings.select("bucket", member), may_link, verify)
 
 

@@ -4,9 +4,9 @@ A *posting* is a row of a `bucket` and a `member`, a struct whose field `node` n
 if they share a bucket, their members pass a cheap filter there, and the pair passes a costly verification.
 
 Every member is first compared with its bucket's pivot, the least member, which joins up most of a large group of
-near copies at linear cost. Where many members are left over, as when the pivot is not one of the copies, they meet a
-few others, then more and more. What remains are the pairs that these links have not connected yet. All of them are
-compared, so the groups are the same as if every pair had been.
+near copies at linear cost. A node that is left over, as when the pivot is not one of the copies, is compared with a
+few others, however many buckets it is in, then with more and more. What remains are the pairs that these links have
+not connected yet. All of them are compared, so the groups are the same as if every pair had been.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.columns import quotient
+from vigilake.llm.frames import uniform
 from vigilake.operators.graph import connected_components
 from vigilake.operators.skew import every_salt, salt, with_group_totals
 from vigilake.sources.scratch import materialize
@@ -29,9 +30,11 @@ _SAMPLE_SHARE = 0.01
 # A bucket outside the largest thousand holds less than a thousandth of the postings.
 _SALTED_BUCKETS = 1000
 
-# A bucket's strays first meet about this many of its members, if they outnumber those by the factor below.
-_FIRST_SCOUTS = 2
-_SCOUT_GROWTH = 16
+# A stray looks for partners in this many of its buckets, among some scouts for each comparison that it may try.
+_SCOUTED_BUCKETS = 2
+_SCOUTS_PER_TRY = 8
+_FIRST_TRIES = 4
+_TRIES_GROWTH = 16
 
 
 def with_pivots(postings: DataFrame) -> DataFrame:
@@ -58,22 +61,45 @@ def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(nodes.toDF("a", "of_a"), "a").join(nodes.toDF("b", "of_b"), "b")
 
 
-def _distinct_pairs(rows: DataFrame, other: str, may_link: MayLink) -> DataFrame:
+def _distinct_pairs(rows: DataFrame, other: str, may_link: MayLink, *kept: Column) -> DataFrame:
     nodes = F.col("member.node"), F.col(other)["node"]
     passing = rows.where((nodes[0] != nodes[1]) & may_link(F.col("member"), F.col(other)))
-    return passing.select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")).distinct()
+    return passing.select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b"), *kept).distinct()
 
 
-def pairs_across_components(seekers: DataFrame, partners: DataFrame, may_link: MayLink) -> DataFrame:
-    """Each pair (`a`, `b`) of a seeker and a partner with another `component` that passes the filter in a bucket.
+def _meetings(seekers: DataFrame, partners: DataFrame, per_bucket: Column) -> DataFrame:
+    """Each seeker's `member` beside each `partner` in its bucket, of about `per_bucket`, that has another `component`.
 
     A large bucket's partners are dealt into tiles, each of which meets the seekers in a task of its own.
     """
-    tiles = quotient(F.col("members"), _MEMBERS_PER_TILE) + 1
+    tiles = quotient(per_bucket, _MEMBERS_PER_TILE) + 1
     spread = seekers.select("bucket", every_salt(tiles).alias("tile"), "member", "component")
     dealt = partners.select("bucket", salt("member.node", buckets=tiles), "member", "component")
     met = spread.join(dealt.toDF("bucket", "tile", "partner", "partner_component"), ["bucket", "tile"])
-    return _distinct_pairs(met.where("component != partner_component"), "partner", may_link)
+    return met.where("component != partner_component")
+
+
+def pairs_across_components(seekers: DataFrame, partners: DataFrame, may_link: MayLink) -> DataFrame:
+    """Each pair (`a`, `b`) of a seeker and a partner with another `component` that passes the filter in a bucket."""
+    return _distinct_pairs(_meetings(seekers, partners, F.col("members")), "partner", may_link)
+
+
+def _first_of_each(rows: DataFrame, key: str, order: Column, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
+def _trial_pairs(seekers: DataFrame, partners: DataFrame, may_link: MayLink, seen: DataFrame, tries: int) -> DataFrame:
+    """Up to `tries` of the `pairs_across_components` for each seeking node, none of them `seen` before.
+
+    All nodes prefer the same buckets and the same scouts, so near copies gather around a few of their number.
+    """
+    scouts = F.least("members", F.lit(tries * _SCOUTS_PER_TRY))
+    seekers = _first_of_each(seekers, "member.node", F.xxhash64("bucket"), _SCOUTED_BUCKETS)
+    met = _meetings(seekers, partners.where(uniform("member.node") * F.col("members") < scouts), scouts)
+    seeker, preference = F.col("member.node").alias("seeker"), uniform("partner.node").alias("preference")
+    unseen = _distinct_pairs(met, "partner", may_link, seeker, preference).join(seen, ["a", "b"], "anti")
+    return _first_of_each(unseen, "seeker", F.col("preference"), tries).select("a", "b").distinct()
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
@@ -114,20 +140,19 @@ def linked_groups(postings: DataFrame, may_link: MayLink, verify: Verify) -> Dat
     groups = materialize(connected_components(verify(seen).select("a", "b")))
     unsettled = _unsettled(shared.where("members > 2 AND member.node != pivot.node"), groups)
 
-    scouts = _FIRST_SCOUTS
-    while most_strays := unsettled.agg(F.max("strays")).first()[0]:
-        seekers, partners = unsettled.where("component != largest"), unsettled
-        is_last = most_strays <= scouts * _SCOUT_GROWTH
-        if not is_last:
-            is_scattered = F.col("strays") > scouts * _SCOUT_GROWTH
-            is_scout = salt("bucket", "member.node", buckets=F.col("members")) < scouts
-            seekers, partners = seekers.where(is_scattered), partners.where(is_scattered & is_scout)
-        pairs = materialize(pairs_across_components(seekers, partners, may_link).join(seen, ["a", "b"], "anti"))
-        if has_pairs := not pairs.isEmpty():
-            groups, seen = _merged(groups, verify(pairs)), seen.union(pairs)
+    tries = _FIRST_TRIES
+    while most_members := unsettled.agg(F.max("members")).first()[0]:
+        seekers = unsettled.where("component != largest")
+        if is_last := most_members <= tries * _SCOUTS_PER_TRY:
+            pairs = materialize(pairs_across_components(seekers, unsettled, may_link).join(seen, ["a", "b"], "anti"))
+        else:
+            pairs = materialize(_trial_pairs(seekers, unsettled, may_link, seen, tries))
+        links, seen = pairs if pairs.isEmpty() else materialize(verify(pairs)), seen.union(pairs)
+        if has_links := not links.isEmpty():
+            groups = _merged(groups, links)
         if is_last:
             break
-        if has_pairs:
+        if has_links:
             unsettled = _unsettled(unsettled, groups)
-        scouts *= _SCOUT_GROWTH
+        tries *= _TRIES_GROWTH
     return groups
