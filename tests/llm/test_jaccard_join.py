@@ -13,9 +13,11 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_in,
 )
-from tests.llm.test_linking import least_reachable
+from tests.llm.test_linking import least_reachable, shuffled_rows
 from vigilake.llm import jaccard_join
 from vigilake.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, with_components
+from vigilake.session import preferring
+from vigilake.sources.scratch import materialize
 
 
 def shingle_set(text: str | None, width: int) -> frozenset:
@@ -60,6 +62,15 @@ def test_the_filters_lose_no_pair(spark, texts, width, percent):
     assert_same_rows(found, near + equal)
 
 
+def test_verification_shuffles_only_the_sets_that_it_compares(spark):
+    sets = materialize(spark.range(5000).selectExpr("id AS node", "sequence(id, id + 99) AS shingles"))
+    pairs = materialize(frame(spark, [(0, 1), (0, 50)], "a bigint, b bigint"))
+    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        links = Similarity().verify(pairs, sets)
+        assert 0 < shuffled_rows(links) < 50
+    assert_same_rows(links, [(0, 1, 99, 101)])
+
+
 NEAR_COPIES = [(None, reworded(prose(9005, 40_000), 0, 50)), (9500, prose(9007, 70).upper())]
 
 

@@ -18,6 +18,21 @@ def least_reachable(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
+def shuffled_rows(result, column: str | None = None) -> int:
+    """Compute a result and count the rows of its shuffles, or of those that carry `column`."""
+
+    def below(plan) -> int:
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        counts = plan.nodeName() == "Exchange" and column in (None, *plan.schema().fieldNames())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
 def groups_and_verified_pairs(spark, postings: list[tuple], is_link: str) -> tuple[dict, Counter]:
     verified = Counter()
 

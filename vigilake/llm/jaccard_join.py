@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from vigilake.functions.columns import known, once, or_zero
 from vigilake.llm.frames import document_key, in_stored_steps, unused_name, whole_text, with_findings, without_repeats
-from vigilake.llm.linking import linked_groups, pairs_across_components, with_both_ends, with_pivots
+from vigilake.llm.linking import linked_groups, paired_nodes, pairs_across_components, with_both_ends, with_pivots
 from vigilake.llm.shingle_counts import document_frequencies, frequencies_of
 from vigilake.llm.text import window_hashes, word_hashes
 from vigilake.llm.workers import SLICE_BYTES, supply_package
@@ -86,7 +86,8 @@ class Similarity:
     def verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs of nodes (`a`, `b`) that are similar, with the sizes `n_shared` and `n_union`."""
         part, whole = self.ratio
-        met = with_both_ends(pairs, sets.where(known("shingles")).select("node", "shingles"))
+        needed = paired_nodes(pairs).join(sets.where(known("shingles")).select("node", "shingles"), "semi")
+        met = with_both_ends(pairs, needed)
         counted = met.withColumn("n_shared", once(F.size(F.array_intersect("of_a", "of_b")).cast("long")))
         union = (F.size("of_a") - F.col("n_shared") + F.size("of_b")).alias("n_union")
         return counted.select("a", "b", "n_shared", union).where(F.col("n_shared") * whole >= F.col("n_union") * part)
@@ -195,7 +196,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         ranked = _ranked_documents(without_repeats(docs.select("doc_id", "text")), similarity)
         sets = _distinct_sets(ranked)
         postings = with_pivots(_prefix_postings(sets, similarity)).withColumn("component", F.col("member.node"))
-    links = similarity.verify(pairs_across_components(postings, postings, similarity.may_link), sets)
+        pairs = materialize(pairs_across_components(postings, postings, similarity.may_link))
+    links = similarity.verify(pairs, sets)
     named = with_both_ends(links, sets.select("node", "first"))
     near = named.select(F.least("of_a", "of_b")["doc_id"], F.greatest("of_a", "of_b")["doc_id"], "n_shared", "n_union")
     copies = ranked.join(sets.select("digest", "first"), "digest").where("document != first")

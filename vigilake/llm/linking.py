@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.columns import quotient
 from vigilake.llm.frames import uniform
 from vigilake.operators.graph import connected_components
-from vigilake.operators.skew import every_salt, salt, with_group_totals
+from vigilake.operators.skew import Lookup, every_salt, salt, with_group_totals
 from vigilake.sources.scratch import materialize
 
 MayLink = Callable[[Column, Column], Column]
@@ -56,6 +56,15 @@ def with_pivots(postings: DataFrame) -> DataFrame:
     return materialize(rows)
 
 
+def paired_nodes(pairs: DataFrame) -> Lookup:
+    """Each `node` that stored pairs (`a`, `b`) name.
+
+    A pass of verification needs few of all nodes. A semi join to these keeps the contents of the others out of its
+    shuffles, which would otherwise carry them all again in every pass.
+    """
+    return Lookup(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), ["node"])
+
+
 def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """To pairs (`a`, `b`), add as `of_a` and `of_b` what the two columns of `nodes` say about either node."""
     return pairs.join(nodes.toDF("a", "of_a"), "a").join(nodes.toDF("b", "of_b"), "b")
