@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import records, rows
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, frame, prose, reworded, with_clashing_columns
-from tests.llm.test_linking import least_reachable
-from vigilake.llm import line_dedup
+from tests.llm.test_linking import least_reachable, shuffled_rows
+from vigilake.llm import line_dedup, linking
 from vigilake.llm.line_dedup import dedup_lines, within_edits
 from vigilake.llm.linking import linked_groups
+from vigilake.session import preferring
+from vigilake.sources.scratch import materialize
 
 
 def edit_distance(one, other) -> int:
@@ -103,6 +105,26 @@ def test_near_copies_cost_few_comparisons_beside_fragments_of_their_original(spa
     assert sum(counts) < 6 * copies
 
 
+def test_the_words_of_lines_with_a_common_passage_are_not_shuffled_again_and_again(spark, monkeypatch):
+    posted, verified, passage = [], [], [f"p{place}" for place in range(20)]
+
+    def storing(step, **options):
+        posted.append(shuffled_rows(step, "words"))
+        return materialize(step, **options)
+
+    def one_pair(postings, may_link, verify):
+        links = verify(materialize(postings.agg(F.min("member.node").alias("a"), F.max("member.node").alias("b"))))
+        verified.append(shuffled_rows(links))
+        return links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("component"))
+
+    monkeypatch.setattr(line_dedup, "materialize", storing)
+    monkeypatch.setattr(linking, "materialize", storing)
+    monkeypatch.setattr(line_dedup, "linked_groups", one_pair)
+    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(emptied(spark, [[f"w{number}", *passage] for number in range(300)])) == 1
+    assert (sum(posted), 0 < sum(verified) < 50) == (300, True)
+
+
 def test_thousands_of_near_copies_are_one_group_beside_lines_that_only_quote_them(spark):
     passage = [f"p{place}" for place in range(20)]
     quoting = [[*(f"q{number}x{place}" for place in range(6)), *passage] for number in range(50)]

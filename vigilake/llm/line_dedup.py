@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.columns import once, quotient
 from vigilake.llm.frames import document_key, in_stored_steps, with_findings, without_repeats
-from vigilake.llm.linking import linked_groups, with_both_ends, with_pivots
+from vigilake.llm.linking import linked_groups, paired_nodes, with_both_ends, with_pivots
 from vigilake.operators.frames import union_all
 from vigilake.session import preferring
 from vigilake.sources.scratch import keeping_last, materialize
@@ -233,7 +233,7 @@ def _similar_groups(docs: DataFrame, wordings: DataFrame, min_similarity: float,
     hashed = materialize(_word_hashes(docs, linkable, separators))
     is_crowded = F.col("bucket") == _CROWDED
     if not postings.where(is_crowded).isEmpty():
-        crowded = hashed.join(postings.where(is_crowded).select("node", "novelty"), "node")
+        crowded = materialize(hashed.join(postings.where(is_crowded).select("node", "novelty"), "node"))
         postings = postings.where(~is_crowded).unionByName(_word_postings(crowded, min_similarity))
 
     def may_link(one: Column, other: Column) -> Column:
@@ -251,11 +251,11 @@ def _similar_groups(docs: DataFrame, wordings: DataFrame, min_similarity: float,
 
     def verify(pairs: DataFrame) -> DataFrame:
         """The short codes decide, unless they accept a pair in which two different words have the same code."""
-        ends = "of_a", "of_b"
-        likely = with_both_ends(pairs, coded).where(are_similar(*map(F.col, ends))).select("a", "b")
+        ends, needed = ("of_a", "of_b"), paired_nodes(pairs)
+        likely = with_both_ends(pairs, needed.join(coded, "semi")).where(are_similar(*map(F.col, ends)))
         spelled = F.struct(*[_spelled(F.col(end), F.col("clashing")).alias(end) for end in ends])
         return (
-            with_both_ends(likely, hashed)
+            with_both_ends(likely.select("a", "b"), needed.join(hashed, "semi"))
             .withColumn("vocabulary", once(F.sort_array(F.array_union(*ends))))
             .withColumn("clashing", once(_clashing(F.col("vocabulary"))))
             .withColumn("spelled", once(F.when(F.size("clashing") > 0, spelled)))
