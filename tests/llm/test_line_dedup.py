@@ -68,6 +68,21 @@ def test_lines_with_a_common_passage_are_grouped_as_by_comparing_all_pairs(spark
     assert emptied(spark, wordings) == expected
 
 
+@pytest.mark.parametrize("percent", [80, 70, 50])
+def test_edits_at_any_places_of_a_short_line_are_found(spark, percent):
+    wordings = []
+    for number, places in enumerate(combinations(range(10), (100 - percent) // 10)):
+        original = [f"w{number}x{place}" for place in range(10)]
+        wordings += [original, [f"{word}y" if place in places else word for place, word in enumerate(original)]]
+    assert emptied(spark, wordings, min_similarity=percent / 100) == set(range(1, len(wordings), 2))
+
+
+def test_lines_with_only_their_first_and_last_words_in_common_share_no_gram(spark):
+    docs = frame(spark, [(number, f"The a{number} b{number} c{number} end") for number in range(50)])
+    wordings = line_dedup._worded_lines(docs, line_dedup.SEPARATORS).withColumn("node", F.col("place.document.doc_id"))
+    assert line_dedup._shared_grams(wordings, 4).isEmpty()
+
+
 def test_different_words_are_never_taken_for_equal(spark):
     assert emptied(spark, [["one", "two", "three", f"a{number}", f"b{number}"] for number in range(700)]) == set()
 

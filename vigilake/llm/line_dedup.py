@@ -118,14 +118,22 @@ def _allowed_edits(length: Column, min_similarity: float) -> Column:
     return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
 
 
+def _gram_count(width: int) -> Column:
+    """How many grams a wording has: always more than the allowed edits can spoil."""
+    return F.col("length") + int(width > 1)
+
+
 def _grams(wordings: DataFrame, width: int) -> DataFrame:
-    """Each use of a `gram` by a `node`. Wordings are padded, so that every word is in `width` grams.
+    """Each use of a `gram` by a `node`.
+
+    Wordings are padded at both ends, but only up to their `_gram_count`. More padding would add grams of the first
+    or the last word alone, which nearly every wording shares with unrelated ones.
 
     A gram is a hash of 48 bits, which shuffles in fewer bytes. Collisions only bring more wordings together.
     """
-    padding = F.lit(bytes(2 * (width - 1)))
-    padded = wordings.select("node", "length", once(F.concat(padding, "codes", padding)).alias("codes"))
-    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(1), 2 * (F.col("length") + width) - 3, F.lit(2))))
+    codes = F.concat(F.lit(bytes(2 * (width // 2))), "codes", F.lit(bytes(2 * (width - width // 2))))
+    padded = wordings.select("node", "length", once(codes).alias("codes"))
+    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(1), 2 * _gram_count(width), F.lit(2))))
     gram = F.xxhash64(F.substring("codes", F.col("start"), 2 * width))
     return starts.select(F.shiftrightunsigned(gram, 16).alias("gram"), "node")
 
@@ -161,7 +169,7 @@ def _prefixes(postings: DataFrame, width: int, min_similarity: float) -> DataFra
     """
     commonest_first = Window.partitionBy("node").orderBy(F.desc_nulls_first("members"), "bucket")
     so_far = F.sum("grams").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = postings.withColumn("position", (F.col("length") + width - 1 - so_far).cast("int"))
+    ranked = postings.withColumn("position", (_gram_count(width) - so_far).cast("int"))
     prefixes = ranked.where(F.col("position") <= _allowed_edits(width * F.col("length"), min_similarity))
     return prefixes.select("bucket", "members", "position", "length", "node", F.lit(width).alias("width"))
 
@@ -193,7 +201,7 @@ def _gram_postings(wordings: DataFrame, min_similarity: float) -> DataFrame:
         uses = buckets.select("bucket", "members", "grams", F.explode("nodes").alias("node"))
         # Most wordings have more grams of their own than the allowed edits could spoil, and need no ranking.
         totals = uses.groupBy("node").agg(F.sum("grams").alias("shared")).join(editable, "node")
-        unshared = F.col("length") + width - 1 - F.col("shared")
+        unshared = _gram_count(width) - F.col("shared")
         hopeful = totals.where(unshared <= _allowed_edits(width * F.col("length"), min_similarity))
         sized = uses.join(materialize(hopeful.select("node", "length")), "node")
         postings = sized.groupBy("node", "length", "bucket", "members").agg(F.sum("grams").alias("grams"))
