@@ -83,6 +83,36 @@ def test_lines_with_only_their_first_and_last_words_in_common_share_no_gram(spar
     assert line_dedup._shared_grams(wordings, 4).isEmpty()
 
 
+def test_grams_are_not_shuffled_one_by_one(spark, monkeypatch):
+    shuffled = []
+
+    def storing(step):
+        shuffled.append(shuffled_rows(step))
+        return materialize(step)
+
+    monkeypatch.setattr(line_dedup, "materialize", storing)
+    docs = frame(spark, [(number, " ".join(f"w{number % 99}x{at}" for at in range(1000))) for number in range(100)])
+    wordings = line_dedup._worded_lines(docs, line_dedup.SEPARATORS).withColumn("node", F.col("place.document.doc_id"))
+    shared = line_dedup._shared_grams(wordings.coalesce(4), 4).groupBy("nodes").agg(F.sum("grams").alias("grams"))
+    assert records(shared) == [{"nodes": [0, 99], "grams": 1001}]
+    assert 0 < sum(shuffled) < 2000
+
+
+def test_lines_too_unequal_in_length_to_be_similar_never_meet(spark):
+    docs = frame(spark, [(length, " ".join(f"w{place}" for place in range(length))) for length in (20, 40, 80, 90)])
+    wordings = line_dedup._worded_lines(docs, line_dedup.SEPARATORS).withColumn("node", F.col("place.document.doc_id"))
+    assert {row["node"] for row in records(line_dedup._gram_postings(wordings, 0.8))} == {80, 90}
+
+
+@pytest.mark.parametrize("percent", [95, 80, 50])
+def test_a_line_cut_as_short_as_the_threshold_allows_is_found(spark, percent):
+    wordings = []
+    for length in range(2, 150):
+        original = [f"w{length}x{place}" for place in range(length)]
+        wordings += [original, original[length * (100 - percent) // 100 :]]
+    assert emptied(spark, wordings, min_similarity=percent / 100) == set(range(1, len(wordings), 2))
+
+
 def test_different_words_are_never_taken_for_equal(spark):
     assert emptied(spark, [["one", "two", "three", f"a{number}", f"b{number}"] for number in range(700)]) == set()
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows
 from tests.llm.corpus import frame
+from vigilake.llm import linking
 from vigilake.llm.linking import linked_groups
+from vigilake.sources.scratch import materialize
 
 
 def least_reachable(nodes, links) -> dict:
@@ -77,3 +79,19 @@ def test_the_only_link_between_two_large_groups_is_found(spark):
     is_link = "a > 0 AND a % 2 = b % 2 OR a = 77 AND b = 198"
     groups, _ = groups_and_verified_pairs(spark, [(0, node) for node in range(200)], is_link)
     assert groups == dict.fromkeys(range(1, 200), 1)
+
+
+def test_small_buckets_are_not_stored_again_in_each_pass_over_a_large_one(spark, monkeypatch):
+    buckets, stored = [range(100), *(range(first, first + 5) for first in range(96, 196, 4))], []
+
+    def storing(step, **options):
+        if "bucket" in step.columns:
+            stored.append(step.where("bucket > 0").count())
+        return materialize(step, **options)
+
+    monkeypatch.setattr(linking, "materialize", storing)
+    links = [(a, b) for nodes in buckets for a, b in combinations(nodes, 2) if a % 2 == b % 2 == 1]
+    postings = [(bucket, node) for bucket, nodes in enumerate(buckets) for node in nodes]
+    groups, verified = groups_and_verified_pairs(spark, postings, "a % 2 = 1 AND b % 2 = 1")
+    assert groups == least_reachable({node for link in links for node in link}, links) and max(verified.values()) == 1
+    assert sum(stored) == len(postings) - 100

@@ -7,15 +7,17 @@ similar pair, and the pairs that meet are verified by their edit distance in wor
 grams, so all grams that are used by the same wordings make one bucket, where those wordings meet once.
 """
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.functions.columns import once, quotient
+from vigilake.functions.columns import once, or_zero, quotient
 from vigilake.llm.frames import document_key, in_stored_steps, with_findings, without_repeats
 from vigilake.llm.linking import linked_groups, paired_nodes, with_both_ends, with_pivots
 from vigilake.operators.frames import union_all
+from vigilake.operators.skew import shuffle_width
 from vigilake.session import preferring
 from vigilake.sources.scratch import keeping_last, materialize
 
@@ -24,7 +26,14 @@ from vigilake.sources.scratch import keeping_last, materialize
 SEPARATORS = "".join(re.escape(chr(code)) for code in range(256) if not chr(code).isalnum()) + r"\u2000-\u303F"
 
 # Grams are counted one range of hashes after another, so that only a share of them is in shuffle files at a time.
-_GRAM_RANGES = 3
+_GRAM_RANGES = 2
+
+# Nearly all grams are used once, and are not worth a row and a group each. They travel in arrays of about this size.
+_USES_PER_LOT = 16_384
+
+# A wording's size is the logarithm of its length, in so many steps to the unit and in so many bits.
+_SIZE_STEPS = 16
+_SIZE_BITS = 8
 
 # Wordings that would meet at a gram with more uses than this, as in a common passage, meet at single words instead.
 _CROWDED_GRAM = 200
@@ -36,8 +45,8 @@ _COMMONEST_GRAMS = 1000
 # The one bucket of all crowded grams. No hash of a gram or of its users is negative.
 _CROWDED = -1
 
-# Words are dealt to the bits of these columns. A bit tells whether a wording has an odd number of its words.
-_PARITIES = tuple(f"parity_{number}" for number in range(8))
+# Words are dealt to the bits of this many numbers. A bit tells whether a wording has an odd number of its words.
+_PARITIES = 8
 
 _WIDEST_GRAM = 4
 _PIECE_WORDS = 256
@@ -45,8 +54,8 @@ _PIECE_WORDS = 256
 # Most joins match all lines with a few of them. Where each task's share of the few is this small, nothing is sorted.
 _HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
-# Nearly all grams are used once. Sorted, they are grouped in one pass, where a hash table would hold every one.
-_SORTED_GROUPS = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
+# Sorted rows can spill and are grouped one lot at a time, where a hash table would hold many lots on the heap.
+_SORTED_GROUPS = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
 def _framed_words(line: Column, separators: str) -> Column:
@@ -124,35 +133,62 @@ def _gram_count(width: int) -> Column:
 
 
 def _grams(wordings: DataFrame, width: int) -> DataFrame:
-    """Each use of a `gram` by a `node`.
+    """Each use of a `gram` by a `node` of some `size`.
 
     Wordings are padded at both ends, but only up to their `_gram_count`. More padding would add grams of the first
     or the last word alone, which nearly every wording shares with unrelated ones.
 
-    A gram is a hash of 48 bits, which shuffles in fewer bytes. Collisions only bring more wordings together.
+    A gram is a hash. Collisions only bring more wordings together.
     """
     codes = F.concat(F.lit(bytes(2 * (width // 2))), "codes", F.lit(bytes(2 * (width - width // 2))))
-    padded = wordings.select("node", "length", once(codes).alias("codes"))
+    size = F.least(F.floor(_SIZE_STEPS * F.log("length")), F.lit(2**_SIZE_BITS - 1))
+    padded = wordings.select("node", "length", once(codes).alias("codes")).withColumn("size", once(size))
     starts = padded.withColumn("start", F.explode(F.sequence(F.lit(1), 2 * _gram_count(width), F.lit(2))))
     gram = F.xxhash64(F.substring("codes", F.col("start"), 2 * width))
-    return starts.select(F.shiftrightunsigned(gram, 16).alias("gram"), "node")
+    return starts.select(F.shiftrightunsigned(gram, 1).alias("gram"), "size", "node")
+
 
+def _accompanied(uses: DataFrame, is_common: Column, lots: int, node_bits: int, size_gap: int) -> DataFrame:
+    """The uses of a `gram` that has another use at most `size_gap` sizes away, partitioned by `lot`.
 
-def _shared_grams(wordings: DataFrame, width: int) -> DataFrame:
+    Gram, size and node are packed into one number, so that in a sorted lot the nearest other use is a neighbour.
+    Uses of common grams are all kept, and are spread by giving them the gram -1 - `node`.
+    """
+    gram, node, use, low_bits = F.col("gram"), F.col("node"), F.col("use"), _SIZE_BITS + node_bits
+    packed = gram.bitwiseAND(-(2**low_bits)) + F.shiftleft("size", node_bits) + node
+    dealt = uses.withColumn("use", F.when(is_common, -1 - node).otherwise(packed))
+    lotted = dealt.select((F.when(use < 0, node).otherwise(gram) % lots).alias("lot"), "use")
+    ordered = lotted.groupBy("lot").agg(F.sort_array(F.collect_list("use")).alias("uses"))
+
+    def is_near(step: int) -> Column:
+        neighbour = F.get("uses", F.col("at") + step)
+        return F.abs(F.shiftright(neighbour, node_bits) - F.shiftright(use, node_bits)) <= size_gap
+
+    kept = ordered.select("*", F.posexplode("uses").alias("at", "use")).where((use < 0) | is_near(-1) | is_near(1))
+    return kept.select(
+        "lot",
+        F.when(use < 0, use).otherwise(F.shiftright(use, low_bits)).alias("gram"),
+        F.when(use < 0, -1 - use).otherwise(use.bitwiseAND(2**node_bits - 1)).alias("node"),
+    )
+
+
+def _shared_grams(wordings: DataFrame, width: int, size_gap: int = 2**_SIZE_BITS) -> DataFrame:
     """The sorted `nodes` that use a gram, once per use, and the number of `grams` that have just those uses.
 
-    Grams of a single wording are left out. Those that are `crowded` may be listed wording by wording.
+    Grams of a single wording are left out, as are uses without another within `size_gap` sizes. Grams that are
+    `crowded` may be listed wording by wording.
     """
     by_gram = _grams(wordings.sample(_SAMPLE_SHARE, seed=0), width).groupBy("gram")
     sampled = by_gram.agg(F.count("*").alias("count"), (F.min("node") < F.max("node")).alias("shared")).where("shared")
     frequent = sampled.where(F.col("count") >= 10 * _CROWDED_GRAM * _SAMPLE_SHARE).orderBy(F.desc("count"))
     is_common = F.col("gram").isin([row["gram"] for row in frequent.take(_COMMONEST_GRAMS)])
+    total, last_node = wordings.agg(or_zero(F.sum(_gram_count(width))), or_zero(F.max("node"))).first()
+    lots = _GRAM_RANGES * max(total // (_GRAM_RANGES * _USES_PER_LOT), 8 * shuffle_width(wordings))
 
     def of_range(number: int) -> DataFrame:
         grams = _grams(wordings, width).where(F.col("gram") % _GRAM_RANGES == number)
-        spread = grams.withColumn("gram", F.when(is_common, -1 - F.col("node")).otherwise(F.col("gram")))
-        ordered = spread.repartition("gram").sortWithinPartitions("gram")
-        uses = ordered.groupBy("gram").agg(F.collect_list("node").alias("nodes"))
+        accompanied = _accompanied(grams, is_common, lots, (last_node + 1).bit_length(), size_gap)
+        uses = accompanied.groupBy("gram", "lot").agg(F.collect_list("node").alias("nodes"))
         shared = uses.where((F.col("gram") < 0) | (F.array_min("nodes") < F.array_max("nodes")))
         is_crowded = (F.col("gram") < 0) | (F.size("nodes") > _CROWDED_GRAM)
         alike = shared.groupBy(F.sort_array("nodes").alias("nodes"), is_crowded.alias("crowded"))
@@ -191,8 +227,10 @@ def _gram_postings(wordings: DataFrame, min_similarity: float) -> DataFrame:
     # The allowed edits could spoil all grams of a greater width.
     width = max(words for words in range(1, _WIDEST_GRAM + 1) if words * (1 - min_similarity) < 1)
     editable = wordings.where(_allowed_edits(F.col("length") + 1, min_similarity) > 0)
+    # The shorter of two similar wordings has at least `min_similarity` of the other's length.
+    size_gap = int(-_SIZE_STEPS * math.log(min_similarity) + 1e-6) + 1
     with keeping_last():
-        buckets = _shared_grams(editable, width).withColumns(
+        buckets = _shared_grams(editable, width, size_gap).withColumns(
             {
                 "bucket": F.when(F.col("crowded"), _CROWDED).otherwise(F.shiftrightunsigned(F.xxhash64("nodes"), 1)),
                 "members": F.when(~F.col("crowded"), F.size("nodes")),
@@ -211,17 +249,17 @@ def _gram_postings(wordings: DataFrame, min_similarity: float) -> DataFrame:
 def _word_postings(hashed: DataFrame, min_similarity: float) -> DataFrame:
     """Postings of single words in which any two similar wordings of `_word_hashes` share a bucket.
 
-    These buckets can be large, so each posting has the `_PARITIES` that rule out most pairs as they meet.
+    These buckets can be large, so each posting has the `parities` that rule out most pairs as they meet.
     """
     words = hashed.withColumn("length", F.size("words")).withColumn("bucket", F.explode("words"))
     uses = words.groupBy("node", "length", "bucket").agg(F.count("*").alias("grams"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bucket", 64).cast("int"))
-    column = F.pmod(F.shiftright("bucket", 6), len(_PARITIES))
-    parities = [F.bit_xor(F.when(column == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_PARITIES)]
+    number = F.pmod(F.shiftright("bucket", 6), _PARITIES)
+    parities = F.array([F.bit_xor(F.when(number == at, bit).otherwise(0)) for at in range(_PARITIES)]).alias("parities")
     with keeping_last():
         shared = with_pivots(uses.select("bucket", F.struct("node", "length", "grams").alias("member")))
         prefixes = _prefixes(shared.select("bucket", "members", "member.*"), 1, min_similarity)
-        return materialize(prefixes.drop("members").join(words.groupBy("node", "novelty").agg(*parities), "node"))
+        return materialize(prefixes.drop("members").join(words.groupBy("node", "novelty").agg(parities), "node"))
 
 
 def _word_hashes(docs: DataFrame, wordings: DataFrame, separators: str) -> DataFrame:
@@ -235,7 +273,7 @@ def _word_hashes(docs: DataFrame, wordings: DataFrame, separators: str) -> DataF
 
 def _similar_groups(docs: DataFrame, wordings: DataFrame, min_similarity: float, separators: str) -> DataFrame:
     """Each `node` of `wordings` that is similar to another, with its `component`."""
-    postings = _gram_postings(wordings, min_similarity).withColumns(dict.fromkeys(_PARITIES, F.lit(0).cast("long")))
+    postings = _gram_postings(wordings, min_similarity).withColumn("parities", F.lit(None).cast("array<bigint>"))
     linkable = materialize(wordings.join(postings.select("node").distinct(), "node", "semi"))
     coded = linkable.select("node", F.decode("codes", "UTF-16BE"))
     hashed = materialize(_word_hashes(docs, linkable, separators))
@@ -251,8 +289,8 @@ def _similar_groups(docs: DataFrame, wordings: DataFrame, min_similarity: float,
         left = F.least(one["length"] - one["position"], other["length"] - other["position"])
         gap = F.abs(one["length"] - other["length"])
         # A replaced word flips at most two parities, and each word that makes up the gap in length only one.
-        flipped = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITIES)
-        return (gap <= allowed) & (longer - left <= one["width"] * allowed) & (flipped + gap <= 2 * allowed)
+        flipped = sum(F.bit_count(one["parities"][at].bitwiseXOR(other["parities"][at])) for at in range(_PARITIES))
+        return (gap <= allowed) & (longer - left <= one["width"] * allowed) & (or_zero(flipped) + gap <= 2 * allowed)
 
     def are_similar(one: Column, other: Column) -> Column:
         return within_edits(one, other, _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity))
@@ -272,10 +310,18 @@ def _similar_groups(docs: DataFrame, wordings: DataFrame, min_similarity: float,
         )
 
     # Members sort by novelty. Near copies thus have one pivot in all their buckets, the one closest to the original.
-    member = F.struct("novelty", "position", "length", "node", "width", *_PARITIES).alias("member")
+    member = F.struct("novelty", "position", "length", "node", "width", "parities").alias("member")
     return linked_groups(postings.select("bucket", member), may_link, verify)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The rows with a `node` each, a number of few bits that is fixed by being stored."""
+    task, row = F.spark_partition_id(), F.monotonically_increasing_id() % 2**33
+    stored = materialize(rows.withColumns({"task": task, "row": row}))
+    tasks = stored.agg(or_zero(F.max("task"))).first()[0] + 1
+    return stored.withColumn("node", F.col("row") * tasks + F.col("task")).drop("task", "row")
+
+
 def repeated_lines(docs: DataFrame, min_similarity: float, separators: str) -> DataFrame:
     """The `place` of every line that is not the first of its group."""
     wording = ["digest_low", "digest_high", "length"]
@@ -283,7 +329,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float, separators: str) -> D
     counted = lines.groupBy(*wording).agg(
         F.min("place").alias("first"), F.count("*").alias("occurrences"), F.first("codes").alias("codes")
     )
-    wordings = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
+    wordings = _numbered(counted)
     repeated = wordings.where("occurrences > 1").select(*wording, "first")
     copies = materialize(lines.join(repeated, wording).where("place != first").select("place"), in_place_of=lines)
 

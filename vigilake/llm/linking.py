@@ -4,9 +4,9 @@ A *posting* is a row of a `bucket` and a `member`, a struct whose field `node` n
 if they share a bucket, their members pass a cheap filter there, and the pair passes a costly verification.
 
 Every member is first compared with its bucket's pivot, the least member, which joins up most of a large group of
-near copies at linear cost. A node that is left over, as when the pivot is not one of the copies, is compared with a
-few others, however many buckets it is in, then with more and more. What remains are the pairs that these links have
-not connected yet. All of them are compared, so the groups are the same as if every pair had been.
+near copies at linear cost. A node that is left over in a large bucket, as when the pivot is not one of the copies, is
+compared with a few others, however many buckets it is in, then with more and more. What remains are the pairs that
+these links have not connected yet. All of them are compared, so the groups are the same as if every pair had been.
 """
 
 from collections.abc import Callable
@@ -36,6 +36,9 @@ _SCOUTS_PER_TRY = 8
 _FIRST_TRIES = 4
 _TRIES_GROWTH = 16
 
+# In a bucket up to this size every member would be a scout, so each trial would cost as much as meeting all pairs.
+_SMALL_BUCKET = _FIRST_TRIES * _SCOUTS_PER_TRY
+
 
 def with_pivots(postings: DataFrame) -> DataFrame:
     """The postings that are not alone in their bucket, with its `pivot` and its number of `members`.
@@ -129,6 +132,14 @@ def _unsettled(postings: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(placed.join(buckets.where("strays > 0"), "bucket"), in_place_of=postings)
 
 
+def _pairs_in_small_buckets(postings: DataFrame, groups: DataFrame, may_link: MayLink) -> DataFrame:
+    """The `pairs_across_components` of buckets that need no tiles."""
+    placed = _with_component(postings.select("bucket", "member"), groups, "member.node", "component")
+    buckets = placed.groupBy("bucket").agg(F.collect_list(F.struct("member", "component")).alias("placed"))
+    met = buckets.select("placed", F.inline("placed")).select("*", F.inline("placed").alias("partner", "other"))
+    return _distinct_pairs(met.where("component < other"), "partner", may_link)
+
+
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The groups once further links (`a`, `b`) between them are known."""
     bridges = _with_component(_with_component(links.select("a", "b"), groups, "a", "a"), groups, "b", "b")
@@ -147,21 +158,22 @@ def linked_groups(postings: DataFrame, may_link: MayLink, verify: Verify) -> Dat
     shared = with_pivots(postings)
     seen = materialize(_distinct_pairs(shared, "pivot", may_link))
     groups = materialize(connected_components(verify(seen).select("a", "b")))
-    unsettled = _unsettled(shared.where("members > 2 AND member.node != pivot.node"), groups)
+    others, is_small = shared.where("members > 2 AND member.node != pivot.node"), F.col("members") <= _SMALL_BUCKET
+    unsettled, is_stray = _unsettled(others.where(~is_small), groups), F.col("component") != F.col("largest")
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return pairs if pairs.isEmpty() else materialize(verify(pairs))
 
     tries = _FIRST_TRIES
-    while most_members := unsettled.agg(F.max("members")).first()[0]:
-        seekers = unsettled.where("component != largest")
-        if is_last := most_members <= tries * _SCOUTS_PER_TRY:
-            pairs = materialize(pairs_across_components(seekers, unsettled, may_link).join(seen, ["a", "b"], "anti"))
-        else:
-            pairs = materialize(_trial_pairs(seekers, unsettled, may_link, seen, tries))
-        links, seen = pairs if pairs.isEmpty() else materialize(verify(pairs)), seen.union(pairs)
-        if has_links := not links.isEmpty():
+    while not unsettled.where(F.col("members") > tries * _SCOUTS_PER_TRY).isEmpty():
+        pairs = materialize(_trial_pairs(unsettled.where(is_stray), unsettled, may_link, seen, tries))
+        links, seen = links_among(pairs), seen.union(pairs)
+        if not links.isEmpty():
             groups = _merged(groups, links)
-        if is_last:
-            break
-        if has_links:
             unsettled = _unsettled(unsettled, groups)
         tries *= _TRIES_GROWTH
-    return groups
+
+    in_small = _pairs_in_small_buckets(others.where(is_small), groups, may_link)
+    remaining = in_small.union(pairs_across_components(unsettled.where(is_stray), unsettled, may_link))
+    links = links_among(materialize(remaining.distinct().join(seen, ["a", "b"], "anti")))
+    return groups if links.isEmpty() else _merged(groups, links)
