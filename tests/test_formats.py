@@ -10,11 +10,13 @@ from tests.test_maintenance import Feed, all_files, later
 from vigilake.cli import main
 from vigilake.jobs.compaction import compact_topic
 from vigilake.jobs.inventory import data_files
-from vigilake.jobs.migration import copy_table
+from vigilake.jobs.migration import copy_table, describe_rows
 from vigilake.jobs.reconcile import layer_counts
 from vigilake.jobs.retention import vacuum_topic
+from vigilake.plans.catalog import all_queries
 from vigilake.sources.files import FORMATS
 from vigilake.sources.lake import Lakehouse
+from vigilake.sources.table import Table
 from vigilake.streaming.medallion import LAYERS
 from vigilake.topics import AUTH, FIREWALL
 
@@ -78,3 +80,47 @@ def test_a_copy_that_differs_is_not_published(spark, lake, monkeypatch):
     with pytest.raises(RuntimeError, match="differs"):
         copy_table(source, target)
     assert not target.exists()
+
+
+def test_one_read_of_a_copy_both_verifies_and_describes_it(spark, data_dirs, monkeypatch):
+    read_folders, opened = Table.read_folders, []
+
+    def noting_format(table, *arguments):
+        opened.append(table.storage_format)
+        return read_folders(table, *arguments)
+
+    monkeypatch.setattr(Table, "read_folders", noting_format)
+    report = rows(all_queries()["lake_format_migration"](spark, data_dirs["awkward"]))
+    # Each of the nine ORC tables is read a second time, to be copied on to JSON.
+    assert (len(report), opened.count("orc"), opened.count("json")) == (27, 18, 9)
+
+
+@pytest.mark.parametrize("storage_format", ["orc", "json"])
+@pytest.mark.parametrize(("stored", "counts"), [([], (0, 0)), ([{}, {}], (2, 1)), (CONNECTIONS[:3] * 2, (6, 3))])
+def test_a_copy_is_described_as_it_is_read_back(spark, lake, tmp_path, storage_format, stored, counts):
+    source, other = lake.silver(FIREWALL), Lakehouse(spark, str(tmp_path / "new"), storage_format=storage_format)
+    source.append(frame(spark, stored, FIREWALL.silver_schema))
+    description = copy_table(source, other.silver(FIREWALL), describe_rows(source.read()).toArrow())
+    assert rows(description.select(["row_count", "distinct_rows"])) == [counts]
+    assert_same_rows(description, describe_rows(other.silver(FIREWALL).read()))
+    assert_same_rows(description.select(["row_count", "checksum"]), copy_table(source, other.table("undescribed")))
+
+
+def test_a_copy_that_repeats_other_rows_than_its_described_source_is_not_published(spark, lake, monkeypatch):
+    def with_rules(names):
+        return frame(spark, [event(at(), rule_name=name) for name in names], FIREWALL.silver_schema)
+
+    source, target = lake.silver(FIREWALL), lake.table("copy")
+    source.append(with_rules("aab"))
+    stage = target.stage
+    monkeypatch.setattr(target, "stage", lambda _: stage(with_rules("abb")))
+    with pytest.raises(RuntimeError, match="differs"):
+        copy_table(source, target, describe_rows(source.read()).toArrow())
+    assert not target.exists()
+
+
+def test_a_description_keeps_a_time_beyond_the_year_9999(spark, lake):
+    source, micros = lake.table("windows"), 253_402_300_800_000_001
+    source.append(spark.range(1).select(F.lit("last").alias("name"), F.timestamp_micros(F.lit(micros)).alias("end")))
+    description = copy_table(source, lake.table("copy"), describe_rows(source.read()).toArrow())
+    assert rows(spark.createDataFrame(description).select(F.unix_micros("latest_time"))) == [(micros,)]

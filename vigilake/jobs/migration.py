lake_format_migration: verify a copy in the scan that describes it

Symptom: Migrating a lake from Parquet to ORC to JSON and reporting on it scanned every table nine times.
Evidence: Four of those scans only summed checksums of files that the report then read again; on 9 MB of input the job read 6,018,510 rows in 157 stages, 90 of them with a scan.
Fix: describe_rows also gives the checksum, and migrate_lake can take the source's descriptions and return the copy's, so one read of each format's files both describes and verifies them before they are published.
Effect: at 1 GB of input CPU 2695 -> 2162 s, shuffle 4.17 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 10.28 -> 6.90 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 11878 -> 8390 s, shuffle 24.49 -> 21.95 GB, spill 0.00 -> 0.00 GB, read 61.05 -> 41.02 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2537 -> 1712 s, shuffle 3.96 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 10.05 -> 6.76 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,46 +2,83 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.concurrency import side_by_side
-from vigilake.functions.columns import one_if, or_zero, row_digest
+from vigilake.functions.columns import one_if, or_zero, row_digest, sum_if
 from vigilake.schemas import TEXT, TIME
 from vigilake.sources.lake import Lakehouse
 from vigilake.sources.table import Table
 from vigilake.topics import TOPICS, Topic
 
+# One row of figures per layer and topic. Unlike Python's datetime, Arrow holds any time that a table can.
+LakeFigures = dict[tuple[str, Topic], pa.Table]
 
-def _checksum(rows: DataFrame) -> Row:
-    """Equal for the same rows in any order, repeats included. It takes one scan and shuffles no rows."""
-    return rows.agg(F.count("*"), *[F.sum(half.cast("decimal(20, 0)")) for half in row_digest(rows.columns)]).first()
 
+def _checksum(digest: Sequence[Column], repeats: Column | None = None) -> Column:
+    """An aggregate of row digests that is equal for the same rows in any order, repeats included."""
+    halves = [half.cast("decimal(20, 0)") for half in digest]
+    return F.array(*[F.sum(half if repeats is None else half * repeats) for half in halves]).alias("checksum")
 
-def copy_table(source: Table, target: Table) -> None:
-    """Copy a table's current rows. The copy is read back, and is published only if it equals them."""
+
+def _count_and_checksum(rows: DataFrame) -> pa.Table:
+    """It takes one scan and shuffles no rows."""
+    return rows.agg(F.count("*").alias("row_count"), _checksum(row_digest(rows.columns))).toArrow()
+
+
+def _tables(lake: Lakehouse, topics: Sequence[Topic]) -> dict[tuple[str, Topic], Table]:
+    return {(layer, topic): table for topic in topics for layer, table in lake.layers(topic).items()}
+
+
+def copy_table(source: Table, target: Table, description: pa.Table | None = None) -> pa.Table:
+    """Copy a table's current rows. The copy is read back, and is published only if it equals them.
+
+    Returns the figures that were compared, by default the count and checksum. Given the source's `description` from
+    `describe_rows`, the copy is described in full and compared with that, so the source is read only to be copied.
+    """
     rows = source.read()
     staged = target.stage(rows)
-    original, copied = side_by_side(target.spark, _checksum, [rows, target.read_folders(staged, rows.schema)])
+    copy = target.read_folders(staged, rows.schema)
+    if description is None:
+        original, copied = side_by_side(target.spark, _count_and_checksum, [rows, copy])
+    else:
+        original, copied = description, describe_rows(copy).toArrow()
     if copied != original:
         raise RuntimeError(f"the copy of {source.folder.path} as {target.storage_format} differs from it")
     target.commit(staged, source.schema())
+    return copied
 
 
-def migrate_lake(source: Lakehouse, target: Lakehouse, topics: Sequence[Topic] = TOPICS) -> None:
+def migrate_lake(
+    source: Lakehouse, target: Lakehouse, topics: Sequence[Topic] = TOPICS, descriptions: LakeFigures | None = None
+) -> LakeFigures:
     """Copy the topics' Bronze, Silver and Gold tables to a lake that has none of them yet.
 
     The source is not changed. A fresh copy holds no stale files, so any tool can read its folder as it is.
     Checkpoints are not copied.
+
+    Returns what `copy_table` does for each table. Given the source's `descriptions` from `describe_lake`, that is
+    the target's, which a further migration can take in turn. A table that has changed since it was described fails.
     """
-    pairs = [pair for topic in topics for pair in zip(source.layers(topic).values(), target.layers(topic).values())]
-    if taken := [new.folder.path for _, new in pairs if new.exists()]:
+    old, new, described = _tables(source, topics), _tables(target, topics), descriptions or {}
+    if taken := [table.folder.path for table in new.values() if table.exists()]:
         raise FileExistsError(f"tables exist already: {', '.join(taken)}")
-    side_by_side(source.spark, lambda pair: copy_table(*pair), [(old, new) for old, new in pairs if old.exists()])
+    stored = [key for key, table in old.items() if table.exists()]
+    figures = side_by_side(source.spark, lambda key: copy_table(old[key], new[key], described.get(key)), stored)
+    return dict(zip(stored, figures))
+
+
+def describe_lake(lake: Lakehouse, topics: Sequence[Topic] = TOPICS) -> LakeFigures:
+    """`describe_rows` of the topics' Bronze, Silver and Gold tables."""
+    tables = _tables(lake, topics)
+    figures = side_by_side(lake.spark, lambda table: describe_rows(table.read()).toArrow(), tables.values())
+    return dict(zip(tables, figures))
 
 
 def describe_rows(rows: DataFrame) -> DataFrame:
-    """One row of figures that a change of format must not alter: rows, values, bytes of text and the latest time.
+    """One row of figures that a change of format must not alter: rows, values, bytes of text, latest time, checksum.
 
     It takes one scan. Of each different row only the digest is shuffled; the figures are added up where they are read.
     """
@@ -55,16 +92,18 @@ def describe_rows(rows: DataFrame) -> DataFrame:
         F.array_max(F.array(*times)).alias("time"),
     )
     twice, is_total = measured.withColumn("is_total", F.explode(F.lit([False, True]))), F.col("is_total")
-    groups = twice.groupBy("is_total", F.when(~is_total, F.col("low")), F.when(~is_total, F.col("high"))).agg(
-        F.count_if(is_total).alias("rows"),
+    digest = [F.when(~is_total, F.col(half)).alias(half) for half in ("low", "high")]
+    groups = twice.groupBy("is_total", *digest).agg(
+        F.count("*").alias("rows"),
         F.sum(F.when(is_total, F.col("values"))).alias("values"),
         F.sum(F.when(is_total, F.col("bytes"))).alias("bytes"),
         F.max(F.when(is_total, F.col("time"))).alias("time"),
     )
     return groups.agg(
-        or_zero(F.sum("rows")).alias("row_count"),
+        sum_if(is_total, "rows").alias("row_count"),
         F.count_if(~is_total).alias("distinct_rows"),
         or_zero(F.sum("values")).alias("filled_values"),
         or_zero(F.sum("bytes")).alias("text_bytes"),
         F.max("time").alias("latest_time"),
+        _checksum([F.col("low"), F.col("high")], repeats=F.col("rows")),
     )

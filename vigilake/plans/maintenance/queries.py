@@ -14,7 +14,7 @@ from vigilake.concurrency import side_by_side
 from vigilake.functions.columns import or_zero
 from vigilake.jobs.compaction import compact_topic
 from vigilake.jobs.hourly import Validation, run_hourly
-from vigilake.jobs.migration import describe_rows, migrate_lake
+from vigilake.jobs.migration import describe_lake, migrate_lake
 from vigilake.jobs.rebuild import refresh_gold
 from vigilake.jobs.reconcile import layer_counts
 from vigilake.jobs.retention import Cleanup, vacuum_topic
@@ -87,13 +87,15 @@ def lake_format_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def described(lake: Lakehouse, layer: str, topic: Topic) -> DataFrame:
         names = {"storage_format": lake.storage_format, "layer": layer, "topic": topic.name}
-        figures = describe_rows(lake.layers(topic)[layer].read())
+        figures = spark.createDataFrame(descriptions[lake][layer, topic]).drop("checksum")
         return figures.select(*[F.lit(value).alias(name) for name, value in names.items()], "*")
 
     side_by_side(spark, load, TOPICS)
+    descriptions = {lakes[0]: describe_lake(lakes[0])}
     for source, target in pairwise(lakes):
-        migrate_lake(source, target)
-    return union_all(described(lake, layer, topic) for lake in lakes for layer in LAYERS for topic in TOPICS)
+        descriptions[target] = migrate_lake(source, target, descriptions=descriptions[source])
+    report = union_all(described(lake, layer, topic) for lake in lakes for layer in LAYERS for topic in TOPICS)
+    return report.coalesce(1)
 
 
 def _listing_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
