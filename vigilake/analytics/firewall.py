firewall_dashboard_rollup: shuffle each connection once

Symptom: The hourly dashboard shuffled 81 MB for 0.04 GB of connections.
Evidence: A first shuffle of 41 MB, there only to spread floods, reduced 1,188,006 rows to 1,071,937, and these were shuffled again as 37 MB.
Fix: The pass that counts the rows also finds the hours in which one address floods. Only those are spread over tasks, so one shuffle of connections is enough; their addresses are made distinct in the small totals, and all counts stay exact.
Effect: at 1 GB of input CPU 271 -> 237 s, shuffle 0.83 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.33 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 938 -> 764 s, shuffle 5.00 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.96 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 288 -> 230 s, shuffle 0.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -10,7 +10,7 @@ from vigilake.functions.time import HOUR, MINUTE, SECOND, floor_time, micros_bet
 from vigilake.operators.events import bad_events, timed
 from vigilake.operators.graph import earliest_arrivals, page_rank
 from vigilake.operators.ordered import block_borders, even_blocks, neighbours
-from vigilake.operators.skew import Lookup
+from vigilake.operators.skew import Lookup, count_with_hottest
 from vigilake.operators.windows import WINDOW, varied_windows, window_end
 from vigilake.sources.scratch import materialize
 from vigilake.topics import FIREWALL
@@ -21,6 +21,8 @@ DASHBOARD_DIMENSIONS = ("action", "threat_level", "protocol", "firewall_id")
 # A task of the dashboard holds up to five entries for each connection, far more than their shuffled size suggests.
 _CONNECTIONS_PER_TASK = 200_000
 
+_HOUR_CHARACTERS = len("YYYY-MM-DDTHH")
+
 
 def _is_allowed() -> Column:
     return F.col("action") == "allowed"
@@ -121,30 +123,40 @@ def outbound_surges(firewall: DataFrame, min_bytes: int = 1_000_000) -> DataFram
 def hourly_dashboard(firewall: DataFrame) -> DataFrame:
     """Hourly traffic in total (dimension 'all') and by each of `DASHBOARD_DIMENSIONS`.
 
-    An address's hour is reduced to one row per combination of labels and brought to one task. Only there is it
-    copied for each dimension, so counting the addresses exactly does not shuffle every connection five times.
-    The rows are counted first, so that the number of tasks for either step grows with them and the memory of each
-    does not, however many rows a file holds. A flood from one address is reduced apart for each task that read it.
+    Connections are shuffled once, which brings an address's hour to one task. Only there are they copied for each
+    dimension, so counting the addresses exactly does not shuffle every connection five times. The rows are counted
+    first, so that the number of tasks grows with them and the memory of each does not, however many rows a file holds.
+
+    That count also finds floods: hours of one address that would fill over half a task. They are reduced apart for
+    each task that read them. This estimate goes by the unparsed hour; it decides where rows go, never what is counted.
     """
-    tasks = max(firewall.sparkSession.sparkContext.defaultParallelism, firewall.count() // _CONNECTIONS_PER_TASK + 1)
+    hour_and_address = F.concat_ws("", F.rpad("timestamp", _HOUR_CHARACTERS, " "), "source_ip")
+    total, hottest = count_with_hottest(firewall, hour_and_address)
+    tasks = max(firewall.sparkSession.sparkContext.defaultParallelism, total // _CONNECTIONS_PER_TASK + 1)
+    flooded = [key for key, connections in hottest.items() if connections > total / tasks / 2]
+    flooders = {key[_HOUR_CHARACTERS:] for key in flooded}
+    # Spark would shuffle again to group by a reader that is always null.
+    keys = ["hour_start", "source_ip", "reader"] if flooded else ["hour_start", "source_ip"]
+
     labels = {"all": F.lit(None).cast("string")} | {name: F.col(name) for name in DASHBOARD_DIMENSIONS}
-    cuts = [F.struct(F.lit(name).alias("dimension"), label.alias("label")) for name, label in labels.items()]
     amounts = {"connections": F.lit(1), "blocked_connections": one_if(FIREWALL.is_bad), "total_bytes": _bytes()}
-    sums, cell = [F.sum(name).alias(name) for name in amounts], ["hour_start", "dimension", "label"]
+    sums = [F.sum(name).alias(name) for name in amounts]
+    # Only a flooder can turn up in more than one task.
+    sources = F.count("source_ip") - F.count("flooder") + F.count_distinct("flooder")
     return (
         timed(firewall)
-        .withColumns({"hour_start": floor_time("event_time", HOUR), **amounts})
-        .select("hour_start", "source_ip", *DASHBOARD_DIMENSIONS, *amounts)
-        .withColumn("reader", F.spark_partition_id())
-        .repartition(tasks, "hour_start", "source_ip", "reader")
-        .groupBy("hour_start", "source_ip", "reader", *DASHBOARD_DIMENSIONS)
-        .agg(*sums)
-        .repartition(tasks, "hour_start", "source_ip")
-        .select("*", F.inline(F.array(*cuts)))
-        .groupBy(*cell, "source_ip")
+        .withColumn("hour_start", floor_time("event_time", HOUR))
+        .withColumn("reader", F.when(hour_and_address.isin(flooded), F.spark_partition_id()))
+        .select(*keys, *DASHBOARD_DIMENSIONS, "bytes_transferred")
+        .repartition(tasks, *keys)
+        .withColumns(amounts)
+        .select("*", F.posexplode(F.array(*labels.values())).alias("dimension", "label"))
+        .groupBy(*keys, "dimension", "label")
         .agg(*sums)
-        .groupBy(*cell)
-        .agg(*sums, F.count("source_ip").alias("sources"))
+        .withColumn("flooder", F.when(F.col("source_ip").isin(flooders), F.col("source_ip")))
+        .groupBy("hour_start", "dimension", "label")
+        .agg(*sums, sources.alias("sources"))
+        .withColumn("dimension", F.lit(list(labels))[F.col("dimension")])
     )
 
 

@@ -14,6 +14,9 @@ BROADCAST_BYTES = 64 * 2**20
 _SALTED_KEYS = 1000
 _SAMPLE_SHARE = 0.01
 
+# A sketch that tracks this many keys misses none that holds a thousandth of the rows.
+_TRACKED_KEYS = 4 * _SALTED_KEYS
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -30,6 +33,13 @@ def every_salt(buckets: Column | int = SALTS) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets) - 1))
 
 
+def count_with_hottest(rows: DataFrame, key: Column) -> tuple[int, dict]:
+    """The exact number of rows, and about how many each of the hottest keys has. It takes one scan and fixed memory."""
+    sketch = F.expr(f"approx_top_k(key, {_SALTED_KEYS}, {_TRACKED_KEYS})")
+    total, hottest = rows.select(key.alias("key")).agg(F.count("*"), sketch).first()
+    return total, dict(hottest)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group to it, as a window over `keys` would, but without a task per group.
 
